@@ -5,7 +5,7 @@ Each function takes a tally of clean reviews that counts at least the columns it
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +97,7 @@ def top_taster_price_boxes(tally: Tally, k: int = 5, cap: float = PRICE_CAP) ->
     known = tally.where(F.col("taster_name") != UNKNOWN)
     busiest = _most_reviewed(known, "taster_name", k)
     theirs = known.where(within_cap(cap)).cells.join(F.broadcast(busiest), "taster_name", "semi")
-    boxes = box_stats(Tally(theirs, tally.is_small), "price", ["taster_name"])
+    boxes = box_stats(replace(known, cells=theirs), "price", ["taster_name"])
     return (
         busiest.join(boxes, "taster_name", "left")
         .fillna(0, subset=["n", "n_outliers"])

@@ -57,6 +57,8 @@ _FOLDS = {c: _fold_character(c) for c in FOLDED_CHARACTERS if _fold_character(c)
 _EXPANDED = {c: folded for c, folded in _FOLDS.items() if len(folded) > 1}
 _REPLACED = {c: folded for c, folded in _FOLDS.items() if len(folded) == 1}
 _IGNORED = "".join(c for c, folded in _FOLDS.items() if not folded)
+# Java tests a long character class slowly, so plain ASCII is passed over first.
+_NEEDS_EXPANDING = f"[^ -~](?<=[{''.join(_EXPANDED)}])"
 
 
 def trimmed_name(text: Column | str) -> Column:
@@ -73,7 +75,7 @@ def name_key(column: str) -> Column:
     name = spelled_out = f"`{column}`"
     for character, letters in _EXPANDED.items():
         spelled_out = f"replace({spelled_out}, '{character}', '{letters}')"
-    expanded = F.expr(f"IF({name} RLIKE '[{''.join(_EXPANDED)}]', {spelled_out}, {name})")
+    expanded = F.expr(f"IF({name} RLIKE '{_NEEDS_EXPANDING}', {spelled_out}, {name})")
     return F.translate(expanded, "".join(_REPLACED) + _IGNORED, "".join(_REPLACED.values()))
 
 

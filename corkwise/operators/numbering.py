@@ -55,21 +55,19 @@ def with_running_total(
     weight: str,
     order: Sequence[Column | str],
     by: Sequence[str] = (),
-    known_small: bool = False,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add `running`, the group's weight up to and including each row, and `total`, all of it.
 
-    `order` must tell a group's rows apart. `known_small` says that the caller has already checked
-    the size of the groups.
+    `order` must tell a group's rows apart. Set `small_groups` if `has_large_group` has found none,
+    and a plain window does the work.
     """
 
     def running_within(*keys: str) -> Column:
         window = Window.partitionBy(*keys).orderBy(*order)
         return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    if not known_small:
-        rows = checkpoint(rows)
-    if known_small or not has_large_group(rows, by):
+    if small_groups:
         total = F.sum(weight).over(Window.partitionBy(*by))
         return rows.withColumns({"running": running_within(*by), "total": total})
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkwise.operators.joins import lookup
-from corkwise.operators.numbering import with_running_total
+from corkwise.operators.tally import Tally
 from corkwise.sources.scratch import checkpoint
 
 _HEATS = 256
@@ -41,13 +41,11 @@ def with_rank(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     Ties share a rank and leave a gap. Ranks are worked out on counts per score and joined back,
     so the rows themselves are never sorted. Rows with a null score or key are left out.
     """
-    counts = rows.dropna(subset=[*by, score]).groupBy(*by, score).agg(F.count("*").alias("n"))
-    counts = checkpoint(counts)
-    best = checkpoint(counts.groupBy(*by).agg(F.max(score).alias("best_score")))
-    ranks = with_running_total(lookup(counts, best, by), "n", [F.desc(score)], by).select(
+    scores = Tally.of(rows.dropna(subset=[*by, score]), *by, score).cumulative(score, by)
+    ranks = scores.with_group_totals(by, best_score=F.max(score)).cells.select(
         *by,
         score,
-        (F.col("running") - F.col("n") + 1).alias("rank"),
+        (F.col("total") - F.col("running") + 1).alias("rank"),
         F.col("total").alias("group_size"),
         "best_score",
     )

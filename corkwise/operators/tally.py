@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkwise.operators.joins import lookup
-from corkwise.operators.numbering import with_running_total
+from corkwise.operators.numbering import has_large_group, with_running_total
 from corkwise.session import max_group_rows
 from corkwise.sources.scratch import checkpoint
 
@@ -21,12 +21,13 @@ from corkwise.sources.scratch import checkpoint
 class Tally:
     """`cells` holds combinations of values, each standing for `n` rows.
 
-    `is_small` records that the cells were counted and fit one task. Nothing assumes that they do:
-    a larger tally takes routes that spread each group over the cluster.
+    `small_by` records a check: the cells that agree in these columns fit one task. It is empty if
+    all cells together do, and None if nothing is known. Groups that have not passed the check take
+    routes that spread them over the cluster.
     """
 
     cells: DataFrame
-    is_small: bool
+    small_by: frozenset[str] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: Column | str) -> "Tally":
@@ -37,7 +38,8 @@ class Tally:
     def from_counts(cls, counts: DataFrame) -> "Tally":
         """Store and measure rows that already carry their weight in `n`."""
         cells = checkpoint(counts)
-        return cls(cells, cells.count() <= max_group_rows(cells.sparkSession))
+        is_small = cells.count() <= max_group_rows(cells.sparkSession)
+        return cls(cells, frozenset() if is_small else None)
 
     def where(self, condition: Column) -> "Tally":
         return replace(self, cells=self.cells.where(condition))
@@ -48,23 +50,25 @@ class Tally:
     def over(self, *columns: str) -> "Tally":
         """The same rows counted by fewer columns, with one cell per combination."""
         cells = self.cells.groupBy(*columns).agg(F.sum("n").alias("n"))
-        return replace(self, cells=cells) if self.is_small else Tally.from_counts(cells)
+        return replace(self, cells=cells) if self._fits(columns) else Tally.from_counts(cells)
 
     def of_values(self, value: str, by: Sequence[str] = ()) -> "Tally":
         """One cell per group and non-null value."""
-        return self.where(F.isnotnull(value)).over(*by, value)
+        return self.where(F.isnotnull(value))._checked(by).over(*by, value)
 
     def cumulative(self, value: str, by: Sequence[str] = ()) -> "Tally":
         """`of_values`, with the group's rows up to each value (`running`) and in all (`total`)."""
-        values = self.of_values(value, by)
-        cells = with_running_total(values.cells, "n", [value], by, known_small=values.is_small)
-        return replace(values, cells=cells if values.is_small else checkpoint(cells))
+        values = self.of_values(value, by)._checked(by)
+        fits = values._fits(by)
+        cells = with_running_total(values.cells, "n", [value], by, small_groups=fits)
+        return replace(values, cells=cells if fits else checkpoint(cells))
 
     def with_group_totals(self, by: Sequence[str], **aggregates: Column) -> "Tally":
         """Add to every cell the result of plain aggregate functions over its group's cells."""
-        if self.is_small:
+        checked = self._checked(by)
+        if checked._fits(by):
             group = Window.partitionBy(*by)
-            return self.with_columns({name: agg.over(group) for name, agg in aggregates.items()})
+            return checked.with_columns({name: agg.over(group) for name, agg in aggregates.items()})
         totals = self.cells.groupBy(*by).agg(*[agg.alias(name) for name, agg in aggregates.items()])
         if by:
             joined = lookup(self.cells, checkpoint(totals), by, "inner", nulls_match=True)
@@ -72,6 +76,14 @@ class Tally:
         row = totals.first()
         return self.with_columns({c: F.lit(row[c]).cast(kind) for c, kind in totals.dtypes})
 
+    def _fits(self, by: Sequence[str]) -> bool:
+        return self.small_by is not None and self.small_by <= set(by)
+
+    def _checked(self, by: Sequence[str]) -> "Tally":
+        if self._fits(by) or has_large_group(self.cells, by):
+            return self
+        return replace(self, small_by=frozenset(by))
+
 
 def row_count(condition: Column | None = None) -> Column:
     """An aggregate over cells: how many rows they stand for, or how many meet the condition."""

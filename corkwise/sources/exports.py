@@ -85,7 +85,9 @@ def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
 
 def staging_batch(batch: DataFrame) -> DataFrame:
     """Turn one batch of `watch_exports` into the rows that `read_staging_records` gives."""
-    files = [_readable(row.source_file) for row in batch.select("source_file").distinct().collect()]
+    # A record that was cut inside quotes leaves a malformed piece with an unpaired quote.
+    suspects = batch.where(F.regexp_count("malformed_record", F.lit('"')) % 2 == 1)
+    files = [_readable(name) for (name,) in suspects.select("source_file").distinct().collect()]
     return _as_staged(_reread_irregular_files(batch, files, by_header=False) if files else batch)
 
 
@@ -123,7 +125,8 @@ def _with_source(records: DataFrame, header: Sequence[str]) -> DataFrame:
     named = records.selectExpr("_metadata.file_path AS source_file", *fields, "malformed_record")
     # Empty fields read as null, so separators are counted where the last field does not tell.
     unquoted = F.regexp_replace("malformed_record", f'(?<![^;]){_OPEN_QUOTE}"', "")
-    overflows = F.isnotnull(header[-1].lower()) | (F.regexp_count(unquoted, F.lit(";")) >= len(header))
+    separators = F.regexp_count(unquoted, F.lit(";"))
+    overflows = F.isnotnull(header[-1].lower()) | (separators >= len(header))
     return named.withColumn("is_long", F.isnotnull("malformed_record") & overflows)
 
 

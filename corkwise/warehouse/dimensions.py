@@ -7,7 +7,6 @@ renumbered or trimmed.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,28 +75,28 @@ GEOGRAPHY = (COUNTRIES, PROVINCES, REGIONS)
 BRANCHES = (GEOGRAPHY, (VARIETIES,), (TASTERS,), (WINERIES,))
 
 
-@dataclass
-class LoadedDimension:
-    """The members, stored before or just added, that the rows of one load refer to.
+@dataclass(frozen=True)
+class LoadedBranch:
+    """One arm of the snowflake after a load.
 
-    By default a review is tied to every taster row that bears its taster's name, so a taster with
-    two handles doubles their reviews. With `own_handle` it is tied to its own pair only.
+    `members` holds, per dimension, the rows that the load refers to, stored before or just added.
+    `spellings` holds each different way in which the staged rows name them.
     """
 
-    dimension: Dimension
-    members: DataFrame
-    own_handle: bool = False
+    dimensions: Sequence[Dimension]
+    members: Sequence[DataFrame]
+    spellings: DataFrame
 
-    @cached_property
-    def keys(self) -> Lookup:
-        on = self.dimension.identity if self.own_handle else self.dimension.name_identity
-        table = self.dimension.identified(self.members).select(*on, self.dimension.key)
-        return Lookup(table, on, nulls_match="handle_key" in on)
+    def key_lookup(self, own_handle: bool = False) -> Lookup:
+        """From raw spellings to the key of the last dimension, so that reviews join on plain text.
 
-    def with_key(self, staged: DataFrame) -> DataFrame:
-        """Add the dimension's key to staged rows that have their parent's; null if unnamed."""
-        keyed = self.keys.join(self.dimension.named_in(staged))
-        return keyed.select(*staged.columns, self.dimension.key)
+        By default a review is tied to every taster row that bears its taster's name, so a taster
+        with two handles doubles their reviews. With `own_handle` it is tied to its own pair only.
+        """
+        last, sources = self.dimensions[-1], _sources(self.dimensions)
+        keyed = _with_key(self.spellings, last, self.members[-1], own_handle)
+        table = checkpoint(keyed.select(*sources, last.key))
+        return Lookup(table, sources, nulls_match=last.handle_source is not None)
 
 
 def first_sightings(staged: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
@@ -122,24 +121,19 @@ def load_branch(
     save: SaveTable,
     order: str = "id",
     stored: Mapping[str, DataFrame] | None = None,
-    own_handle: bool = False,
-) -> list[LoadedDimension]:
+) -> LoadedBranch:
     """Save the members that `staged` names and the `stored` tables lack, parents first."""
-    sources = [column for d in branch for column in (d.source, d.handle_source) if column]
-    sightings = first_sightings(staged, sources, order)
-    if len(branch) > 1:
-        sightings = checkpoint(sightings)
-    loaded = []
-    for dimension in branch:
-        if loaded:
-            sightings = loaded[-1].with_key(sightings)
-        candidates = _candidates(dimension, sightings)
+    spellings = checkpoint(first_sightings(staged, _sources(branch), order))
+    members = []
+    for level, dimension in enumerate(branch):
+        if level:
+            spellings = _with_key(spellings, branch[level - 1], members[-1])
+        candidates = _candidates(dimension, spellings)
         if stored is None:
-            members = _save_members(dimension, candidates, 0, save)
+            members.append(_save_members(dimension, candidates, 0, save))
         else:
-            members = _extend(dimension, checkpoint(candidates), stored[dimension.table], save)
-        loaded.append(LoadedDimension(dimension, members, own_handle))
-    return loaded
+            members.append(_extend(dimension, candidates, stored[dimension.table], save))
+    return LoadedBranch(branch, members, spellings)
 
 
 def highest_key(table: DataFrame) -> int:
@@ -147,9 +141,24 @@ def highest_key(table: DataFrame) -> int:
     return table.agg(F.max(table.columns[0])).first()[0] or 0
 
 
+def _sources(branch: Sequence[Dimension]) -> list[str]:
+    return [column for d in branch for column in (d.source, d.handle_source) if column]
+
+
+def _with_key(
+    spellings: DataFrame, dimension: Dimension, members: DataFrame, own_handle: bool = False
+) -> DataFrame:
+    """The spellings that name a member, with its key. They must have their parent's already."""
+    on = dimension.identity if own_handle else dimension.name_identity
+    keys = dimension.identified(members).select(*on, dimension.key)
+    named = dimension.named_in(spellings).dropna(subset="name")
+    keyed = equi_join(named, keys, on, "inner", nulls_match="handle_key" in on)
+    return keyed.select(*spellings.columns, dimension.key)
+
+
 def _candidates(dimension: Dimension, sightings: DataFrame) -> DataFrame:
     """One row per identity, in its first spelling."""
-    named = dimension.named_in(sightings).dropna(subset=dimension.name_identity)
+    named = dimension.named_in(sightings).dropna(subset="name")
     spelling = [F.upper("name").alias("name") if dimension.upper_case else "name"]
     if dimension.handle_source:
         spelling.append("twitter_handle")
@@ -168,6 +177,7 @@ def _extend(
     dimension: Dimension, candidates: DataFrame, stored: DataFrame, save: SaveTable
 ) -> DataFrame:
     """Save the unknown candidates; return them with the stored members that candidates name."""
+    candidates = checkpoint(candidates)
     # Narrowing first means that a small delivery only scans a large dimension.
     names = dimension.name_identity
     known = lookup(dimension.identified(stored), candidates.select(*names), names, "left_semi")

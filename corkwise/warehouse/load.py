@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.functions.parsing import is_valid_id, significant_digits, strict_points, strict_price
+from corkwise.operators.joins import Lookup
 from corkwise.operators.numbering import has_crowded_lane, with_row_number, with_surrogate_key
 from corkwise.schemas import WAREHOUSE_SCHEMAS
 from corkwise.session import map_concurrently
 from corkwise.sources.tables import literal_path
 from corkwise.sources.versioned import VersionedFolder, VersionedTable, read_parquet, write_parquet
-from corkwise.warehouse.dimensions import (
-    BRANCHES,
-    Dimension,
-    LoadedDimension,
-    highest_key,
-    load_branch,
-)
+from corkwise.warehouse.dimensions import BRANCHES, Dimension, highest_key, load_branch
 from corkwise.warehouse.model import Warehouse
 
 
@@ -77,8 +72,8 @@ class WarehouseStore(VersionedFolder):
 
     def write_tables(self, staged: DataFrame, path: str) -> Warehouse:
         """Write a whole warehouse to the folder of an unfinished load."""
-        dimensions = _write_dimensions(drop_corrupt_ids(staged), path, "id", None, False)
-        facts = _fact_rows(drop_corrupt_ids(staged), dimensions, "id", after=0)
+        staged = drop_corrupt_ids(staged)
+        facts = _fact_rows(staged, _write_dimensions(staged, path, "id"), "id", after=0)
         facts.drop("id").write.parquet(f"{path}/reviews")
         return self.read_loads([path])
 
@@ -86,14 +81,14 @@ class WarehouseStore(VersionedFolder):
         """Extend the dimensions, append the facts, and return these with their `delivery_id`.
 
         `label` names the load. If it has been loaded already, nothing is written and the rows of
-        that load are returned. See `LoadedDimension` for `own_handle`.
+        that load are returned. See `LoadedBranch.key_lookup` for `own_handle`.
         """
         if self.find(label) is None:
             deliveries = drop_corrupt_ids(deliveries)
             stored = self.read() if self.current() else None
             with self.new_version(label, is_full=False) as path:
-                dimensions = _write_dimensions(deliveries, path, "delivery_id", stored, own_handle)
-                facts = _fact_rows(deliveries, dimensions, "delivery_id", self._last_review_id())
+                keys = _write_dimensions(deliveries, path, "delivery_id", stored, own_handle)
+                facts = _fact_rows(deliveries, keys, "delivery_id", self._last_review_id())
                 facts.write.parquet(f"{path}/reviews")
         return self.spark.read.parquet(literal_path(f"{self.find(label).path}/reviews"))
 
@@ -106,25 +101,29 @@ class WarehouseStore(VersionedFolder):
 
 
 def _write_dimensions(
-    staged: DataFrame, path: str, order: str, stored: Warehouse | None, own_handle: bool
-) -> list[LoadedDimension]:
+    staged: DataFrame,
+    path: str,
+    order: str,
+    stored: Warehouse | None = None,
+    own_handle: bool = False,
+) -> list[Lookup]:
+    """Write the new members of all dimensions; return the lookups for the fact's four keys."""
+
     def save(table: str, rows: DataFrame) -> DataFrame:
         return write_parquet(rows, f"{path}/{table}")
 
-    def load(branch: Sequence[Dimension]) -> list[LoadedDimension]:
+    def load(branch: Sequence[Dimension]) -> Lookup:
         tables = stored._asdict() if stored else None
-        return load_branch(branch, staged, save, order, tables, own_handle)
+        return load_branch(branch, staged, save, order, tables).key_lookup(own_handle)
 
-    return [d for branch in map_concurrently(staged.sparkSession, load, BRANCHES) for d in branch]
+    return map_concurrently(staged.sparkSession, load, BRANCHES)
 
 
-def _fact_rows(
-    staged: DataFrame, dimensions: Sequence[LoadedDimension], source_id: str, after: int
-) -> DataFrame:
+def _fact_rows(staged: DataFrame, keys: Sequence[Lookup], source_id: str, after: int) -> DataFrame:
     """The fact table's columns and `source_id`. The same rows always get the same keys."""
     keyed = staged
-    for dimension in dimensions:
-        keyed = dimension.with_key(keyed)
+    for table in keys:
+        keyed = table.join(keyed)
     key, *columns = *WAREHOUSE_SCHEMAS["reviews"].names, source_id
     measures = {"points": strict_points(F.col("points")), "price": strict_price(F.col("price"))}
     facts = keyed.withColumns(measures).select(*columns)

@@ -194,4 +194,4 @@ def _built(spark: SparkSession, data_dir: str, branch: Sequence[Dimension]) -> l
     loaded = dimensions.load_branch(
         branch, staged, save=lambda table, rows: write_parquet(rows, f"{folder}/{table}")
     )
-    return [dimension.members for dimension in loaded]
+    return list(loaded.members)
