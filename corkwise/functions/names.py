@@ -76,7 +76,8 @@ def name_key(column: str) -> Column:
     for character, letters in _EXPANDED.items():
         spelled_out = f"replace({spelled_out}, '{character}', '{letters}')"
     expanded = F.expr(f"IF({name} RLIKE '{_NEEDS_EXPANDING}', {spelled_out}, {name})")
-    return F.translate(expanded, "".join(_REPLACED) + _IGNORED, "".join(_REPLACED.values()))
+    replaced = F.translate(expanded, "".join(_REPLACED) + _IGNORED, "".join(_REPLACED.values()))
+    return F.when(F.expr(f"{name} RLIKE '[^ -~]'"), replaced).otherwise(F.lower(name))
 
 
 def fold_name(name: str) -> str:

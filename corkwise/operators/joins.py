@@ -13,6 +13,8 @@ from corkwise.sources.scratch import checkpoint
 _MAX_SALTED_KEYS = 10_000
 # How many sampled rows a key is expected to show when it is just busy enough to be salted.
 _SAMPLES_PER_BUSY_KEY = 50
+# Up to this many keys are written into a filter instead of being joined.
+_MAX_LISTED_KEYS = 1000
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -48,14 +50,21 @@ class Lookup:
     The table is measured once. If it is small it is broadcast and the rows are not shuffled.
     Otherwise the join shuffles, and the rows of each busy key are spread over several tasks that
     each get a copy of that key's entries. The table is read more than once, so pass a stored or
-    checkpointed one.
+    checkpointed one, or else a `size` in bytes that it cannot exceed.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], nulls_match: bool = False):
+    def __init__(
+        self,
+        table: DataFrame,
+        on: Sequence[str],
+        nulls_match: bool = False,
+        size: int | None = None,
+    ):
         self.table = table
         self.on = list(on)
         self.nulls_match = nulls_match
-        self.is_small = size_in_bytes(table) <= max_broadcast_bytes(table.sparkSession)
+        size = size_in_bytes(table) if size is None else size
+        self.is_small = size <= max_broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` joined to the table: `left`, `inner`, `left_semi` or `left_anti`."""
@@ -87,6 +96,19 @@ def lookup(
     return Lookup(table, on, nulls_match).join(rows, how)
 
 
+def having_key_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `key` occurs in `members`.
+
+    A short list of keys becomes a filter, which reaches the scan and lets it skip row groups.
+    """
+    most = min(_MAX_LISTED_KEYS, max_broadcast_bytes(rows.sparkSession) // 8)
+    keys = members.select(key).dropna()
+    listed = [str(int(value)) for (value,) in keys.take(most + 1)]
+    if len(listed) > most:
+        return lookup(rows, keys, [key], "left_semi")
+    return rows.where(f"`{key}` IN ({', '.join(listed)})" if listed else "false")
+
+
 def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The keys too frequent for one task, found in a sample, with the tasks that each needs."""
     limit = max_group_rows(rows.sparkSession)

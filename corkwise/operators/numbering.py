@@ -1,4 +1,4 @@
-"""Row numbers, running totals and surrogate keys that never put a large group in one task.
+"""Row numbers and running totals that never put a large group in one task.
 
 A large group is cut into ranges of its sort order. Each range is numbered where it lies, and the
 sizes of the ranges before it are added.
@@ -13,9 +13,6 @@ from corkwise.operators.joins import lookup
 from corkwise.session import max_group_rows
 from corkwise.sources.scratch import checkpoint
 
-# Surrogate keys are counted in this many interleaved sequences: a million rows each at a trillion.
-_KEY_LANES = 1 << 20
-
 
 def has_large_group(rows: DataFrame, by: Sequence[Column | str]) -> bool:
     """Whether some group has more rows than one task should take."""
@@ -32,12 +29,8 @@ def with_row_number(
 ) -> DataFrame:
     """Number each group's rows from `after + 1` without gaps. Ties take consecutive numbers."""
     # Sorting last by the partition of origin lets a long run of ties span several ranges.
-    ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_origin")
-        .sortWithinPartitions(*by, *order)
-        .drop("_origin")
-    )
+    ranged = _in_ranges(rows.withColumn("_origin", F.spark_partition_id()), *by, *order, "_origin")
+    ranged = ranged.sortWithinPartitions(*by, *order).drop("_origin")
     ranged = checkpoint(
         ranged.withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
@@ -71,9 +64,7 @@ def with_running_total(
         total = F.sum(weight).over(Window.partitionBy(*by))
         return rows.withColumns({"running": running_within(*by), "total": total})
 
-    ranged = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = checkpoint(_in_ranges(rows, *by, *order).withColumn("_range", F.spark_partition_id()))
     sizes = ranged.groupBy(*by, "_range").agg(F.sum(weight).alias("_size"))
     return _with_range_offsets(ranged, sizes, by).select(
         *rows.columns,
@@ -82,25 +73,14 @@ def with_running_total(
     )
 
 
-def with_surrogate_key(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Give each row a unique key above `after`, in one shuffle. Keys have gaps.
+def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows in ranges of about equal length.
 
-    Keys depend only on the rows' values, not on their order or partitioning. Equal rows meet in
-    one task, so use `with_row_number` where `has_crowded_lane` finds a mass of copies.
+    Their number is fixed here, or else Spark would merge ranges of copies, which compress so well
+    that they look small.
     """
-    laned = rows.withColumn("_lane", _lane(rows.columns))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*rows.columns)).cast("long")
-    key = (turn - 1) * _KEY_LANES + F.col("_lane") + (after + 1)
-    return laned.select(*rows.columns, key.alias(name))
-
-
-def has_crowded_lane(rows: DataFrame, columns: Sequence[str]) -> bool:
-    """Whether so many rows may agree in these columns that `with_surrogate_key` would be skewed."""
-    return has_large_group(rows, [_lane(columns)])
-
-
-def _lane(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(_KEY_LANES))
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(ranges, *order)
 
 
 def _with_range_offsets(ranged: DataFrame, sizes: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -38,8 +38,10 @@ class Tally:
     def from_counts(cls, counts: DataFrame) -> "Tally":
         """Store and measure rows that already carry their weight in `n`."""
         cells = checkpoint(counts)
-        is_small = cells.count() <= max_group_rows(cells.sparkSession)
-        return cls(cells, frozenset() if is_small else None)
+        if cells.count() > max_group_rows(cells.sparkSession):
+            return cls(cells)
+        # So few cells are best kept together: no later statistic then needs a shuffle.
+        return cls(cells.coalesce(1), small_by=frozenset())
 
     def where(self, condition: Column) -> "Tally":
         return replace(self, cells=self.cells.where(condition))

@@ -1,14 +1,17 @@
 """From a folder of CSV exports to a rebuilt warehouse, and on to the seven business reports."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkwise.operators.keys import with_record_number
 from corkwise.session import map_concurrently
-from corkwise.sources.exports import read_staging_records
+from corkwise.sources.exports import CORRUPT_ID, LOADABLE, read_staging_records
+from corkwise.sources.tables import union_all
 from corkwise.sources.versioned import write_parquet
 from corkwise.warehouse import reports
 from corkwise.warehouse.constraints import check_constraints
@@ -70,18 +73,13 @@ def load_warehouse(
     store = WarehouseStore(spark, location)
     target.recreate(store.path)
     with store.new_version("rebuild", is_full=True) as path:
-        target.stage(records, f"{path}/staging")
-        staged = target.staged_rows().count()
+        written = target.stage(records, f"{path}/staging")
         target.purge_corrupt_ids()
-        counts = {
-            "staged": staged,
-            "malformed": target.table("malformed_records").count(),
-            "corrupt_id": staged - target.staged_rows().count(),
-        }
-        warehouse = store.write_tables(target.staged_rows(), path)
+        staged = with_record_number(target.table("staging"), among=written)
+        warehouse = store.write_tables(staged, path)
         _validate(warehouse, f"{path}/constraint_report")
     target.publish(store.current()[-1])
-    counts |= row_counts(warehouse)
+    counts = _record_counts(written) | row_counts(warehouse)
     log.info("Loaded %s: %s", database, counts)
     return FinishedLoad(warehouse, counts)
 
@@ -124,13 +122,19 @@ def stack_reports(results: dict[str, DataFrame]) -> DataFrame:
         rows.withColumnsRenamed(shared).withColumn("report", F.lit(name))
         for name, rows in results.items()
     ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-    return stacked.select("report", *_STACKED_COLUMNS)
+    return union_all(labelled).select("report", *_STACKED_COLUMNS)
+
+
+def _record_counts(records: DataFrame) -> dict[str, int]:
+    by_status = Counter(dict(records.groupBy("status").count().collect()))
+    staged = by_status[LOADABLE] + by_status[CORRUPT_ID]
+    malformed = by_status.total() - staged
+    return {"staged": staged, "malformed": malformed, "corrupt_id": by_status[CORRUPT_ID]}
 
 
 def _validate(warehouse: Warehouse, report_path: str) -> None:
     """Keep the constraint report with the load. Overlong text is only reported; it loads whole."""
-    report = write_parquet(check_constraints(warehouse).hint("rebalance"), report_path)
+    report = write_parquet(check_constraints(warehouse), report_path)
     for table, rule, column, violations in report.where("violations > 0").collect():
         finding = f"{violations} rows of {table} break the rule {rule} on {column}"
         if rule != "max_length":

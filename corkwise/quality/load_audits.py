@@ -11,7 +11,7 @@ from corkwise.operators.tally import Tally, row_count
 from corkwise.schemas import CATEGORY_COLUMNS
 from corkwise.sources import exports
 from corkwise.sources.scratch import checkpoint
-from corkwise.warehouse.dimensions import TASTERS, first_sightings
+from corkwise.warehouse.dimensions import TASTERS, spellings_of
 from corkwise.warehouse.load import drop_corrupt_ids
 
 _STATUS_COUNTS = {
@@ -105,15 +105,15 @@ def country_count_reconciliation(raw: DataFrame) -> DataFrame:
 
 
 def _tasters(raw: DataFrame) -> DataFrame:
-    pairs = first_sightings(drop_corrupt_ids(raw), [TASTERS.source, TASTERS.handle_source], "id")
+    name, handle = TASTERS.identity
+    first_spelling = F.min(F.struct("first_seen", F.trim(TASTERS.source).alias("name")))["name"]
     return (
-        TASTERS.named_in(pairs)
-        .dropna(subset="name")
-        .groupBy("name_key")
+        spellings_of(drop_corrupt_ids(raw), TASTERS)
+        .where(trimmed_name(TASTERS.source).isNotNull())
+        .groupBy(F.col(name).alias("name_key"))
         .agg(
-            F.min(F.struct("first_seen", "name"))["name"].alias("taster"),
-            # Inside a struct, a null handle counts as a value.
-            F.count_distinct(F.struct("handle_key")).alias("n_handles"),
+            first_spelling.alias("taster"),
+            F.count_distinct(handle).alias("n_handles"),
             F.sum("n").alias("staged_rows"),
         )
     )

@@ -7,8 +7,8 @@ from corkwise.functions.hashing import FINGERPRINT
 from corkwise.functions.names import name_key, trimmed_name, without_accents
 from corkwise.functions.parsing import present_text
 from corkwise.operators.joins import lookup
+from corkwise.operators.keys import with_surrogate_key
 from corkwise.operators.linking import connected_components, one_edit_links, with_wildcards
-from corkwise.operators.numbering import with_surrogate_key
 from corkwise.operators.tally import Tally
 from corkwise.sources.scratch import checkpoint
 from corkwise.warehouse.load import drop_corrupt_ids

@@ -33,6 +33,10 @@ CONTENT_COLUMNS = RAW_COLUMNS[1:]
 MEASURES = ("points", "price")
 CATEGORY_COLUMNS = ("country", "province", "region_1", "taster_name", "variety", "winery")
 
+# Where a record was read: its file, the first byte of its split, and a number that rises by one
+# from each record of the split to the next.
+ORIGIN_COLUMNS = {"source_file": "string", "source_offset": "bigint", "source_row": "bigint"}
+
 # Declared widths. Parquet does not enforce them, so audits report the values that exceed them.
 MAX_NUMBER_CHARS = 50
 MAX_NAME_CHARS = 255

@@ -10,6 +10,15 @@ from pyspark.sql import SparkSession
 MAX_BROADCAST_BYTES = "spark.corkwise.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.corkwise.maxGroupRows"
 
+# Settings for sessions that the library starts itself. They shorten planning and change no result.
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -18,7 +27,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("corkwise").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("corkwise").config(map=_SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -9,7 +9,6 @@ first scan finds the rare files that cannot be read this way, and only those are
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import unquote
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from corkwise.functions.parsing import is_valid_id, lenient_number, present_text
 from corkwise.schemas import MEASURES, RAW_COLUMNS
 from corkwise.sources.folders import Folder
-from corkwise.sources.tables import literal_path
+from corkwise.sources.tables import literal_path, union_all
 
 # What the `status` column says about a staged record.
 LOADABLE = "loadable"
@@ -55,8 +54,8 @@ _WINDOWS_1252 = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for
 def read_staging_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the exports as untrimmed Windows-1252 text, bound by position.
 
-    Beside the 14 fields come `source_file`, `status` and, for a record with the wrong number of
-    fields, its text in `malformed_record`. Empty fields are empty strings.
+    Beside the 14 fields come `source_file`, `source_offset`, `status` and, for a record with the
+    wrong number of fields, its text in `malformed_record`. Empty fields are empty strings.
     """
     return _as_staged(_read_records(spark, folder, by_header=False))
 
@@ -122,7 +121,8 @@ def _record_schema(header: Sequence[str]) -> str:
 def _with_source(records: DataFrame, header: Sequence[str]) -> DataFrame:
     """The fields under lower-case names, with their file and whether there were too many."""
     fields = [f"{name} AS {name.lower()}" for name in header]
-    named = records.selectExpr("_metadata.file_path AS source_file", *fields, "malformed_record")
+    source = "_metadata.file_path AS source_file", "_metadata.file_block_start AS source_offset"
+    named = records.selectExpr(*source, *fields, "malformed_record")
     # Empty fields read as null, so separators are counted where the last field does not tell.
     unquoted = F.regexp_replace("malformed_record", f'(?<![^;]){_OPEN_QUOTE}"', "")
     separators = F.regexp_count(unquoted, F.lit(";"))
@@ -149,7 +149,7 @@ def _reread_irregular_files(records: DataFrame, paths: list[str], by_header: boo
         for (header, unsplit), files in groups.items()
     ]
     regular = records.where(~F.col("source_file").isin(irregular))
-    return reduce(DataFrame.unionByName, readings, regular)
+    return union_all([regular, *readings])
 
 
 def _irregular_files(spark: SparkSession, paths: list[str], by_header: bool) -> DataFrame:
@@ -176,15 +176,17 @@ def _irregular_files(spark: SparkSession, paths: list[str], by_header: bool) ->
     )
 
 
-def _from_windows_1252(text: Column) -> Column:
-    decoded = F.translate(text, _C1_CONTROLS, _WINDOWS_1252)
-    return F.when(text.rlike(r"[\x80-\x9f]"), decoded).otherwise(text)
+def _from_windows_1252(column: str) -> str:
+    # In UTF-8 each of these controls begins with the byte C2, which is far cheaper to look for.
+    decoded = f"translate({column}, '{_C1_CONTROLS}', '{_WINDOWS_1252}')"
+    return f"IF(contains(binary({column}), X'C2'), {decoded}, {column})"
 
 
 def _as_staged(records: DataFrame) -> DataFrame:
-    def field(name: str) -> Column:
-        text = F.col(name)
-        return F.when(text.isNull(), "").when(~text.isin(*NULL_MARKERS), _from_windows_1252(text))
+    def field(name: str) -> str:
+        is_marker = " OR ".join(f"{name} = r'{marker}'" for marker in NULL_MARKERS)
+        text = f"IF({is_marker}, NULL, {_from_windows_1252(name)})"
+        return f"IF({name} IS NULL, '', {text}) AS {name}"
 
     status = (
         F.when(F.col("is_long"), TOO_MANY_FIELDS)
@@ -192,9 +194,10 @@ def _as_staged(records: DataFrame) -> DataFrame:
         .when(is_valid_id(F.col("id")), LOADABLE)
         .otherwise(CORRUPT_ID)
     )
-    return records.select(
+    return records.withColumn("status", status).selectExpr(
         "source_file",
-        *[field(name).alias(name) for name in RAW_COLUMNS],
-        _from_windows_1252(F.col("malformed_record")).alias("malformed_record"),
-        status.alias("status"),
+        "source_offset",
+        *map(field, RAW_COLUMNS),
+        f"{_from_windows_1252('malformed_record')} AS malformed_record",
+        "status",
     )

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{literal_path(data_dir)}/{table}.parquet")
 
 
+def read_with_origin(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table together with the `ORIGIN_COLUMNS` of its rows."""
+    return read_table(spark, data_dir, table).selectExpr(
+        "*",
+        "_metadata.file_path AS source_file",
+        "0L AS source_offset",
+        "_metadata.row_index AS source_row",
+    )
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
@@ -44,6 +55,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, matched by column name. A column that one lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

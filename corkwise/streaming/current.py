@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corkwise.functions.names import name_key, trimmed_name
 from corkwise.functions.parsing import strict_points, strict_price
 from corkwise.operators.joins import lookup
-from corkwise.sources.scratch import checkpoint
+from corkwise.operators.tally import Tally
 from corkwise.streaming.jobs import MergedTable
 from corkwise.warehouse.load import drop_corrupt_ids
 
@@ -36,9 +36,13 @@ class WineryLeaders(MergedTable):
         return parsed.dropna(subset=["winery", "points", "price"])
 
     def winners(self, contenders: DataFrame) -> DataFrame:
-        keyed = contenders.withColumn("name_key", name_key("winery"))
-        best = checkpoint(keyed.groupBy("name_key").agg(F.max("points").alias("points")))
-        return lookup(keyed, best, best.columns, "left_semi").select(*contenders.columns)
+        spellings = contenders.groupBy("winery").agg(
+            F.max("points").alias("points"), F.count("*").alias("n")
+        )
+        wineries = Tally.from_counts(spellings.withColumn("name_key", name_key("winery")))
+        compared = wineries.with_group_totals(["name_key"], best=F.max("points")).cells
+        leading = compared.where("points = best").select("winery", "points")
+        return lookup(contenders, leading, leading.columns, "left_semi").select(*contenders.columns)
 
 
 def _measures() -> list[Column]:

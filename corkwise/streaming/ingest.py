@@ -1,5 +1,6 @@
 """Streaming jobs that append arriving reviews to staging, to a clean feed or to a warehouse."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,6 +50,9 @@ class ReviewDeduplicator(StreamingJob):
 
     The state holds only a 16-byte fingerprint per review. It never expires, so it is kept in
     RocksDB, off the heap, unless the session chooses a state store itself.
+
+    A stream's `dropDuplicates` sends all copies of a review to one task. Copies that share an Arrow
+    batch are therefore dropped before the shuffle, which thins a flood of them thousands of times.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -73,8 +77,13 @@ class ReviewDeduplicator(StreamingJob):
 
     @staticmethod
     def _first_copies(feed: DataFrame) -> DataFrame:
+        @F.pandas_udf("boolean")
+        def repeats_nearby_row(high: pd.Series, low: pd.Series) -> pd.Series:
+            return pd.DataFrame({"high": high, "low": low}).duplicated()
+
         reviews = fingerprinted(feed, *CONTENT_COLUMNS)
-        return reviews.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+        thinned = reviews.where(~repeats_nearby_row.asNondeterministic()(*FINGERPRINT))
+        return thinned.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
 
 
 class WarehouseLoader(BatchwiseJob):

@@ -1,24 +1,39 @@
 """Checking a warehouse against its declared keys, unique names, lengths and foreign keys.
 
 Parquet enforces none of these, so they are counted after a load instead of failing it row by row.
+All keys are checked by one count of their values, which needs no join and has no hot keys.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.functions.names import name_key
 from corkwise.schemas import MAX_NAME_CHARS, WAREHOUSE_SCHEMAS
+from corkwise.sources.tables import small_table, union_all
 from corkwise.warehouse.model import Warehouse, primary_key
 
-UNIQUELY_NAMED = ("countries", "varieties")
-LIMITED_COLUMNS = ("name", "twitter_handle", "title", "designation")
-FOREIGN_KEYS = tuple(
-    (table, primary_key(parent), parent)
+# A foreign key bears the name of the primary key that it refers to.
+_OWNER = {primary_key(table): table for table in WAREHOUSE_SCHEMAS}
+_REFERRER = {
+    column: table
+    for table, schema in WAREHOUSE_SCHEMAS.items()
+    for column in schema.names[1:]
+    if column in _OWNER
+}
+_UNIQUELY_NAMED = ("countries", "varieties")
+_LIMITED_TEXTS = [
+    (table, column)
     for table, schema in WAREHOUSE_SCHEMAS.items()
-    for parent in WAREHOUSE_SCHEMAS
-    if primary_key(parent) in schema.names[1:]
+    for column in schema.names
+    if column in ("name", "twitter_handle", "title", "designation")
+]
+
+# Every declared rule, as table, rule and column.
+RULES = (
+    *[(table, "primary_key", column) for column, table in _OWNER.items()],
+    *[(table, "foreign_key", column) for column, table in _REFERRER.items()],
+    *[(table, rule, "name") for table in _UNIQUELY_NAMED for rule in ("not_null", "unique")],
+    *[(table, "max_length", column) for table, column in _LIMITED_TEXTS],
 )
 
 
@@ -27,53 +42,72 @@ def check_constraints(warehouse: Warehouse) -> DataFrame:
 
     A null foreign key is no violation, and a row that breaks several rules counts under each.
     """
-    checks = []
-    for table, rows in warehouse._asdict().items():
-        key = primary_key(table)
-        repeats = {("primary_key", key): F.count("*") - F.count_distinct(key)}
-        rules = {
-            ("max_length", column): F.count_if(F.length(column) > MAX_NAME_CHARS)
-            for column in LIMITED_COLUMNS
-            if column in rows.columns
-        }
-        if table in UNIQUELY_NAMED:
-            rules["not_null", "name"] = F.count_if(F.isnull("name"))
-            rules["unique", "name"] = F.count("name") - F.count_distinct(name_key("name"))
-        checks.append(_counted(rows, table, repeats | rules))
-    for table, column, parent in FOREIGN_KEYS:
-        orphans = {("foreign_key", column): F.coalesce(F.sum("row_count"), F.lit(0))}
-        checks.append(_counted(_unmatched(warehouse, table, column, parent), table, orphans))
-    return reduce(DataFrame.unionByName, checks)
+    kept = small_table(
+        warehouse.reviews.sparkSession,
+        [(*rule, 0) for rule in RULES],
+        "table_name string, rule string, column_name string, violations long",
+    )
+    findings = [_broken_keys(warehouse), _broken_names(warehouse), _overlong_texts(warehouse)]
+    return (
+        union_all([kept, *(found.select(*kept.columns) for found in findings)])
+        .groupBy("table_name", "rule", "column_name")
+        .agg(F.sum("violations").alias("violations"))
+    )
 
 
 def orphan_keys(warehouse: Warehouse) -> DataFrame:
     """Every foreign key value that matches no parent row, with the rows that carry it."""
-    orphans = [
-        _unmatched(warehouse, table, column, parent).select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("missing_key"),
-            "row_count",
+    broken = _broken_keys(warehouse).where(F.col("column_name").isin(*_REFERRER))
+    return broken.where("rule = 'foreign_key'").selectExpr(
+        "table_name", "column_name", "key AS missing_key", "violations AS row_count"
+    )
+
+
+def _broken_keys(warehouse: Warehouse) -> DataFrame:
+    """Each `key` that is null or repeated in its own table, or referred to but absent from it."""
+    uses = union_all(
+        getattr(warehouse, table).selectExpr(
+            f"'{column}' AS column_name", f"{column} AS key", f"{tables is _OWNER} AS is_own"
         )
-        for table, column, parent in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, orphans)
+        for tables in (_OWNER, _REFERRER)
+        for column, table in tables.items()
+    )
+    counted = uses.groupBy("column_name", "key").agg(
+        F.expr("count_if(is_own) AS owners"), F.expr("count_if(NOT is_own) AS referrers")
+    )
 
+    def table_in(tables: dict[str, str]) -> str:
+        cases = " ".join(f"WHEN '{column}' THEN '{table}'" for column, table in tables.items())
+        return f"CASE column_name {cases} END"
 
-def _unmatched(warehouse: Warehouse, table: str, column: str, parent: str) -> DataFrame:
-    used = getattr(warehouse, table).where(F.isnotnull(column)).groupBy(column)
-    counts = used.agg(F.count("*").alias("row_count"))
-    return counts.join(getattr(warehouse, parent), column, "left_anti")
+    return counted.where("IF(key IS NULL, owners > 0, owners != 1)").selectExpr(
+        f"IF(owners = 0, {table_in(_REFERRER)}, {table_in(_OWNER)}) AS table_name",
+        "IF(owners = 0, 'foreign_key', 'primary_key') AS rule",
+        "column_name",
+        "key",
+        "IF(owners = 0, referrers, owners - int(key IS NOT NULL)) AS violations",
+    )
 
 
-def _counted(rows: DataFrame, table: str, rules: dict[tuple[str, str], Column]) -> DataFrame:
-    findings = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            violations.alias("violations"),
-        )
-        for (rule, column), violations in rules.items()
-    ]
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+def _broken_names(warehouse: Warehouse) -> DataFrame:
+    names = union_all(
+        getattr(warehouse, table).selectExpr(f"'{table}' AS table_name", "name")
+        for table in _UNIQUELY_NAMED
+    )
+    counted = names.groupBy("table_name", name_key("name").alias("key")).count()
+    return counted.selectExpr(
+        "table_name",
+        "IF(key IS NULL, 'not_null', 'unique') AS rule",
+        "'name' AS column_name",
+        "count - int(key IS NOT NULL) AS violations",
+    )
+
+
+def _overlong_texts(warehouse: Warehouse) -> DataFrame:
+    # A text has no more characters than bytes, and its bytes need no counting.
+    return union_all(
+        getattr(warehouse, table)
+        .where(f"octet_length({column}) > {MAX_NAME_CHARS} AND length({column}) > {MAX_NAME_CHARS}")
+        .selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name")
+        for table, column in _LIMITED_TEXTS
+    ).selectExpr("*", "'max_length' AS rule", "1 AS violations")

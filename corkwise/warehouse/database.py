@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkwise.functions.parsing import is_valid_id
-from corkwise.schemas import RAW_COLUMNS, SCHEMAS, WAREHOUSE_SCHEMAS
+from corkwise.schemas import ORIGIN_COLUMNS, RAW_COLUMNS, SCHEMAS, WAREHOUSE_SCHEMAS
 from corkwise.sources.exports import CORRUPT_ID, LOADABLE
 from corkwise.sources.folders import Folder
-from corkwise.sources.versioned import Version
+from corkwise.sources.versioned import Version, read_parquet
 from corkwise.warehouse.model import Warehouse
 
 
@@ -40,9 +40,10 @@ class ReviewDatabase:
         home = f"{Folder(self.spark, folder).qualified_path}/_catalog-{uuid.uuid4().hex}"
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
         self.spark.sql(f"CREATE DATABASE {self.name} LOCATION {_quoted(home)}")
+        origin = ", ".join(f"{column} {kind}" for column, kind in ORIGIN_COLUMNS.items())
         layouts = {
-            "staging": (SCHEMAS["raw_reviews"].toDDL(), "status string"),
-            "malformed_records": ("source_file string, malformed_record string", "status string"),
+            "staging": (f"{SCHEMAS['raw_reviews'].toDDL()}, {origin}", "status string"),
+            "malformed_records": (f"malformed_record string, {origin}", "status string"),
             **{name: (schema.toDDL(), "load_no int") for name, schema in WAREHOUSE_SCHEMAS.items()},
         }
         for table, (columns, partition) in layouts.items():
@@ -51,15 +52,18 @@ class ReviewDatabase:
                 f" PARTITIONED BY ({partition}) LOCATION {_quoted(f'{home}/{table}')}"
             )
 
-    def stage(self, records: DataFrame, folder: str) -> None:
+    def stage(self, records: DataFrame, folder: str) -> DataFrame:
         """Write raw rows to a new folder and make them the contents of the empty staging table.
 
         Rows are filed by `status` as they are written, which is what makes the purge free. Records
-        that `read_staging_records` found malformed go to `malformed_records` instead.
+        that `read_staging_records` found malformed go to `malformed_records` instead. Returns all
+        records as written; a purge does not change them.
         """
         if "status" not in records.columns:
             status = F.when(is_valid_id(F.col("id")), LOADABLE).otherwise(CORRUPT_ID)
             records = records.withColumn("status", status)
+        if "source_file" in records.columns:
+            records = records.withColumn("source_row", F.monotonically_increasing_id())
         target = Folder(self.spark, folder)
         records.write.partitionBy("status").parquet(target.qualified_path)
         for name in target.names():
@@ -67,6 +71,7 @@ class ReviewDatabase:
                 status = name.removeprefix("status=")
                 table = "staging" if status in (LOADABLE, CORRUPT_ID) else "malformed_records"
                 self._add_partition(table, f"status='{status}'", f"{target.qualified_path}/{name}")
+        return read_parquet(self.spark, [target.qualified_path], records.schema)
 
     def staged_rows(self) -> DataFrame:
         """The 14 text columns of the staging table."""
@@ -90,7 +95,7 @@ class ReviewDatabase:
         )
 
     def _refuse_to_drop_files(self) -> None:
-        """A catalog deletes a dropped database's own folder and managed tables; ours has neither."""
+        """Dropping deletes a database's own folder and managed tables; ours holds neither."""
         catalog = self.spark.catalog
         if not catalog.databaseExists(self.name):
             return

@@ -1,191 +1,168 @@
-"""Building and extending dimensions, and swapping the names in staged rows for their keys.
+"""The six dimensions, and the members that staged rows give them.
 
 Names are trimmed of spaces and compare ignoring case and accents; a null or blank one is no name.
-A member keeps the spelling under which it was first seen. Stored members are never respelled,
-renumbered or trimmed.
+A member is identified by its folded name together with those of its parents, and keeps the
+spelling under which it was first seen. Stored members are never respelled, renumbered or trimmed.
+
+Staged rows are reduced to their distinct spellings first, so names are folded once per spelling
+and a name that fills a third of the rows weighs no more than any other.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from corkwise.functions.names import name_key, trimmed_name
 from corkwise.functions.parsing import significant_digits
-from corkwise.operators.joins import Lookup, equi_join, lookup
-from corkwise.operators.numbering import with_surrogate_key
-from corkwise.schemas import WAREHOUSE_SCHEMAS
-from corkwise.sources.scratch import checkpoint
-from corkwise.warehouse.model import primary_key
-
-# Writes the new rows of the named table and returns them as stored.
-SaveTable = Callable[[str, DataFrame], DataFrame]
+from corkwise.operators.joins import lookup
+from corkwise.operators.keys import with_hashed_key, with_surrogate_key
+from corkwise.warehouse.model import highest_key, primary_key
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table, the staged columns that feed it and the table that it hangs under."""
+    """A dimension table, the staged columns that feed it and the dimension that it hangs under."""
 
     table: str
     source: str
-    parent: str | None = None
+    parent: "Dimension | None" = None
     handle_source: str | None = None
     upper_case: bool = False
 
     @property
     def key(self) -> str:
+        """The table's primary key."""
         return primary_key(self.table)
 
     @property
-    def name_identity(self) -> list[str]:
-        """The columns that tell one name from another. Namesakes under two parents differ."""
-        return ["name_key", *([primary_key(self.parent)] if self.parent else [])]
+    def lineage(self) -> list["Dimension"]:
+        """The dimension's parents from the top down, and then itself."""
+        return [*self.parent.lineage, self] if self.parent else [self]
 
     @property
-    def identity(self) -> list[str]:
-        """The columns that tell one member from another."""
-        return [*self.name_identity, *(["handle_key"] if self.handle_source else [])]
+    def sources(self) -> list[str]:
+        """The staged columns that together name a member."""
+        names = [dimension.source for dimension in self.lineage]
+        return [*names, self.handle_source] if self.handle_source else names
 
-    def named_in(self, staged: DataFrame) -> DataFrame:
-        """Staged rows with the trimmed name, the handle and the identity of their member."""
-        named = staged.withColumn("name", trimmed_name(self.source))
-        if self.handle_source:
-            named = named.withColumn("twitter_handle", F.trim(self.handle_source))
-        return self.identified(named)
-
-    def identified(self, members: DataFrame) -> DataFrame:
-        """Rows of this table with their identity."""
-        keys = {"name_key": name_key("name")}
-        if self.handle_source:
-            keys["handle_key"] = name_key("twitter_handle")
-        return members.withColumns(keys)
+    @property
+    def identity(self) -> list[str]:
+        """The folded forms of `sources`, which tell one member from another."""
+        return [folded(source) for source in self.sources]
 
 
 COUNTRIES = Dimension("countries", "country", upper_case=True)
-PROVINCES = Dimension("provinces", "province", parent="countries")
-REGIONS = Dimension("regions", "region_1", parent="provinces")
+PROVINCES = Dimension("provinces", "province", parent=COUNTRIES)
+REGIONS = Dimension("regions", "region_1", parent=PROVINCES)
 VARIETIES = Dimension("varieties", "variety")
 TASTERS = Dimension("tasters", "taster_name", handle_source="taster_twitter_handle")
 WINERIES = Dimension("wineries", "winery")
 
-# The arms of the snowflake, parents first. They load independently of each other.
-GEOGRAPHY = (COUNTRIES, PROVINCES, REGIONS)
-BRANCHES = (GEOGRAPHY, (VARIETIES,), (TASTERS,), (WINERIES,))
+# The dimensions whose keys the fact table holds.
+FACT_DIMENSIONS = (REGIONS, VARIETIES, TASTERS, WINERIES)
 
 
-@dataclass(frozen=True)
-class LoadedBranch:
-    """One arm of the snowflake after a load.
+def folded(source: str) -> str:
+    """The name of the identity column for a staged column."""
+    return f"{source}_key"
 
-    `members` holds, per dimension, the rows that the load refers to, stored before or just added.
-    `spellings` holds each different way in which the staged rows name them.
-    """
 
-    dimensions: Sequence[Dimension]
-    members: Sequence[DataFrame]
-    spellings: DataFrame
+def is_named(dimension: Dimension) -> Column:
+    """Whether a staged row has a name for the dimension and for each of its parents."""
+    return F.expr(" AND ".join(f"trim({level.source}) != ''" for level in dimension.lineage))
 
-    def key_lookup(self, own_handle: bool = False) -> Lookup:
-        """From raw spellings to the key of the last dimension, so that reviews join on plain text.
 
-        By default a review is tied to every taster row that bears its taster's name, so a taster
-        with two handles doubles their reviews. With `own_handle` it is tied to its own pair only.
-        """
-        last, sources = self.dimensions[-1], _sources(self.dimensions)
-        keyed = _with_key(self.spellings, last, self.members[-1], own_handle)
-        table = checkpoint(keyed.select(*sources, last.key))
-        return Lookup(table, sources, nulls_match=last.handle_source is not None)
+def with_identity(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add the dimension's `identity` columns to rows that have its `sources`."""
+    trimmed = {folded(level.source): trimmed_name(level.source) for level in dimension.lineage}
+    keys = {column: name_key(column) for column in trimmed}
+    if handle := dimension.handle_source:
+        trimmed[folded(handle)] = F.trim(handle)
+        keys[folded(handle)] = _handle_key(folded(handle))
+    return staged.withColumns(trimmed).withColumns(keys)
 
 
-def first_sightings(staged: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
-    """The distinct values of `columns`, with their rows `n` and a sortable `first_seen`.
+def spellings_of(staged: DataFrame, dimension: Dimension, order: str = "id") -> DataFrame:
+    """The distinct values of the dimension's sources, with identity, rows `n` and `first_seen`.
 
-    `order` is a number column, or a text column of digits that may be of any length.
+    `order` says which row came first: a number column, or a text column of any number of digits.
     """
-    count = F.count("*").alias("n")
+    columns, count = dimension.sources, F.count("*").alias("n")
     if not isinstance(staged.schema[order].dataType, StringType):
-        return staged.groupBy(*columns).agg(F.min(order).alias("first_seen"), count)
+        spellings = staged.groupBy(*columns).agg(F.min(order).alias("first_seen"), count)
+        return with_identity(spellings, dimension)
     # A minimum over text would sort all rows, so ids that fit a bigint are first reduced as such.
-    short = F.col(order).try_cast("long")
-    long = F.when(short.isNull(), significant_digits(F.col(order))).otherwise("")
-    reduced = staged.groupBy(*columns, long.alias("long")).agg(F.min(short).alias("short"), count)
-    first_seen = F.min(F.struct(F.length("long"), "long", "short"))
-    return reduced.groupBy(*columns).agg(first_seen.alias("first_seen"), F.sum("n").alias("n"))
-
-
-def load_branch(
-    branch: Sequence[Dimension],
-    staged: DataFrame,
-    save: SaveTable,
-    order: str = "id",
-    stored: Mapping[str, DataFrame] | None = None,
-) -> LoadedBranch:
-    """Save the members that `staged` names and the `stored` tables lack, parents first."""
-    spellings = checkpoint(first_sightings(staged, _sources(branch), order))
-    members = []
-    for level, dimension in enumerate(branch):
-        if level:
-            spellings = _with_key(spellings, branch[level - 1], members[-1])
-        candidates = _candidates(dimension, spellings)
-        if stored is None:
-            members.append(_save_members(dimension, candidates, 0, save))
-        else:
-            members.append(_extend(dimension, candidates, stored[dimension.table], save))
-    return LoadedBranch(branch, members, spellings)
-
-
-def highest_key(table: DataFrame) -> int:
-    """The largest value in a table's first column, or 0 if it has no rows."""
-    return table.agg(F.max(table.columns[0])).first()[0] or 0
-
-
-def _sources(branch: Sequence[Dimension]) -> list[str]:
-    return [column for d in branch for column in (d.source, d.handle_source) if column]
-
-
-def _with_key(
-    spellings: DataFrame, dimension: Dimension, members: DataFrame, own_handle: bool = False
+    long = F.when(F.isnull("short"), significant_digits(F.col(order))).alias("long")
+    reduced = (
+        staged.withColumn("short", F.col(order).try_cast("long"))
+        .groupBy(*columns, long)
+        .agg(F.min("short").alias("short"), count)
+    )
+    spellings = reduced.groupBy(*columns).agg(
+        F.min(F.struct(F.length("long"), "long", "short")).alias("first_seen"),
+        F.sum("n").alias("n"),
+    )
+    return with_identity(spellings, dimension)
+
+
+def new_members(spellings: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members that the spellings give an empty table: identity, spelling, key and `is_new`."""
+    keyed = with_hashed_key(_named_members(spellings, dimension), dimension.key, dimension.identity)
+    return keyed.withColumn("is_new", F.lit(True))
+
+
+def merged_members(
+    spellings: DataFrame, dimension: Dimension, stored: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The spellings that name a member, with its key. They must have their parent's already."""
-    on = dimension.identity if own_handle else dimension.name_identity
-    keys = dimension.identified(members).select(*on, dimension.key)
-    named = dimension.named_in(spellings).dropna(subset="name")
-    keyed = equi_join(named, keys, on, "inner", nulls_match="handle_key" in on)
-    return keyed.select(*spellings.columns, dimension.key)
+    """Like `new_members`, but members of the `stored` table keep their keys and are not new.
+
+    New members get keys above all stored ones. Of several stored rows with one identity the lowest
+    key is used, except that every stored row of a named taster is kept.
+    """
+    table, name = stored[dimension.table], [folded(dimension.source)]
+    # Narrowing first means that a small delivery scans a large dimension but does not shuffle it.
+    known = lookup(_identified(dimension, stored), spellings.select(*name), name, "left_semi")
+    if not dimension.handle_source:
+        known = _lowest_keys(known, dimension)
+    members = _named_members(spellings, dimension).join(known, dimension.identity, "full")
+    numbered = with_surrogate_key(members, "unused_key", after=max(highest_key(table), 0))
+    return numbered.withColumns(
+        {"is_new": F.isnull(dimension.key), dimension.key: F.nvl(dimension.key, "unused_key")}
+    ).drop("unused_key")
 
 
-def _candidates(dimension: Dimension, sightings: DataFrame) -> DataFrame:
-    """One row per identity, in its first spelling."""
-    named = dimension.named_in(sightings).dropna(subset="name")
-    spelling = [F.upper("name").alias("name") if dimension.upper_case else "name"]
-    if dimension.handle_source:
-        spelling.append("twitter_handle")
-    first = F.min(F.struct("first_seen", *spelling)).alias("first")
-    members = named.groupBy(*dimension.identity).agg(first)
-    return members.select(*dimension.identity, "first.*").drop("first_seen")
+def _handle_key(column: str) -> Column:
+    """Never null, so that a missing handle joins and groups as a value other than an empty one."""
+    return F.concat_ws(":", F.lit("handle"), name_key(column))
 
 
-def _save_members(dimension: Dimension, new: DataFrame, after: int, save: SaveTable) -> DataFrame:
-    key, *attributes = WAREHOUSE_SCHEMAS[dimension.table].names
-    numbered = with_surrogate_key(new.select(*attributes), key, after)
-    return save(dimension.table, numbered.select(key, *attributes))
+def _named_members(spellings: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per identity, in its first spelling."""
+    name = F.trim(dimension.source)
+    spelling = [(F.upper(name) if dimension.upper_case else name).alias("name")]
+    if dimension.handle_source:
+        spelling.append(F.trim(dimension.handle_source).alias("twitter_handle"))
+    return (
+        spellings.where(is_named(dimension))
+        .groupBy(*dimension.identity)
+        .agg(F.min(F.struct("first_seen", *spelling)).alias("first"))
+        .select(*dimension.identity, "first.*")
+        .drop("first_seen")
+    )
+
+
+def _identified(dimension: Dimension, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The identity and key of each stored row that a chain of names can lead to."""
+    rows = stored[dimension.table].withColumn(folded(dimension.source), name_key("name"))
+    if dimension.handle_source:
+        rows = rows.withColumn(folded(dimension.handle_source), _handle_key("twitter_handle"))
+    if parent := dimension.parent:
+        rows = rows.join(_lowest_keys(_identified(parent, stored), parent), parent.key)
+    return rows.select(*dimension.identity, dimension.key)
 
 
-def _extend(
-    dimension: Dimension, candidates: DataFrame, stored: DataFrame, save: SaveTable
-) -> DataFrame:
-    """Save the unknown candidates; return them with the stored members that candidates name."""
-    candidates = checkpoint(candidates)
-    # Narrowing first means that a small delivery only scans a large dimension.
-    names = dimension.name_identity
-    known = lookup(dimension.identified(stored), candidates.select(*names), names, "left_semi")
-    if not dimension.handle_source:
-        lowest_key = F.min(F.struct(*stored.columns)).alias("member")
-        known = known.groupBy(*names).agg(lowest_key).select("name_key", "member.*")
-    known = checkpoint(known)
-    identities = known.select(*dimension.identity).distinct()
-    new = equi_join(candidates, identities, dimension.identity, "left_anti", nulls_match=True)
-    added = _save_members(dimension, new, max(highest_key(stored), 0), save)
-    return known.select(*added.columns).unionByName(added)
+def _lowest_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    return members.groupBy(*dimension.identity).agg(F.min(dimension.key).alias(dimension.key))

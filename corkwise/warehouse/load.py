@@ -1,4 +1,9 @@
-"""Loading staged reviews into a warehouse, from scratch or on top of what it holds."""
+"""Loading staged reviews into a warehouse, from scratch or on top of what it holds.
+
+A load reads the name columns to settle the dimensions, and then the whole rows once to write the
+facts. Rows that went through `with_record_number` are keyed by their place in their files and reach
+the fact table without a shuffle. Other rows are keyed by their values, which takes one.
+"""
 
 from collections.abc import Sequence
 
@@ -6,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.functions.parsing import is_valid_id, significant_digits, strict_points, strict_price
-from corkwise.operators.joins import Lookup
-from corkwise.operators.numbering import has_crowded_lane, with_row_number, with_surrogate_key
+from corkwise.operators.keys import has_crowded_lane, with_surrogate_key
+from corkwise.operators.numbering import with_row_number
 from corkwise.schemas import WAREHOUSE_SCHEMAS
 from corkwise.session import map_concurrently
 from corkwise.sources.tables import literal_path
-from corkwise.sources.versioned import VersionedFolder, VersionedTable, read_parquet, write_parquet
-from corkwise.warehouse.dimensions import BRANCHES, Dimension, highest_key, load_branch
-from corkwise.warehouse.model import Warehouse
+from corkwise.sources.versioned import VersionedFolder, VersionedTable, read_parquet
+from corkwise.warehouse.branches import Branch, KeyResolver
+from corkwise.warehouse.dimensions import FACT_DIMENSIONS, Dimension
+from corkwise.warehouse.model import Warehouse, highest_key
 
 
 def drop_corrupt_ids(rows: DataFrame) -> DataFrame:
@@ -31,13 +37,9 @@ def number_in_id_order(staged: DataFrame, after: int) -> DataFrame:
 
 def insert_ignore(table: VersionedTable, dimension: Dimension, deliveries: DataFrame) -> None:
     """Add to a dimension without a parent the delivered names that it lacks."""
-    load_branch(
-        [dimension],
-        drop_corrupt_ids(deliveries),
-        save=lambda _, new: table.append(new),
-        order="delivery_id",
-        stored={dimension.table: table.read()},
-    )
+    stored = {dimension.table: table.read()}
+    branch = Branch(dimension, drop_corrupt_ids(deliveries), "delivery_id", stored)
+    table.append(branch.new_rows()[dimension.table])
 
 
 class WarehouseStore(VersionedFolder):
@@ -81,7 +83,10 @@ class WarehouseStore(VersionedFolder):
         """Extend the dimensions, append the facts, and return these with their `delivery_id`.
 
         `label` names the load. If it has been loaded already, nothing is written and the rows of
-        that load are returned. See `LoadedBranch.key_lookup` for `own_handle`.
+        that load are returned.
+
+        As in a rebuild, a review is stored once for every taster row that bears its taster's name,
+        so two handles double it. With `own_handle` it is stored once, under its own handle.
         """
         if self.find(label) is None:
             deliveries = drop_corrupt_ids(deliveries)
@@ -106,27 +111,35 @@ def _write_dimensions(
     order: str,
     stored: Warehouse | None = None,
     own_handle: bool = False,
-) -> list[Lookup]:
-    """Write the new members of all dimensions; return the lookups for the fact's four keys."""
-
-    def save(table: str, rows: DataFrame) -> DataFrame:
-        return write_parquet(rows, f"{path}/{table}")
+) -> list[KeyResolver]:
+    """Write the new members of all dimensions, parents first, and say how to find their keys."""
 
-    def load(branch: Sequence[Dimension]) -> Lookup:
-        tables = stored._asdict() if stored else None
-        return load_branch(branch, staged, save, order, tables).key_lookup(own_handle)
+    def load(dimension: Dimension) -> KeyResolver:
+        branch = Branch(dimension, staged, order, stored._asdict() if stored else None)
+        for table, rows in branch.new_rows().items():
+            rows.write.parquet(f"{path}/{table}")
+        if dimension.handle_source and not own_handle:
+            return branch.to_every_handle()
+        return branch.to_own_member()
 
-    return map_concurrently(staged.sparkSession, load, BRANCHES)
+    return map_concurrently(staged.sparkSession, load, FACT_DIMENSIONS)
 
 
-def _fact_rows(staged: DataFrame, keys: Sequence[Lookup], source_id: str, after: int) -> DataFrame:
-    """The fact table's columns and `source_id`. The same rows always get the same keys."""
-    keyed = staged
-    for table in keys:
-        keyed = table.join(keyed)
-    key, *columns = *WAREHOUSE_SCHEMAS["reviews"].names, source_id
+def _fact_rows(
+    staged: DataFrame, resolvers: Sequence[KeyResolver], source_id: str, after: int
+) -> DataFrame:
+    """The fact table's columns and `source_id`. The same input always gets the same keys."""
     measures = {"points": strict_points(F.col("points")), "price": strict_price(F.col("price"))}
-    facts = keyed.withColumns(measures).select(*columns)
-    if has_crowded_lane(staged, [source_id]):
-        return with_row_number(facts, key, columns, after=after).select(key, *columns)
-    return with_surrogate_key(facts, key, after).select(key, *columns)
+    facts = staged.withColumns(measures)
+    for resolve in resolvers:
+        facts = resolve(facts)
+    key, *columns = *WAREHOUSE_SCHEMAS["reviews"].names, source_id
+    if "record_no" in staged.columns:
+        # The copies for further handles are numbered after all records.
+        copy_no = "coalesce(handle_no - 1, 0)" if "handle_no" in facts.columns else "0"
+        facts = facts.withColumn(key, after + F.expr(f"record_no + record_count * {copy_no}"))
+    elif has_crowded_lane(staged, [source_id]):
+        facts = with_row_number(facts.select(*columns), key, columns, after=after)
+    else:
+        facts = with_surrogate_key(facts.select(*columns), key, after)
+    return facts.select(key, *columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corkwise.operators.joins import Lookup
 from corkwise.schemas import WAREHOUSE_SCHEMAS
 from corkwise.session import map_concurrently
-from corkwise.sources.tables import read_table
+from corkwise.sources.tables import read_table, union_all
 
 NAME_COLUMNS = ("country", "province", "region", "variety", "taster", "twitter_handle", "winery")
 
@@ -39,6 +39,11 @@ def primary_key(table: str) -> str:
     return WAREHOUSE_SCHEMAS[table].names[0]
 
 
+def highest_key(table: DataFrame) -> int:
+    """The largest value in a table's first column, or 0 if it has no rows."""
+    return table.agg(F.max(table.columns[0])).first()[0] or 0
+
+
 def geography(warehouse: Warehouse, how: str = "inner") -> DataFrame:
     """Each region's key and name with those of its province and country.
 
@@ -67,8 +72,9 @@ def flatten(warehouse: Warehouse) -> DataFrame:
 
 def row_counts(warehouse: Warehouse) -> dict[str, int]:
     """The number of rows in each table."""
-    counts = map_concurrently(warehouse.reviews.sparkSession, lambda t: t.count(), warehouse)
-    return dict(zip(warehouse._fields, counts))
+    marks = union_all(rows.selectExpr(f"{no} AS table_no") for no, rows in enumerate(warehouse))
+    counts = dict(marks.groupBy("table_no").count().collect())
+    return {table: counts.get(no, 0) for no, table in enumerate(warehouse._fields)}
 
 
 def linked_review_counts(warehouse: Warehouse) -> dict[str, int]:

@@ -4,19 +4,21 @@ Loads write to a new folder under `spark.checkpoint.dir` and leave the data fold
 """
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkwise.operators.keys import with_record_number
+from corkwise.schemas import WAREHOUSE_SCHEMAS
 from corkwise.session import map_concurrently
 from corkwise.sources.scratch import scratch_folder
-from corkwise.sources.tables import read_table
+from corkwise.sources.tables import read_table, read_with_origin
 from corkwise.sources.versioned import VersionedTable, write_parquet
 from corkwise.warehouse import breakdowns, constraints, dimensions, load, reports
+from corkwise.warehouse.branches import Branch
 from corkwise.warehouse.database import ReviewDatabase
 from corkwise.warehouse.dimensions import Dimension
-from corkwise.warehouse.model import NAME_COLUMNS, flatten, read_warehouse
+from corkwise.warehouse.model import NAME_COLUMNS, flatten, highest_key, read_warehouse
 
 
 def purge_corrupt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,24 +34,25 @@ def purge_corrupt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seven tables from `raw_reviews` and return the fact with its names resolved."""
     store = load.WarehouseStore(spark, scratch_folder(spark, "warehouse"))
-    return flatten(store.rebuild(read_table(spark, data_dir, "raw_reviews")))
+    staged = with_record_number(read_with_origin(spark, data_dir, "raw_reviews"))
+    return flatten(store.rebuild(staged))
 
 
 def dim_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that `raw_reviews` names, in upper case."""
-    return _built(spark, data_dir, [dimensions.COUNTRIES])[0]
+    return _top_level(spark, data_dir, dimensions.COUNTRIES)
 
 
 def dim_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provinces that `raw_reviews` names; namesakes in two countries are two provinces."""
-    countries, provinces = _built(spark, data_dir, dimensions.GEOGRAPHY[:2])
+    countries, provinces = _stored_lineage(spark, data_dir, dimensions.PROVINCES)
     named = provinces.join(countries.withColumnRenamed("name", "country"), "country_id")
     return named.select("province_id", "country", "name")
 
 
 def dim_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions that `raw_reviews` names together with a province and a country."""
-    countries, provinces, regions = _built(spark, data_dir, dimensions.GEOGRAPHY)
+    countries, provinces, regions = _stored_lineage(spark, data_dir, dimensions.REGIONS)
     return (
         regions.join(provinces.withColumnRenamed("name", "province"), "province_id")
         .join(countries.withColumnRenamed("name", "country"), "country_id")
@@ -59,22 +62,22 @@ def dim_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_varieties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grapes and blends that `raw_reviews` names."""
-    return _built(spark, data_dir, [dimensions.VARIETIES])[0]
+    return _top_level(spark, data_dir, dimensions.VARIETIES)
 
 
 def dim_tasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per taster name and handle in `raw_reviews`; an empty handle is not a null one."""
-    return _built(spark, data_dir, [dimensions.TASTERS])[0]
+    return _top_level(spark, data_dir, dimensions.TASTERS)
 
 
 def dim_wineries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wineries that `raw_reviews` names; namesakes in two countries are one winery."""
-    return _built(spark, data_dir, [dimensions.WINERIES])[0]
+    return _top_level(spark, data_dir, dimensions.WINERIES)
 
 
 def number_staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless keys for the rows of `raw_reviews` that continue after the highest stored key."""
-    highest = dimensions.highest_key(read_table(spark, data_dir, "reviews"))
+    highest = highest_key(read_table(spark, data_dir, "reviews"))
     staged = read_table(spark, data_dir, "raw_reviews").select("id", "title")
     return load.number_in_id_order(staged, after=highest)
 
@@ -88,7 +91,7 @@ def insert_ignore_names(spark: SparkSession, data_dir: str) -> DataFrame:
         table = VersionedTable(spark, scratch_folder(spark, dimension.table), stored.schema)
         table.replace(stored)
         load.insert_ignore(table, dimension, feed)
-        is_new = F.col(dimension.key) > dimensions.highest_key(stored)
+        is_new = F.col(dimension.key) > highest_key(stored)
         return table.read().select(
             F.lit(dimension.table).alias("table_name"),
             "name",
@@ -106,7 +109,8 @@ def append_feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into a copy of the stored warehouse and return the appended reviews."""
     store = load.WarehouseStore(spark, scratch_folder(spark, "warehouse"))
     store.copy_from(read_warehouse(spark, data_dir))
-    appended = store.append(read_table(spark, data_dir, "review_feed"), label="review_feed")
+    feed = with_record_number(read_with_origin(spark, data_dir, "review_feed"))
+    appended = store.append(feed, label="review_feed")
     named = flatten(store.read()._replace(reviews=appended))
     return named.select("review_id", "delivery_id", "points", "price", *NAME_COLUMNS)
 
@@ -187,11 +191,19 @@ def namesake_wineries(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.namesake_wineries(read_warehouse(spark, data_dir))
 
 
-def _built(spark: SparkSession, data_dir: str, branch: Sequence[Dimension]) -> list[DataFrame]:
-    """Write the given dimensions from `raw_reviews` and return their tables."""
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.drop_corrupt_ids(read_table(spark, data_dir, "raw_reviews"))
+
+
+def _top_level(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """The table of a dimension that has no parent."""
+    spellings = dimensions.spellings_of(_staged(spark, data_dir), dimension)
+    members = dimensions.new_members(spellings, dimension)
+    return members.select(*WAREHOUSE_SCHEMAS[dimension.table].names)
+
+
+def _stored_lineage(spark: SparkSession, data_dir: str, dimension: Dimension) -> list[DataFrame]:
+    """Write the tables of a dimension and its parents, and return them from the top down."""
     folder = scratch_folder(spark, "dimensions")
-    staged = load.drop_corrupt_ids(read_table(spark, data_dir, "raw_reviews"))
-    loaded = dimensions.load_branch(
-        branch, staged, save=lambda table, rows: write_parquet(rows, f"{folder}/{table}")
-    )
-    return list(loaded.members)
+    tables = Branch(dimension, _staged(spark, data_dir)).new_rows()
+    return [write_parquet(rows, f"{folder}/{table}") for table, rows in tables.items()]

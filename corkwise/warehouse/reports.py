@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from corkwise.functions.money import exact_mean, format_money
 from corkwise.functions.names import name_contains, name_equals, name_key
-from corkwise.operators.joins import lookup
+from corkwise.operators.joins import having_key_in, lookup
 from corkwise.operators.ranking import top_k
+from corkwise.operators.tally import Tally
 from corkwise.sources.scratch import checkpoint
 from corkwise.warehouse.model import Warehouse, geography
 
@@ -27,7 +28,7 @@ def top_varieties_in_region(
 ) -> DataFrame:
     """The `k` most reviewed varieties in all regions of that name."""
     regions = warehouse.regions.where(name_equals("name", region))
-    return _top_varieties(warehouse, _having_key_in(warehouse.reviews, regions, "region_id"), k)
+    return _top_varieties(warehouse, having_key_in(warehouse.reviews, regions, "region_id"), k)
 
 
 def top_varieties_in_country(
@@ -86,17 +87,21 @@ def best_wine_per_winery(
     taken = _reviews_of_grape(warehouse, country, grape).where(
         F.isnotnull("points") & F.isnotnull("price")
     )
-    best_by_key = checkpoint(
+    best_by_key = (
         taken.groupBy("winery_id")
-        .agg(F.max("points").alias("points"))
-        .join(warehouse.wineries.withColumnRenamed("name", "winery"), "winery_id")
+        .agg(F.max("points").alias("points"), F.count("*").alias("n"))
+        .join(warehouse.wineries, "winery_id")
+        .withColumn("name_key", name_key("name"))
+    )
+    namesakes = Tally.from_counts(best_by_key).with_group_totals(
+        ["name_key"], winery=F.min("name"), best=F.max("points")
     )
-    best_by_name = checkpoint(_by_name(best_by_key, "winery", points=F.max("points")))
-    keys = best_by_key.select("winery_id", "points", name_key("winery").alias("name_key"))
-    leaders = lookup(keys, best_by_name, ["name_key", "points"], "inner", nulls_match=True)
+    leaders = namesakes.cells.where("points = best").drop("n", "name", "best")
+    wines = taken.select("winery_id", "title", "points", "price")
+    # A sort reads its input twice, so it is given the winners and not the scan.
     return (
-        lookup(taken, checkpoint(leaders.drop("name_key")), ["winery_id", "points"], "inner")
-        .orderBy(name_key("winery"), F.desc("price"), "title", "review_id")
+        checkpoint(lookup(wines, leaders, ["winery_id", "points"], "inner"))
+        .orderBy("name_key", F.desc("price"), "title")
         .select("winery", "title", "points", format_money("price").alias("price"))
     )
 
@@ -105,19 +110,15 @@ def _count_by(reviews: DataFrame, key: str) -> DataFrame:
     return reviews.groupBy(key).agg(F.count("*").alias("n"))
 
 
-def _having_key_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, members.select(key), [key], "left_semi")
-
-
 def _reviews_from(warehouse: Warehouse, country: str) -> DataFrame:
     countries = warehouse.countries.where(name_equals("name", country))
     regions = geography(warehouse._replace(countries=countries))
-    return _having_key_in(warehouse.reviews, regions, "region_id")
+    return having_key_in(warehouse.reviews, regions, "region_id")
 
 
 def _reviews_of_grape(warehouse: Warehouse, country: str, grape: str) -> DataFrame:
     varieties = warehouse.varieties.where(name_contains("name", grape))
-    return _having_key_in(_reviews_from(warehouse, country), varieties, "variety_id")
+    return having_key_in(_reviews_from(warehouse, country), varieties, "variety_id")
 
 
 def _by_name(rows: DataFrame, column: str, **measures: Column) -> DataFrame:

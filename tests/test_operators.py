@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkwise.operators.joins import Lookup, equi_join, lookup
+from corkwise.operators.keys import with_surrogate_key
 from corkwise.operators.linking import connected_components, one_edit_links, with_wildcards
-from corkwise.operators.numbering import with_row_number, with_running_total, with_surrogate_key
+from corkwise.operators.numbering import with_row_number, with_running_total
 from corkwise.operators.ranking import top_k_per_group, with_rank
 from corkwise.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from corkwise.sources.tables import small_table
