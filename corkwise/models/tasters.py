@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.operators.joins import Lookup, lookup
-from corkwise.sources.scratch import checkpoint
+from corkwise.sources.scratch import checkpoint, scratch_table
 from corkwise.sources.tables import small_table
 
 _TOLERANCE = 1e-11
@@ -84,13 +84,14 @@ def _solve_iteratively(cells: DataFrame, tasters: DataFrame, penalty: float) ->
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / (F.col("n") + penalty)
     state = tasters.join(left_after_wineries(cells), "taster_id")
-    state = checkpoint(state.selectExpr("taster_id", "n", "left residual", "0D effect", "0D direction"))
+    state = state.selectExpr("taster_id", "n", "left residual", "0D effect", "0D direction")
+    state = checkpoint(state)
     size = initial = previous = state.agg(F.sum(residual * scaled)).first()[0]
     while size > _TOLERANCE**2 * initial:
         state = state.withColumn("direction", scaled + size / previous * direction)
         moved = Lookup(state.select("taster_id", "direction"), ["taster_id"]).join(cells)
         response = left_after_wineries(moved.withColumn("excess", F.col("n") * direction))
-        state = checkpoint(state.join(response, "taster_id"))
+        state = scratch_table(state.join(response, "taster_id"))
         product = F.col("left") + penalty * direction
         step = size / state.agg(F.sum(direction * product)).first()[0]
         state = state.withColumns(

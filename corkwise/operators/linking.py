@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from corkwise.functions.hashing import FINGERPRINT, fingerprint
 from corkwise.operators.joins import Lookup, lookup
-from corkwise.sources.scratch import checkpoint
+from corkwise.session import shuffle_partitions
+from corkwise.sources.scratch import checkpoint, scratch_table
 
 
 def with_wildcards(names: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
@@ -34,8 +35,10 @@ def one_edit_links(names: DataFrame, key: str, name: str) -> DataFrame:
     same_text = Window.partitionBy(*FINGERPRINT)
     same_gap = Window.partitionBy(*FINGERPRINT, "gap")
     whole_name = F.min(F.when(F.col("gap") == 0, F.col(key))).over(same_text)
+    # Each name is about to become as many rows as it has letters.
+    spread = names.repartition(shuffle_partitions(names.sparkSession), key)
     return (
-        _with_deletions(names, name, [key])
+        _with_deletions(spread, name, [key])
         .withColumn("_whole", whole_name)
         .select(F.col(key).alias("a"), F.coalesce("_whole", F.min(key).over(same_gap)).alias("b"))
         .where("a != b")
@@ -45,19 +48,19 @@ def one_edit_links(names: DataFrame, key: str, name: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with a `component` label that only nodes joined by some chain share.
 
-    Every pass relabels each node as the first, in a hashed order, of itself and its neighbours,
-    and merges equal labels. The graph shrinks geometrically, so even a chain of a million links
-    takes only a few dozen passes (Bögeholz, Brand and Todor, 2020).
+    Every pass relabels each node as the first, in a freshly hashed order, of itself and its
+    neighbours, and merges equal labels. The graph shrinks geometrically, so even a chain of a
+    million links takes only a few dozen passes (Bögeholz, Brand and Todor, 2020).
     """
+    passes = []
 
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end).alias("order"), F.col(end).alias("node"))
+        return F.expr(f"named_struct('order', xxhash64({len(passes)}, {end}), 'node', {end})")
 
     def between_different(pairs: DataFrame) -> DataFrame:
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        return checkpoint(pairs.where("a != b").select(*ends).distinct())
+        return scratch_table(pairs.where("a != b").select(*ends).distinct())
 
-    passes = []
     links = between_different(links)
     while not passes or not links.isEmpty():
         first = F.least(ranked("a"), ranked("b")).alias("first")

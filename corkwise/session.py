@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,9 +11,12 @@ from pyspark.sql import SparkSession
 MAX_BROADCAST_BYTES = "spark.corkwise.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.corkwise.maxGroupRows"
 
-# Settings for sessions that the library starts itself. They shorten planning and change no result.
+# Settings for sessions that the library starts itself. None of them changes a result.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Without this, a stream that runs for months keeps the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These shorten planning and code generation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -43,10 +47,20 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles that Spark must not coalesce."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few independent jobs at once, so that they share the cluster; return their results."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run `job` for each of a few items at once, so that short Spark jobs share the cluster."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+    """Run `job` for each of a few items at once."""
+    return run_concurrently(spark, *[partial(job, item) for item in items])

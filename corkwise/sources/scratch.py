@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corkwise.sources.versioned import write_parquet
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,4 +32,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and continue from the stored copy."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # Adaptive execution leaves a small result in one partition. Saying so moves no rows, and lets
+    # later aggregates and windows over it run without a shuffle.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through a Parquet table, whose true size the planner can see.
+
+    Loops that join a result to itself need this. A checkpoint inherits the planner's size estimate,
+    each join multiplies it, and a dozen passes later planning stalls on a million-digit number.
+    """
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"))
