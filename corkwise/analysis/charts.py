@@ -4,7 +4,6 @@ Each function takes a tally of clean reviews that counts at least the columns it
 `CleanReviews.of(raw, ...).tally`, or `Tally.of(rows, ...)` for rows that are clean already.
 """
 
-import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,23 +16,33 @@ from corkwise.operators.quantiles import box_stats, quantiles
 from corkwise.operators.ranking import top_k
 from corkwise.operators.regression import fit_trend
 from corkwise.operators.tally import Tally, row_count, row_mean
+from corkwise.sources.tables import union_all
 
 # Dearer wines are genuine but would flatten the price charts, so those leave them out.
 PRICE_CAP = 73.0
 SCORE_BINS = 15
+IN_SEGMENT = "in_segment"
 
 
 @dataclass(frozen=True)
 class Segment:
-    """The wines of one country that are made from a grape, alone or in a blend."""
+    """The wines of one country that are made from a grape, alone or in a blend.
+
+    The country must be exact. The grape is a regular expression, such as `Malbec|Côt`, that is
+    looked for in the variety; it ignores case but not accents.
+    """
 
     country: str = "Argentina"
     grape: str = "Malbec"
 
     def matches(self) -> Column:
-        """The country must be exact; the grape may be in any case."""
-        has_grape = F.col("variety").rlike(f"(?iu){re.escape(self.grape)}")
-        return (F.col("country") == self.country) & has_grape
+        """Whether a parsed or clean review belongs to the segment."""
+        country, variety = (F.coalesce(c, F.lit(UNKNOWN)) for c in ("country", "variety"))
+        return (country == self.country) & variety.rlike(f"(?iu){self.grape}")
+
+    def flag(self) -> Column:
+        """`matches` as the column that the segment's charts need in their tally."""
+        return self.matches().alias(IN_SEGMENT)
 
 
 def within_cap(cap: float = PRICE_CAP) -> Column:
@@ -48,28 +57,26 @@ def price_score_trend(tally: Tally, cap: float = PRICE_CAP) -> DataFrame:
     return points.cells.select("points", "price", "n", *trend.band(F.col("points")))
 
 
-def segment_score_distribution(
-    tally: Tally, segment: Segment = Segment(), bins: int = SCORE_BINS, grid: int = 200
-) -> DataFrame:
-    """A segment's scores at any price, as the series `histogram`, `density` and `median`."""
-    scores = tally.where(segment.matches())
+def segment_score_distribution(tally: Tally, bins: int = SCORE_BINS, grid: int = 200) -> DataFrame:
+    """The flagged segment's scores, as the series `histogram`, `density` and `median`."""
+    scores = tally.where(F.col(IN_SEGMENT)).of_values("points")
 
     def series(name: str, rows: DataFrame, idx: str, x: str, y: str) -> DataFrame:
         return rows.selectExpr(f"'{name}' series", f"{idx} idx", f"`{x}` x", f"double({y}) y")
 
     median = quantiles(scores, "points", {"median": 0.5}).dropna()
-    return (
-        series("histogram", histogram(scores, "points", bins), "idx", "left", "n")
-        .union(series("density", density_curve(scores, "points", grid, bins), "idx", "x", "density"))
-        .union(series("median", median, "0", "median", "NULL"))
+    return union_all(
+        [
+            series("histogram", histogram(scores, "points", bins), "idx", "left", "n"),
+            series("density", density_curve(scores, "points", grid, bins), "idx", "x", "density"),
+            series("median", median, "0", "median", "NULL"),
+        ]
     )
 
 
-def segment_price_box(
-    tally: Tally, segment: Segment = Segment(), cap: float = PRICE_CAP
-) -> DataFrame:
-    """The box summary of a segment's prices up to the cap, always as one row."""
-    return box_stats(tally.where(segment.matches() & within_cap(cap)), "price")
+def segment_price_box(tally: Tally, cap: float = PRICE_CAP) -> DataFrame:
+    """The box summary of the flagged segment's prices up to the cap, always as one row."""
+    return box_stats(tally.where(F.col(IN_SEGMENT) & within_cap(cap)), "price")
 
 
 def value_by_country(tally: Tally, k: int = 10) -> DataFrame:

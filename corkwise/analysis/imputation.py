@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkwise.analysis.charts import PRICE_CAP, Segment, within_cap
+from corkwise.analysis.charts import IN_SEGMENT, PRICE_CAP, Segment, within_cap
 from corkwise.analysis.cleaning import CleanReviews, distinct_reviews, fill_measures, missing_cells
 from corkwise.operators.joins import Lookup
 from corkwise.operators.quantiles import medians, quantiles
@@ -18,14 +18,12 @@ from corkwise.sources.versioned import VersionedTable
 _FALLBACKS = {"segment": ("country", "variety"), "country": ("country",)}
 
 
-def summary_columns() -> list[Column | str]:
+def summary_columns(segment: Segment = Segment()) -> list[Column]:
     """What `CleanReviews.of` must tally for `cleaning_summary`."""
-    return ["country", "variety", missing_cells(CONTENT_COLUMNS).alias("gaps")]
+    return [segment.flag(), missing_cells(CONTENT_COLUMNS).alias("gaps")]
 
 
-def cleaning_summary(
-    clean: CleanReviews, segment: Segment = Segment(), cap: float = PRICE_CAP
-) -> DataFrame:
+def cleaning_summary(clean: CleanReviews, cap: float = PRICE_CAP) -> DataFrame:
     """One row: shapes before and after, copies removed, gaps, medians and rows left for charts."""
 
     def total(per_row: Column) -> Column:
@@ -42,7 +40,7 @@ def cleaning_summary(
         total(missing_cells(MEASURES)).alias("missing_after"),
         *[F.lit(clean.medians[c]).cast("double").alias(f"median_{c}") for c in MEASURES],
         row_count(within_cap(cap)).alias("rows_within_cap"),
-        row_count(segment.matches()).alias("segment_rows"),
+        row_count(F.col(IN_SEGMENT)).alias("segment_rows"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkwise.analysis.charts import PRICE_CAP, SCORE_BINS, Segment, within_cap
+from corkwise.analysis.charts import IN_SEGMENT, PRICE_CAP, SCORE_BINS, Segment, within_cap
 from corkwise.analysis.cleaning import UNKNOWN, CleanReviews, distinct_reviews
 from corkwise.functions.hashing import FINGERPRINT, uniform_hash
 from corkwise.operators.distributions import histogram
@@ -54,11 +54,11 @@ def segment_price_outliers(
     raw: DataFrame, segment: Segment = Segment(), cap: float = PRICE_CAP
 ) -> DataFrame:
     """The reviews up to the cap that lie beyond the whiskers of a segment's price box."""
-    clean = CleanReviews.of(raw, "country", "variety")
-    taken = segment.matches() & within_cap(cap)
-    rows = clean.copies("country", "variety", "title", *MEASURES).where(taken)
+    clean = CleanReviews.of(raw, segment.flag())
+    taken = F.col(IN_SEGMENT) & within_cap(cap)
+    rows = clean.copies(segment.flag(), "variety", "title", *MEASURES).where(taken)
     outliers = beyond_fences(rows, clean.tally.where(taken), "price")
-    return outliers.distinct().drop(*FINGERPRINT, "country")
+    return outliers.distinct().drop(*FINGERPRINT, IN_SEGMENT)
 
 
 def jitter_points(
@@ -72,15 +72,17 @@ def jitter_points(
 
     The offset is uniform within `width` either way and depends only on the review and the seed.
     """
-    rows = CleanReviews.of(raw).copies("country", "variety", "title", "price")
-    taken = rows.where(segment.matches() & within_cap(cap)).distinct()
+    rows = CleanReviews.of(raw).copies(segment.flag(), "title", "price")
+    taken = rows.where(F.col(IN_SEGMENT) & within_cap(cap)).distinct()
     offset = width * (2 * uniform_hash(seed, *FINGERPRINT) - 1)
     return taken.select("title", "price", offset.alias("x_offset"))
 
 
 def best_value_wines(raw: DataFrame, k: int = 10) -> DataFrame:
-    """Each country's `k` best buys by points per dollar. Filled values would fake bargains, so
-    only observed scores and prices count."""
+    """Each country's `k` best buys by points per dollar.
+
+    Filled values would fake bargains, so only observed scores and prices count.
+    """
     rated = distinct_reviews(raw, "country", "title", *MEASURES).where(
         F.isnotnull("country") & F.isnotnull("points") & (F.col("price") > 0)
     )

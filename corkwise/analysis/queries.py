@@ -4,9 +4,10 @@ Unless a docstring says otherwise they describe `raw_reviews` after cleaning. Th
 Argentine Malbec and the price cap is 73 dollars.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from corkwise.analysis import charts, cleaning, imputation, prices, sampling, trends
+from corkwise.analysis.charts import Segment
 from corkwise.operators.quantiles import upper_fence
 from corkwise.operators.tally import Tally
 from corkwise.sources.scratch import scratch_folder
@@ -32,12 +33,12 @@ def price_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram, density curve and median of the segment's scores."""
-    return charts.segment_score_distribution(_tally(spark, data_dir, "country", "variety"))
+    return charts.segment_score_distribution(_tally(spark, data_dir, Segment().flag()))
 
 
 def segment_price_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box summary of the segment's prices up to the cap."""
-    return charts.segment_price_box(_tally(spark, data_dir, "country", "variety"))
+    return charts.segment_price_box(_tally(spark, data_dir, Segment().flag()))
 
 
 def value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,5 +146,5 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_reviews")
 
 
-def _tally(spark: SparkSession, data_dir: str, *columns: str) -> Tally:
+def _tally(spark: SparkSession, data_dir: str, *columns: Column | str) -> Tally:
     return cleaning.CleanReviews.of(_raw(spark, data_dir), *columns).tally

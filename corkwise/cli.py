@@ -1,9 +1,9 @@
 """The command line: `python -m corkwise --help`."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from importlib import import_module
 
@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from corkwise.analysis.charts import PRICE_CAP, Segment
 from corkwise.plans.chart_job import ChartWriteError, write_chart_tables
 from corkwise.plans.warehouse_job import (
-    BrokenConstraintError,
     ReportSettings,
     load_and_report,
     load_warehouse,
+    run_reports,
 )
 from corkwise.session import build_session
 from corkwise.sources.exports import watch_exports
-from corkwise.sources.tables import stream_table
+from corkwise.sources.tables import read_table, stream_table, with_origin
 from corkwise.sources.versioned import VersionedTable
 from corkwise.streaming.current import CurrentVersions, WineryLeaders
 from corkwise.streaming.ingest import ExportIngest, ReviewDeduplicator, WarehouseLoader
 from corkwise.streaming.summaries import DailyLoadMonitor, ValueByCountry
+from corkwise.warehouse.constraints import BrokenConstraintError, check_constraints, enforce
+from corkwise.warehouse.database import ReviewDatabase
+from corkwise.warehouse.load import WarehouseStore
+from corkwise.warehouse.model import flatten
 
 log = logging.getLogger("corkwise")
 
@@ -38,6 +42,9 @@ _STREAMING_JOBS = {
     "monitor": DailyLoadMonitor,
 }
 
+# Adds a subcommand, given its name and the function that carries it out.
+_AddCommand = Callable[[str, Callable[[Namespace], None]], ArgumentParser]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -63,41 +70,60 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _list(_: argparse.Namespace) -> None:
-    """List the queries that `run` knows."""
-    for name, query in named_queries().items():
-        print(f"{name:31}{inspect.getdoc(query)}")
-
-
-def _run(options: argparse.Namespace) -> None:
-    """Run one query on a folder of Parquet tables."""
-    query = named_queries()[options.query]
-    _deliver(query(build_session(options.master), options.data_dir), options.output)
-
-
-def _load(options: argparse.Namespace) -> None:
+def _load(options: Namespace) -> None:
     """Rebuild the warehouse from a folder of CSV exports."""
     spark = build_session(options.master)
     load_warehouse(spark, options.exports, options.database, options.location)
 
 
-def _reports(options: argparse.Namespace) -> None:
+def _load_and_report(options: Namespace) -> None:
     """Rebuild the warehouse from a folder of CSV exports and run the seven reports."""
-    spark = build_session(options.master)
-    settings = ReportSettings(*[getattr(options, field.name) for field in fields(ReportSettings)])
-    results = load_and_report(spark, options.exports, options.database, options.location, settings)
-    for name, report in results.items():
-        print(name)
-        _deliver(report, options.output and f"{options.output}/{name}")
+    spark, settings = build_session(options.master), _report_settings(options)
+    reports = load_and_report(spark, options.exports, options.database, options.location, settings)
+    _deliver_each(reports, options.output)
 
 
-def _charts(options: argparse.Namespace) -> None:
+def _report(options: Namespace) -> None:
+    """Run the seven reports on a loaded warehouse."""
+    _deliver_each(run_reports(_store(options).read(), _report_settings(options)), options.output)
+
+
+def _append(options: Namespace) -> None:
+    """Add a delivery to a loaded warehouse, unless its label has been loaded before."""
+    store = _store(options)
+    if store.find(options.label):
+        log.info("%s has been loaded already", options.label)
+    else:
+        feed = with_origin(read_table(store.spark, options.data_dir, "review_feed"))
+        log.info("Appended %d reviews", store.append(feed, options.label).count())
+    _publish(store, options.database)
+
+
+def _compact(options: Namespace) -> None:
+    """Rewrite a warehouse's many loads as one, and list the folders that it no longer needs."""
+    store = _store(options)
+    store.compact()
+    _publish(store, options.database)
+    print(*store.unused_paths(), sep="\n")
+
+
+def _check(options: Namespace) -> None:
+    """Check a loaded warehouse's constraints; fail if a key or a unique name is broken."""
+    enforce(check_constraints(_store(options).read()))
+
+
+def _flatten(options: Namespace) -> None:
+    """Export a loaded warehouse as one wide table."""
+    _deliver(flatten(_store(options).read()), options.output)
+
+
+def _charts(options: Namespace) -> None:
     """Clean a folder of CSV exports and write the five chart tables."""
     spark, segment = build_session(options.master), Segment(options.country, options.grape)
-    _deliver(write_chart_tables(spark, options.exports, options.output, segment, options.cap), None)
+    write_chart_tables(spark, options.exports, options.output, segment, options.cap).show(5, False)
 
 
-def _watch(options: argparse.Namespace) -> None:
+def _watch(options: Namespace) -> None:
     """Start a streaming job, or resume it where it stopped."""
     spark = build_session(options.master)
     if options.job == "exports":
@@ -108,6 +134,34 @@ def _watch(options: argparse.Namespace) -> None:
     job.start(stream, options.every).awaitTermination()
 
 
+def _list(_: Namespace) -> None:
+    """List the queries that `run` knows."""
+    for name, query in named_queries().items():
+        print(f"{name:31}{inspect.getdoc(query)}")
+
+
+def _run(options: Namespace) -> None:
+    """Run one query on a folder of Parquet tables."""
+    query = named_queries()[options.query]
+    _deliver(query(build_session(options.master), options.data_dir), options.output)
+
+
+def _store(options: Namespace) -> WarehouseStore:
+    store = WarehouseStore(build_session(options.master), options.location)
+    if not store.current():
+        raise FileNotFoundError(f"No warehouse has been loaded into {options.location}")
+    return store
+
+
+def _publish(store: WarehouseStore, database: str | None) -> None:
+    if database:
+        ReviewDatabase(store.spark, database).publish(store.current())
+
+
+def _report_settings(options: Namespace) -> ReportSettings:
+    return ReportSettings(*[getattr(options, field.name) for field in fields(ReportSettings)])
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         VersionedTable(rows.sparkSession, folder).replace(rows)
@@ -115,30 +169,62 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
         rows.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="corkwise", description="Wine review analytics on Spark.")
+def _deliver_each(tables: Mapping[str, DataFrame], folder: str | None) -> None:
+    for name, rows in tables.items():
+        print(name)
+        _deliver(rows, folder and f"{folder}/{name}")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="corkwise", description="Wine review analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Callable[[Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            formatter_class=ArgumentDefaultsHelpFormatter,
+        )
         added.set_defaults(command=command)
         return added
 
-    load, reports = add("load", _load), add("reports", _reports)
-    for command in (load, reports):
+    _add_warehouse_commands(add)
+    _add_other_commands(add)
+    return parser
+
+
+def _add_warehouse_commands(add: _AddCommand) -> None:
+    load, both = add("load", _load), add("load-and-report", _load_and_report)
+    for command in (load, both):
         command.add_argument("exports", help="folder of CSV exports")
         command.add_argument("database", help="catalog database to drop and recreate")
-        command.add_argument("--location", help="folder for the database's files")
-    for field in fields(ReportSettings):
-        flag = f"--{field.name.replace('_', '-')}"
-        reports.add_argument(flag, type=field.type, default=field.default, help="%(default)s")
-
+        command.add_argument("--location", help="folder for the warehouse's files")
+
+    report, check, wide = add("report", _report), add("check", _check), add("flatten", _flatten)
+    append, compact = add("append", _append), add("compact", _compact)
+    for command in (report, check, wide, append, compact):
+        command.add_argument("location", help="folder with the warehouse's files")
+    wide.add_argument("output", help="folder for the wide table")
+    append.add_argument("data_dir", help="folder with the table review_feed")
+    append.add_argument("label", help="name of the delivery, such as 2024-03")
+    for command in (append, compact):
+        command.add_argument("--database", help="catalog database to bring up to date")
+
+    for command in (both, report):
+        _add_output_option(command)
+        for field in fields(ReportSettings):
+            flag, purpose = f"--{field.name.replace('_', '-')}", field.metadata["help"]
+            command.add_argument(flag, type=field.type, default=field.default, help=purpose)
+
+
+def _add_other_commands(add: _AddCommand) -> None:
     charts = add("charts", _charts)
     charts.add_argument("exports", help="folder of CSV exports")
     charts.add_argument("output", help="folder for the chart tables")
-    charts.add_argument("--country", default=Segment.country, help="%(default)s")
-    charts.add_argument("--grape", default=Segment.grape, help="%(default)s")
+    charts.add_argument("--country", default=Segment.country, help="country of the segment")
+    charts.add_argument("--grape", default=Segment.grape, help="pattern for its varieties")
     charts.add_argument("--cap", type=float, default=PRICE_CAP, help="highest price charted")
 
     watch = add("watch", _watch)
@@ -146,12 +232,14 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("source", help="drop folder for `exports`, else the folder with the feed")
     watch.add_argument("folder", help="folder for the job's progress and output")
     watch.add_argument("--every", help="such as '1 minute'; leave out to stop once caught up")
-    watch.add_argument("--files-per-batch", type=int, default=1000)
+    watch.add_argument("--files-per-batch", type=int, default=1000, help="most files in a batch")
 
     add("list", _list)
     run = add("run", _run)
     run.add_argument("query", choices=named_queries(), metavar="query")
     run.add_argument("data_dir", help="folder with the input tables")
-    for command in (run, reports):
-        command.add_argument("--output", help="folder to write to instead of showing the first rows")
-    return parser
+    _add_output_option(run)
+
+
+def _add_output_option(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="folder to write to instead of showing the first rows")

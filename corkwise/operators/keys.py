@@ -2,7 +2,7 @@
 
 - `with_hashed_key` keys distinct members, in such a way that other rows can work a member's key out
   for themselves instead of joining to it.
-- `with_record_number` keys rows by their place in their files, without shuffling them.
+- `RecordNumbers` keys rows by their place in their files, without shuffling them.
 - `with_surrogate_key` keys any rows by their values, in one shuffle.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkwise.functions.hashing import FINGERPRINT, fingerprint
-from corkwise.operators.joins import lookup
+from corkwise.operators.joins import Lookup
 from corkwise.operators.numbering import has_large_group
 from corkwise.sources.scratch import checkpoint
 
@@ -21,6 +21,7 @@ from corkwise.sources.scratch import checkpoint
 _HASH_BITS = 50
 # Keys by value are counted in this many interleaved sequences: a million rows each at a trillion.
 _KEY_LANES = 1 << 20
+_SPLIT = ("source_file", "source_offset")
 
 
 def hashed_key(identity: Sequence[str]) -> Column:
@@ -38,24 +39,30 @@ def with_hashed_key(members: DataFrame, name: str, identity: Sequence[str]) -> D
     return hashed.withColumn(name, F.col(name) + (turn - 1) * (1 << _HASH_BITS))
 
 
-def with_record_number(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Add `record_no`, each row's place from 1 in the order of the files, and `record_count`.
+class RecordNumbers:
+    """Each record's place, from 1, in the order of the files that it was read from.
 
-    The rows must have the `ORIGIN_COLUMNS`. If some rows of the files have been dropped, pass all
-    of them as `among`. The numbers do not depend on how the files were split between tasks.
+    `records` holds the `ORIGIN_COLUMNS` of all records of those files. The numbers do not depend on
+    how the files were split between tasks.
     """
-    split = ["source_file", "source_offset"]
-    sizes = (rows if among is None else among).groupBy(*split)
-    sizes = sizes.agg(F.count("*").alias("size"), F.min("source_row").alias("first"))
-    # These windows see one row per split, which is no more than Spark lists to plan the scan.
-    before = F.sum("size").over(Window.orderBy(*split)) - F.col("size")
-    shifts = sizes.select(
-        *fingerprint(*split),
-        (before - F.col("first") + 1).alias("_shift"),
-        F.sum("size").over(Window.partitionBy()).alias("record_count"),
-    )
-    shifted = lookup(rows.select("*", *fingerprint(*split)), checkpoint(shifts), FINGERPRINT)
-    return shifted.selectExpr(*rows.columns, "source_row + _shift AS record_no", "record_count")
+
+    def __init__(self, records: DataFrame):
+        sizes = records.groupBy(*_SPLIT).agg(
+            F.count("*").alias("size"), F.min("source_row").alias("first")
+        )
+        # These windows see one row per split, which is no more than Spark lists to plan the scan.
+        before = F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("size")
+        shifts = sizes.select(
+            *fingerprint(*_SPLIT),
+            (before - F.col("first") + 1).alias("_shift"),
+            F.sum("size").over(Window.partitionBy()).alias("record_count"),
+        )
+        self._shifts = Lookup(checkpoint(shifts), FINGERPRINT)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Any of the records with their `record_no`, and the `record_count` of all files."""
+        shifted = self._shifts.join(rows.select("*", *fingerprint(*_SPLIT)))
+        return shifted.selectExpr(*rows.columns, "source_row + _shift AS record_no", "record_count")
 
 
 def with_surrogate_key(rows: DataFrame, name: str, after: int = 0) -> DataFrame:

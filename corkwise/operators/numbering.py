@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkwise.operators.joins import lookup
-from corkwise.session import max_group_rows
+from corkwise.session import max_group_rows, shuffle_partitions
 from corkwise.sources.scratch import checkpoint
 
 
@@ -79,8 +79,7 @@ def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     Their number is fixed here, or else Spark would merge ranges of copies, which compress so well
     that they look small.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(ranges, *order)
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
 
 
 def _with_range_offsets(ranged: DataFrame, sizes: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -49,9 +49,9 @@ def write_chart_tables(
     chart its rows, the clean reviews behind it and one headline figure.
     """
     raw = read_for_analysis(spark, input_folder).drop("source_file")
-    clean = CleanReviews.of(raw, "taster_name", *summary_columns())
-    log.info("Cleaned the reviews: %s", cleaning_summary(clean, segment, cap).first().asDict())
-    wanted = _charts(segment, cap)
+    clean = CleanReviews.of(raw, "country", "taster_name", *summary_columns(segment))
+    log.info("Cleaned the reviews: %s", cleaning_summary(clean, cap).first().asDict())
+    wanted = _charts(cap)
     failures = {}
 
     def write(name: str) -> tuple | None:
@@ -73,7 +73,7 @@ def write_chart_tables(
     return small_table(spark, summaries, schema)
 
 
-def _charts(segment: Segment, cap: float) -> dict[str, _Chart]:
+def _charts(cap: float) -> dict[str, _Chart]:
     rise = F.max_by("fitted", "points") - F.min_by("fitted", "points")
     return {
         "price_score_trend": _Chart(
@@ -82,12 +82,12 @@ def _charts(segment: Segment, cap: float) -> dict[str, _Chart]:
             headline=F.try_divide(rise, F.max("points") - F.min("points")),
         ),
         "segment_score_distribution": _Chart(
-            lambda tally: charts.segment_score_distribution(tally, segment),
+            charts.segment_score_distribution,
             review_count=F.sum(F.when(F.col("series") == "histogram", F.col("y"))),
             headline=F.max(F.when(F.col("series") == "median", F.col("x"))),
         ),
         "segment_price_box": _Chart(
-            lambda tally: charts.segment_price_box(tally, segment, cap),
+            lambda tally: charts.segment_price_box(tally, cap),
             review_count=F.sum("n"),
             headline=F.max("median"),
         ),

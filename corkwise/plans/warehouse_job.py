@@ -2,19 +2,19 @@
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkwise.operators.keys import with_record_number
-from corkwise.session import map_concurrently
+from corkwise.session import map_concurrently, run_concurrently
 from corkwise.sources.exports import CORRUPT_ID, LOADABLE, read_staging_records
 from corkwise.sources.tables import union_all
 from corkwise.sources.versioned import write_parquet
 from corkwise.warehouse import reports
-from corkwise.warehouse.constraints import check_constraints
+from corkwise.warehouse.constraints import check_constraints, enforce
 from corkwise.warehouse.database import ReviewDatabase
 from corkwise.warehouse.load import WarehouseStore
 from corkwise.warehouse.model import Warehouse, row_counts
@@ -32,10 +32,6 @@ _STACKED_COLUMNS = {
 }
 
 
-class BrokenConstraintError(RuntimeError):
-    """A load broke a key or uniqueness rule and was therefore not published."""
-
-
 @dataclass(frozen=True)
 class FinishedLoad:
     """The tables of one load, and its counts: `staged`, `malformed`, `corrupt_id`, each table."""
@@ -44,18 +40,22 @@ class FinishedLoad:
     counts: dict[str, int]
 
 
+def _setting(default: str | int, purpose: str) -> Any:
+    return field(default=default, metadata={"help": purpose})
+
+
 @dataclass(frozen=True)
 class ReportSettings:
     """What the seven reports ask about, and how long their lists are."""
 
-    region: str = "Napa Valley"
-    price_country: str = "US"
-    grape_country: str = "ARGENTINA"
-    grape: str = "Malbec"
-    top_countries: int = 10
-    top_varieties: int = 5
-    top_tasters: int = 5
-    top_wineries: int = 5
+    region: str = _setting("Napa Valley", "region whose varieties are ranked")
+    price_country: str = _setting("US", "country whose prices are averaged by score")
+    grape_country: str = _setting("ARGENTINA", "country whose varieties and wineries are ranked")
+    grape: str = _setting("Malbec", "text that the varieties of the winery reports contain")
+    top_countries: int = _setting(10, "countries to list")
+    top_varieties: int = _setting(5, "varieties to list")
+    top_tasters: int = _setting(5, "tasters to list")
+    top_wineries: int = _setting(5, "wineries to list")
 
 
 def load_warehouse(
@@ -75,11 +75,15 @@ def load_warehouse(
     with store.new_version("rebuild", is_full=True) as path:
         written = target.stage(records, f"{path}/staging")
         target.purge_corrupt_ids()
-        staged = with_record_number(target.table("staging"), among=written)
-        warehouse = store.write_tables(staged, path)
-        _validate(warehouse, f"{path}/constraint_report")
-    target.publish(store.current()[-1])
-    counts = _record_counts(written) | row_counts(warehouse)
+        warehouse = store.write_tables(target.table("staging"), path, records=written)
+        _, record_counts, table_counts = run_concurrently(
+            spark,
+            partial(_validate, warehouse, f"{path}/constraint_report"),
+            partial(_record_counts, written),
+            partial(row_counts, warehouse),
+        )
+    target.publish(store.current())
+    counts = record_counts | table_counts
     log.info("Loaded %s: %s", database, counts)
     return FinishedLoad(warehouse, counts)
 
@@ -133,10 +137,5 @@ def _record_counts(records: DataFrame) -> dict[str, int]:
 
 
 def _validate(warehouse: Warehouse, report_path: str) -> None:
-    """Keep the constraint report with the load. Overlong text is only reported; it loads whole."""
-    report = write_parquet(check_constraints(warehouse), report_path)
-    for table, rule, column, violations in report.where("violations > 0").collect():
-        finding = f"{violations} rows of {table} break the rule {rule} on {column}"
-        if rule != "max_length":
-            raise BrokenConstraintError(finding)
-        log.warning(finding)
+    """Keep the constraint report with the load, and fail the load if it shows broken keys."""
+    enforce(write_parquet(check_constraints(warehouse), report_path))

@@ -94,3 +94,30 @@ SELECT grouping(country) = 1 AS is_total, country, count(*) AS review_count,
     count(DISTINCT {key(name('winery'))}) AS winery_count,
     count(DISTINCT {key(name('title'))}) AS title_count
 FROM raw_reviews WHERE {VALID_ID} GROUP BY ROLLUP (country)"""
+
+REALIGN_BROKEN_RECORDS = f"""
+SELECT r.id AS description, r.country AS designation, r.description AS points,
+    r.designation AS price, r.points AS province, r.price AS region_1, r.province AS region_2,
+    r.region_1 AS taster_name, r.region_2 AS taster_twitter_handle, r.taster_name AS title,
+    r.taster_twitter_handle AS variety, r.title AS winery
+FROM raw_reviews r
+WHERE NOT {VALID_ID} AND {lenient('r.description')} IS NOT NULL AND {lenient('r.points')} IS NULL
+    AND {name('r.variety')} IS NULL AND {name('r.winery')} IS NULL"""
+
+UNPRICED_COPIES = f"""WITH {CLEAN}
+SELECT title, winery, points, min(price) AS lowest_price, max(price) AS highest_price
+FROM different GROUP BY {', '.join(c for c in CONTENT_COLUMNS if c != 'price')}
+HAVING count(price) BETWEEN 1 AND count(*) - 1"""
+
+SUGGEST_MISSING_COUNTRIES = """WITH
+    places AS (
+        SELECT region_id, country_id, countries.name AS country
+        FROM regions JOIN provinces USING (province_id) JOIN countries USING (country_id)),
+    homes AS (
+        SELECT winery_id, country_id, country,
+            CAST(sum(count(*)) OVER (PARTITION BY winery_id) AS BIGINT) AS placed_reviews,
+            count(*) / placed_reviews AS share
+        FROM reviews JOIN places USING (region_id)
+        GROUP BY winery_id, country_id, country QUALIFY share >= 0.9)
+SELECT review_id, homes.*
+FROM reviews ANTI JOIN places USING (region_id) JOIN homes USING (winery_id)"""

@@ -22,11 +22,13 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """Per text column: missing and present cells, distinct values, longest value, fitting type."""
     cells = raw.unpivot([], raw.columns, "column_name", "text")
     cells = cells.withColumn("text", present_text("text"))
+    text = F.col("text")
     values = cells.select(
         "column_name",
         *fingerprint("text"),
         F.length("text").alias("length"),
-        lenient_number(F.col("text")).isNotNull().alias("is_numeric"),
+        # A number begins with a character before ':', which spares most texts the pattern.
+        ((text < ":") & lenient_number(text).isNotNull()).alias("is_numeric"),
     )
 
     def cells_where(condition: Column) -> Column:
@@ -97,16 +99,14 @@ def number_parse_audit(raw: DataFrame) -> DataFrame:
 
 def overlong_value_audit(raw: DataFrame) -> DataFrame:
     """One row per cell that exceeds its declared width: bytes for notes, else code points."""
-
-    def measured(column: str) -> tuple[Column, int]:
-        if column == "description":
-            return F.octet_length(column), MAX_DESCRIPTION_BYTES
-        return F.length(column), MAX_NUMBER_CHARS if column in ("id", *MEASURES) else MAX_NAME_CHARS
-
-    cells = []
-    for column in RAW_COLUMNS:
-        length, width = measured(column)
-        cells += [F.lit(column), length, F.lit(width)]
-    stacked = F.stack(F.lit(len(RAW_COLUMNS)), *cells)
-    lengths = raw.select("id", stacked.alias("column_name", "actual_length", "allowed_length"))
-    return lengths.where("actual_length > allowed_length")
+    widths = dict.fromkeys(RAW_COLUMNS, MAX_NAME_CHARS)
+    widths |= dict.fromkeys(("id", *MEASURES), MAX_NUMBER_CHARS)
+    widths["description"] = MAX_DESCRIPTION_BYTES
+    cells = ", ".join(
+        f"'{column}', {'octet_length' if column == 'description' else 'length'}({column}), {width}"
+        for column, width in widths.items()
+    )
+    stacked = f"stack({len(widths)}, {cells}) AS (column_name, actual_length, allowed_length)"
+    # Bytes need no counting, and a text has no more code points than bytes.
+    suspects = raw.where(" OR ".join(f"octet_length({c}) > {w}" for c, w in widths.items()))
+    return suspects.selectExpr("id", stacked).where("actual_length > allowed_length")

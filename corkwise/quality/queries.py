@@ -1,11 +1,12 @@
-"""The profiles and audits, ready to run on `raw_reviews` or `review_files` in a data folder."""
+"""The profiles, audits and suggested repairs, ready to run on the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corkwise.quality import load_audits, profiles, sketches, wineries
+from corkwise.quality import load_audits, profiles, repairs, sketches, wineries
 from corkwise.sources.archive import restore_exports
 from corkwise.sources.exports import read_staging_records
 from corkwise.sources.tables import read_table
+from corkwise.warehouse.model import read_warehouse
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +75,20 @@ def resolve_winery_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return wineries.resolve_winery_identities(_raw(spark, data_dir))
 
 
+def realign_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tails of broken records in `raw_reviews`, with their fields moved back into place."""
+    return repairs.realign_broken_records(_raw(spark, data_dir))
+
+
+def unpriced_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies that escape deduplication by having lost their price, and the price they had."""
+    return repairs.unpriced_copies(_raw(spark, data_dir))
+
+
+def suggest_missing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A country for each stored review without one, where its winery's other reviews agree."""
+    return repairs.suggest_missing_countries(read_warehouse(spark, data_dir))
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_reviews")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkwise.functions.parsing import is_valid_id, lenient_number, present_text
-from corkwise.schemas import MEASURES, RAW_COLUMNS
+from corkwise.schemas import CONTENT_COLUMNS, MEASURES, RAW_COLUMNS
 from corkwise.sources.folders import Folder
 from corkwise.sources.tables import literal_path, union_all
 
@@ -64,7 +64,8 @@ def read_for_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The exports as ISO-8859-1, bound by each file's header, with `source_file`.
 
     Missing-value tokens become nulls, and score and price become doubles. Short records are padded
-    with nulls and longer ones are left out. A header with other names is an error.
+    with nulls and longer ones are left out. A header may be in any order and may lack the id, but
+    one with other names is an error.
     """
     records = _read_records(spark, folder, by_header=True)
     fields = [
@@ -153,7 +154,7 @@ def _reread_irregular_files(records: DataFrame, paths: list[str], by_header: boo
 
 
 def _irregular_files(spark: SparkSession, paths: list[str], by_header: bool) -> DataFrame:
-    """Files with a reordered header, a CRLF inside quotes or a record of white space only."""
+    """Files with an unusual header, a CRLF inside quotes or a record of white space only."""
     line = F.col("value")
     cut_in_quotes = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
     taken_for_empty = (line < "!") & line.rlike(_ONLY_WHITE_SPACE)
@@ -162,7 +163,7 @@ def _irregular_files(spark: SparkSession, paths: list[str], by_header: bool) ->
     other_header = (
         F.lit(by_header)
         & (F.octet_length(line) <= len(";".join(f'"{name}"' for name in RAW_COLUMNS)))
-        & (F.sort_array(lower_names) == F.lit(sorted(RAW_COLUMNS)))
+        & (F.sort_array(F.array_remove(lower_names, "id")) == F.lit(sorted(CONTENT_COLUMNS)))
         & (names != F.lit(list(_USUAL_HEADER)))
     )
     return (
@@ -179,7 +180,7 @@ def _irregular_files(spark: SparkSession, paths: list[str], by_header: bool) ->
 def _from_windows_1252(column: str) -> str:
     # In UTF-8 each of these controls begins with the byte C2, which is far cheaper to look for.
     decoded = f"translate({column}, '{_C1_CONTROLS}', '{_WINDOWS_1252}')"
-    return f"IF(contains(binary({column}), X'C2'), {decoded}, {column})"
+    return f"IF(contains({column}, string(X'C2')), {decoded}, {column})"
 
 
 def _as_staged(records: DataFrame) -> DataFrame:

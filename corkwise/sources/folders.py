@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def entry_count(self) -> int:
+        """How many entries the folder has. For thousands this is far quicker than `names`."""
+        return len(self._files.listStatus(self._path)) if self.exists() else 0
+
     def holds_files(self) -> bool:
         """Whether any file lies in the folder or below it."""
         return self.exists() and self._files.listFiles(self._path, True).hasNext()

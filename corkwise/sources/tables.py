@@ -18,9 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{literal_path(data_dir)}/{table}.parquet")
 
 
-def read_with_origin(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table together with the `ORIGIN_COLUMNS` of its rows."""
-    return read_table(spark, data_dir, table).selectExpr(
+def with_origin(table: DataFrame) -> DataFrame:
+    """Add the `ORIGIN_COLUMNS` to a Parquet table or stream that has just been opened."""
+    return table.selectExpr(
         "*",
         "_metadata.file_path AS source_file",
         "0L AS source_offset",
@@ -31,13 +31,13 @@ def read_with_origin(spark: SparkSession, data_dir: str, table: str) -> DataFram
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Read a table as a stream, which also picks up the files that are added to it later."""
+    """Stream a table and the files that are added to it later, with the `ORIGIN_COLUMNS`."""
     if not Folder(spark, f"{data_dir}/{table}.parquet").exists():
         raise FileNotFoundError(f"{data_dir} has no table {table}")
     # A stream takes a single file only as a pattern; this one matches a file or a folder.
     pattern = f"{literal_path(data_dir)}/{{{table}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return with_origin(reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from corkwise.sources.folders import Folder
 from corkwise.sources.tables import empty_table, literal_path
 
+# The label of a full version that only gathers the rows of those before it.
+COMPACTED = "_compacted"
+
 
 class Version(NamedTuple):
     """One finished write. A full version replaces all before it; any other adds to them."""
@@ -48,14 +51,14 @@ class VersionedFolder:
         self.spark = spark
         self.path = Folder(spark, path).qualified_path
         self._markers = Folder(spark, f"{self.path}/_finished")
+        self._history: list[Version] = []
 
     def history(self) -> list[Version]:
         """All finished versions, oldest first."""
-        versions = []
-        for name in self._markers.names():
-            number, kind, label, _ = name.split(".")
-            versions.append(Version(int(number), kind == "full", label, f"{self.path}/{name}"))
-        return versions
+        # Markers are only ever added, so an unchanged count means an unchanged history.
+        if self._markers.entry_count() != len(self._history):
+            self._history = [self._version(name) for name in self._markers.names()]
+        return list(self._history)
 
     def current(self) -> list[Version]:
         """The versions that make up the present contents, oldest first."""
@@ -64,8 +67,13 @@ class VersionedFolder:
         return versions[start:]
 
     def find(self, label: str) -> Version | None:
-        """The current version written under this label, if there is one."""
-        return next((version for version in self.current() if version.label == label), None)
+        """The version with this label whose rows are part of the present contents, if any."""
+        for version in reversed(self.history()):
+            if version.label == label:
+                return version
+            if version.is_full and version.label != COMPACTED:
+                break
+        return None
 
     def unused_paths(self) -> list[str]:
         """Subfolders of replaced versions and of writes that a later one has overtaken."""
@@ -88,6 +96,11 @@ class VersionedFolder:
         if self.history() != before:
             raise RuntimeError(f"Another job changed {self.path} during this write; run it again")
         self._markers.add_marker(name)
+        self._history = [*before, self._version(name)]
+
+    def _version(self, name: str) -> Version:
+        number, kind, label, _ = name.split(".")
+        return Version(int(number), kind == "full", label, f"{self.path}/{name}")
 
 
 class VersionedTable(VersionedFolder):

@@ -98,6 +98,8 @@ class WarehouseLoader(BatchwiseJob):
         self.store = WarehouseStore(spark, f"{folder}/warehouse")
 
     def save(self, batch: DataFrame, label: str) -> None:
+        if self.store.find(label):
+            return
         # The load reads the batch once per dimension, and a batch cannot prune columns itself.
         batch.persist()
         try:

@@ -4,6 +4,8 @@ Parquet enforces none of these, so they are counted after a load instead of fail
 All keys are checked by one count of their values, which needs no join and has no hot keys.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from corkwise.schemas import MAX_NAME_CHARS, WAREHOUSE_SCHEMAS
 from corkwise.sources.tables import small_table, union_all
 from corkwise.warehouse.model import Warehouse, primary_key
 
+log = logging.getLogger(__name__)
+
 # A foreign key bears the name of the primary key that it refers to.
 _OWNER = {primary_key(table): table for table in WAREHOUSE_SCHEMAS}
 _REFERRER = {
@@ -37,6 +41,10 @@ RULES = (
 )
 
 
+class BrokenConstraintError(RuntimeError):
+    """A warehouse breaks a rule on keys or names."""
+
+
 def check_constraints(warehouse: Warehouse) -> DataFrame:
     """One row per `table_name`, `rule` and `column_name`, with its number of `violations`.
 
@@ -55,6 +63,19 @@ def check_constraints(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def enforce(report: DataFrame) -> None:
+    """Raise if a report from `check_constraints` has violations. Overlong text only warns."""
+    broken = []
+    for table, rule, column, violations in sorted(report.where("violations > 0").collect()):
+        finding = f"{violations} rows of {table} break the rule {rule} on {column}"
+        if rule == "max_length":
+            log.warning(finding)
+        else:
+            broken.append(finding)
+    if broken:
+        raise BrokenConstraintError("; ".join(broken))
+
+
 def orphan_keys(warehouse: Warehouse) -> DataFrame:
     """Every foreign key value that matches no parent row, with the rows that carry it."""
     broken = _broken_keys(warehouse).where(F.col("column_name").isin(*_REFERRER))

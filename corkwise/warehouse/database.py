@@ -6,6 +6,7 @@ the catalog and leaves the data files alone.
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,14 +80,21 @@ class ReviewDatabase:
 
     def purge_corrupt_ids(self) -> None:
         """Delete the rows with a corrupt id from staging, without touching any other row."""
-        self.spark.sql(
-            f"ALTER TABLE {self.name}.staging DROP IF EXISTS PARTITION (status='{CORRUPT_ID}')"
-        )
+        self._drop_partition("staging", f"status='{CORRUPT_ID}'")
 
-    def publish(self, load: Version) -> None:
-        """Add a finished load of a `WarehouseStore` to the warehouse tables."""
+    def publish(self, loads: Sequence[Version]) -> None:
+        """Make the warehouse tables show exactly these finished loads of a `WarehouseStore`."""
+        wanted = {f"load_no={load.number}": load.path for load in loads}
         for table in WAREHOUSE_SCHEMAS:
-            self._add_partition(table, f"load_no={load.number}", f"{load.path}/{table}")
+            listing = self.spark.sql(f"SHOW PARTITIONS {self.name}.{table}")
+            shown = {partition for (partition,) in listing.collect()}
+            for partition in shown - wanted.keys():
+                self._drop_partition(table, partition)
+            for partition in wanted.keys() - shown:
+                self._add_partition(table, partition, f"{wanted[partition]}/{table}")
+
+    def _drop_partition(self, table: str, partition: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name}.{table} DROP IF EXISTS PARTITION ({partition})")
 
     def _add_partition(self, table: str, partition: str, path: str) -> None:
         self.spark.sql(

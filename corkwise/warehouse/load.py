@@ -1,22 +1,23 @@
 """Loading staged reviews into a warehouse, from scratch or on top of what it holds.
 
 A load reads the name columns to settle the dimensions, and then the whole rows once to write the
-facts. Rows that went through `with_record_number` are keyed by their place in their files and reach
-the fact table without a shuffle. Other rows are keyed by their values, which takes one.
+facts. Rows that have the `ORIGIN_COLUMNS` are keyed by their place in their files and reach the
+fact table without a shuffle. Other rows are keyed by their values, which takes one.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.functions.parsing import is_valid_id, significant_digits, strict_points, strict_price
-from corkwise.operators.keys import has_crowded_lane, with_surrogate_key
+from corkwise.operators.keys import RecordNumbers, has_crowded_lane, with_surrogate_key
 from corkwise.operators.numbering import with_row_number
-from corkwise.schemas import WAREHOUSE_SCHEMAS
-from corkwise.session import map_concurrently
+from corkwise.schemas import ORIGIN_COLUMNS, WAREHOUSE_SCHEMAS
+from corkwise.session import map_concurrently, run_concurrently
 from corkwise.sources.tables import literal_path
-from corkwise.sources.versioned import VersionedFolder, VersionedTable, read_parquet
+from corkwise.sources.versioned import COMPACTED, VersionedFolder, VersionedTable, read_parquet
 from corkwise.warehouse.branches import Branch, KeyResolver
 from corkwise.warehouse.dimensions import FACT_DIMENSIONS, Dimension
 from corkwise.warehouse.model import Warehouse, highest_key
@@ -58,24 +59,34 @@ class WarehouseStore(VersionedFolder):
             }
         )
 
-    def copy_from(self, warehouse: Warehouse) -> None:
+    def copy_from(self, warehouse: Warehouse, label: str = "copy") -> None:
         """Replace the contents with those of another warehouse, keys included."""
-        with self.new_version("copy", is_full=True) as path:
+        with self.new_version(label, is_full=True) as path:
 
             def copy(table: str) -> None:
                 getattr(warehouse, table).write.parquet(f"{path}/{table}")
 
             map_concurrently(self.spark, copy, WAREHOUSE_SCHEMAS)
 
+    def compact(self) -> None:
+        """Rewrite many small loads as one. Rows and keys stay, and so do the loads' labels."""
+        if len(self.current()) > 1:
+            self.copy_from(self.read(), COMPACTED)
+
     def rebuild(self, staged: DataFrame) -> Warehouse:
         """Replace the contents with the warehouse that the staged rows describe."""
         with self.new_version("rebuild", is_full=True) as path:
             return self.write_tables(staged, path)
 
-    def write_tables(self, staged: DataFrame, path: str) -> Warehouse:
-        """Write a whole warehouse to the folder of an unfinished load."""
-        staged = drop_corrupt_ids(staged)
-        facts = _fact_rows(staged, _write_dimensions(staged, path, "id"), "id", after=0)
+    def write_tables(
+        self, staged: DataFrame, path: str, records: DataFrame | None = None
+    ) -> Warehouse:
+        """Write a whole warehouse to the folder of an unfinished load.
+
+        If `staged` lacks some records of its files, pass all of them as `records`.
+        """
+        resolvers = _write_dimensions(staged, path, "id", records=records)
+        facts = _fact_rows(staged, resolvers, "id", after=0)
         facts.drop("id").write.parquet(f"{path}/reviews")
         return self.read_loads([path])
 
@@ -89,11 +100,10 @@ class WarehouseStore(VersionedFolder):
         so two handles double it. With `own_handle` it is stored once, under its own handle.
         """
         if self.find(label) is None:
-            deliveries = drop_corrupt_ids(deliveries)
             stored = self.read() if self.current() else None
             with self.new_version(label, is_full=False) as path:
-                keys = _write_dimensions(deliveries, path, "delivery_id", stored, own_handle)
-                facts = _fact_rows(deliveries, keys, "delivery_id", self._last_review_id())
+                resolvers = _write_dimensions(deliveries, path, "delivery_id", stored, own_handle)
+                facts = _fact_rows(deliveries, resolvers, "delivery_id", self._last_review_id())
                 facts.write.parquet(f"{path}/reviews")
         return self.spark.read.parquet(literal_path(f"{self.find(label).path}/reviews"))
 
@@ -111,18 +121,23 @@ def _write_dimensions(
     order: str,
     stored: Warehouse | None = None,
     own_handle: bool = False,
+    records: DataFrame | None = None,
 ) -> list[KeyResolver]:
-    """Write the new members of all dimensions, parents first, and say how to find their keys."""
+    """Write the new members of all dimensions, parents first, and say how to key the facts."""
+    valid, tables = drop_corrupt_ids(staged), stored._asdict() if stored else None
 
     def load(dimension: Dimension) -> KeyResolver:
-        branch = Branch(dimension, staged, order, stored._asdict() if stored else None)
+        branch = Branch(dimension, valid, order, tables)
         for table, rows in branch.new_rows().items():
             rows.write.parquet(f"{path}/{table}")
         if dimension.handle_source and not own_handle:
             return branch.to_every_handle()
         return branch.to_own_member()
 
-    return map_concurrently(staged.sparkSession, load, FACT_DIMENSIONS)
+    jobs = [partial(load, dimension) for dimension in FACT_DIMENSIONS]
+    if set(ORIGIN_COLUMNS) <= set(staged.columns):
+        jobs.append(lambda: RecordNumbers(staged if records is None else records).add_to)
+    return run_concurrently(staged.sparkSession, *jobs)
 
 
 def _fact_rows(
@@ -130,15 +145,16 @@ def _fact_rows(
 ) -> DataFrame:
     """The fact table's columns and `source_id`. The same input always gets the same keys."""
     measures = {"points": strict_points(F.col("points")), "price": strict_price(F.col("price"))}
-    facts = staged.withColumns(measures)
+    valid = drop_corrupt_ids(staged)
+    facts = valid.withColumns(measures)
     for resolve in resolvers:
         facts = resolve(facts)
     key, *columns = *WAREHOUSE_SCHEMAS["reviews"].names, source_id
-    if "record_no" in staged.columns:
+    if "record_no" in facts.columns:
         # The copies for further handles are numbered after all records.
         copy_no = "coalesce(handle_no - 1, 0)" if "handle_no" in facts.columns else "0"
         facts = facts.withColumn(key, after + F.expr(f"record_no + record_count * {copy_no}"))
-    elif has_crowded_lane(staged, [source_id]):
+    elif has_crowded_lane(valid, [source_id]):
         facts = with_row_number(facts.select(*columns), key, columns, after=after)
     else:
         facts = with_surrogate_key(facts.select(*columns), key, after)

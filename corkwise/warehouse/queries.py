@@ -8,11 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkwise.operators.keys import with_record_number
 from corkwise.schemas import WAREHOUSE_SCHEMAS
 from corkwise.session import map_concurrently
 from corkwise.sources.scratch import scratch_folder
-from corkwise.sources.tables import read_table, read_with_origin
+from corkwise.sources.tables import read_table, with_origin
 from corkwise.sources.versioned import VersionedTable, write_parquet
 from corkwise.warehouse import breakdowns, constraints, dimensions, load, reports
 from corkwise.warehouse.branches import Branch
@@ -34,8 +33,7 @@ def purge_corrupt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seven tables from `raw_reviews` and return the fact with its names resolved."""
     store = load.WarehouseStore(spark, scratch_folder(spark, "warehouse"))
-    staged = with_record_number(read_with_origin(spark, data_dir, "raw_reviews"))
-    return flatten(store.rebuild(staged))
+    return flatten(store.rebuild(with_origin(read_table(spark, data_dir, "raw_reviews"))))
 
 
 def dim_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +107,7 @@ def append_feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into a copy of the stored warehouse and return the appended reviews."""
     store = load.WarehouseStore(spark, scratch_folder(spark, "warehouse"))
     store.copy_from(read_warehouse(spark, data_dir))
-    feed = with_record_number(read_with_origin(spark, data_dir, "review_feed"))
+    feed = with_origin(read_table(spark, data_dir, "review_feed"))
     appended = store.append(feed, label="review_feed")
     named = flatten(store.read()._replace(reviews=appended))
     return named.select("review_id", "delivery_id", "points", "price", *NAME_COLUMNS)

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from corkwise.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
-from tests.support import settings
+from corkwise.session import build_session
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Jobs this short end before the JVM's optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Results must not depend on the session's time zone, so the tests avoid UTC.
             "spark.sql.session.timeZone": "America/Argentina/Mendoza",
@@ -31,14 +33,7 @@ def data_dir():
 @pytest.fixture
 def as_if_huge(spark):
     """Shrink the size limits so that a few rows take the routes meant for very large data."""
-    limits = {
-        MAX_BROADCAST_BYTES: "0",
-        MAX_GROUP_ROWS: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, limits):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

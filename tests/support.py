@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -11,12 +13,22 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from corkwise.schemas import SCHEMAS
+from corkwise.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 
 HEADER = (
     "ID;country;description;designation;points;price;province;region_1;region_2;taster_name;"
     "taster_twitter_handle;title;variety;winery"
 )
 
+# With these settings a few rows take the routes meant for very large data.
+AS_IF_HUGE = {
+    MAX_BROADCAST_BYTES: "0",
+    MAX_GROUP_ROWS: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def arrow_table(name, records):
     """A table with the named schema; columns that a record leaves out are null."""
@@ -73,6 +85,18 @@ def duckdb_result(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_text(frame):
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
+def shuffled_columns(frame):
+    """The names of all columns that enter a shuffle in the frame's plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(frame))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

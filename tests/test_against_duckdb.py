@@ -1,11 +1,12 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, duckdb_result, write_tables
+from tests.support import AS_IF_HUGE, assert_same_rows, duckdb_result, settings, write_tables
 
 
 def _cases():
@@ -17,21 +18,37 @@ def _cases():
                 yield pytest.param(query, sql, id=name)
 
 
-pytestmark = pytest.mark.parametrize("query, sql", list(_cases()))
+@pytest.fixture(scope="module", params=["sample", "awkward", "awkward_as_if_huge", "empty"])
+def tables(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def folder(request, tables, tmp_path_factory):
+    if tables == "sample":
+        return request.getfixturevalue("data_dir")
+    records = {} if tables == "empty" else awkward_tables()
+    return write_tables(tmp_path_factory.mktemp(tables), **records)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def started(request, spark, tables, folder):
+    """A future for each selected query. Running a few at a time keeps the suite short."""
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in own_tests)
+    limits = AS_IF_HUGE if tables == "awkward_as_if_huge" else {}
 
+    def run(query):
+        return query(spark, folder).toArrow()
 
-def _check(spark, folder, query, sql):
-    actual, expected = query(spark, folder).toArrow(), duckdb_result(folder, sql)
+    with settings(spark, limits), ThreadPoolExecutor(max_workers=5) as pool:
+        yield {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query, sql", list(_cases()))
+def test_same_rows(started, folder, query, sql):
+    actual, expected = started[query].result(), duckdb_result(folder, sql)
     keys = [column for column in actual.column_names if column not in expected.column_names]
     assert [c for c in actual.column_names if c not in keys] == expected.column_names
     assert_same_rows(actual.drop_columns(keys), expected)
@@ -40,15 +57,3 @@ def _check(spark, folder, query, sql):
         scope = [key, "table_name"] if "table_name" in actual.column_names else [key]
         assert actual.group_by(scope).aggregate([]).num_rows == actual.num_rows
         assert all(value > 0 for value in actual[key].to_pylist())
-
-
-def test_sample_tables(spark, data_dir, query, sql):
-    _check(spark, data_dir, query, sql)
-
-
-def test_awkward_tables(spark, awkward_dir, at_any_size, query, sql):
-    _check(spark, awkward_dir, query, sql)
-
-
-def test_empty_tables(spark, empty_dir, query, sql):
-    _check(spark, empty_dir, query, sql)

@@ -148,3 +148,10 @@ def test_an_unknown_header_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(export_bytes("1" + ";" * 13, header=HEADER.replace("price", "x")))
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_for_analysis(spark, str(tmp_path)).collect()
+
+
+def test_the_id_column_is_optional(spark, tmp_path):
+    without_id = export_bytes("US;d;;90;20;p;r;;t;h;title;v;w", header=HEADER.removeprefix("ID;"))
+    (tmp_path / "a.csv").write_bytes(without_id)
+    read = read_for_analysis(spark, str(tmp_path))
+    assert rows(read.select("id", "country", "price", "winery")) == [(None, "US", 20.0, "w")]

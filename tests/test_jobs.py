@@ -8,14 +8,10 @@ from corkwise.analysis.cleaning import UNKNOWN
 from corkwise.cli import main
 from corkwise.plans import queries
 from corkwise.plans.chart_job import ChartWriteError, write_chart_tables
-from corkwise.plans.warehouse_job import (
-    BrokenConstraintError,
-    ReportSettings,
-    load_warehouse,
-    run_reports,
-)
+from corkwise.plans.warehouse_job import ReportSettings, load_warehouse, run_reports
 from corkwise.sources.versioned import VersionedTable
 from corkwise.warehouse import load
+from corkwise.warehouse.constraints import BrokenConstraintError
 from corkwise.warehouse.database import ReviewDatabase
 from tests import golden
 from tests.support import assert_same_rows, export_bytes, rows, write_tables
@@ -156,3 +152,21 @@ def test_command_line(spark, exports, data_dir, tmp_path, capsys):
     assert main(["watch", "exports", exports, str(tmp_path / "stream")]) == 0
     assert VersionedTable(spark, str(tmp_path / "stream" / "staging")).read().count() == 12
     assert main(["charts", str(tmp_path / "absent"), str(tmp_path / "charts")]) == 1
+
+
+def test_the_life_of_a_warehouse_on_the_command_line(spark, exports, tmp_path, capsys):
+    location, output = str(tmp_path / "wines"), str(tmp_path / "out")
+    assert main(["report", location]) == 1
+    assert main(["load", exports, "wines", "--location", location]) == 0
+    arrival = {"delivery_id": 1, "id": "1", "country": "Chile", "province": "Maipo", "region_1": "Buin"}
+    append = ["append", location, write_tables(tmp_path, review_feed=[arrival]), "march"]
+    for command in (append, ["compact", location], append):
+        assert main([*command, "--database", "wines"]) == 0
+        assert spark.table("wines.reviews").count() == golden.LOAD_COUNTS["reviews"] + 1
+    assert ".added.march." in capsys.readouterr().out
+    assert main(["check", location]) == 0
+    assert main(["flatten", location, f"{output}/wide"]) == 0
+    assert VersionedTable(spark, f"{output}/wide").read().where("region = 'Buin'").count() == 1
+    assert main(["report", location, "--output", output]) == 0
+    top = VersionedTable(spark, f"{output}/reviews_by_country").read()
+    assert_same_rows(top, [*golden.REPORTS["reviews_by_country"], (3, "CHILE", 1)])

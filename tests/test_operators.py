@@ -7,7 +7,7 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from corkwise.operators.joins import Lookup, equi_join, lookup
+from corkwise.operators.joins import Lookup, equi_join, having_key_in, lookup
 from corkwise.operators.keys import with_surrogate_key
 from corkwise.operators.linking import connected_components, one_edit_links, with_wildcards
 from corkwise.operators.numbering import with_row_number, with_running_total
@@ -40,6 +40,13 @@ def test_lookup_equals_a_plain_join(spark, at_any_size, how, nulls_match):
     assert_same_rows(lookup(many, table, ["key"], how, nulls_match), expected)
 
 
+@pytest.mark.parametrize("count", [0, 3, 5000])
+def test_a_key_filter_equals_a_semi_join(spark, count):
+    many = spark.range(-10, 9000).selectExpr("nullif(id, 4) AS key")
+    members = spark.range(count).selectExpr("nullif(2 * id - 2, 2) AS key")
+    assert_same_rows(having_key_in(many, members, "key"), many.join(members, "key", "left_semi"))
+
+
 def test_lookup_measures_bytes_and_not_rows(spark):
     table = spark.range(2).selectExpr("id", "repeat('x', 1000) AS name")
     with settings(spark, {MAX_BROADCAST_BYTES: "1500"}):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from corkwise.analysis import queries
+from corkwise.analysis.charts import Segment
 from corkwise.analysis.cleaning import UNKNOWN, clean_reviews
 from corkwise.analysis.duckdb_sql import CLEAN_REVIEWS
 from corkwise.analysis.imputation import fill_with_approximate_medians
@@ -143,6 +144,13 @@ def test_medians_are_taken_after_deduplication(spark):
     assert_same_rows(clean, [(UNKNOWN, score, None) for score in (87.0, 87.5, 87.5, 88.0)])
 
 
+def test_a_segment_is_a_country_and_a_pattern(spark):
+    wines = [("Chile", "Syrah-MALBEC"), ("Chile", "CÔT"), ("Chile", "Cot"), ("chile", "Malbec")]
+    reviews = small_table(spark, [*wines, (None, "Malbec")], "country string, variety string")
+    assert rows(reviews.where(Segment("Chile", "malbec|côt").matches())) == wines[:2]
+    assert rows(reviews.where(Segment(UNKNOWN).matches())) == [(None, "Malbec")]
+
+
 def test_a_taster_without_capped_prices_keeps_their_place(spark, tmp_path):
     raw = [{"taster_name": "Ana", "price": price} for price in ("80", "90")]
     data = write_tables(tmp_path, raw_reviews=[*raw, {"taster_name": "Bo", "price": "5"}])

@@ -7,7 +7,7 @@ import pytest
 
 from corkwise.schemas import SCHEMAS
 from corkwise.sources.scratch import CHECKPOINT_SETTING, shared_root
-from corkwise.sources.versioned import VersionedTable
+from corkwise.sources.versioned import COMPACTED, VersionedTable
 from corkwise.warehouse.constraints import check_constraints
 from corkwise.warehouse.database import ReviewDatabase
 from corkwise.warehouse.dimensions import COUNTRIES
@@ -116,3 +116,12 @@ def test_planted_violations_are_found(spark, tmp_path):
         ("reviews", "foreign_key", "variety_id", 1),
     ]
     assert_same_rows(check_constraints(warehouse).where("violations > 0"), expected)
+
+
+def test_a_label_is_remembered_until_its_rows_are_replaced(spark, tmp_path):
+    target = VersionedTable(spark, str(tmp_path))
+    target.append(spark.range(1), "monday")
+    target.replace(target.read(), COMPACTED)
+    assert VersionedTable(spark, str(tmp_path)).find("monday")
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(2))
+    assert target.find("monday") is None

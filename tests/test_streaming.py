@@ -94,6 +94,16 @@ def test_shuffled_batches_with_a_replay(spark, tmp_path, feed, deliveries, job_t
     assert_same_rows(result, duckdb_result(whole, sql))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path, feed):
+    flood = [{"delivery_id": i, "id": str(i), "title": "Same"} for i in range(30_000)]
+    job = ReviewDeduplicator(spark, str(tmp_path / "job"))
+    query = job.start(feed.deliver(flood))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows(job.result().select("title")) == [("Same",)]
+
+
 def test_small_batches_are_appended_and_later_folded_in(spark, tmp_path, feed):
     def scored(delivery_id, winery, points):
         return {"delivery_id": delivery_id, "id": "1", "winery": winery, "points": points, "price": "9"}
