@@ -9,11 +9,13 @@ _CAPPED = "capped AS (SELECT * FROM clean WHERE price <= 73 AND points IS NOT NU
 _LINE = """count(*) AS n,
     CASE WHEN min(points) < max(points) THEN regr_slope(price, points) END AS slope,
     CASE WHEN min(points) < max(points) THEN regr_intercept(price, points) END AS intercept,
-    CASE WHEN min(points) < max(points) AND min(price) < max(price) THEN corr(price, points) END AS r"""
+    CASE WHEN min(points) < max(points) AND min(price) < max(price)
+        THEN corr(price, points) END AS r"""
 
 _TREND = f"""{_CAPPED},
     line AS (SELECT {_LINE}, avg(points) AS mean, min(points) AS lo, max(points) AS hi FROM capped),
-    errors AS (SELECT price - intercept - slope * points AS e, points - mean AS d FROM capped, line),
+    errors AS (
+        SELECT price - intercept - slope * points AS e, points - mean AS d FROM capped, line),
     sums AS (
         SELECT sum(d * d) AS dd, sum(e * e) AS ee, sum(e * e * d) AS eed, sum(e * e * d * d) AS eedd
         FROM errors)"""
@@ -50,7 +52,8 @@ def _scores(condition: str, group: str = "true") -> str:
         FROM (
             SELECT variety, points, min(points) OVER g AS lowest, max(points) OVER g AS highest,
                 stddev_samp(points) OVER g AS spread, count(*) OVER g AS size
-            FROM clean WHERE points IS NOT NULL AND {condition} WINDOW g AS (PARTITION BY {group})))"""
+            FROM clean WHERE points IS NOT NULL AND {condition}
+            WINDOW g AS (PARTITION BY {group})))"""
 
 
 CLEAN_REVIEWS = f"WITH {CLEAN} SELECT * EXCLUDE (observed_price) FROM clean"

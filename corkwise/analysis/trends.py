@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.analysis.charts import PRICE_CAP, within_cap
-from corkwise.operators.regression import bootstrap_band, fit_huber, fit_line, fit_trend
+from corkwise.operators.bootstrap import bootstrap_band
+from corkwise.operators.huber import fit_huber
+from corkwise.operators.regression import fit_line, fit_trend
 from corkwise.operators.tally import Tally
 from corkwise.sources.tables import small_table
 
@@ -28,11 +30,13 @@ def price_trend_by_segment(tally: Tally, cap: float = PRICE_CAP) -> DataFrame:
     )
 
 
-def fit_band(tally: Tally, cap: float = PRICE_CAP, grid: int = 100) -> DataFrame:
-    """The trend line and its closed-form 95% band at evenly spaced scores."""
+def fit_band(
+    tally: Tally, cap: float = PRICE_CAP, grid: int = 100, level: float = 0.95
+) -> DataFrame:
+    """The trend line and its closed-form confidence band at evenly spaced scores."""
     trend = fit_trend(tally.where(within_cap(cap)), "points", "price")
     scores = trend.on_grid(tally.cells.sparkSession.range(1, numPartitions=1), grid)
-    return scores.select("idx", "x", *trend.band(F.col("x")))
+    return scores.select("idx", "x", *trend.band(F.col("x"), level))
 
 
 def bootstrap_trend_band(

@@ -72,13 +72,13 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _load(options: Namespace) -> None:
     """Rebuild the warehouse from a folder of CSV exports."""
-    spark = build_session(options.master)
+    spark = _session(options)
     load_warehouse(spark, options.exports, options.database, options.location)
 
 
 def _load_and_report(options: Namespace) -> None:
     """Rebuild the warehouse from a folder of CSV exports and run the seven reports."""
-    spark, settings = build_session(options.master), _report_settings(options)
+    spark, settings = _session(options), _report_settings(options)
     reports = load_and_report(spark, options.exports, options.database, options.location, settings)
     _deliver_each(reports, options.output)
 
@@ -119,13 +119,13 @@ def _flatten(options: Namespace) -> None:
 
 def _charts(options: Namespace) -> None:
     """Clean a folder of CSV exports and write the five chart tables."""
-    spark, segment = build_session(options.master), Segment(options.country, options.grape)
+    spark, segment = _session(options), Segment(options.country, options.grape)
     write_chart_tables(spark, options.exports, options.output, segment, options.cap).show(5, False)
 
 
 def _watch(options: Namespace) -> None:
     """Start a streaming job, or resume it where it stopped."""
-    spark = build_session(options.master)
+    spark = _session(options)
     if options.job == "exports":
         stream = watch_exports(spark, options.source, options.files_per_batch)
     else:
@@ -143,19 +143,26 @@ def _list(_: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run one query on a folder of Parquet tables."""
     query = named_queries()[options.query]
-    _deliver(query(build_session(options.master), options.data_dir), options.output)
+    _deliver(query(_session(options), options.data_dir), options.output)
+
+
+def _session(options: Namespace) -> SparkSession:
+    return build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
 
 
 def _store(options: Namespace) -> WarehouseStore:
-    store = WarehouseStore(build_session(options.master), options.location)
+    store = WarehouseStore(_session(options), options.location)
     if not store.current():
         raise FileNotFoundError(f"No warehouse has been loaded into {options.location}")
     return store
 
 
-def _publish(store: WarehouseStore, database: str | None) -> None:
-    if database:
-        ReviewDatabase(store.spark, database).publish(store.current())
+def _publish(store: WarehouseStore, name: str | None) -> None:
+    if name:
+        database = ReviewDatabase(store.spark, name)
+        if not store.spark.catalog.databaseExists(name):
+            database.recreate(store.path)
+        database.publish(store.current())
 
 
 def _report_settings(options: Namespace) -> ReportSettings:
@@ -178,6 +185,9 @@ def _deliver_each(tables: Mapping[str, DataFrame], folder: str | None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="corkwise", description="Wine review analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable[[Namespace], None]) -> ArgumentParser:

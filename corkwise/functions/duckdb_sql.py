@@ -13,22 +13,27 @@ UNKNOWN = "'N/A - Desconocido'"
 
 
 def name(text: str) -> str:
+    """The text without outer spaces, or null if it is blank."""
     return f"nullif(trim({text}, ' '), '')"
 
 
 def key(text: str) -> str:
+    """The text without case and accents."""
     return f"lower(strip_accents({text}))"
 
 
 def present(text: str) -> str:
+    """The text, or null if it is a missing-value token."""
     return f"CASE WHEN {text} NOT IN {MISSING_TOKENS} THEN {text} END"
 
 
 def strict_points(text: str = "points") -> str:
+    """The warehouse's reading of a score."""
     return f"CASE WHEN regexp_full_match({text}, '[0-9]+') THEN TRY_CAST({text} AS INT) END"
 
 
 def strict_price(text: str = "price") -> str:
+    """The warehouse's reading of a price."""
     return (
         f"CASE WHEN regexp_full_match({text}, '[0-9]+([.][0-9]+)?')"
         f" THEN TRY_CAST({text} AS DECIMAL(10, 2)) END"
@@ -36,17 +41,21 @@ def strict_price(text: str = "price") -> str:
 
 
 def lenient(text: str) -> str:
+    """The analysis's reading of a number."""
     pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    is_literal = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_literal} AND isfinite({number}) THEN {number} END"
 
 
 def exact_mean(total: str = "sum(price)", count: str = "count(*)") -> str:
+    """A mean price, rounded half up to six places."""
     millionths = f"(CAST({total} * 100 AS HUGEINT) * 20000 + {count}) // (2 * {count})"
     return f"CAST(CAST({millionths} AS BIGINT) * 0.000001 AS DECIMAL(14, 6))"
 
 
 def money(amount: str) -> str:
+    """An amount as text with two decimals and commas between thousands."""
     return f"format('{{:,.2f}}', round({amount}, 2))"
 
 

@@ -1,10 +1,10 @@
 """Predicting a wine's price from its score, place, grape and winery."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.models.holdout import HeldOutQuality, Predictions, with_folds
-from corkwise.operators.joins import Lookup, lookup
+from corkwise.operators.joins import lookup
 from corkwise.operators.quantiles import medians
 from corkwise.operators.tally import Tally
 from corkwise.sources.scratch import checkpoint
@@ -28,36 +28,14 @@ def predict_prices(warehouse: Warehouse, folds: int = 5) -> Predictions:
     earlier features leave unexplained, and an unknown value has none. Reviews of one title share a
     fold. The models of all folds are fitted side by side, in one aggregation per feature.
     """
-    places = warehouse.regions.drop("name").withColumnRenamed("province_id", "parent")
-    provinces = warehouse.provinces.drop("name")
-    places = places.join(provinces, F.col("parent") == F.col("province_id"), "left")
-    places = places.drop("parent").withColumn("known_region", F.col("region_id"))
-    reviews = lookup(warehouse.reviews, places, ["region_id"]).withColumns(
-        {
-            "region_id": F.col("known_region"),
-            "group": F.nvl2("title", F.xxhash64("title"), F.xxhash64("review_id")),
-            "label": F.when(F.col("price") > 0, F.ln("price")),
-        }
-    )
-    reviews = checkpoint(reviews.select("review_id", "price", "group", "label", *_SHRINKAGE))
-    reviews = with_folds(reviews, folds)
-
-    def trained_on(fold: int, value: Column) -> Column:
-        return F.when((F.col("fold") != fold) & F.isnotnull("label"), value)
-
-    fits = [f"fit_{fold}" for fold in range(folds)]
-    means = reviews.agg(*[F.avg(trained_on(k, F.col("label"))) for k in range(folds)]).first()
-    fitted = reviews.withColumns({fit: F.lit(m).cast("double") for fit, m in zip(fits, means)})
-    for feature, shrinkage in _SHRINKAGE.items():
-        residuals = [trained_on(k, F.col("label") - F.col(fit)) for k, fit in enumerate(fits)]
-        effects = F.array(*[F.sum(r) / (F.count(r) + shrinkage) for r in residuals])
-        table = fitted.dropna(subset=[feature, "label"]).groupBy(feature)
-        table = checkpoint(table.agg(effects.alias("effects")))
-        added = {f: F.col(f) + F.nvl(F.col("effects")[k], F.lit(0.0)) for k, f in enumerate(fits)}
-        fitted = Lookup(table, [feature]).join(fitted).withColumns(added).drop("effects")
+    fitted = with_folds(checkpoint(_examples(warehouse)), folds)
+    means = fitted.selectExpr(*[f"avg({_seen_by(k, 'label')})" for k in range(folds)]).first()
+    fitted = fitted.withColumns({f"fit_{k}": F.lit(m).cast("double") for k, m in enumerate(means)})
+    for feature in _SHRINKAGE:
+        fitted = _add_effect(fitted, feature, folds)
 
-    predicted = F.exp(F.array(*fits)[F.col("fold")]).alias("predicted_price")
-    rows = checkpoint(fitted.select("review_id", "price", predicted))
+    own_fit = F.array(*[f"fit_{k}" for k in range(folds)])[F.col("fold")]
+    rows = checkpoint(fitted.select("review_id", "price", F.exp(own_fit).alias("predicted_price")))
     filled = {
         "filled_price": F.coalesce(F.col("price").cast("double"), "predicted_price"),
         "is_filled": F.isnull("price"),
@@ -65,6 +43,37 @@ def predict_prices(warehouse: Warehouse, folds: int = 5) -> Predictions:
     return Predictions(rows.withColumns(filled), _quality(rows))
 
 
+def _examples(warehouse: Warehouse) -> DataFrame:
+    """Each review's features, its log price as `label`, and the `group` of its title."""
+    regions = warehouse.regions.selectExpr("region_id AS stated", "region_id", "province_id parent")
+    places = regions.join(warehouse.provinces, F.col("parent") == F.col("province_id"), "left")
+    reviews = warehouse.reviews.withColumnRenamed("region_id", "stated")
+    return lookup(reviews, places.drop("parent", "name"), ["stated"]).select(
+        "review_id",
+        "price",
+        F.nvl2("title", F.xxhash64("title"), F.xxhash64("review_id")).alias("group"),
+        F.when(F.col("price") > 0, F.ln("price")).alias("label"),
+        *_SHRINKAGE,
+    )
+
+
+def _seen_by(fold: int, value: str) -> str:
+    """SQL for the value in the rows that a fold's model may learn from, and null in its own."""
+    return f"IF(fold != {fold}, {value}, NULL)"
+
+
+def _add_effect(fitted: DataFrame, feature: str, folds: int) -> DataFrame:
+    """Learn one feature's effects and add them to each fold's `fit_` column."""
+    residuals = [_seen_by(k, f"label - fit_{k}") for k in range(folds)]
+    effects = [
+        F.expr(f"sum({residual}) / (count({residual}) + {_SHRINKAGE[feature]}) AS effect_{k}")
+        for k, residual in enumerate(residuals)
+    ]
+    table = checkpoint(fitted.dropna(subset=[feature, "label"]).groupBy(feature).agg(*effects))
+    added = {f"fit_{k}": F.expr(f"fit_{k} + coalesce(effect_{k}, 0)") for k in range(folds)}
+    return lookup(fitted, table, [feature]).withColumns(added).select(*fitted.columns)
+
+
 def _quality(rows: DataFrame) -> HeldOutQuality:
     labelled = rows.where("price > 0").withColumn("price", F.col("price").cast("double"))
     median = F.lit(medians(Tally.of(labelled, "price"), ["price"])["price"])

@@ -6,6 +6,7 @@ The three predictors log their held-out quality; `model_quality` returns it as a
 from pyspark.sql import DataFrame, SparkSession
 
 from corkwise.models import price, score, segments, tasters, themes, variety
+from corkwise.session import run_concurrently
 from corkwise.sources.tables import read_table, small_table
 from corkwise.warehouse.model import read_warehouse
 
@@ -28,11 +29,12 @@ def variety_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predictor's held-out quality beside a constant guess: is it fit to fill gaps?"""
     warehouse = read_warehouse(spark, data_dir)
-    fitted = [
-        price.predict_prices(warehouse),
-        score.predict_scores(warehouse.reviews),
-        variety.predict_varieties(warehouse.reviews),
-    ]
+    fitted = run_concurrently(
+        spark,
+        lambda: price.predict_prices(warehouse),
+        lambda: score.predict_scores(warehouse.reviews),
+        lambda: variety.predict_varieties(warehouse.reviews),
+    )
     schema = "model string, metric string, labels long, held_out double, baseline double"
     return small_table(spark, [predictions.quality for predictions in fitted], schema)
 

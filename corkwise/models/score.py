@@ -1,7 +1,5 @@
 """Predicting a review's score from its tasting note."""
 
-from functools import reduce
-
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -11,6 +9,7 @@ from corkwise.models.holdout import HeldOutQuality, Predictions
 from corkwise.models.notes import VOCABULARY_SIZE, commonest_words, labelled_notes
 from corkwise.session import map_concurrently
 from corkwise.sources.scratch import checkpoint
+from corkwise.sources.tables import union_all
 
 
 def predict_scores(
@@ -47,7 +46,7 @@ def predict_scores(
         return held_out.select("review_id", "points", guess, "label")
 
     by_fold = map_concurrently(reviews.sparkSession, predict, range(folds))
-    rows = checkpoint(reduce(DataFrame.unionByName, by_fold))
+    rows = checkpoint(union_all(by_fold))
     error = F.sqrt(F.avg((F.col("predicted_points") - F.col("label")) ** 2))
     scores = rows.agg(F.count("label"), error, F.stddev_pop("label")).first()
     quality = HeldOutQuality("score", "root mean squared error", *scores)

@@ -49,8 +49,9 @@ def predict_varieties(
 
     nothing = F.lit(-np.inf)
     scored = notes.withColumns({"best": F.lit(0).cast("long"), "top": nothing, "all": nothing})
-    for block in _blocks(note_counts, word_counts, vocabulary, folds, smoothing):
-        scored = checkpoint(_compete(scored, vocabulary, block))
+    for number, block in enumerate(_blocks(note_counts, word_counts, vocabulary, folds, smoothing)):
+        # A checkpoint between blocks keeps an executor from needing more than one at a time.
+        scored = _compete(checkpoint(scored) if number else scored, vocabulary, block)
 
     is_known = F.col("has_note") & (F.col("top") > nothing)
     rows = scored.select(
@@ -59,7 +60,7 @@ def predict_varieties(
         F.when(is_known, F.col("best")).alias("predicted_variety_id"),
         F.when(is_known, F.exp(F.col("top") - F.col("all"))).alias("confidence"),
         "label",
-    )
+    ).transform(checkpoint)
     return Predictions(rows.drop("label"), _quality(rows))
 
 

@@ -1,7 +1,8 @@
 """Exact quantiles, box summaries and outlier fences of tallied values.
 
 The quantile p interpolates linearly at the zero-based position p * (n - 1) of the sorted values.
-Nulls are skipped. Unlike Spark's `percentile`, nothing gathers a group's values in memory.
+Nulls are skipped. Spark's `percentile` gathers a group's values in memory, so quantiles are read
+off running totals instead, unless a tally is known to be small.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -35,14 +36,16 @@ def quantiles(
     tally: Tally, value: str, wanted: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group, with a column for each name and probability in `wanted`."""
-    neighbours = _neighbours(value, wanted, F.col("total"))
     found = tally.cumulative(value, by).cells.groupBy(*by)
-    found = found.agg(F.max("total").alias("total"), *_aliased(neighbours))
-    return found.select(*by, *_aliased(_interpolated(wanted, F.col("total"))))
+    found = found.agg(F.max("total").alias("total"), *_aliased(_neighbours(value, wanted)))
+    return found.select(*by, *_aliased(_interpolated(wanted)))
 
 
 def medians(tally: Tally, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each column, or None where it has no value."""
+    if tally.fits_one_task():
+        found = tally.cells.selectExpr(*[f"percentile(`{c}`, 0.5, n)" for c in columns]).first()
+        return dict(zip(columns, found))
     stacked = replace(tally, cells=tally.cells.unpivot("n", list(columns), "column", "value"))
     found = dict(quantiles(stacked, "value", {"median": 0.5}, ["column"]).collect())
     return {column: found.get(column) for column in columns}
@@ -115,8 +118,8 @@ def tightening_fences(tally: Tally, value: str, reach: float = FENCE_REACH) -> I
     wanted = {"q1": 0.25, "q3": 0.75}
     n = ranked.agg(F.max("total")).first()[0]
     while n:
-        box = ranked.agg(*_aliased(_neighbours(value, wanted, F.lit(n))))
-        q1, q3 = box.select(*_interpolated(wanted, F.lit(n)).values()).first()
+        box = ranked.agg(*_aliased(_neighbours(value, wanted, str(n))))
+        q1, q3 = box.select(*_interpolated(wanted, str(n)).values()).first()
         fence = q3 + reach * (q3 - q1)
         leaving = (F.col(value) > fence) & (F.col("running") <= n)
         n_above = ranked.agg(row_count(leaving)).first()[0]
@@ -133,27 +136,28 @@ def fences(reach: float = FENCE_REACH) -> tuple[Column, Column]:
 
 
 def _with_quartiles(tally: Tally, value: str, by: Sequence[str]) -> DataFrame:
-    total = F.col("total")
-    ranked = tally.cumulative(value, by)
-    ranked = ranked.with_group_totals(by, **_neighbours(value, _QUARTILES, total))
-    return ranked.cells.withColumns(_interpolated(_QUARTILES, total))
+    ranked = tally.cumulative(value, by).with_group_totals(by, **_neighbours(value, _QUARTILES))
+    return ranked.cells.withColumns(_interpolated(_QUARTILES))
 
 
-def _neighbours(value: str, wanted: Mapping[str, float], n: Column) -> dict[str, Column]:
+def _neighbours(value: str, wanted: Mapping[str, float], n: str = "total") -> dict[str, Column]:
     """Aggregates for the sorted values just below and just above each quantile's position."""
     return {
-        f"_{name}_{side}": F.min(F.when(F.col("running") > nearest(p * (n - 1)), F.col(value)))
+        f"_{name}_{side}": F.expr(f"min(IF(running > {side}({_position(p, n)}), `{value}`, NULL))")
         for name, p in wanted.items()
-        for side, nearest in (("below", F.floor), ("above", F.ceil))
+        for side in ("floor", "ceil")
     }
 
 
-def _interpolated(wanted: Mapping[str, float], n: Column) -> dict[str, Column]:
-    columns = {}
-    for name, p in wanted.items():
-        below, above = F.col(f"_{name}_below"), F.col(f"_{name}_above")
-        columns[name] = below + (p * (n - 1)) % 1 * (above - below)
-    return columns
+def _interpolated(wanted: Mapping[str, float], n: str = "total") -> dict[str, Column]:
+    return {
+        name: F.expr(f"_{name}_floor + {_position(p, n)} % 1 * (_{name}_ceil - _{name}_floor)")
+        for name, p in wanted.items()
+    }
+
+
+def _position(p: float, n: str) -> str:
+    return f"({p}D * ({n} - 1))"
 
 
 def _aliased(columns: Mapping[str, Column]) -> list[Column]:

@@ -1,22 +1,18 @@
-"""Straight lines through tallied points: least squares, confidence bands and a robust fit.
+"""Straight lines through tallied points: least squares and their confidence bands.
 
 Cells with a null coordinate are skipped. All sums are taken about the means, which keeps them
 accurate however many rows a cell stands for.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.operators.tally import Tally, row_count
 
-# The normal quantile behind a two-sided 95% band.
-Z_95 = 1.959964
-
 
 @dataclass(frozen=True)
 class Trend:
@@ -42,7 +38,7 @@ class Trend:
             return F.lit(None).cast("double")
         return self.y_mean + self.slope * (x - self.x_mean)
 
-    def band(self, x: Column, z: float = Z_95) -> list[Column]:
+    def band(self, x: Column, level: float = 0.95) -> list[Column]:
         """`fitted`, `band_lo` and `band_hi` at `x`.
 
         The band is White's (1980) interval, which allows the spread to vary along x and is what
@@ -50,6 +46,8 @@ class Trend:
         """
         fitted, margin = self.fitted(x), F.lit(None)
         if self.slope is not None:
+            # The quantile is taken to six places, as tables give it: 1.959964 at 95%.
+            z = round(NormalDist().inv_cdf((1 + level) / 2), 6)
             u = (x - self.x_mean) / self.sum_dd
             variance = self.sum_ee / self.n**2 + u * (2 * self.sum_eed / self.n + u * self.sum_eedd)
             margin = z * F.sqrt(F.greatest(variance, F.lit(0.0)))
@@ -109,114 +107,6 @@ def fit_trend(tally: Tally, x: str, y: str) -> Trend:
     return Trend(**sums.first().asDict())
 
 
-def bootstrap_band(
-    tally: Tally, x: str, y: str, grid: int, resamples: int, seed: int, level: float = 0.95
-) -> DataFrame:
-    """`idx`, `x`, `fitted`, and the percentile band of lines refitted on resampled rows.
-
-    This is the Poisson bootstrap: a resample holds each row Poisson(1) times, hence a cell of n
-    rows Poisson(n) times, so one pass over the cells serves all resamples. Each cell seeds its own
-    draws, which makes the band independent of how the cells are partitioned.
-    """
-    points = tally.where(F.isnotnull(x) & F.isnotnull(y)).over(x, y)
-    trend = fit_trend(points, x, y)
-
-    def resampled_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((5, resamples))
-        lowest, highest = np.full(resamples, np.inf), np.full(resamples, -np.inf)
-        for batch in batches:
-            for dx, dy, n, cell_seed in batch.itertuples(index=False):
-                drawn = np.random.default_rng(cell_seed % 2**64).poisson(n, resamples)
-                sums += np.outer((1.0, dx, dy, dx * dx, dx * dy), drawn)
-                np.minimum(lowest, dx, out=lowest, where=drawn > 0)
-                np.maximum(highest, dx, out=highest, where=drawn > 0)
-        columns = dict(zip(("n", "sx", "sy", "sxx", "sxy"), sums))
-        yield pd.DataFrame({"resample": range(resamples), **columns, "lo": lowest, "hi": highest})
-
-    partial = points.cells.select(
-        (F.col(x) - trend.x_mean).alias("dx"),
-        (F.col(y) - trend.y_mean).alias("dy"),
-        "n",
-        F.xxhash64(F.lit(seed), x, y).alias("cell_seed"),
-    ).mapInPandas(
-        resampled_sums,
-        "resample int, n double, sx double, sy double, sxx double, sxy double,"
-        " lo double, hi double",
-    )
-    n, sx, sy, sxx, sxy = (F.sum(name) for name in ("n", "sx", "sy", "sxx", "sxy"))
-    slope = F.when(F.min("lo") < F.max("hi"), F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx))
-    lines = partial.groupBy("resample").agg(
-        slope.alias("slope"), F.try_divide(sy - slope * sx, n).alias("shift")
-    )
-    height = F.col("shift") + trend.y_mean + F.col("slope") * (F.col("x") - trend.x_mean)
-    tail = (1 - level) / 2
-    # Each percentile sees one value per resample, whatever the size of the data.
-    return (
-        trend.on_grid(lines, grid)
-        .groupBy("idx", "x", trend.fitted(F.col("x")).alias("fitted"))
-        .agg(
-            F.percentile(height, tail).alias("band_lo"),
-            F.percentile(height, 1 - tail).alias("band_hi"),
-        )
-    )
-
-
-def fit_huber(
-    tally: Tally, x: str, y: str, threshold: float
-) -> tuple[int, float | None, float | None]:
-    """The row count, and the slope and intercept that minimise the total Huber loss.
-
-    Each pass over the cells tries one damped Newton step. Full damping is reweighted least
-    squares, which always lowers the loss; as steps succeed the damping fades, and because the loss
-    is piecewise quadratic the last steps land on the minimum.
-    """
-    trend = fit_trend(tally, x, y)
-    if trend.slope is None:
-        return trend.n, None, None
-    cells = tally.where(F.isnotnull(x) & F.isnotnull(y)).cells
-    n, x_scale = F.col("n"), trend.x_max - trend.x_min
-    d = (F.col(x) - trend.x_mean) / x_scale
-
-    def clipped(residual: Column) -> Column:
-        return F.greatest(F.lit(-threshold), F.least(residual, F.lit(threshold)))
-
-    def evaluate(line: np.ndarray, step: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The change in loss from the step; then the pull, and inner and outer curvature, there."""
-        old = F.col(y) - float(line[0]) - float(line[1]) * d
-        rise = float(step[0]) + float(step[1]) * d
-        residuals = cells.select(
-            "n", d.alias("d"), rise.alias("rise"), old.alias("old"), (old - rise).alias("new")
-        )
-        before, after = clipped(F.col("old")), clipped(F.col("new"))
-        # In this form a huge residual cancels exactly instead of drowning the others.
-        change = (after - before) * (F.col("old") - (after + before) / 2) - after * F.col("rise")
-        is_inner = F.abs("new") <= threshold
-        inner = F.when(is_inner, 1.0).otherwise(0.0)
-        outer = F.when(is_inner, 0.0).otherwise(F.try_divide(F.lit(threshold), F.abs("new")))
-        powers = (n, n * F.col("d"), n * F.col("d"), n * F.col("d") * F.col("d"))
-        terms = [n * change, *(after * p for p in powers[:2])]
-        terms += [weight * p for weight in (inner, outer) for p in powers]
-        sums = np.array(residuals.agg(*map(F.sum, terms)).first())
-        return sums[0], sums[1:3], sums[3:].reshape(2, 2, 2)
-
-    line, damping = np.zeros(2), 1.0
-    _, pull, curvature = evaluate(line, line)
-    while True:
-        step = np.linalg.lstsq(curvature[0] + damping * curvature[1], pull, rcond=None)[0]
-        if not np.abs(step).max() > 1e-11 * (threshold + np.abs(line).max()):
-            break
-        change, new_pull, new_curvature = evaluate(line, step)
-        if change < 0:
-            line, pull, curvature = line + step, new_pull, new_curvature
-            damping = max(damping / 100, 1e-12)
-        elif damping < 1:
-            damping = min(damping * 10, 1.0)
-        else:
-            break
-    slope = float(line[1] / x_scale)
-    return trend.n, slope, float(line[0] - slope * trend.x_mean)
-
-
 def _centred(tally: Tally, x: str, y: str, by: Sequence[str]) -> Tally:
     """The cells with their group's means and their distances `_dx` and `_dy` from them."""
     n = F.col("n")

@@ -42,15 +42,19 @@ class Tally:
         return cls(cells, frozenset() if is_small else None)
 
     def where(self, condition: Column) -> "Tally":
+        """The cells that meet the condition."""
         return replace(self, cells=self.cells.where(condition))
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Tally":
+        """The same cells with further columns."""
         return replace(self, cells=self.cells.withColumns(dict(columns)))
 
     def over(self, *columns: str) -> "Tally":
         """The same rows counted by fewer columns, with one cell per combination."""
         cells = self.cells.groupBy(*columns).agg(F.sum("n").alias("n"))
-        return replace(self, cells=cells) if self._fits(columns) else Tally.from_counts(cells)
+        if self.fits_one_task(columns):
+            return replace(self, cells=cells)
+        return Tally.from_counts(cells)
 
     def of_values(self, value: str, by: Sequence[str] = ()) -> "Tally":
         """One cell per group and non-null value."""
@@ -59,14 +63,14 @@ class Tally:
     def cumulative(self, value: str, by: Sequence[str] = ()) -> "Tally":
         """`of_values`, with the group's rows up to each value (`running`) and in all (`total`)."""
         values = self.of_values(value, by)._checked(by)
-        fits = values._fits(by)
+        fits = values.fits_one_task(by)
         cells = with_running_total(values.cells, "n", [value], by, small_groups=fits)
         return replace(values, cells=cells if fits else checkpoint(cells))
 
     def with_group_totals(self, by: Sequence[str], **aggregates: Column) -> "Tally":
         """Add to every cell the result of plain aggregate functions over its group's cells."""
         checked = self._checked(by)
-        if checked._fits(by):
+        if checked.fits_one_task(by):
             group = Window.partitionBy(*by)
             return checked.with_columns({name: agg.over(group) for name, agg in aggregates.items()})
         totals = self.cells.groupBy(*by).agg(*[agg.alias(name) for name, agg in aggregates.items()])
@@ -76,11 +80,12 @@ class Tally:
         row = totals.first()
         return self.with_columns({c: F.lit(row[c]).cast(kind) for c, kind in totals.dtypes})
 
-    def _fits(self, by: Sequence[str]) -> bool:
+    def fits_one_task(self, by: Sequence[str] = ()) -> bool:
+        """Whether a check has shown that the cells of each such group are few."""
         return self.small_by is not None and self.small_by <= set(by)
 
     def _checked(self, by: Sequence[str]) -> "Tally":
-        if self._fits(by) or has_large_group(self.cells, by):
+        if self.fits_one_task(by) or has_large_group(self.cells, by):
             return self
         return replace(self, small_by=frozenset(by))
 

@@ -21,7 +21,7 @@ def realign_broken_records(raw: DataFrame) -> DataFrame:
 
     A tail begins with the rest of the note, so every field sits two columns early. The warehouse
     deletes it, and the analysis takes its designation for a country. It is recognised by a corrupt
-    id, a number where the note should be, none where the score should be, and two blank last fields.
+    id, a number in place of the note, none in place of the score, and two blank last fields.
     """
     shift = RAW_COLUMNS.index("description")
     is_tail = (

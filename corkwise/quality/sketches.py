@@ -17,7 +17,8 @@ def approx_distinct_by_country(raw: DataFrame, precision: int = 14) -> DataFrame
     """
     counted = ("winery", "title")
     names = drop_corrupt_ids(raw).select("country", *[trimmed_name(c).alias(c) for c in counted])
-    hashed = names.withColumns({c: F.when(F.isnotnull(c), F.xxhash64(name_key(c))) for c in counted})
+    hashes = {c: F.when(F.isnotnull(c), F.xxhash64(name_key(c))) for c in counted}
+    hashed = names.withColumns(hashes)
     sketches = hashed.groupBy("country").agg(
         F.count("*").alias("n"), *[F.hll_sketch_agg(c, precision).alias(c) for c in counted]
     )

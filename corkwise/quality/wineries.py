@@ -7,7 +7,7 @@ from corkwise.functions.hashing import FINGERPRINT
 from corkwise.functions.names import name_key, trimmed_name, without_accents
 from corkwise.functions.parsing import present_text
 from corkwise.operators.joins import lookup
-from corkwise.operators.keys import with_surrogate_key
+from corkwise.operators.keys import with_hashed_key, with_surrogate_key
 from corkwise.operators.linking import connected_components, one_edit_links, with_wildcards
 from corkwise.operators.tally import Tally
 from corkwise.sources.scratch import checkpoint
@@ -24,12 +24,10 @@ def winery_name_clusters(raw: DataFrame) -> DataFrame:
     verdicts; `resolve_winery_identities` weighs the evidence.
     """
     spellings = drop_corrupt_ids(raw).groupBy("winery").count().dropna()
-    names = (
-        spellings.groupBy(F.lower(without_accents(F.trim("winery"))).alias("name"))
-        .agg(F.sum("count").alias("n"))
-        .where("name != ''")
-    )
-    names = checkpoint(with_surrogate_key(names, "node"))
+    name = F.lower(without_accents(F.trim("winery"))).alias("name")
+    names = spellings.groupBy(name).agg(F.sum("count").alias("n"))
+    # Any earlier, this filter would be pushed to the scan and send every review through Python.
+    names = checkpoint(with_hashed_key(names, "node", ["name"])).where("name != ''")
     components = connected_components(one_edit_links(names, "node", "name"))
     labelled = lookup(names, components, ["node"]).select(
         "name", "n", F.coalesce("component", "node").alias("cluster")
@@ -57,32 +55,13 @@ def resolve_winery_identities(raw: DataFrame, max_typos: int = 2) -> DataFrame:
 
     Two similar names that titles both support are therefore never merged.
     """
-    mentions = _mentions(raw, max_typos)
-    corrected = lookup(mentions, _supported_neighbours(mentions), ["name", "place", "area"])
-    named = corrected.withColumns(
-        {
-            "name": F.coalesce("neighbour", "name"),
-            "evidence": F.nvl2("neighbour", F.lit("neighbour"), F.nvl("evidence", F.lit("none"))),
-        }
-    )
-    places = checkpoint(named.dropna(subset="place").groupBy("name", "place").agg(_total()))
-    homes = places.groupBy("name").agg(
-        _most_reviewed("place")["place"].alias("home"), F.count("*").alias("n_namesakes")
-    )
-    placed = lookup(named, checkpoint(homes), ["name"]).withColumn("home", F.nvl("place", "home"))
+    mentions = _mentions(raw, max_typos).transform(_with_neighbours).transform(_with_home)
     assigned = checkpoint(
-        placed.groupBy("winery", "place", "name", "home", "evidence", "n_namesakes").agg(
+        mentions.groupBy("winery", "place", "name", "home", "evidence", "n_namesakes").agg(
             _total(), F.min(F.upper("country")).alias("country"), F.min("titled").alias("titled")
         )
     )
-
-    # A producer is shown as its commonest correct spelling, or else as its titles spell it.
-    is_typo = F.col("evidence").isin("title", "neighbour")
-    spelling = F.when(F.col("evidence") == "title", F.col("titled")).otherwise(_tidy("winery"))
-    choice = F.struct(is_typo, F.col("evidence") != "title", -F.col("n"), spelling.alias("shown"))
-    producers = assigned.groupBy("name", "home").agg(F.min(choice).shown.alias("producer"))
-    producers = checkpoint(with_surrogate_key(producers, "producer_id"))
-    return lookup(assigned, producers, ["name", "home"], nulls_match=True).select(
+    return lookup(assigned, _producers(assigned), ["name", "home"], nulls_match=True).select(
         "winery",
         "country",
         "producer_id",
@@ -115,6 +94,31 @@ def _mentions(raw: DataFrame, max_typos: int) -> DataFrame:
     return checkpoint(judged.withColumn("name", name).drop("own", "other", "leads_title"))
 
 
+def _with_neighbours(mentions: DataFrame) -> DataFrame:
+    """Give unsupported mentions the name of a supported neighbour, and settle their evidence."""
+    corrected = lookup(mentions, _supported_neighbours(mentions), ["name", "place", "area"])
+    evidence = F.nvl2("neighbour", F.lit("neighbour"), F.nvl("evidence", F.lit("none")))
+    return corrected.withColumns({"name": F.coalesce("neighbour", "name"), "evidence": evidence})
+
+
+def _with_home(mentions: DataFrame) -> DataFrame:
+    """Add the producer's country: the mention's own, or else the commonest one for its name."""
+    places = mentions.dropna(subset="place").groupBy("name", "place").agg(_total())
+    homes = places.groupBy("name").agg(
+        _most_reviewed("place")["place"].alias("home"), F.count("*").alias("n_namesakes")
+    )
+    return lookup(mentions, checkpoint(homes), ["name"]).withColumn("home", F.nvl("place", "home"))
+
+
+def _producers(assigned: DataFrame) -> DataFrame:
+    """Key each producer, and show it in its commonest correct spelling or else as titles do."""
+    is_typo = F.col("evidence").isin("title", "neighbour")
+    spelling = F.when(F.col("evidence") == "title", F.col("titled")).otherwise(_tidy("winery"))
+    choice = F.struct(is_typo, F.col("evidence") != "title", -F.col("n"), spelling.alias("shown"))
+    producers = assigned.groupBy("name", "home").agg(F.min(choice).shown.alias("producer"))
+    return checkpoint(with_surrogate_key(producers, "producer_id"))
+
+
 def _supported_neighbours(mentions: DataFrame) -> DataFrame:
     """For each name that no title supports, the most reviewed supported name one edit away."""
     supported = mentions.where(F.isnotnull("evidence"))

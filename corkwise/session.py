@@ -16,6 +16,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Without this, a stream that runs for months keeps the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A shuffled join need not sort the reviews if its other side turns out to be small pieces.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These shorten planning and code generation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

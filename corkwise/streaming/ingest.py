@@ -1,5 +1,7 @@
 """Streaming jobs that append arriving reviews to staging, to a clean feed or to a warehouse."""
 
+from functools import partial
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 from corkwise.analysis.cleaning import fingerprinted
 from corkwise.functions.hashing import FINGERPRINT
 from corkwise.schemas import CONTENT_COLUMNS, SCHEMAS
+from corkwise.session import run_concurrently
 from corkwise.sources.exports import LOADABLE, file_id, staging_batch
 from corkwise.sources.folders import Folder
 from corkwise.sources.tables import empty_table, small_table
@@ -36,8 +39,11 @@ class ExportIngest(BatchwiseJob):
         try:
             records = staging_batch(batch).select("*", file_id(), F.col("status").alias("reason"))
             is_loadable = F.col("status") == LOADABLE
-            for table, taken in ((self.quarantine, ~is_loadable), (self.staging, is_loadable)):
-                table.append(records.where(taken).select(*table.schema.names), label)
+            writes = [
+                partial(table.append, records.where(taken).select(*table.schema.names), label)
+                for table, taken in ((self.staging, is_loadable), (self.quarantine, ~is_loadable))
+            ]
+            run_concurrently(batch.sparkSession, *writes)
         finally:
             batch.unpersist()
 

@@ -8,7 +8,7 @@ Staged rows are reduced to their distinct spellings first, so names are folded o
 and a name that fills a third of the rows weighs no more than any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame

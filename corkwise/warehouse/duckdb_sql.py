@@ -89,7 +89,8 @@ INSERT_IGNORE_NAMES_WITHOUT_KEYS = f"""WITH {_DELIVERED}
 SELECT 'countries' AS table_name, name, false AS is_new, country_id AS stored_id FROM countries
 UNION ALL SELECT 'varieties', name, false, variety_id FROM varieties
 UNION ALL SELECT 'countries', country, true, NULL FROM dc ANTI JOIN countries ON c = {key('name')}
-UNION ALL SELECT 'varieties', variety, true, NULL FROM dv ANTI JOIN varieties ON v = {key('name')}"""
+UNION ALL SELECT 'varieties', variety, true, NULL
+    FROM dv ANTI JOIN varieties ON v = {key('name')}"""
 
 APPEND_FEED_REVIEWS_WITHOUT_KEYS = f"""WITH {_DELIVERED},
     rc AS (
@@ -107,7 +108,8 @@ APPEND_FEED_REVIEWS_WITHOUT_KEYS = f"""WITH {_DELIVERED},
             LEFT JOIN regions s ON r = {key('name')} AND s.province_id = rp.province_id
         QUALIFY row_number() OVER (PARTITION BY c, p, r ORDER BY region_id) = 1),
     rv AS (
-        SELECT v, coalesce(name, variety) AS variety FROM dv LEFT JOIN varieties ON v = {key('name')}
+        SELECT v, coalesce(name, variety) AS variety
+        FROM dv LEFT JOIN varieties ON v = {key('name')}
         QUALIFY row_number() OVER (PARTITION BY v ORDER BY variety_id) = 1),
     rw AS (
         SELECT w, coalesce(name, winery) AS winery FROM dw LEFT JOIN wineries ON w = {key('name')}
@@ -197,7 +199,8 @@ QUALIFY points = max(points) OVER namesakes"""
 
 TOP_VARIETIES_EVERY_REGION = f"""WITH {_WIDE}
 SELECT region_id,
-    CAST(row_number() OVER (PARTITION BY region_id ORDER BY count(*) DESC, variety) AS INT) AS place,
+    CAST(row_number() OVER (PARTITION BY region_id ORDER BY count(*) DESC, variety) AS INT)
+        AS place,
     region, variety, count(*) AS review_count,
     count(*) / sum(count(*)) OVER (PARTITION BY region_id) AS share
 FROM wide WHERE region_id IS NOT NULL AND variety_id IS NOT NULL

@@ -5,7 +5,8 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 GAPS = [None, "", " ", "N/A", "n/a", "None"]
-NUMBERS = ["087", "87.5", " 87", "87\n", "-5", "+5", ".5", "5.", "1e2", "1e999", "12d", "1,5", "inf"]
+NUMBERS = ["087", "87.5", " 87", "87\n", "-5", "+5", ".5", "5.", "1e2", "1e999"]
+NUMBERS += ["12d", "1,5", "inf"]
 RAW_VALUES = {
     "id": [*map(str, range(60)), "007", "0", "9" * 19, "1" + "0" * 45, "0" * 30 + "1"]
     + [None, "", "x1", "-1", "1.0", " 1", "1\n", "١"],
@@ -13,8 +14,8 @@ RAW_VALUES = {
     "description": ["Plum and smoke.", 'Says "oak";\nthen fig.', "é" * 40_000, *GAPS],
     "designation": ["Reserva", "r" * 255, "r" * 256, *GAPS],
     "points": [*map(str, range(80, 101)), "2147483648", *NUMBERS, *GAPS],
-    "price": [*map(str, range(16, 30)), "20.00", "20.125", "0", "-0", "72", "73", "73.25", "1200.50"]
-    + ["99999999.995", "123456789", "NaN", *NUMBERS, *GAPS],
+    "price": [*map(str, range(16, 30)), "20.00", "20.125", "0", "-0", "72", "73", "73.25"]
+    + ["1200.50", "99999999.995", "123456789", "NaN", *NUMBERS, *GAPS],
     "province": ["Mendoza", "MENDOZA ", "Salta", "Córdoba", "cordoba", *GAPS],
     "region_1": ["Uco", "uco", "Napa Valley", " Cafayate", *GAPS],
     "region_2": ["Napa", None, ""],
@@ -35,7 +36,7 @@ def awkward_tables(seed=0):
     chance = random.Random(seed)
 
     def drawn(values, count):
-        records = [{c: chance.choice(options) for c, options in values.items()} for _ in range(count)]
+        records = [{c: chance.choice(values[c]) for c in values} for _ in range(count)]
         return records + chance.choices(records, k=count // 5) + records[:1] * (count // 2)
 
     start = datetime(2024, 3, 1, tzinfo=timezone.utc)

@@ -35,5 +35,8 @@ def huber_gradient(x, y, slope, intercept, threshold=10):
 def largest_share_gap(sample, population):
     """The most by which the two differ in their share of values up to any threshold."""
     thresholds = np.unique(population)
-    shares = [np.searchsorted(np.sort(v), thresholds, "right") / len(v) for v in (sample, population)]
-    return np.abs(shares[0] - shares[1]).max()
+
+    def shares(values):
+        return np.searchsorted(np.sort(values), thresholds, "right") / len(values)
+
+    return np.abs(shares(sample) - shares(population)).max()

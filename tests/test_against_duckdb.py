@@ -1,12 +1,20 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import AS_IF_HUGE, assert_same_rows, duckdb_result, settings, write_tables
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    duckdb_result,
+    plan_text,
+    settings,
+    write_tables,
+)
 
 
 def _cases():
@@ -39,7 +47,8 @@ def started(request, spark, tables, folder):
     limits = AS_IF_HUGE if tables == "awkward_as_if_huge" else {}
 
     def run(query):
-        return query(spark, folder).toArrow()
+        result = query(spark, folder)
+        return result, result.toArrow()
 
     with settings(spark, limits), ThreadPoolExecutor(max_workers=5) as pool:
         yield {query: pool.submit(run, query) for query in selected}
@@ -47,8 +56,9 @@ def started(request, spark, tables, folder):
 
 
 @pytest.mark.parametrize("query, sql", list(_cases()))
-def test_same_rows(started, folder, query, sql):
-    actual, expected = started[query].result(), duckdb_result(folder, sql)
+def test_same_rows_without_cross_joins_or_row_by_row_python(started, folder, query, sql):
+    (result, actual), expected = started[query].result(), duckdb_result(folder, sql)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_text(result))
     keys = [column for column in actual.column_names if column not in expected.column_names]
     assert [c for c in actual.column_names if c not in keys] == expected.column_names
     assert_same_rows(actual.drop_columns(keys), expected)

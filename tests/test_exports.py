@@ -85,7 +85,8 @@ def test_staging(spark, folder):
 
 
 def test_streamed_staging(spark, folder):
-    assert_same_rows(stream_csv_ingest(spark, folder), [r for r in staged(folder) if is_valid(r[1])])
+    loadable = [record for record in staged(folder) if is_valid(record[1])]
+    assert_same_rows(stream_csv_ingest(spark, folder), loadable)
 
 
 def test_reading_for_analysis(spark, folder):
@@ -145,7 +146,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 
 
 def test_an_unknown_header_is_an_error(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(export_bytes("1" + ";" * 13, header=HEADER.replace("price", "x")))
+    header = HEADER.replace("price", "x")
+    (tmp_path / "a.csv").write_bytes(export_bytes("1" + ";" * 13, header=header))
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_for_analysis(spark, str(tmp_path)).collect()
 

@@ -19,7 +19,8 @@ def applied(spark, texts, *functions):
 
 
 def test_strict_and_lenient_numbers(spark):
-    unreadable = [None, "", "abc", "1,5", "12d", "0x1p3", "NaN", "inf", "1e999", "5\n", "\t5", "٥", "."]
+    unreadable = [None, "", "abc", "1,5", "12d", "0x1p3", "NaN", "inf", "1e999"]
+    unreadable += ["5\n", "\t5", "٥", "."]
     expected = {
         "87": (87, Decimal(87), 87.0),
         "0" * 40 + "87": (87, Decimal(87), 87.0),
@@ -56,7 +57,8 @@ def test_name_keys_agree_with_unicode_collation(spark):
         "name", name_key("name").alias("key"), F.collate("name", "UNICODE_CI_AI").alias("collated")
     )
     assert all(key == fold_name(name) for name, key in rows(names.select("name", "key")))
-    classes = [names.select(*c).distinct().count() for c in (["key"], ["collated"], names.columns[1:])]
+    groupings = ["key"], ["collated"], ["key", "collated"]
+    classes = [names.select(*columns).distinct().count() for columns in groupings]
     assert classes == [len(set(map(fold_name, texts)))] * 3
 
 

@@ -133,8 +133,9 @@ def test_chart_tables_survive_one_failed_write_and_are_replaced(spark, exports,
     obstacle.unlink()
     with caplog.at_level(logging.INFO, "corkwise"):
         write_chart_tables(spark, exports, str(tmp_path))
-    for figure in ("'rows_in': 13", "'duplicates': 1", "'missing_before': 40", "'missing_after': 0"):
-        assert figure in caplog.text
+    figures = {"rows_in": 13, "duplicates": 1, "missing_before": 40, "missing_after": 0}
+    for name, value in figures.items():
+        assert f"'{name}': {value}" in caplog.text
     assert_same_rows(chart("segment_price_box"), [(4, 11.92375, 16.2825, 22.5, 10.0, 30.0, 0)])
     assert_same_rows(
         chart("value_by_country").select("place", "country", "label"),
@@ -158,7 +159,8 @@ def test_the_life_of_a_warehouse_on_the_command_line(spark, exports, tmp_path, c
     location, output = str(tmp_path / "wines"), str(tmp_path / "out")
     assert main(["report", location]) == 1
     assert main(["load", exports, "wines", "--location", location]) == 0
-    arrival = {"delivery_id": 1, "id": "1", "country": "Chile", "province": "Maipo", "region_1": "Buin"}
+    place = {"country": "Chile", "province": "Maipo", "region_1": "Buin"}
+    arrival = {"delivery_id": 1, "id": "1", **place}
     append = ["append", location, write_tables(tmp_path, review_feed=[arrival]), "march"]
     for command in (append, ["compact", location], append):
         assert main([*command, "--database", "wines"]) == 0

@@ -51,7 +51,7 @@ def test_rows_without_an_origin_are_keyed_by_value(spark, tmp_path, at_any_size)
 
 
 @pytest.mark.parametrize("split_bytes", ["100", "1000000"])
-def test_csv_records_are_numbered_in_file_order_however_they_are_split(spark, tmp_path, split_bytes):
+def test_csv_records_keep_their_numbers_however_files_are_split(spark, tmp_path, split_bytes):
     def record(number):
         return {0: f"x{number}" + ";" * 13, 3: "short"}.get(number % 7, f"{number}" + ";" * 13)
 

@@ -89,8 +89,9 @@ def test_a_prediction_does_not_depend_on_its_own_labels(warehouse, reviews, pred
     is_copy = F.col(group) == labelled[group].mode()[0]
     altered = warehouse.reviews.withColumn(target, F.when(is_copy, 81).otherwise(F.col(target)))
     copies = warehouse.reviews.where(is_copy).select("review_id")
+    from_labels = target, "filled_price", "is_filled"
     before, after = (
-        rows(predict(version).rows.join(copies, "review_id").drop(target, "filled_price", "is_filled"))
+        rows(predict(version).rows.join(copies, "review_id").drop(*from_labels))
         for version in (warehouse, warehouse._replace(reviews=altered))
     )
     assert len(before) > 1
@@ -120,7 +121,8 @@ def test_models_accept_any_warehouse(spark, tmp_path, tables):
     folder = write_tables(tmp_path, **tables)
     quality = rows(queries.model_quality(spark, folder))
     assert [labels > 0 for _, _, labels, _, _ in quality] == [bool(tables)] * 3
-    for query in (queries.taster_score_effects, queries.winery_segments, queries.tasting_note_themes):
+    others = queries.taster_score_effects, queries.winery_segments, queries.tasting_note_themes
+    for query in others:
         assert bool(rows(query(spark, folder))) == bool(tables)
 
 
@@ -174,6 +176,7 @@ def test_themes_recover_planted_flavours(spark, tmp_path):
     assert {row.value: set(row.terms.split(", ")) for row in by_variety.itertuples()} == {
         name: set(terms) for name, terms in flavours.items()
     }
-    assert list(by_variety.share) == [1, 1] and list(by_variety.lift) == pytest.approx([301 / 150] * 2)
+    assert list(by_variety.share) == [1, 1]
+    assert list(by_variety.lift) == pytest.approx([301 / 150] * 2)
     assert sorted(found[found.facet == "all"].review_count) == [1, 150, 150]
     assert list(found[found.facet == "price"].value) == ["15 to under 30"] * 2

@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, rows, table, write_tables
 
 
 def test_only_shifted_records_are_realigned(spark):
-    fields = [" then fig.", "Reserva", "90", "20", "Mendoza", "Uco", "", "Ana", "@ana", "T", "V", "W"]
+    fields = " then fig.;Reserva;90;20;Mendoza;Uco;;Ana;@ana;T;V;W".split(";")
     tail = dict(zip(RAW_COLUMNS, fields))
     others = [tail | change for change in ({"id": "7"}, {"winery": "W"}, {"points": "88"})]
     others.append({"id": "x1", "description": "Plum.", "points": "90"})
@@ -17,7 +17,8 @@ def test_only_shifted_records_are_realigned(spark):
 
 
 def test_a_copy_without_a_price_finds_its_twins(spark):
-    prices = {"twins": ["20", "22.5", "", "N/A", "abc"], "unpriced": [None, ""], "priced": ["9", "9"]}
+    prices = {"twins": ["20", "22.5", "", "N/A", "abc"]}
+    prices |= {"unpriced": [None, ""], "priced": ["9", "9"]}
     raw = [{"title": title, "price": price} for title, own in prices.items() for price in own]
     raw.append({"title": "priced", "description": "Another note."})
     found = repairs.unpriced_copies(table(spark, "raw_reviews", raw))
@@ -32,7 +33,10 @@ def test_a_country_is_suggested_only_where_the_winery_is_clear(spark, tmp_path,
         countries=[{"country_id": 1, "name": "CHILE"}, {"country_id": 2, "name": "SPAIN"}],
         provinces=[{"province_id": key, "country_id": key} for key in (1, 2)],
         regions=[{"region_id": key, "province_id": key} for key in (1, 2)],
-        reviews=[{"review_id": i, "winery_id": w, "region_id": r} for i, (w, r) in enumerate(pairs)],
+        reviews=[
+            {"review_id": number, "winery_id": winery, "region_id": region}
+            for number, (winery, region) in enumerate(pairs)
+        ],
     )
     suggested = repairs.suggest_missing_countries(read_warehouse(spark, folder))
     assert_same_rows(suggested, [(review, 1, 1, "CHILE", 10, 0.9) for review in (10, 11)])

@@ -13,9 +13,11 @@ from corkwise.analysis.imputation import fill_with_approximate_medians
 from corkwise.analysis.prices import jitter_points
 from corkwise.analysis.sampling import scatter_sample
 from corkwise.functions.duckdb_sql import CLEAN
+from corkwise.operators.bootstrap import bootstrap_band
 from corkwise.operators.distributions import density_curve, histogram
+from corkwise.operators.huber import fit_huber
 from corkwise.operators.quantiles import box_stats
-from corkwise.operators.regression import bootstrap_band, fit_huber, fit_line
+from corkwise.operators.regression import fit_line
 from corkwise.operators.tally import Tally
 from corkwise.quality.duckdb_sql import EXACT_DISTINCT_BY_COUNTRY
 from corkwise.quality.queries import approx_distinct_by_country, approx_frequent_values
@@ -161,8 +163,8 @@ def test_a_taster_without_capped_prices_keeps_their_place(spark, tmp_path):
 def test_jitter_is_uniform_and_repeatable(spark, data_dir):
     jittered = rows(queries.jitter_points(spark, data_dir))
     segment = "country = 'Argentina' AND variety ILIKE '%malbec%' AND price <= 73"
-    expected = duckdb_result(data_dir, f"SELECT title, price FROM ({CLEAN_REVIEWS}) WHERE {segment}")
-    assert_same_rows([row[:2] for row in jittered], expected)
+    sql = f"SELECT title, price FROM ({CLEAN_REVIEWS}) WHERE {segment}"
+    assert_same_rows([row[:2] for row in jittered], duckdb_result(data_dir, sql))
     _, prices, offsets = zip(*jittered)
     noise = 2.5 / np.sqrt(len(offsets))
     assert brute_force.largest_share_gap(offsets, np.linspace(-0.1, 0.1, 10_000)) < noise
@@ -203,14 +205,8 @@ def test_approximate_medians_fill_the_written_rows(spark, folder, tmp_path):
 
 
 def test_approximate_fences(spark, folder):
-    prices = dict(
-        rows(
-            duckdb_result(
-                folder,
-                "SELECT variety_id, list(price::DOUBLE) FROM reviews WHERE price NOTNULL GROUP BY 1",
-            )
-        )
-    )
+    sql = "SELECT variety_id, list(price::DOUBLE) FROM reviews WHERE price NOTNULL GROUP BY 1"
+    prices = dict(rows(duckdb_result(folder, sql)))
     for variety, n, *quartiles, fence in rows(queries.approx_price_fences(spark, folder)):
         own = np.array(prices.pop(variety))
         assert n == len(own) and fence == quartiles[2] + 1.5 * (quartiles[2] - quartiles[0])

@@ -106,7 +106,8 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
 
 def test_small_batches_are_appended_and_later_folded_in(spark, tmp_path, feed):
     def scored(delivery_id, winery, points):
-        return {"delivery_id": delivery_id, "id": "1", "winery": winery, "points": points, "price": "9"}
+        review = {"id": "1", "winery": winery, "points": points, "price": "9"}
+        return {"delivery_id": delivery_id, **review}
 
     job = WineryLeaders(spark, str(tmp_path / "job"))
     first = [scored(i, f"w{i}", "90") for i in range(20)]

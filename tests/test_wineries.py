@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, duckdb_result, rows, write_tables
 
 def expected_clusters(folder):
     counts = Counter()
-    for (winery,) in rows(duckdb_result(folder, f"SELECT winery FROM raw_reviews WHERE {VALID_ID}")):
+    wineries = duckdb_result(folder, f"SELECT winery FROM raw_reviews WHERE {VALID_ID}")
+    for (winery,) in rows(wineries):
         parts = unicodedata.normalize("NFD", (winery or "").strip(" "))
         counts["".join(c for c in parts if unicodedata.category(c)[0] != "M").lower()] += 1
     del counts[""]
