@@ -15,12 +15,15 @@ from corkwise.operators.distributions import density_curve, histogram
 from corkwise.operators.quantiles import box_stats, quantiles
 from corkwise.operators.ranking import top_k
 from corkwise.operators.regression import fit_trend
-from corkwise.operators.tally import Tally, row_count, row_mean
+from corkwise.operators.tally import Tally, row_mean
 from corkwise.sources.tables import union_all
 
 # Dearer wines are genuine but would flatten the price charts, so those leave them out.
 PRICE_CAP = 73.0
 SCORE_BINS = 15
+TOP_COUNTRIES = 10
+TOP_TASTERS = 5
+
 IN_SEGMENT = "in_segment"
 
 
@@ -79,39 +82,51 @@ def segment_price_box(tally: Tally, cap: float = PRICE_CAP) -> DataFrame:
     return box_stats(tally.where(F.col(IN_SEGMENT) & within_cap(cap)), "price")
 
 
-def value_by_country(tally: Tally, k: int = 10) -> DataFrame:
-    """The `k` most reviewed countries, ranked by the mean points per dollar of their `n` rows.
+def value_by_country(tally: Tally, k: int = TOP_COUNTRIES) -> DataFrame:
+    """The `k` most reviewed countries, ranked by their mean points per dollar.
 
     The countries are chosen before rows without a positive price are dropped. The mean is over the
     rows' ratios, not the ratio of the means.
     """
-    largest = _most_reviewed(tally, "country", k).select("country")
-    rated = tally.where((F.col("price") > 0) & F.isnotnull("points"))
-    means = rated.cells.groupBy("country").agg(
-        row_mean(F.col("points") / F.col("price")).alias("avg_ratio"), row_count().alias("n")
-    )
-    chosen = means.join(F.broadcast(largest), "country", "left_semi")
-    return top_k(chosen, k, [F.desc("avg_ratio"), "country"]).select(
-        "place", "country", "avg_ratio", format_label("avg_ratio").alias("label"), "n"
-    )
+    rated = priced_in_top_countries(tally, k).where(F.isnotnull("points"))
+    ratio = row_mean(F.col("points") / F.col("price")).alias("avg_ratio")
+    ranked = top_k(rated.cells.groupBy("country").agg(ratio), k, [F.desc("avg_ratio"), "country"])
+    return ranked.withColumn("label", format_label("avg_ratio"))
 
 
-def top_taster_price_boxes(tally: Tally, k: int = 5, cap: float = PRICE_CAP) -> DataFrame:
+def top_taster_price_boxes(tally: Tally, k: int = TOP_TASTERS, cap: float = PRICE_CAP) -> DataFrame:
     """Boxes of the prices up to the cap for the `k` known tasters with most reviews at any price.
 
     A taster who reviewed only dearer wines keeps their place, with an empty box.
     """
-    known = tally.where(F.col("taster_name") != UNKNOWN)
-    busiest = _most_reviewed(known, "taster_name", k)
-    theirs = known.where(within_cap(cap)).cells.join(F.broadcast(busiest), "taster_name", "semi")
-    boxes = box_stats(replace(known, cells=theirs), "price", ["taster_name"])
+    boxes = box_stats(capped_by_top_tasters(tally, k, cap), "price", ["taster_name"])
     return (
-        busiest.join(boxes, "taster_name", "left")
+        _busiest_tasters(tally, k)
+        .join(F.broadcast(boxes), "taster_name", "left")
         .fillna(0, subset=["n", "n_outliers"])
         .select("place", F.col("taster_name").alias("taster"), *boxes.columns[1:])
         .orderBy("place")
     )
 
 
+def priced_in_top_countries(tally: Tally, k: int = TOP_COUNTRIES) -> Tally:
+    """The positively priced reviews of the `k` most reviewed countries."""
+    return _only(tally.where(F.col("price") > 0), _most_reviewed(tally, "country", k), "country")
+
+
+def capped_by_top_tasters(tally: Tally, k: int = TOP_TASTERS, cap: float = PRICE_CAP) -> Tally:
+    """The reviews up to the cap by the `k` known tasters with most reviews at any price."""
+    return _only(tally.where(within_cap(cap)), _busiest_tasters(tally, k), "taster_name")
+
+
+def _busiest_tasters(tally: Tally, k: int) -> DataFrame:
+    return _most_reviewed(tally.where(F.col("taster_name") != UNKNOWN), "taster_name", k)
+
+
 def _most_reviewed(tally: Tally, column: str, k: int) -> DataFrame:
+    """The `place` and value of at most `k` rows, which are therefore safe to broadcast."""
     return top_k(tally.over(column).cells, k, [F.desc("n"), column]).drop("n")
+
+
+def _only(tally: Tally, top: DataFrame, column: str) -> Tally:
+    return replace(tally, cells=tally.cells.join(F.broadcast(top), column, "left_semi"))

@@ -43,7 +43,7 @@ def segment_price_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most reviewed countries, ranked by mean points per dollar."""
-    return charts.value_by_country(_tally(spark, data_dir, "country")).drop("n")
+    return charts.value_by_country(_tally(spark, data_dir, "country"))
 
 
 def top_taster_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:

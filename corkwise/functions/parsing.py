@@ -44,9 +44,9 @@ def is_valid_id(text: Column) -> Column:
     return text.isNotNull() & text.rlike(_DIGITS)
 
 
-def significant_digits(valid_id: Column) -> Column:
+def significant_digits(column: str) -> Column:
     """An id without leading zeros. Ids of any size sort as numbers by its length, then by it."""
-    return F.ltrim(valid_id, F.lit("0"))
+    return F.expr(f"trim(LEADING '0' FROM `{column}`)")
 
 
 def strict_points(text: Column) -> Column:

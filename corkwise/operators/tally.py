@@ -41,6 +41,10 @@ class Tally:
         is_small = cells.count() <= max_group_rows(cells.sparkSession)
         return cls(cells, frozenset() if is_small else None)
 
+    def row_total(self) -> int:
+        """How many rows the cells stand for."""
+        return self.cells.agg(row_count()).first()[0]
+
     def where(self, condition: Column) -> "Tally":
         """The cells that meet the condition."""
         return replace(self, cells=self.cells.where(condition))

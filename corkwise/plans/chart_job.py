@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkwise.analysis import charts
@@ -29,11 +30,11 @@ class ChartWriteError(RuntimeError):
 
 
 class _Chart(NamedTuple):
-    """How to compute a chart's table, and the aggregates over it that summarise it."""
+    """How to compute a chart's table, the reviews behind it, and its headline from the table."""
 
     table: Callable[[Tally], DataFrame]
-    review_count: Column
-    headline: Column
+    reviews: Callable[[Tally], Tally]
+    headline: str
 
 
 def write_chart_tables(
@@ -51,20 +52,20 @@ def write_chart_tables(
     raw = read_for_analysis(spark, input_folder).drop("source_file")
     clean = CleanReviews.of(raw, "country", "taster_name", *summary_columns(segment))
     log.info("Cleaned the reviews: %s", cleaning_summary(clean, cap).first().asDict())
-    wanted = _charts(cap)
+    tally, wanted = clean.tally, _charts(cap)
     failures = {}
 
     def write(name: str) -> tuple | None:
         chart = wanted[name]
         try:
             target = VersionedTable(spark, f"{output_folder}/{name}")
-            written = target.replace(chart.table(clean.tally))
+            written = target.replace(chart.table(tally))
         except Exception as error:
             log.exception("Could not write the chart table %s", name)
             failures[name] = error
             return None
-        reviews = F.coalesce(chart.review_count.cast("long"), F.lit(0))
-        return name, *written.agg(F.count("*"), reviews, chart.headline).first()
+        rows, headline = written.selectExpr("count(*)", chart.headline).first()
+        return name, rows, chart.reviews(tally).row_total(), headline
 
     summaries = map_concurrently(spark, write, wanted)
     if failures:
@@ -74,29 +75,31 @@ def write_chart_tables(
 
 
 def _charts(cap: float) -> dict[str, _Chart]:
-    rise = F.max_by("fitted", "points") - F.min_by("fitted", "points")
+    capped, in_segment = charts.within_cap(cap), F.col(charts.IN_SEGMENT)
     return {
         "price_score_trend": _Chart(
-            lambda tally: charts.price_score_trend(tally, cap),
-            review_count=F.sum("n"),
-            headline=F.try_divide(rise, F.max("points") - F.min("points")),
+            table=partial(charts.price_score_trend, cap=cap),
+            reviews=lambda tally: tally.where(capped),
+            headline="regr_slope(fitted, points)",
         ),
         "segment_score_distribution": _Chart(
-            charts.segment_score_distribution,
-            review_count=F.sum(F.when(F.col("series") == "histogram", F.col("y"))),
-            headline=F.max(F.when(F.col("series") == "median", F.col("x"))),
+            table=charts.segment_score_distribution,
+            reviews=lambda tally: tally.where(in_segment),
+            headline="max(x) FILTER (WHERE series = 'median')",
         ),
         "segment_price_box": _Chart(
-            lambda tally: charts.segment_price_box(tally, cap),
-            review_count=F.sum("n"),
-            headline=F.max("median"),
+            table=partial(charts.segment_price_box, cap=cap),
+            reviews=lambda tally: tally.where(in_segment & capped),
+            headline="max(median)",
         ),
         "value_by_country": _Chart(
-            charts.value_by_country, review_count=F.sum("n"), headline=F.max("avg_ratio")
+            table=charts.value_by_country,
+            reviews=charts.priced_in_top_countries,
+            headline="max(avg_ratio)",
         ),
         "top_taster_price_boxes": _Chart(
-            lambda tally: charts.top_taster_price_boxes(tally, cap=cap),
-            review_count=F.sum("n"),
-            headline=F.min_by("median", "place"),
+            table=partial(charts.top_taster_price_boxes, cap=cap),
+            reviews=partial(charts.capped_by_top_tasters, cap=cap),
+            headline="min_by(median, place)",
         ),
     }

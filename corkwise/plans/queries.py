@@ -27,7 +27,8 @@ def read_csv_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_for_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports by their headers, with missing values as nulls and measures as numbers."""
-    records = read_for_analysis(spark, restore_exports(spark, data_dir))
+    set_aside = VersionedTable(spark, scratch_folder(spark, "malformed_records"))
+    records = read_for_analysis(spark, restore_exports(spark, data_dir), set_aside)
     return records.select(file_id(), *RAW_COLUMNS)
 
 

@@ -19,6 +19,7 @@ from corkwise.functions.parsing import is_valid_id, lenient_number, present_text
 from corkwise.schemas import CONTENT_COLUMNS, MEASURES, RAW_COLUMNS
 from corkwise.sources.folders import Folder
 from corkwise.sources.tables import literal_path, union_all
+from corkwise.sources.versioned import VersionedTable
 
 # What the `status` column says about a staged record.
 LOADABLE = "loadable"
@@ -60,14 +61,18 @@ def read_staging_records(spark: SparkSession, folder: str) -> DataFrame:
     return _as_staged(_read_records(spark, folder, by_header=False))
 
 
-def read_for_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def read_for_analysis(
+    spark: SparkSession, folder: str, set_aside: VersionedTable | None = None
+) -> DataFrame:
     """The exports as ISO-8859-1, bound by each file's header, with `source_file`.
 
+    A header may be in any order and may lack the id, but one with other names is an error.
     Missing-value tokens become nulls, and score and price become doubles. Short records are padded
-    with nulls and longer ones are left out. A header may be in any order and may lack the id, but
-    one with other names is an error.
+    with nulls. Longer ones are left out; for one more pass, they are written to `set_aside`.
     """
     records = _read_records(spark, folder, by_header=True)
+    if set_aside:
+        set_aside.replace(records.where("is_long").select("source_file", "malformed_record"))
     fields = [
         (lenient_number(F.col(name)) if name in MEASURES else present_text(name)).alias(name)
         for name in RAW_COLUMNS

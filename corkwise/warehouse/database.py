@@ -48,6 +48,7 @@ class ReviewDatabase:
             **{name: (schema.toDDL(), "load_no int") for name, schema in WAREHOUSE_SCHEMAS.items()},
         }
         for table, (columns, partition) in layouts.items():
+            Folder(self.spark, f"{home}/{table}").create()
             self.spark.sql(
                 f"CREATE TABLE {self.name}.{table} ({columns}) USING parquet"
                 f" PARTITIONED BY ({partition}) LOCATION {_quoted(f'{home}/{table}')}"

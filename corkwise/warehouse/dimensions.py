@@ -95,7 +95,7 @@ def spellings_of(staged: DataFrame, dimension: Dimension, order: str = "id") ->
         spellings = staged.groupBy(*columns).agg(F.min(order).alias("first_seen"), count)
         return with_identity(spellings, dimension)
     # A minimum over text would sort all rows, so ids that fit a bigint are first reduced as such.
-    long = F.when(F.isnull("short"), significant_digits(F.col(order))).alias("long")
+    long = F.when(F.isnull("short"), significant_digits(order)).alias("long")
     reduced = (
         staged.withColumn("short", F.col(order).try_cast("long"))
         .groupBy(*columns, long)

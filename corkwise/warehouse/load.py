@@ -30,7 +30,7 @@ def drop_corrupt_ids(rows: DataFrame) -> DataFrame:
 
 def number_in_id_order(staged: DataFrame, after: int) -> DataFrame:
     """Add a gapless `review_id` from `after + 1`, by numeric id and then by each column in turn."""
-    digits = significant_digits(F.col("id"))
+    digits = significant_digits("id")
     order = [F.length(digits), digits, *staged.columns]
     numbered = with_row_number(drop_corrupt_ids(staged), "review_id", order, after=after)
     return numbered.select("review_id", *staged.columns)

@@ -1,13 +1,10 @@
 """The CSV readers agree with Python's `csv` module, record for record."""
 
-import csv
-import io
 import math
 import random
 import re
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 
 from corkwise.functions.parsing import MISSING_TOKENS
@@ -15,7 +12,9 @@ from corkwise.plans.queries import read_csv_for_analysis, read_csv_staging
 from corkwise.quality.queries import csv_file_audit
 from corkwise.sources.archive import read_as_archive, restore_exports
 from corkwise.sources.exports import read_for_analysis, read_staging_records
+from corkwise.sources.versioned import VersionedTable
 from corkwise.streaming.queries import stream_csv_ingest
+from tests.plain_csv import contents, records, staged
 from tests.support import HEADER, assert_same_rows, export_bytes, rows, settings, write_tables
 
 
@@ -57,25 +56,6 @@ def folder(request, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("archive"), review_files=files)
 
 
-def contents(folder):
-    files = pq.read_table(f"{folder}/review_files.parquet").to_pylist()
-    return {file["file_id"]: file["content"] for file in files}
-
-
-def records(folder):
-    for file_id, content in contents(folder).items():
-        parsed = csv.reader(io.StringIO(content.decode("latin-1"), newline=""), delimiter=";")
-        yield from ((file_id, fields) for fields in list(parsed)[1:] if fields)
-
-
-def staged(folder):
-    def field(text):
-        decoded = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in text)
-        return None if text in ("\\N", "NULL") else decoded
-
-    return [(i, *map(field, fields)) for i, fields in records(folder) if len(fields) == 14]
-
-
 def is_valid(text):
     return bool(re.fullmatch("[0-9]+", text or ""))
 
@@ -157,3 +137,12 @@ def test_the_id_column_is_optional(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(without_id)
     read = read_for_analysis(spark, str(tmp_path))
     assert rows(read.select("id", "country", "price", "winery")) == [(None, "US", 20.0, "w")]
+
+
+def test_long_records_can_be_set_aside(spark, tmp_path):
+    exports, long = tmp_path / "exports", '2;"a;b"' + ";" * 13
+    exports.mkdir()
+    (exports / "a.csv").write_bytes(export_bytes("1" + ";" * 13, long, "3;short"))
+    set_aside = VersionedTable(spark, str(tmp_path / "set_aside"))
+    assert rows(read_for_analysis(spark, str(exports), set_aside).select("id")) == [("1",), ("3",)]
+    assert rows(set_aside.read().select("malformed_record")) == [(long,)]

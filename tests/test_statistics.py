@@ -173,6 +173,14 @@ def test_jitter_is_uniform_and_repeatable(spark, data_dir):
     assert_same_rows(jitter_points(raw.repartition(5)), jittered)
 
 
+def test_reviews_that_filling_makes_equal_are_jittered_apart(spark):
+    wine = {"country": "Argentina", "variety": "MALBEC"}
+    raw = [{**wine, "price": price} for price in ("20", "20.0", None, "-5", "74")]
+    jittered = rows(jitter_points(table(spark, "raw_reviews", raw)))
+    assert sorted(row[:2] for row in jittered) == [(UNKNOWN, price) for price in (-5.0, 20.0, 20.0)]
+    assert len({offset for _, _, offset in jittered if abs(offset) <= 0.1}) == 3
+
+
 def test_scatter_sample(spark, folder):
     taken = frame(folder, "SELECT * FROM reviews WHERE points IS NOT NULL AND price <= 73")
     sample = queries.scatter_sample(spark, folder)
