@@ -42,14 +42,17 @@ def with_hashed_key(members: DataFrame, name: str, identity: Sequence[str]) -> D
 class RecordNumbers:
     """Each record's place, from 1, in the order of the files that it was read from.
 
-    `records` holds the `ORIGIN_COLUMNS` of all records of those files. The numbers do not depend on
-    how the files were split between tasks.
+    `records` holds the `ORIGIN_COLUMNS` of the records, each once. If it holds all records of its
+    files, the numbers do not depend on how the files were split between tasks. If some have been
+    filtered out, the numbers are still unique.
     """
 
     def __init__(self, records: DataFrame):
-        sizes = records.groupBy(*_SPLIT).agg(
-            F.count("*").alias("size"), F.min("source_row").alias("first")
-        )
+        first = F.min("source_row")
+        span = F.max("source_row") - first + 1
+        refusal = F.raise_error("Records cannot be numbered: their origins are missing or repeated")
+        size = F.when(F.count("*") <= span, span).otherwise(refusal)
+        sizes = records.groupBy(*_SPLIT).agg(size.alias("size"), first.alias("first"))
         # These windows see one row per split, which is no more than Spark lists to plan the scan.
         before = F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("size")
         shifts = sizes.select(
@@ -60,7 +63,7 @@ class RecordNumbers:
         self._shifts = Lookup(checkpoint(shifts), FINGERPRINT)
 
     def add_to(self, rows: DataFrame) -> DataFrame:
-        """Any of the records with their `record_no`, and the `record_count` of all files."""
+        """Any of the records with their `record_no`, and a `record_count` that none exceeds."""
         shifted = self._shifts.join(rows.select("*", *fingerprint(*_SPLIT)))
         return shifted.selectExpr(*rows.columns, "source_row + _shift AS record_no", "record_count")
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkwise.session import map_concurrently, run_concurrently
+from corkwise.session import run_concurrently
 from corkwise.sources.exports import CORRUPT_ID, LOADABLE, read_staging_records
 from corkwise.sources.tables import union_all
 from corkwise.sources.versioned import write_parquet
@@ -93,19 +93,17 @@ def run_reports(
 ) -> dict[str, DataFrame]:
     """The seven reports on one warehouse, by name."""
     country, grape = settings.grape_country, settings.grape
-    wanted = [
-        partial(reports.reviews_by_country, k=settings.top_countries),
-        partial(reports.top_varieties_in_region, region=settings.region, k=settings.top_varieties),
-        partial(reports.avg_price_by_points, country=settings.price_country),
-        partial(reports.priciest_tasters, k=settings.top_tasters),
-        partial(reports.top_varieties_in_country, country=country, k=settings.top_varieties),
-        partial(
-            reports.wineries_by_variety_range, country=country, grape=grape, k=settings.top_wineries
-        ),
-        partial(reports.best_wine_per_winery, country=country, grape=grape),
-    ]
-    spark = warehouse.reviews.sparkSession
-    return dict(map_concurrently(spark, lambda run: (run.func.__name__, run(warehouse)), wanted))
+    arguments = {
+        reports.reviews_by_country: [settings.top_countries],
+        reports.top_varieties_in_region: [settings.region, settings.top_varieties],
+        reports.avg_price_by_points: [settings.price_country],
+        reports.priciest_tasters: [settings.top_tasters],
+        reports.top_varieties_in_country: [country, settings.top_varieties],
+        reports.wineries_by_variety_range: [country, grape, settings.top_wineries],
+        reports.best_wine_per_winery: [country, grape],
+    }
+    jobs = {report.__name__: partial(report, warehouse, *own) for report, own in arguments.items()}
+    return dict(zip(jobs, run_concurrently(warehouse.reviews.sparkSession, *jobs.values())))
 
 
 def load_and_report(

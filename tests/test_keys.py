@@ -79,6 +79,15 @@ def test_parquet_rows_are_numbered_across_row_groups(spark, tmp_path):
         assert_same_rows(numbered.select("id", "record_no"), expected)
 
 
+def test_filtered_records_get_unique_numbers_and_repeated_ones_are_refused(spark):
+    origin = "'a.csv' AS source_file", "id div 10 AS source_offset", "id AS source_row"
+    records = spark.range(30).selectExpr(*origin)
+    some = records.where("source_row % 3 = 0")
+    assert len(set(rows(RecordNumbers(some).add_to(some).select("record_no")))) == 10
+    with pytest.raises(Exception, match="missing or repeated"):
+        RecordNumbers(records.union(records))
+
+
 def test_notes_are_not_shuffled_even_if_wineries_are_too_many_to_broadcast(
     spark, tmp_path, monkeypatch
 ):
