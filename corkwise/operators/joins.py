@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from corkwise.session import max_broadcast_bytes, max_group_rows
 from corkwise.sources.scratch import checkpoint
@@ -18,19 +18,9 @@ _MAX_LISTED_KEYS = 1000
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """Measure the memory that the rows take, uncompressed. Columns are flat or number arrays."""
-
-    def variable_part(field: StructField) -> str:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            return f"coalesce(octet_length(`{field.name}`), 0)"
-        if isinstance(field.dataType, ArrayType):
-            if not isinstance(field.dataType.elementType, NumericType):
-                raise TypeError(f"Cannot measure the column {field.name}")
-            return f"16 + 8L * coalesce(array_size(`{field.name}`), 0)"
-        return "0"
-
-    row = " + ".join([f"{8 + 8 * len(table.columns)}L", *map(variable_part, table.schema)])
-    return table.selectExpr(f"sum({row})").first()[0] or 0
+    """Measure the memory that the rows take, uncompressed."""
+    columns = [_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in table.schema]
+    return table.select(F.sum(sum(columns, F.lit(8)))).first()[0] or 0
 
 
 def equi_join(
@@ -116,3 +106,18 @@ def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     salts = F.ceil(F.count("*") / (fraction * limit)).cast("int")
     counted = rows.select(*on).sample(fraction, seed=0).groupBy(*on).agg(salts.alias("_salts"))
     return checkpoint(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """The bytes of one value: a slot of eight, and whatever the slot points to."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, ArrayType):
+        filled = F.aggregate(value, 3 * slot, lambda n, x: n + _value_bytes(x, kind.elementType))
+        return F.coalesce(filled, slot)
+    if isinstance(kind, MapType):
+        raise TypeError("Cannot measure a map column")
+    return slot

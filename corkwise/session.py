@@ -1,11 +1,14 @@
 """Spark sessions, the library's two size limits, and running independent jobs side by side."""
 
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.corkwise.maxBroadcastBytes"
@@ -41,6 +44,24 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, wherever it was started."""
+    _ship_once(spark.sparkContext)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
+    package = Path(__file__).parent
+    # A package imported from an archive came with --py-files, so the executors have it already.
+    if package.is_dir():
+        # Spark serves the archive to the executors, so they need not see the folder that it is in.
+        archive = Path(tempfile.mkdtemp(prefix="corkwise-"), "corkwise-tasks.zip")
+        with zipfile.ZipFile(archive, "w") as packed:
+            for module in package.rglob("*.py"):
+                packed.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        context.addPyFile(str(archive))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a table is copied to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
