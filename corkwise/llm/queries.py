@@ -1,10 +1,24 @@
 """Ready-made corpus jobs over a data folder. Each takes `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkwise.llm import decontamination, language_model, quality_rules
+from corkwise.llm import (
+    decontamination,
+    language_model,
+    packing,
+    pii,
+    quality_ranker,
+    quality_rules,
+    secret_scan,
+)
 from corkwise.llm.corpus import in_fold, read_corpus_table
+from corkwise.llm.expressions import span_list
+from corkwise.llm.near_duplicates import find_near_duplicates
+from corkwise.llm.odd_sketches import Similarity
+from corkwise.llm.pii_examples import annotated_examples
+from corkwise.llm.repeated_passages import remove_repeats
+from corkwise.llm.tokenizing import tokenize, tokenizer_path
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +38,19 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", broken)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 80% alike."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=4))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+    model = pii.train(annotated_examples(spark))
+    found = pii.find_personal_data(read_corpus_table(spark, data_dir, "documents"), model)
+    return _span_report(found, ["email", "ip", "card", "phone"])
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of every document that lie in a ten-word passage of the benchmark."""
     found = decontamination.find_contamination(
@@ -38,3 +65,52 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the tokens of every document in as few sequences of 2,048 as can be found."""
+    pieces = tokenize(read_corpus_table(spark, data_dir, "documents"), tokenizer_path())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the credentials in every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labelled = secret_scan.example_credentials(spark).union(secret_scan.assigned_credentials(docs))
+    found = secret_scan.find_secrets(docs, secret_scan.train(labelled, docs))
+    return _span_report(found, ["assign", "access", "hex"])
+
+
+def pairwise_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a ranking learnt from two thirds of the labels."""
+    held_out = in_fold(3, 1)
+    scored = quality_ranker.classify_by_labels(
+        read_corpus_table(spark, data_dir, "documents"),
+        read_corpus_table(spark, data_dir, "labels").where(~held_out),
+    )
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what is left of every document once all repeated 400-byte strings are cut."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """The count of each kind of certain span, a digest of them all, and the list of all spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain_spans", lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(span_list(F.col("certain_spans")), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )

@@ -23,7 +23,7 @@ _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two's\tthree\n\nfour. 56\r\x0b\x0csept "
 
 
-def tokenizer_path(name: str, folder: str | None = None) -> str:
+def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """A tokenizer file in `folder`, which defaults to the environment's `TOKENIZER_DIR`."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
