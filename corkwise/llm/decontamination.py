@@ -31,7 +31,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame
 
     An item with fewer words than a window, but not none, is one window.
     """
-    items = benchmark.select(
+    items = benchmark.dropna(subset="text").select(
         F.col("item_id").cast("string").alias("item_id"), _words("text").alias("words")
     )
     count = F.least(F.size("words"), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
