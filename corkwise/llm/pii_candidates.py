@@ -24,16 +24,16 @@ CERTAIN = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Generous formats, which overlap those above and each other. The model decides on these.
+# Generous formats, which overlap those above and each other, narrowest first. A model decides.
 POSSIBLE = {
     "spelt_email": rf"(?<!{_LOCAL}){_LOCAL}++{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++)++",
     "ipv6": r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])",
     "card": rf"{_NUMBER_START}\d{{4}}([ .-]?)\d{{4,6}}\1\d{{4,5}}(?:\1\d{{4}})?{_NUMBER_END}",
-    "phone": rf"{_NUMBER_START}(?:\(\d{{2,4}}\) ?|\d{{2,5}}[ ./-]?)\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}"
-    + _NUMBER_END,
     "national_id": rf"{_NUMBER_START}\d{{3}}([ -]?)\d\d\1\d{{4}}{_NUMBER_END}",
     "iban": rf"{_NUMBER_START}[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?\d{{1,3}})?{_NUMBER_END}",
     "birth_date": rf"{_NUMBER_START}(?:\d\d?([./-])\d\d?\1\d{{4}}|\d{{4}}-\d\d-\d\d){_NUMBER_END}",
+    "phone": rf"{_NUMBER_START}(?:\(\d{{2,4}}\) ?|\d{{2,5}}[ ./-]?)\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}"
+    + _NUMBER_END,
 }
 # Every match of a kind contains its trigger, which is far quicker to search for.
 _TRIGGERS = {"email": "@", "spelt_email": _AT, "ipv6": ":"}
