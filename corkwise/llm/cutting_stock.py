@@ -14,6 +14,7 @@ import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,12 +22,23 @@ Pattern = tuple[int, ...]
 
 # Prices start a little steeper than lengths, as long pieces are the harder ones to place.
 _START_POWER = 1.01
-# A length's price falls by the factor exp(-_RATE) as all of it is covered.
-_RATE = 0.1
-# One step covers at most this share of any length.
-_STEP = 0.1
-# A pattern is used if it is worth at least this share of the dearest.
-_NEARLY_BEST = 0.997
+# A plan with no more than this share of padding, besides one sequence, is not worth improving.
+_NEGLIGIBLE_PADDING = 0.002
+
+
+class Pace(NamedTuple):
+    """How the prices move."""
+
+    # A length's price falls by the factor exp(-rate) as all of it is covered.
+    rate: float
+    # One step covers at most this share of any length.
+    step: float
+    # A pattern is used if it is worth at least this share of the dearest.
+    nearly_best: float
+
+
+# Where pieces can fill sequences exactly, their lengths are the right prices and need hardly move.
+_PACES = (Pace(0.004, 0.5, 0.995), Pace(1.0, 0.05, 0.95))
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
@@ -35,38 +47,47 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Patte
         raise ValueError(f"Lengths must be from 1 to {capacity}")
     demand = np.zeros(capacity + 1, np.int64)
     demand[list(histogram)] = list(histogram.values())
-    plan: Counter[Pattern] = Counter()
-    while demand.any():
-        amounts = solve_relaxation(demand)
-        whole = +Counter({pattern: math.floor(amount + 1e-9) for pattern, amount in amounts.items()})
-        if not whole:
+    volume = sum(length * count for length, count in histogram.items()) / capacity
+    plans = []
+    for pace in _PACES:
+        plans.append(_rounded_plan(demand.copy(), pace))
+        if plans[-1].total() <= volume * (1 + _NEGLIGIBLE_PADDING) + 1:
             break
-        for pattern, count in whole.items():
-            count = min(count, *(int(demand[size]) // n for size, n in Counter(pattern).items()))
-            np.subtract.at(demand, list(pattern), count)
-            plan[pattern] += count
-    return _add_by_best_fit(+plan, demand)
+    return min(plans, key=Counter.total)
 
 
-def solve_relaxation(demand: np.ndarray) -> Counter[Pattern]:
+def solve_relaxation(demand: np.ndarray, pace: Pace) -> Counter[Pattern]:
     """Fractional amounts of patterns that cover `demand[length]` for each length up to capacity."""
-    capacity = len(demand) - 1
     uncovered = demand.astype(float)
-    prices = np.where(demand > 0, np.arange(capacity + 1) ** _START_POWER, 0)
+    prices = np.where(demand > 0, np.arange(len(demand)) ** _START_POWER, 0)
     amounts: Counter[Pattern] = Counter()
     while prices.any():
         knapsack = _Knapsack(prices)
-        for pattern in knapsack.patterns_worth(_NEARLY_BEST * knapsack.best[capacity]):
+        for pattern in knapsack.patterns_worth(pace.nearly_best * knapsack.best[-1]):
             copies = Counter(pattern).items()
-            amount = min(min(_STEP * demand[size], uncovered[size]) / n for size, n in copies)
+            amount = min(min(pace.step * demand[size], uncovered[size]) / n for size, n in copies)
             amounts[pattern] += amount
             for size, n in copies:
                 uncovered[size] -= n * amount
                 is_open = uncovered[size] > 1e-12 * demand[size]
-                prices[size] *= is_open * math.exp(-_RATE * n * amount / demand[size])
+                prices[size] *= is_open * math.exp(-pace.rate * n * amount / demand[size])
     return amounts
 
 
+def _rounded_plan(demand: np.ndarray, pace: Pace) -> Counter[Pattern]:
+    plan: Counter[Pattern] = Counter()
+    while whole := {p: int(x) for p, x in solve_relaxation(demand, pace).items() if x >= 1}:
+        planned = plan.total()
+        for pattern, count in whole.items():
+            count = min(count, *(int(demand[size]) // n for size, n in Counter(pattern).items()))
+            np.subtract.at(demand, list(pattern), count)
+            plan[pattern] += count
+        if plan.total() == planned:
+            break
+        pace = _PACES[0]
+    return _add_by_best_fit(+plan, demand)
+
+
 class _Knapsack:
     """`best[room]` is the most that lengths adding up to at most `room` are worth.
 
