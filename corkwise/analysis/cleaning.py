@@ -2,14 +2,16 @@
 
 Cleaning drops the id, parses the numbers leniently, removes duplicate reviews, and only then fills
 the gaps: text with a label, score and price with their exact medians. Text is never trimmed and
-compares exactly. Rows that become equal through filling all stay.
+compares exactly. Rows that become equal through filling all stay. Further columns count in
+telling reviews apart; their gaps get the label if they are text, and stay if they are numbers.
 
-Most analyses need a few narrow columns, so duplicates are recognised by a fingerprint of all 13
+Most analyses need a few narrow columns, so duplicates are recognised by a fingerprint of all
 and the tasting notes never enter a shuffle.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,14 @@ from corkwise.functions.hashing import FINGERPRINT, fingerprint
 from corkwise.functions.parsing import finite_number, lenient_number, present_text
 from corkwise.operators.quantiles import medians
 from corkwise.operators.tally import Tally
-from corkwise.schemas import CONTENT_COLUMNS, MEASURES
+from corkwise.schemas import CONTENT_COLUMNS, MEASURES, ORIGIN_COLUMNS, SCHEMAS
+from corkwise.sources.scratch import scratch_table
 
 # The label that stands in for missing text.
 UNKNOWN = "N/A - Desconocido"
 
+_KNOWN_COLUMNS = {*SCHEMAS["review_feed"].names, *ORIGIN_COLUMNS}
+
 
 def parse_reviews(raw: DataFrame) -> DataFrame:
     """Missing-value tokens as nulls, and score and price as doubles. Other columns stay."""
@@ -36,16 +41,31 @@ def parse_reviews(raw: DataFrame) -> DataFrame:
     return raw.withColumns({column: parsed(column) for column in CONTENT_COLUMNS})
 
 
+def content_columns(raw: DataFrame) -> list[str]:
+    """The 13 columns that describe a review, and any others that say nothing of how it arrived."""
+    return [*CONTENT_COLUMNS, *(c for c in raw.columns if c not in _KNOWN_COLUMNS)]
+
+
+def type_extra_columns(raw: DataFrame) -> DataFrame:
+    """Turn the text columns beyond the usual ones into doubles where all their values are numbers."""
+    extras = {c: present_text(c) for c, kind in raw.dtypes if c not in _KNOWN_COLUMNS and kind == "string"}
+    if not extras:
+        return raw
+    is_number = [F.when(F.isnotnull(t), F.isnotnull(lenient_number(t))) for t in extras.values()]
+    numeric = compress(extras, raw.agg(*map(F.bool_and, is_number)).first())
+    return raw.withColumns(extras | {column: lenient_number(extras[column]) for column in numeric})
+
+
 def fingerprinted(raw: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns of each parsed row, beside a fingerprint that only its copies share."""
-    return parse_reviews(raw).select(*fingerprint(*CONTENT_COLUMNS), *columns)
+    return parse_reviews(raw).select(fingerprint(*content_columns(raw)), *columns)
 
 
 def distinct_reviews(raw: DataFrame, *columns: Column | str) -> DataFrame:
-    """One parsed, unfilled row per different review, with the given columns or else all 13."""
+    """One parsed, unfilled row per different review, with the given columns or else all."""
     if not columns:
-        return parse_reviews(raw).select(*CONTENT_COLUMNS).distinct()
-    return fingerprinted(raw, *columns).distinct().drop(*FINGERPRINT)
+        return parse_reviews(raw).select([f"`{c}`" for c in content_columns(raw)]).distinct()
+    return fingerprinted(raw, *columns).distinct().drop(FINGERPRINT)
 
 
 def fill_measures(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
@@ -77,7 +97,7 @@ class CleanReviews:
     def of(cls, raw: DataFrame, *tallied: Column | str) -> "CleanReviews":
         rows = fingerprinted(raw, *MEASURES, *tallied)
         reviews = rows.groupBy(*rows.columns).count()
-        cells = reviews.groupBy(*rows.drop(*FINGERPRINT).columns)
+        cells = reviews.groupBy(*rows.drop(FINGERPRINT).columns)
         counts = cells.agg(F.count("*").alias("n"), F.sum("count").alias("raw_rows"))
         observed = Tally.from_counts(counts)
         return cls(raw, observed, medians(observed, MEASURES))
@@ -88,7 +108,7 @@ class CleanReviews:
         return replace(self.observed, cells=self.fill(self.observed.cells))
 
     def rows(self, *columns: Column | str) -> DataFrame:
-        """The clean rows, with the given columns or else all 13."""
+        """The clean rows, with the given columns or else all."""
         return self.fill(distinct_reviews(self.raw, *columns))
 
     def copies(self, *columns: Column | str) -> DataFrame:
@@ -105,4 +125,6 @@ class CleanReviews:
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """The analysis table: one filled row per different review."""
-    return CleanReviews.of(raw).rows()
+    different = scratch_table(distinct_reviews(type_extra_columns(raw)))
+    fills = medians(Tally.of(different, *MEASURES), MEASURES)
+    return fill_measures(different, fills).fillna(UNKNOWN)

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.analysis.charts import IN_SEGMENT, PRICE_CAP, Segment, within_cap
-from corkwise.analysis.cleaning import CleanReviews, distinct_reviews, fill_measures, missing_cells
+from corkwise.analysis.cleaning import (
+    CleanReviews,
+    content_columns,
+    distinct_reviews,
+    fill_measures,
+    missing_cells,
+)
 from corkwise.operators.joins import Lookup
 from corkwise.operators.quantiles import medians, quantiles
 from corkwise.operators.tally import Tally, row_count, row_mean
@@ -35,7 +41,7 @@ def cleaning_summary(clean: CleanReviews, cap: float = PRICE_CAP) -> DataFrame:
         F.lit(len(clean.raw.columns)).alias("columns_in"),
         (rows_in - row_count()).alias("duplicates"),
         row_count().alias("rows_out"),
-        F.lit(len(CONTENT_COLUMNS)).alias("columns_out"),
+        F.lit(len(content_columns(clean.raw))).alias("columns_out"),
         total(F.col("gaps")).alias("missing_before"),
         total(missing_cells(MEASURES)).alias("missing_after"),
         *[F.lit(clean.medians[c]).cast("double").alias(f"median_{c}") for c in MEASURES],

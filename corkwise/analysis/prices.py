@@ -1,9 +1,16 @@
 """The spread of prices and scores among clean reviews: boxes, fences, outliers and best buys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkwise.analysis.charts import IN_SEGMENT, PRICE_CAP, SCORE_BINS, Segment, within_cap
+from corkwise.analysis.charts import (
+    IN_SEGMENT,
+    PRICE_CAP,
+    SCORE_BINS,
+    Segment,
+    capped_by_top_tasters,
+    within_cap,
+)
 from corkwise.analysis.cleaning import UNKNOWN, CleanReviews, distinct_reviews
 from corkwise.functions.hashing import FINGERPRINT, uniform_hash
 from corkwise.operators.distributions import histogram
@@ -11,6 +18,7 @@ from corkwise.operators.quantiles import beyond_fences, box_stats, tightening_fe
 from corkwise.operators.ranking import top_k_per_group
 from corkwise.operators.tally import Tally
 from corkwise.schemas import MEASURES
+from corkwise.sources.scratch import checkpoint
 from corkwise.sources.tables import small_table
 
 # Densities below this are the far tail of a kernel and are shown as zero.
@@ -47,7 +55,7 @@ def taster_price_outliers(raw: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
     taken = within_cap(cap) & (F.col("taster_name") != UNKNOWN)
     rows = clean.copies("taster_name", "title", *MEASURES).where(taken)
     outliers = beyond_fences(rows, clean.tally.where(taken), "price", ["taster_name"])
-    return outliers.distinct().drop(*FINGERPRINT).withColumnRenamed("taster_name", "taster")
+    return outliers.distinct().drop(FINGERPRINT).withColumnRenamed("taster_name", "taster")
 
 
 def segment_price_outliers(
@@ -58,7 +66,7 @@ def segment_price_outliers(
     taken = F.col(IN_SEGMENT) & within_cap(cap)
     rows = clean.copies(segment.flag(), "variety", "title", *MEASURES).where(taken)
     outliers = beyond_fences(rows, clean.tally.where(taken), "price")
-    return outliers.distinct().drop(*FINGERPRINT, IN_SEGMENT)
+    return outliers.distinct().drop(FINGERPRINT, IN_SEGMENT)
 
 
 def jitter_points(
@@ -74,8 +82,27 @@ def jitter_points(
     """
     rows = CleanReviews.of(raw).copies(segment.flag(), "title", "price")
     taken = rows.where(F.col(IN_SEGMENT) & within_cap(cap)).distinct()
-    offset = width * (2 * uniform_hash(seed, *FINGERPRINT) - 1)
-    return taken.select("title", "price", offset.alias("x_offset"))
+    return taken.select("title", "price", _sideways_offset(width, seed))
+
+
+def point_layers(
+    clean: CleanReviews, segment: Segment = Segment(), cap: float = PRICE_CAP
+) -> dict[str, DataFrame]:
+    """The single points of the segment's box chart and of the busiest tasters' box chart.
+
+    `clean` must have tallied `taster_name` and the segment's flag.
+    """
+    rows = clean.copies(segment.flag(), "taster_name", "title", *MEASURES).where(within_cap(cap))
+    in_segment, shown = F.col(IN_SEGMENT), ("title", *MEASURES)
+    strip = checkpoint(rows.where(in_segment).distinct())
+    outside_box = beyond_fences(strip, clean.tally.where(in_segment & within_cap(cap)), "price")
+    top_tasters = capped_by_top_tasters(clean.tally, cap=cap)
+    by_taster = beyond_fences(rows, top_tasters, "price", ["taster_name"]).distinct()
+    return {
+        "segment_strip": strip.select(*shown, _sideways_offset()),
+        "segment_outlier": outside_box.select(*shown, "side"),
+        "taster_outlier": by_taster.select(F.col("taster_name").alias("taster"), *shown, "side"),
+    }
 
 
 def best_value_wines(raw: DataFrame, k: int = 10) -> DataFrame:
@@ -89,3 +116,7 @@ def best_value_wines(raw: DataFrame, k: int = 10) -> DataFrame:
     rated = rated.withColumn("ratio", F.col("points") / F.col("price"))
     best = top_k_per_group(rated, k, [F.desc("ratio"), F.desc("points"), "title"], ["country"])
     return best.select("country", "place", "title", *MEASURES, "ratio")
+
+
+def _sideways_offset(width: float = 0.1, seed: int = 0) -> Column:
+    return (width * (2 * uniform_hash(seed, FINGERPRINT) - 1)).alias("x_offset")

@@ -3,21 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FINGERPRINT = ("fingerprint_hi", "fingerprint_lo")
+FINGERPRINT = "fingerprint"
 
 
-def fingerprint(*columns: str) -> list[Column]:
-    """A 128-bit hash of the columns, as the two bigint columns named in `FINGERPRINT`.
+def fingerprint(*columns: str) -> Column:
+    """The first 128 bits of the SHA-256 of the columns, as the binary column `FINGERPRINT`.
 
-    Rows are compared by these 16 bytes where their text is not needed afterwards. Among a
-    trillion different rows, the chance that any two share a fingerprint is about 1e-15.
+    Rows are compared by these 16 bytes where their text is not needed afterwards. Among a trillion
+    different rows, the chance that any two share a fingerprint is about 1e-15, and nobody can craft
+    a text to share that of a given one.
     """
-    # xxhash64 skips nulls, so the pattern of nulls is hashed as well.
-    nulls = F.expr(" + ".join(f"IF(`{c}` IS NULL, {1 << i}L, 0)" for i, c in enumerate(columns)))
-    return [
-        F.xxhash64(F.lit(1), nulls, *columns).alias(FINGERPRINT[0]),
-        F.xxhash64(F.lit(2), *reversed(columns), nulls).alias(FINGERPRINT[1]),
-    ]
+    # Each value is preceded by its length, and a null by none, so no two rows are spelt alike.
+    texts = [f"string(`{column}`)" for column in columns]
+    spelt = ", ".join(f"coalesce(string(octet_length({text})), '-'), {text}" for text in texts)
+    return F.expr(f"substr(unhex(sha2(concat_ws(':', {spelt}), 256)), 1, 16)").alias(FINGERPRINT)
 
 
 def uniform_hash(seed: int, *columns: Column | str) -> Column:

@@ -1,64 +1,15 @@
 """How the warehouse compares names: without outer spaces, ignoring case and accents.
 
-Spark's UNICODE_CI_AI collation states the same rule, but grouping on it sorts, and it gets no
-faster with more cores. `name_key` folds a name to plain text instead, which hash aggregates and
-hash joins take at full speed. The fold covers Latin, Greek and Cyrillic; characters of other
-scripts compare exactly.
+Two names are the same if they are equal at the primary level of Unicode collation, in any script.
 """
 
-import unicodedata
-
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# First and last code points of the Unicode ranges that are folded.
-_FOLDED_RANGES = (
-    (0x0000, 0x01C3),  # Latin
-    (0x01CD, 0x024F),  # more Latin
-    (0x0300, 0x0362),  # combining accents
-    (0x0386, 0x03D6),  # Greek
-    (0x0400, 0x052F),  # Cyrillic
-    (0x1E00, 0x1EF9),  # Latin with several accents
-    (0x2000, 0x2030),  # spaces, dashes, quotation marks
-    (0x2122, 0x2122),  # trade mark sign
-    (0xFB00, 0xFB04),  # Latin ligatures
-    (0xFEFF, 0xFF5E),  # byte order mark, full-width ASCII
-)
-
-# Letters that Unicode does not decompose but collates with their base letters.
-_BASE_LETTERS = {"æ": "ae", "ð": "d", "đ": "d", "ħ": "h", "ł": "l", "ø": "o", "œ": "oe", "ґ": "г"}
-
-# Letters and quotation marks that collate otherwise than they decompose.
-_EXCEPTIONS = {"ŀ": "l", "й": "й", **dict.fromkeys("‘’‚‛", "'"), **dict.fromkeys("“”„‟", '"')}
-
-# The control characters that count as white space; collation ignores all others.
-_WHITE_SPACE_CONTROLS = "\t\n\v\f\r\x85"
-
-
-def _fold_character(character: str) -> str:
-    is_spacing_accent = unicodedata.decomposition(character).startswith("<compat> 0020 ")
-    if is_spacing_accent or character in _WHITE_SPACE_CONTROLS:
-        return character
-    if character.lower() in _EXCEPTIONS:
-        return _EXCEPTIONS[character.lower()]
-    return "".join(
-        _BASE_LETTERS.get(part.casefold(), part.casefold())
-        for part in unicodedata.normalize("NFKD", character)
-        if unicodedata.category(part) not in ("Mn", "Me", "Cc", "Cf")
-    )
-
-
-FOLDED_CHARACTERS = "".join(
-    chr(code) for first, last in _FOLDED_RANGES for code in range(first, last + 1)
-)
-_FOLDS = {c: _fold_character(c) for c in FOLDED_CHARACTERS if _fold_character(c) != c}
-_EXPANDED = {c: folded for c, folded in _FOLDS.items() if len(folded) > 1}
-_REPLACED = {c: folded for c, folded in _FOLDS.items() if len(folded) == 1}
-_IGNORED = "".join(c for c, folded in _FOLDS.items() if not folded)
-# Java tests a long character class slowly, so plain ASCII is passed over first.
-_NEEDS_EXPANDING = f"[^ -~](?<=[{''.join(_EXPANDED)}])"
+COLLATION = "UNICODE_CI_AI"
 
 
 def trimmed_name(text: Column | str) -> Column:
@@ -68,31 +19,27 @@ def trimmed_name(text: Column | str) -> Column:
 
 
 def name_key(column: str) -> Column:
-    """Text that is equal for two names exactly when they differ only in case and accents.
+    """The name's collation key, as plain text that compares and sorts as the collated name does.
 
-    Spaces count, so trim the column first where they should not. Null stays null.
+    Grouping a collated column sorts, and `xxhash64` ignores its collation; the key can be hashed,
+    grouped and joined like any text. Spaces count, so trim the column first where they should not.
+    Null stays null.
     """
-    name = spelled_out = f"`{column}`"
-    for character, letters in _EXPANDED.items():
-        spelled_out = f"replace({spelled_out}, '{character}', '{letters}')"
-    expanded = F.expr(f"IF({name} RLIKE '{_NEEDS_EXPANDING}', {spelled_out}, {name})")
-    replaced = F.translate(expanded, "".join(_REPLACED) + _IGNORED, "".join(_REPLACED.values()))
-    return F.when(F.expr(f"{name} RLIKE '[^ -~]'"), replaced).otherwise(F.lower(name))
-
-
-def fold_name(name: str) -> str:
-    """The value that `name_key` gives for a literal name."""
-    return "".join(_FOLDS.get(character, character) for character in name)
+    # Spark joins collated text by this expression, but gives it no name in SQL.
+    sql = SparkContext.getOrCreate()._jvm.org.apache.spark.sql
+    bridge = sql.classic.ExpressionUtils
+    key = sql.catalyst.expressions.CollationKey(bridge.expression(F.collate(column, COLLATION)._jc))
+    return F.decode(Column(bridge.column(key)), "ISO-8859-1")
 
 
 def name_equals(column: str, wanted: str) -> Column:
     """Whether the name is `wanted`, ignoring case and accents."""
-    return name_key(column) == fold_name(wanted)
+    return F.collate(column, COLLATION) == wanted
 
 
 def name_contains(column: str, part: str) -> Column:
     """Whether the name holds `part`, ignoring case and accents."""
-    return name_key(column).contains(fold_name(part))
+    return F.collate(column, COLLATION).contains(part)
 
 
 def without_accents(text: Column) -> Column:

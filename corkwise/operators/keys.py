@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from corkwise.functions.hashing import FINGERPRINT, fingerprint
 from corkwise.operators.joins import Lookup
-from corkwise.operators.numbering import has_large_group
-from corkwise.sources.scratch import checkpoint
+from corkwise.operators.numbering import with_running_total
+from corkwise.operators.tally import Tally
 
 # Among 20 billion members, fewer than 200,000 share a hash of this size with an earlier one. It
 # also keeps keys below 2 ** 53, which tools that read numbers as doubles can still tell apart.
@@ -22,6 +22,10 @@ _HASH_BITS = 50
 # Keys by value are counted in this many interleaved sequences: a million rows each at a trillion.
 _KEY_LANES = 1 << 20
 _SPLIT = ("source_file", "source_offset")
+_BYTES_PER_SPLIT = 40
+# Spark itself holds far more for each split that it plans, and the other way is to shuffle all the
+# records, so the table of splits may be this many times the broadcast limit: 13 million by default.
+_SPLIT_ALLOWANCE = 16
 
 
 def hashed_key(identity: Sequence[str]) -> Column:
@@ -52,38 +56,31 @@ class RecordNumbers:
         span = F.max("source_row") - first + 1
         refusal = F.raise_error("Records cannot be numbered: their origins are missing or repeated")
         size = F.when(F.count("*") <= span, span).otherwise(refusal)
-        sizes = records.groupBy(*_SPLIT).agg(size.alias("size"), first.alias("first"))
-        # These windows see one row per split, which is no more than Spark lists to plan the scan.
-        before = F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("size")
-        shifts = sizes.select(
-            *fingerprint(*_SPLIT),
-            (before - F.col("first") + 1).alias("_shift"),
-            F.sum("size").over(Window.partitionBy()).alias("record_count"),
+        splits = records.groupBy(*_SPLIT).agg(size.alias("n"), first.alias("first"))
+        splits = Tally.from_counts(splits)
+        ordered = with_running_total(splits.cells, "n", _SPLIT, small_groups=splits.fits_one_task())
+        shift = F.col("running") - F.col("n") - F.col("first") + 1
+        self._record_count = splits.row_total()
+        self._shifts = Lookup(
+            ordered.select(fingerprint(*_SPLIT), shift.alias("_shift")),
+            [FINGERPRINT],
+            size=_BYTES_PER_SPLIT * splits.cells.count() // _SPLIT_ALLOWANCE,
         )
-        self._shifts = Lookup(checkpoint(shifts), FINGERPRINT)
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Any of the records with their `record_no`, and a `record_count` that none exceeds."""
-        shifted = self._shifts.join(rows.select("*", *fingerprint(*_SPLIT)))
-        return shifted.selectExpr(*rows.columns, "source_row + _shift AS record_no", "record_count")
+        return self._shifts.join(rows.select("*", fingerprint(*_SPLIT))).selectExpr(
+            *rows.columns, "source_row + _shift AS record_no", f"{self._record_count}L record_count"
+        )
 
 
 def with_surrogate_key(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Give each row a unique key above `after`. Keys have gaps.
 
     Keys depend only on the rows' values, not on their order or partitioning. Equal rows meet in
-    one task, so use `with_row_number` where `has_crowded_lane` finds a mass of copies.
+    one task, so use `with_row_number` where there may be a mass of copies.
     """
-    laned = rows.withColumn("_lane", _lane(rows.columns))
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(_KEY_LANES)))
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*rows.columns)).cast("long")
     key = (turn - 1) * _KEY_LANES + F.col("_lane") + (after + 1)
     return laned.select(*rows.columns, key.alias(name))
-
-
-def has_crowded_lane(rows: DataFrame, columns: Sequence[str]) -> bool:
-    """Whether so many rows may agree in these columns that `with_surrogate_key` would be skewed."""
-    return has_large_group(rows, [_lane(columns)])
-
-
-def _lane(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(_KEY_LANES))

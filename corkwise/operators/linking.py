@@ -22,7 +22,7 @@ def with_wildcards(names: DataFrame, name: str, keep: Sequence[str]) -> DataFram
         "_head": F.left(name, F.shiftright(slot, 1)),
         "_tail": F.substr(name, F.shiftright(slot + 1, 1) + 1),
     }
-    return slotted.withColumns(around).select(*keep, *fingerprint(*around))
+    return slotted.withColumns(around).select(*keep, fingerprint(*around))
 
 
 def one_edit_links(names: DataFrame, key: str, name: str) -> DataFrame:
@@ -32,8 +32,8 @@ def one_edit_links(names: DataFrame, key: str, name: str) -> DataFrame:
     of near names is left unconnected, yet the links grow only with the total length of the names.
     """
     # A shortened text is shared by at most one name per position and letter of the alphabet.
-    same_text = Window.partitionBy(*FINGERPRINT)
-    same_gap = Window.partitionBy(*FINGERPRINT, "gap")
+    same_text = Window.partitionBy(FINGERPRINT)
+    same_gap = Window.partitionBy(FINGERPRINT, "gap")
     whole_name = F.min(F.when(F.col("gap") == 0, F.col(key))).over(same_text)
     # Each name is about to become as many rows as it has letters.
     spread = names.repartition(shuffle_partitions(names.sparkSession), key)
@@ -92,4 +92,4 @@ def _with_deletions(names: DataFrame, name: str, keep: Sequence[str]) -> DataFra
     shortened = F.when(F.col("gap") == 0, F.col(name)).otherwise(
         F.overlay(name, F.lit(""), F.col("gap"), 1)
     )
-    return gapped.withColumn("_text", shortened).select(*keep, "gap", *fingerprint("_text"))
+    return gapped.withColumn("_text", shortened).select(*keep, "gap", fingerprint("_text"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from corkwise.session import run_concurrently
 from corkwise.sources.exports import CORRUPT_ID, LOADABLE, read_staging_records
 from corkwise.sources.tables import union_all
-from corkwise.sources.versioned import write_parquet
+from corkwise.sources.versioned import FULL, write_parquet
 from corkwise.warehouse import reports
 from corkwise.warehouse.constraints import check_constraints, enforce
-from corkwise.warehouse.database import ReviewDatabase
+from corkwise.warehouse.database import ReviewDatabase, UnusableTargetError
 from corkwise.warehouse.load import WarehouseStore
 from corkwise.warehouse.model import Warehouse, row_counts
 
@@ -59,20 +59,24 @@ class ReportSettings:
 
 
 def load_warehouse(
-    spark: SparkSession, input_folder: str, database: str, location: str | None = None
+    spark: SparkSession,
+    input_folder: str,
+    database: str,
+    location: str | None = None,
+    keep_others: bool = False,
 ) -> FinishedLoad:
     """Rebuild `database` from the exports: stage, purge, load, validate and publish.
 
     The files go to a new version under `location`, by default `<database>.files` in Spark's
     warehouse folder. The database shows no warehouse rows until the load is valid and complete, and
-    a run after a stop at any step gives the same tables, keys included.
+    a run after a stop at any step gives the same tables, keys included. `keep_others` allows a
+    database that also holds unrelated tables, and leaves them as they are.
     """
     records = read_staging_records(spark, input_folder)
     target = ReviewDatabase(spark, database)
-    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.files"
-    store = WarehouseStore(spark, location)
-    target.recreate(store.path)
-    with store.new_version("rebuild", is_full=True) as path:
+    store = WarehouseStore(spark, location or default_location(spark, database))
+    target.recreate(store.path, keep_others)
+    with store.new_version("rebuild", FULL) as path:
         written = target.stage(records, f"{path}/staging")
         target.purge_corrupt_ids()
         warehouse = store.write_tables(target.table("staging"), path, records=written)
@@ -88,6 +92,15 @@ def load_warehouse(
     return FinishedLoad(warehouse, counts)
 
 
+def default_location(spark: SparkSession, database: str) -> str:
+    """A folder in Spark's warehouse folder, unless a cluster has left that on one machine's disk."""
+    parent = spark.conf.get("spark.sql.warehouse.dir")
+    is_unset = parent.startswith("file:") and parent.rstrip("/").endswith("/spark-warehouse")
+    if is_unset and not spark.sparkContext.master.startswith("local"):
+        raise UnusableTargetError(f"Executors do not share {parent}; give the warehouse a location")
+    return f"{parent}/{database}.files"
+
+
 def run_reports(
     warehouse: Warehouse, settings: ReportSettings = ReportSettings()
 ) -> dict[str, DataFrame]:

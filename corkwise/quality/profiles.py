@@ -25,7 +25,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     text = F.col("text")
     values = cells.select(
         "column_name",
-        *fingerprint("text"),
+        fingerprint("text"),
         F.length("text").alias("length"),
         # A number begins with a character before ':', which spares most texts the pattern.
         ((text < ":") & lenient_number(text).isNotNull()).alias("is_numeric"),
@@ -55,14 +55,14 @@ def duplicate_review_groups(raw: DataFrame) -> DataFrame:
     return (
         copies.groupBy(*copies.columns)
         .count()
-        .groupBy(*FINGERPRINT, *shown)
+        .groupBy(FINGERPRINT, *shown)
         .agg(
             F.sum("count").alias("copies"),
             F.count("id").alias("distinct_ids"),
             F.min("id").alias("first_id"),
         )
         .where("copies > 1")
-        .drop(*FINGERPRINT)
+        .drop(FINGERPRINT)
     )
 
 

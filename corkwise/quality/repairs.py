@@ -42,14 +42,14 @@ def unpriced_copies(raw: DataFrame) -> DataFrame:
     """
     all_but_price = [column for column in CONTENT_COLUMNS if column != "price"]
     shown = ("title", "winery", "points")
-    rows = parse_reviews(raw).select(*fingerprint(*all_but_price), *shown, "price")
+    rows = parse_reviews(raw).select(fingerprint(*all_but_price), *shown, "price")
     unpriced = rows.where(F.isnull("price")).drop("price").distinct()
     priced = (
         rows.where(F.isnotnull("price"))
-        .groupBy(*FINGERPRINT)
+        .groupBy(FINGERPRINT)
         .agg(F.min("price").alias("lowest_price"), F.max("price").alias("highest_price"))
     )
-    return unpriced.join(priced, list(FINGERPRINT)).drop(*FINGERPRINT)
+    return unpriced.join(priced, [FINGERPRINT]).drop(FINGERPRINT)
 
 
 def suggest_missing_countries(warehouse: Warehouse, min_share: float = 0.9) -> DataFrame:

@@ -125,7 +125,7 @@ def _supported_neighbours(mentions: DataFrame) -> DataFrame:
     local = ("name", "place", "area")
     doubtful = mentions.where(F.isnull("evidence")).select(*local).dropna().distinct()
     doubtful = checkpoint(doubtful.join(supported.select("name").distinct(), "name", "left_anti"))
-    pattern = ["place", "area", *FINGERPRINT]
+    pattern = ["place", "area", FINGERPRINT]
     wanted = with_wildcards(doubtful, "name", local)
     offered = with_wildcards(supported.groupBy(*local).agg(_total()), "name", [*local, "n"])
     # Keeping one supported name per pattern means that no pairs of names are ever formed.

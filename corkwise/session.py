@@ -19,6 +19,10 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Without this, a stream that runs for months keeps the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of the deduplicating stream never expires, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A shuffled join need not sort the reviews if its other side turns out to be small pieces.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Reviews compress well, so even a file of a few megabytes is worth several tasks.

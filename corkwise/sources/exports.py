@@ -1,24 +1,18 @@
-"""Reading folders of CSV review exports.
+"""Reading folders of CSV review exports, for the warehouse and for analysis.
 
-An export has one byte per character, `;` between fields, CRLF after records, double quotes around
-fields that hold separators, line breaks or doubled quotes, and a header.
-
-Files are cut at CRLF and read in parallel, so one huge export does not occupy one task. A cheap
-first scan finds the rare files that cannot be read this way, and only those are read unsplit.
+The usual export has one byte per character, `;` between fields, CRLF after records, double quotes
+around fields that hold separators, line breaks or doubled quotes, and a header. Batch and stream
+cut it by the same rules (`delimited`), and one huge export does not occupy one task.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkwise.functions.parsing import is_valid_id, lenient_number, present_text
-from corkwise.schemas import CONTENT_COLUMNS, MEASURES, RAW_COLUMNS
+from corkwise.schemas import CONTENT_COLUMNS, MEASURES, ORIGIN_COLUMNS, RAW_COLUMNS
+from corkwise.sources.delimited import Dialect, read_lines, split_records
 from corkwise.sources.folders import Folder
-from corkwise.sources.tables import literal_path, union_all
+from corkwise.sources.scratch import scratch_table
 from corkwise.sources.versioned import VersionedTable
 
 # What the `status` column says about a staged record.
@@ -30,70 +24,90 @@ TOO_MANY_FIELDS = "too_many_fields"
 # The texts that database dumps write for null.
 NULL_MARKERS = ("\\N", "NULL")
 
-_DIALECT = {
-    "sep": ";",
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\r\n",
-    "encoding": "ISO-8859-1",
-    "header": True,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "malformed_record",
-    # With pruning on, a query that reads few columns would not notice a wrong number of fields.
-    "columnPruning": False,
-}
-_USUAL_HEADER = ("ID", *RAW_COLUMNS[1:])
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!")[^;]*+);)*+{_OPEN_QUOTE}\z'
-_ONLY_WHITE_SPACE = r"\A[\x00-\x20]++\z"
-
-# Windows-1252 differs from ISO-8859-1 only in these bytes; unassigned ones keep their code points.
-_C1_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
-_WINDOWS_1252 = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in _C1_CONTROLS)
+_STAGING_DIALECT = Dialect(encoding="Windows-1252")
+# A folder with more different headers than this does not hold exports of one table.
+_MAX_LAYOUTS = 1000
+
+
+class ExportLayoutError(ValueError):
+    """The headers of the exports do not name the columns of a review."""
 
 
 def read_staging_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the exports as untrimmed Windows-1252 text, bound by position.
 
-    Beside the 14 fields come `source_file`, `source_offset`, `status` and, for a record with the
-    wrong number of fields, its text in `malformed_record`. Empty fields are empty strings.
+    Beside the 14 fields come the `ORIGIN_COLUMNS`, `status` and, for a record with the wrong number
+    of fields, its text in `malformed_record`. Empty fields are empty strings.
     """
-    return _as_staged(_read_records(spark, folder, by_header=False))
+    _require(spark, folder)
+    return staging_batch(read_lines(spark.read, folder, _STAGING_DIALECT))
+
+
+def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the exports that arrive in a folder. Pass its batches to `staging_batch`."""
+    _require(spark, folder)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return read_lines(reader, folder, _STAGING_DIALECT)
+
+
+def staging_batch(lines: DataFrame) -> DataFrame:
+    """Turn one batch of `watch_exports` into the rows that `read_staging_records` gives."""
+
+    def field(position: int, name: str) -> Column:
+        text = F.coalesce(F.get("fields", position), F.lit(""))
+        return F.when(~text.isin(*NULL_MARKERS), text).alias(name)
+
+    surplus = F.size("fields") - len(RAW_COLUMNS)
+    status = (
+        F.when(surplus > 0, TOO_MANY_FIELDS)
+        .when(surplus < 0, TOO_FEW_FIELDS)
+        .when(is_valid_id(F.get("fields", 0)), LOADABLE)
+        .otherwise(CORRUPT_ID)
+    )
+    return split_records(lines, _STAGING_DIALECT)[0].select(
+        *ORIGIN_COLUMNS,
+        *[field(*column) for column in enumerate(RAW_COLUMNS)],
+        F.when(surplus != 0, F.col("record")).alias("malformed_record"),
+        status.alias("status"),
+    )
 
 
 def read_for_analysis(
-    spark: SparkSession, folder: str, set_aside: VersionedTable | None = None
+    spark: SparkSession,
+    folder: str,
+    set_aside: VersionedTable | None = None,
+    separator: str = ";",
+    encoding: str = "ISO-8859-1",
 ) -> DataFrame:
-    """The exports as ISO-8859-1, bound by each file's header, with `source_file`.
+    """The exports, bound by each file's header: `source_file`, the 14 columns, then any others.
 
-    A header may be in any order and may lack the id, but one with other names is an error.
-    Missing-value tokens become nulls, and score and price become doubles. Short records are padded
-    with nulls. Longer ones are left out; for one more pass, they are written to `set_aside`.
+    A header may be in any order, may lack the id and may name further columns. Records may also end
+    with a bare line feed. Missing-value tokens become nulls, and score and price become doubles.
+    Short records are padded with nulls. Longer ones are left out, and written to `set_aside`.
     """
-    records = _read_records(spark, folder, by_header=True)
+    _require(spark, folder)
+    dialect = Dialect(separator, encoding).with_line_end_of(spark, folder)
+    records, headers = split_records(read_lines(spark.read, folder, dialect), dialect)
+    layouts = [header for (header,) in headers.distinct().take(_MAX_LAYOUTS + 1)]
+    if len(layouts) > _MAX_LAYOUTS:
+        raise ExportLayoutError(f"The files in {folder} have over {_MAX_LAYOUTS} different headers")
+    spellings = _spellings(layouts)
+
+    def field(name: str) -> Column:
+        places = [F.array_position("header", spelling) for spelling in spellings[name]]
+        return F.get("fields", (sum(places, F.lit(0)) - 1).cast("int")).alias(name)
+
+    is_long = F.size("fields") > F.size("header")
+    overlong = F.when(is_long, F.col("record")).alias("malformed_record")
+    bound = records.select("source_file", overlong, *map(field, spellings))
     if set_aside:
-        set_aside.replace(records.where("is_long").select("source_file", "malformed_record"))
-    fields = [
+        bound = scratch_table(bound)
+        set_aside.replace(bound.select("source_file", "malformed_record").dropna())
+    typed = [
         (lenient_number(F.col(name)) if name in MEASURES else present_text(name)).alias(name)
-        for name in RAW_COLUMNS
+        for name in spellings
     ]
-    return records.where(~F.col("is_long")).select("source_file", *fields)
-
-
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the exports that arrive in a folder. Pass its batches to `staging_batch`."""
-    _require(spark, folder)
-    reader = spark.readStream.schema(_record_schema(_USUAL_HEADER)).options(**_DIALECT)
-    stream = reader.option("maxFilesPerTrigger", files_per_batch).csv(literal_path(folder))
-    return _with_source(stream, _USUAL_HEADER)
-
-
-def staging_batch(batch: DataFrame) -> DataFrame:
-    """Turn one batch of `watch_exports` into the rows that `read_staging_records` gives."""
-    # A record that was cut inside quotes leaves a malformed piece with an unpaired quote.
-    suspects = batch.where(F.regexp_count("malformed_record", F.lit('"')) % 2 == 1)
-    files = [_readable(name) for (name,) in suspects.select("source_file").distinct().collect()]
-    return _as_staged(_reread_irregular_files(batch, files, by_header=False) if files else batch)
+    return bound.where(F.isnull("malformed_record")).select("source_file", *typed)
 
 
 def file_id(source_file: Column | str = "source_file") -> Column:
@@ -106,104 +120,18 @@ def _require(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"The folder of review exports does not exist: {folder}")
 
 
-def _read_records(spark: SparkSession, folder: str, by_header: bool) -> DataFrame:
-    _require(spark, folder)
-    paths = [literal_path(folder)]
-    records = _read_csv(spark, paths, _USUAL_HEADER, by_header, unsplit=False)
-    return _reread_irregular_files(records, paths, by_header)
-
-
-def _read_csv(
-    spark: SparkSession, paths: list[str], header: Sequence[str], by_header: bool, unsplit: bool
-) -> DataFrame:
-    reader = spark.read.schema(_record_schema(header)).options(**_DIALECT)
-    return _with_source(reader.csv(paths, multiLine=unsplit, enforceSchema=not by_header), header)
-
-
-def _record_schema(header: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in (*header, "malformed_record"))
-
-
-def _with_source(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    """The fields under lower-case names, with their file and whether there were too many."""
-    fields = [f"{name} AS {name.lower()}" for name in header]
-    source = "_metadata.file_path AS source_file", "_metadata.file_block_start AS source_offset"
-    named = records.selectExpr(*source, *fields, "malformed_record")
-    # Empty fields read as null, so separators are counted where the last field does not tell.
-    unquoted = F.regexp_replace("malformed_record", f'(?<![^;]){_OPEN_QUOTE}"', "")
-    separators = F.regexp_count(unquoted, F.lit(";"))
-    overflows = F.isnotnull(header[-1].lower()) | (separators >= len(header))
-    return named.withColumn("is_long", F.isnotnull("malformed_record") & overflows)
-
-
-def _readable(source_file: str) -> str:
-    return literal_path(unquote(source_file))
-
-
-def _reread_irregular_files(records: DataFrame, paths: list[str], by_header: bool) -> DataFrame:
-    """Swap in a second reading of the files that need to be unsplit or have their own order."""
-    spark = records.sparkSession
-    groups = defaultdict(list)
-    # At most one name per file, so this is no larger than the listing that Spark holds anyway.
-    for row in _irregular_files(spark, paths, by_header).collect():
-        groups[tuple(row.header or _USUAL_HEADER), row.unsplit].append(row.source_file)
-    if not groups:
-        return records
-    irregular = [source_file for files in groups.values() for source_file in files]
-    readings = [
-        _read_csv(spark, [_readable(name) for name in files], header, by_header, unsplit)
-        for (header, unsplit), files in groups.items()
-    ]
-    regular = records.where(~F.col("source_file").isin(irregular))
-    return union_all([regular, *readings])
-
-
-def _irregular_files(spark: SparkSession, paths: list[str], by_header: bool) -> DataFrame:
-    """Files with an unusual header, a CRLF inside quotes or a record of white space only."""
-    line = F.col("value")
-    cut_in_quotes = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
-    taken_for_empty = (line < "!") & line.rlike(_ONLY_WHITE_SPACE)
-    names = F.split(F.replace(line, F.lit('"')), ";")
-    lower_names = F.split(F.translate(line, ascii_uppercase + '"', ascii_lowercase), ";")
-    other_header = (
-        F.lit(by_header)
-        & (F.octet_length(line) <= len(";".join(f'"{name}"' for name in RAW_COLUMNS)))
-        & (F.sort_array(F.array_remove(lower_names, "id")) == F.lit(sorted(CONTENT_COLUMNS)))
-        & (names != F.lit(list(_USUAL_HEADER)))
-    )
-    return (
-        spark.read.text(paths, lineSep="\r\n")
-        .where(cut_in_quotes | taken_for_empty | other_header)
-        .groupBy(F.col("_metadata.file_path").alias("source_file"))
-        .agg(
-            F.bool_or(cut_in_quotes | taken_for_empty).alias("unsplit"),
-            F.min(F.when(other_header, names)).alias("header"),
-        )
-    )
-
-
-def _from_windows_1252(column: str) -> str:
-    # In UTF-8 each of these controls begins with the byte C2, which is far cheaper to look for.
-    decoded = f"translate({column}, '{_C1_CONTROLS}', '{_WINDOWS_1252}')"
-    return f"IF(contains({column}, string(X'C2')), {decoded}, {column})"
-
-
-def _as_staged(records: DataFrame) -> DataFrame:
-    def field(name: str) -> str:
-        is_marker = " OR ".join(f"{name} = r'{marker}'" for marker in NULL_MARKERS)
-        text = f"IF({is_marker}, NULL, {_from_windows_1252(name)})"
-        return f"IF({name} IS NULL, '', {text}) AS {name}"
+def _spellings(layouts: list[list[str]]) -> dict[str, set[str]]:
+    """The columns, under lower-case names, with the ways in which the headers spell each.
 
-    status = (
-        F.when(F.col("is_long"), TOO_MANY_FIELDS)
-        .when(F.isnotnull("malformed_record"), TOO_FEW_FIELDS)
-        .when(is_valid_id(F.col("id")), LOADABLE)
-        .otherwise(CORRUPT_ID)
-    )
-    return records.withColumn("status", status).selectExpr(
-        "source_file",
-        "source_offset",
-        *map(field, RAW_COLUMNS),
-        f"{_from_windows_1252('malformed_record')} AS malformed_record",
-        "status",
-    )
+    A column without a name is the row number that data frame libraries write first.
+    """
+    found = {name: set() for name in RAW_COLUMNS}
+    for header in layouts:
+        names = [spelling.lower() or "id" for spelling in header]
+        if missing := [name for name in CONTENT_COLUMNS if name not in names]:
+            raise ExportLayoutError(f"A header lacks {', '.join(missing)}: {header[:20]}")
+        if len(set(names)) < len(names) or any("`" in name for name in names):
+            raise ExportLayoutError(f"A header repeats a name or has one with a backtick: {header}")
+        for name, spelling in zip(names, header):
+            found.setdefault(name, set()).add(spelling)
+    return {name: found[name] for name in (*RAW_COLUMNS, *sorted(found.keys() - RAW_COLUMNS))}

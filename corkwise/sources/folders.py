@@ -1,5 +1,7 @@
 """The few file system calls that DataFrame readers and writers lack. None of them deletes."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,9 +30,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def entry_count(self) -> int:
-        """How many entries the folder has. For thousands this is far quicker than `names`."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._make_path(self._path, name))
 
     def holds_files(self) -> bool:
         """Whether any file lies in the folder or below it."""
@@ -39,3 +41,12 @@ class Folder:
     def add_marker(self, name: str) -> None:
         """Create an empty file in the folder, failing if it is already there."""
         self._files.create(self._make_path(self._path, name), False).close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file in the folder, failing if it is already there."""
+        with closing(self._files.create(self._make_path(self._path, name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._make_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()

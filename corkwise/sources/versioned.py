@@ -6,30 +6,39 @@ by its label. Files are never overwritten or deleted; `unused_paths` tells a ret
 subfolders it may remove. Each output has one writer at a time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from corkwise.sources.folders import Folder
 from corkwise.sources.tables import empty_table, literal_path
 
+# The kinds of version. A bucketed one is full, but names earlier folders for the unchanged buckets.
+FULL, ADDED, BUCKETED = "full", "added", "bucketed"
+_MANIFEST = "_buckets.json"
+
 # The label of a full version that only gathers the rows of those before it.
 COMPACTED = "_compacted"
 
 
 class Version(NamedTuple):
-    """One finished write. A full version replaces all before it; any other adds to them."""
+    """One finished write."""
 
     number: int
-    is_full: bool
+    kind: str
     label: str
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        return self.kind != ADDED
+
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The rows in any number of Parquet folders, none included."""
@@ -51,12 +60,14 @@ class VersionedFolder:
         self.spark = spark
         self.path = Folder(spark, path).qualified_path
         self._markers = Folder(spark, f"{self.path}/_finished")
+        self._claims = Folder(spark, f"{self.path}/_claimed")
         self._history: list[Version] = []
 
     def history(self) -> list[Version]:
         """All finished versions, oldest first."""
-        # Markers are only ever added, so an unchanged count means an unchanged history.
-        if self._markers.entry_count() != len(self._history):
+        # A writer claims its number before it adds its marker, so one probe tells whether the
+        # markers need listing again.
+        if not self._history or self._claims.holds(str(self._history[-1].number + 1)):
             self._history = [self._version(name) for name in self._markers.names()]
         return list(self._history)
 
@@ -80,27 +91,32 @@ class VersionedFolder:
         current = self.current()
         latest = current[-1].number if current else 0
         names = Folder(self.spark, self.path).names()
-        ours = (re.fullmatch(r"(\d{9})\.(?:full|added)\.[\w-]+\.\w+", name) for name in names)
+        ours = (re.fullmatch(r"(\d{9})\.(?:full|added|bucketed)\.[\w-]+\.\w+", name) for name in names)
         paths = {f"{self.path}/{match[0]}" for match in ours if match and int(match[1]) <= latest}
-        return sorted(paths - {version.path for version in current})
+        return sorted(paths - self._paths_in_use())
 
     @contextmanager
-    def new_version(self, label: str, *, is_full: bool) -> Iterator[str]:
+    def new_version(self, label: str, kind: str) -> Iterator[str]:
         """Yield a fresh path to write to; it takes effect when the block ends without an error."""
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         before = self.history()
         number = before[-1].number + 1 if before else 1
-        name = f"{number:09d}.{'full' if is_full else 'added'}.{label}.{uuid.uuid4().hex[:12]}"
+        name = f"{number:09d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
         if self.history() != before:
             raise RuntimeError(f"Another job changed {self.path} during this write; run it again")
+        if not self._claims.holds(str(number)):
+            self._claims.add_marker(str(number))
         self._markers.add_marker(name)
         self._history = [*before, self._version(name)]
 
+    def _paths_in_use(self) -> set[str]:
+        return {version.path for version in self.current()}
+
     def _version(self, name: str) -> Version:
         number, kind, label, _ = name.split(".")
-        return Version(int(number), kind == "full", label, f"{self.path}/{name}")
+        return Version(int(number), kind, label, f"{self.path}/{name}")
 
 
 class VersionedTable(VersionedFolder):
@@ -112,7 +128,8 @@ class VersionedTable(VersionedFolder):
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The table as it stands now, or the given versions. Later writes do not change these."""
-        paths = [version.path for version in (self.current() if versions is None else versions)]
+        versions = self.current() if versions is None else versions
+        paths = [path for version in versions for path in self._folders(version).values()]
         if self.schema is not None:
             return read_parquet(self.spark, paths, self.schema)
         if not paths:
@@ -121,7 +138,7 @@ class VersionedTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, label: str = "replace") -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        return self._write(rows, label, is_full=True)
+        return self._write(rows, label, FULL)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` by column name and return them as stored.
@@ -130,8 +147,43 @@ class VersionedTable(VersionedFolder):
         """
         if label and (earlier := self.find(label)):
             return read_parquet(self.spark, [earlier.path], rows.schema)
-        return self._write(rows, label or "append", is_full=False)
+        return self._write(rows, label or "append", ADDED)
 
-    def _write(self, rows: DataFrame, label: str, is_full: bool) -> DataFrame:
-        with self.new_version(label, is_full=is_full) as path:
+    def merge(
+        self, rows: DataFrame, bucket: Column, settle: Callable[[DataFrame], DataFrame], label: str
+    ) -> None:
+        """Rewrite the buckets that `rows` fall into, as `settle` of their stored and new rows.
+
+        `bucket` gives each row one of a fixed set of numbers, and must be the same in every call.
+        Other buckets are neither read nor written. Repeating the last label changes nothing.
+        """
+        if self.find(label):
+            return
+        stored = {name: path for v in self.current() for name, path in self._folders(v).items()}
+        touched = {f"_bucket={number}" for (number,) in rows.select(bucket).distinct().collect()}
+        kept = {n: path for n, path in stored.items() if n.startswith("_bucket=") and n not in touched}
+        earlier = read_parquet(self.spark, [stored[n] for n in stored.keys() - kept], rows.schema)
+        with self.new_version(label, BUCKETED) as path:
+            settled = settle(rows.unionByName(earlier)).withColumn("_bucket", bucket)
+            # Rebalancing splits a bucket that is too large for one task.
+            settled.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+            folder = Folder(self.spark, path)
+            kept |= {n: f"{path}/{n}" for n in folder.names() if n.startswith("_bucket=")}
+            inside = [full.removeprefix(f"{self.path}/") for full in kept.values()]
+            folder.write_text(_MANIFEST, json.dumps(inside))
+
+    def _write(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
+        with self.new_version(label, kind) as path:
             return write_parquet(rows, path)
+
+    def _folders(self, version: Version) -> dict[str, str]:
+        """The paths of the folders that hold a version's rows, by their names."""
+        paths = [version.path]
+        if version.kind == BUCKETED:
+            listed = json.loads(Folder(self.spark, version.path).read_text(_MANIFEST))
+            paths = [f"{self.path}/{inside}" for inside in listed]
+        return {path.rpartition("/")[2]: path for path in paths}
+
+    def _paths_in_use(self) -> set[str]:
+        folders = [path for version in self.current() for path in self._folders(version).values()]
+        return super()._paths_in_use() | {path.partition("/_bucket=")[0] for path in folders}

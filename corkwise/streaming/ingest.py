@@ -5,7 +5,7 @@ from functools import partial
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from corkwise.analysis.cleaning import fingerprinted
@@ -20,9 +20,6 @@ from corkwise.streaming.jobs import BatchwiseJob, StreamingJob
 from corkwise.warehouse.load import WarehouseStore
 from corkwise.warehouse.model import linked_review_counts, row_counts
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class ExportIngest(BatchwiseJob):
     """Loads each file from `watch_exports` once: good records to staging, others to quarantine."""
@@ -54,8 +51,8 @@ class ExportIngest(BatchwiseJob):
 class ReviewDeduplicator(StreamingJob):
     """Passes on each parsed review once, however late and under whatever id it comes again.
 
-    The state holds only a 16-byte fingerprint per review. It never expires, so it is kept in
-    RocksDB, off the heap, unless the session chooses a state store itself.
+    The state holds only a 16-byte fingerprint per review. It never expires, so it belongs in
+    RocksDB, off the heap: `build_session` chooses that state store, and other sessions should too.
 
     A stream's `dropDuplicates` sends all copies of a review to one task. Copies that share an Arrow
     batch are therefore dropped before the shuffle, which thins a flood of them thousands of times.
@@ -65,17 +62,6 @@ class ReviewDeduplicator(StreamingJob):
         reviews = self._first_copies(stream)
         return reviews.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
-            return super().start(stream, every)
-        # A query copies the session's settings as it starts.
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super().start(stream, every)
-        finally:
-            settings.unset(_STATE_STORE)
-
     def result(self) -> DataFrame:
         path = f"{self.folder}/table"
         schema = self._first_copies(empty_table(self.spark, SCHEMAS["review_feed"])).schema
@@ -84,12 +70,12 @@ class ReviewDeduplicator(StreamingJob):
     @staticmethod
     def _first_copies(feed: DataFrame) -> DataFrame:
         @F.pandas_udf("boolean")
-        def repeats_nearby_row(high: pd.Series, low: pd.Series) -> pd.Series:
-            return pd.DataFrame({"high": high, "low": low}).duplicated()
+        def repeats_nearby_row(fingerprints: pd.Series) -> pd.Series:
+            return fingerprints.duplicated()
 
         reviews = fingerprinted(feed, *CONTENT_COLUMNS)
-        thinned = reviews.where(~repeats_nearby_row.asNondeterministic()(*FINGERPRINT))
-        return thinned.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+        thinned = reviews.where(~repeats_nearby_row.asNondeterministic()(FINGERPRINT))
+        return thinned.dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
 
 
 class WarehouseLoader(BatchwiseJob):

@@ -18,6 +18,13 @@ from corkwise.sources.folders import Folder
 from corkwise.sources.versioned import Version, read_parquet
 from corkwise.warehouse.model import Warehouse
 
+_TABLES = ("staging", "malformed_records", *WAREHOUSE_SCHEMAS)
+_REPLACED = re.compile(r"replaced_\w+_[0-9a-f]{32}")
+
+
+class UnusableTargetError(ValueError):
+    """A load cannot safely use the database or the location that it was given."""
+
 
 class ReviewDatabase:
     """A database with the tables `staging` and `malformed_records` and those of the warehouse."""
@@ -35,12 +42,17 @@ class ReviewDatabase:
         """The published loads."""
         return Warehouse(*[self.table(table).drop("load_no") for table in WAREHOUSE_SCHEMAS])
 
-    def recreate(self, folder: str) -> None:
-        """Drop the database and create it anew under `folder`, with typed, empty tables."""
-        self._refuse_to_drop_files()
+    def recreate(self, folder: str, keep_others: bool = False) -> None:
+        """Drop the database and create it anew under `folder`, with typed, empty tables.
+
+        No file is deleted. A managed table under one of our names is replaced too, but as dropping
+        would delete its files, it is renamed to `replaced_<name>_<random>`. A database with other
+        tables or files is refused, unless `keep_others` says to leave those in place.
+        """
         home = f"{Folder(self.spark, folder).qualified_path}/_catalog-{uuid.uuid4().hex}"
-        self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
-        self.spark.sql(f"CREATE DATABASE {self.name} LOCATION {_quoted(home)}")
+        if self.spark.catalog.databaseExists(self.name):
+            self._clear(keep_others)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(home)}")
         origin = ", ".join(f"{column} {kind}" for column, kind in ORIGIN_COLUMNS.items())
         layouts = {
             "staging": (f"{SCHEMAS['raw_reviews'].toDDL()}, {origin}", "status string"),
@@ -64,8 +76,6 @@ class ReviewDatabase:
         if "status" not in records.columns:
             status = F.when(is_valid_id(F.col("id")), LOADABLE).otherwise(CORRUPT_ID)
             records = records.withColumn("status", status)
-        if "source_file" in records.columns:
-            records = records.withColumn("source_row", F.monotonically_increasing_id())
         target = Folder(self.spark, folder)
         records.write.partitionBy("status").parquet(target.qualified_path)
         for name in target.names():
@@ -103,15 +113,25 @@ class ReviewDatabase:
             f" ADD IF NOT EXISTS PARTITION ({partition}) LOCATION {_quoted(path)}"
         )
 
-    def _refuse_to_drop_files(self) -> None:
-        """Dropping deletes a database's own folder and managed tables; ours holds neither."""
+    def _clear(self, keep_others: bool) -> None:
         catalog = self.spark.catalog
-        if not catalog.databaseExists(self.name):
-            return
-        has_managed_tables = any(t.tableType == "MANAGED" for t in catalog.listTables(self.name))
-        home = Folder(self.spark, catalog.getDatabase(self.name).locationUri)
-        if has_managed_tables or home.holds_files():
-            raise ValueError(f"Dropping the database {self.name} would delete files; use another")
+        tables = [table for table in catalog.listTables(self.name) if not table.isTemporary]
+        others = [t.name for t in tables if t.name not in _TABLES and not _REPLACED.fullmatch(t.name)]
+        has_managed = any(table.tableType == "MANAGED" for table in tables)
+        has_files = Folder(self.spark, catalog.getDatabase(self.name).locationUri).holds_files()
+        if not keep_others and (others or has_files and not has_managed):
+            raise UnusableTargetError(
+                f"Dropping the database {self.name} would delete files or other tables {others};"
+                " use another, or ask to keep them"
+            )
+        for table in tables:
+            if table.name in _TABLES and table.tableType == "MANAGED":
+                new_name = f"{self.name}.replaced_{table.name}_{uuid.uuid4().hex}"
+                self.spark.sql(f"ALTER TABLE {self.name}.{table.name} RENAME TO {new_name}")
+            elif table.name in _TABLES:
+                self.spark.sql(f"DROP TABLE {self.name}.{table.name}")
+        if not (others or has_managed or has_files):
+            self.spark.sql(f"DROP DATABASE {self.name}")
 
 
 def _quoted(text: str) -> str:

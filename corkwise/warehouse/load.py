@@ -2,7 +2,7 @@
 
 A load reads the name columns to settle the dimensions, and then the whole rows once to write the
 facts. Rows that have the `ORIGIN_COLUMNS` are keyed by their place in their files and reach the
-fact table without a shuffle. Other rows are keyed by their values, which takes one.
+fact table without a shuffle. Other rows are numbered in sorted order, which takes one.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.functions.parsing import is_valid_id, significant_digits, strict_points, strict_price
-from corkwise.operators.keys import RecordNumbers, has_crowded_lane, with_surrogate_key
+from corkwise.operators.keys import RecordNumbers
 from corkwise.operators.numbering import with_row_number
 from corkwise.schemas import ORIGIN_COLUMNS, WAREHOUSE_SCHEMAS
 from corkwise.session import map_concurrently, run_concurrently
 from corkwise.sources.tables import literal_path
-from corkwise.sources.versioned import COMPACTED, VersionedFolder, VersionedTable, read_parquet
+from corkwise.sources.versioned import (
+    ADDED,
+    COMPACTED,
+    FULL,
+    VersionedFolder,
+    VersionedTable,
+    read_parquet,
+)
 from corkwise.warehouse.branches import Branch, KeyResolver
 from corkwise.warehouse.dimensions import FACT_DIMENSIONS, Dimension
 from corkwise.warehouse.model import Warehouse, highest_key
@@ -61,7 +68,7 @@ class WarehouseStore(VersionedFolder):
 
     def copy_from(self, warehouse: Warehouse, label: str = "copy") -> None:
         """Replace the contents with those of another warehouse, keys included."""
-        with self.new_version(label, is_full=True) as path:
+        with self.new_version(label, FULL) as path:
 
             def copy(table: str) -> None:
                 getattr(warehouse, table).write.parquet(f"{path}/{table}")
@@ -75,7 +82,7 @@ class WarehouseStore(VersionedFolder):
 
     def rebuild(self, staged: DataFrame) -> Warehouse:
         """Replace the contents with the warehouse that the staged rows describe."""
-        with self.new_version("rebuild", is_full=True) as path:
+        with self.new_version("rebuild", FULL) as path:
             return self.write_tables(staged, path)
 
     def write_tables(
@@ -101,7 +108,7 @@ class WarehouseStore(VersionedFolder):
         """
         if self.find(label) is None:
             stored = self.read() if self.current() else None
-            with self.new_version(label, is_full=False) as path:
+            with self.new_version(label, ADDED) as path:
                 resolvers = _write_dimensions(deliveries, path, "delivery_id", stored, own_handle)
                 facts = _fact_rows(deliveries, resolvers, "delivery_id", self._last_review_id())
                 facts.write.parquet(f"{path}/reviews")
@@ -145,8 +152,7 @@ def _fact_rows(
 ) -> DataFrame:
     """The fact table's columns and `source_id`. The same input always gets the same keys."""
     measures = {"points": strict_points(F.col("points")), "price": strict_price(F.col("price"))}
-    valid = drop_corrupt_ids(staged)
-    facts = valid.withColumns(measures)
+    facts = drop_corrupt_ids(staged).withColumns(measures)
     for resolve in resolvers:
         facts = resolve(facts)
     key, *columns = *WAREHOUSE_SCHEMAS["reviews"].names, source_id
@@ -154,8 +160,6 @@ def _fact_rows(
         # The copies for further handles are numbered after all records.
         copy_no = "coalesce(handle_no - 1, 0)" if "handle_no" in facts.columns else "0"
         facts = facts.withColumn(key, after + F.expr(f"record_no + record_count * {copy_no}"))
-    elif has_crowded_lane(valid, [source_id]):
-        facts = with_row_number(facts.select(*columns), key, columns, after=after)
     else:
-        facts = with_surrogate_key(facts.select(*columns), key, after)
+        facts = with_row_number(facts.select(*columns), key, [source_id, *columns], after=after)
     return facts.select(key, *columns)

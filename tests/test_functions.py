@@ -3,14 +3,19 @@
 from decimal import Decimal
 from itertools import product
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from corkwise.analysis.queries import cleaning_summary
 from corkwise.functions.hashing import fingerprint
 from corkwise.functions.money import exact_mean, format_label, format_money
-from corkwise.functions.names import FOLDED_CHARACTERS, fold_name, name_key, trimmed_name
+from corkwise.functions.names import name_key, trimmed_name
 from corkwise.functions.parsing import is_valid_id, lenient_number, strict_points, strict_price
+from corkwise.quality.queries import column_profile
 from corkwise.sources.tables import small_table
-from tests.support import rows
+from corkwise.streaming.queries import stream_deduplicate_reviews
+from corkwise.warehouse.queries import build_warehouse
+from tests.support import assert_same_rows, rows, write_tables
 
 
 def applied(spark, texts, *functions):
@@ -50,16 +55,35 @@ def test_only_spaces_are_trimmed(spark):
     assert trimmed == [("a b",), ("a\t",), ("\xa0",), (None,), (None,)]
 
 
-def test_name_keys_agree_with_unicode_collation(spark):
-    characters = FOLDED_CHARACTERS + bytes(range(256)).decode("cp1252", "ignore")
-    texts = {f"x{text}y" for c in characters for text in (c, fold_name(c))}
+SAME_NAMES = [
+    ("Rosé", "ROSE"),
+    ("Weißburgunder Søren", "weissburgunder soren"),
+    ("Henri Ⅳ", "Henri IV"),
+    ("Cuvée №5", "Cuvee No5"),
+    ("ǅuro", "Džuro"),
+    ("Ἀμπελών", "Αμπελων"),
+    ("Արենի", "ԱՐԵՆԻ"),
+    ("Ма\u0439", "маи\u0306"),
+    ("יֶקֶב", "יקב"),
+    ("ワイン", "わいん"),
+]
+
+
+def test_name_keys_group_and_sort_as_unicode_collation_does(spark):
+    texts = {f"x{chr(code)}y" for code in range(0x3000)} | {"", " ", "a b", "ab", "ab "}
+    texts |= {name for pair in SAME_NAMES for name in pair}
     names = small_table(spark, [(text,) for text in texts], "name string").select(
         "name", name_key("name").alias("key"), F.collate("name", "UNICODE_CI_AI").alias("collated")
     )
-    assert all(key == fold_name(name) for name, key in rows(names.select("name", "key")))
-    groupings = ["key"], ["collated"], ["key", "collated"]
-    classes = [names.select(*columns).distinct().count() for columns in groupings]
-    assert classes == [len(set(map(fold_name, texts)))] * 3
+    ranks = [F.dense_rank().over(Window.orderBy(column)) for column in ("key", "collated")]
+    assert all(by_key == by_collation for by_key, by_collation in rows(names.select(*ranks)))
+
+
+def test_names_of_any_script_merge_in_a_load(spark, tmp_path, at_any_size):
+    spellings = [name for pair in SAME_NAMES for name in pair]
+    records = [{"id": str(i), "winery": name} for i, name in enumerate(spellings)]
+    loaded = build_warehouse(spark, write_tables(tmp_path, raw_reviews=records))
+    assert_same_rows(loaded.select("winery"), 2 * [(first,) for first, _ in SAME_NAMES])
 
 
 def test_halves_round_away_from_zero(spark):
@@ -80,5 +104,15 @@ def test_halves_round_away_from_zero(spark):
 def test_fingerprints_notice_nulls_and_field_borders(spark):
     combinations = list(product([None, "", "a", "b", "ab"], repeat=3))
     frame = small_table(spark, combinations, "x string, y string, z string")
-    for half in zip(*rows(frame.select(*fingerprint("x", "y", "z")))):
-        assert len(set(half)) == len(combinations)
+    assert len(set(rows(frame.select(fingerprint("x", "y", "z"))))) == len(combinations)
+
+
+def test_notes_crafted_to_collide_stay_two_reviews(spark, tmp_path):
+    # Made up for the test: these two share their xxHash under any seed.
+    filler = "x" * 24
+    notes = [f"!!!~~~~!{filler}!!!!~!~~{filler}", f'5#j^"SK"{filler}!!!!81>g{filler}']
+    records = [{"delivery_id": i, "id": "1", "description": note} for i, note in enumerate(notes)]
+    folder = write_tables(tmp_path, raw_reviews=records, review_feed=records)
+    assert cleaning_summary(spark, folder).first().rows_out == 2
+    assert column_profile(spark, folder).where("column_name = 'description'").first().n_distinct == 2
+    assert stream_deduplicate_reviews(spark, folder).count() == 2

@@ -15,6 +15,7 @@ from corkwise.warehouse.load import WarehouseStore
 from corkwise.warehouse.model import flatten
 from tests.awkward_data import awkward_tables
 from tests.support import (
+    AS_IF_HUGE,
     arrow_table,
     assert_same_rows,
     duckdb_result,
@@ -50,6 +51,14 @@ def test_rows_without_an_origin_are_keyed_by_value(spark, tmp_path, at_any_size)
     assert len(wide["review_id"].unique()) == wide.num_rows
 
 
+def test_review_keys_do_not_depend_on_the_size_limits(spark, tmp_path):
+    raw = read_table(spark, write_tables(tmp_path, **awkward_tables()), "raw_reviews")
+    store = WarehouseStore(spark, str(tmp_path / "store"))
+    usual = store.rebuild(raw).reviews
+    with settings(spark, AS_IF_HUGE):
+        assert_same_rows(store.rebuild(raw).reviews, usual)
+
+
 @pytest.mark.parametrize("split_bytes", ["100", "1000000"])
 def test_csv_records_keep_their_numbers_however_files_are_split(spark, tmp_path, split_bytes):
     def record(number):

@@ -45,4 +45,4 @@ def test_a_country_and_a_grape_become_filters_on_the_scan(spark, data_dir):
 )
 def test_duplicates_are_found_without_shuffling_tasting_notes(spark, data_dir, query):
     shuffled = shuffled_columns(query(spark, data_dir))
-    assert "fingerprint_hi" in shuffled and "description" not in shuffled
+    assert "fingerprint" in shuffled and "description" not in shuffled

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from corkwise.plans.warehouse_job import default_location
 from corkwise.schemas import SCHEMAS
 from corkwise.sources.scratch import CHECKPOINT_SETTING, shared_root
-from corkwise.sources.versioned import COMPACTED, VersionedTable
+from corkwise.sources.versioned import COMPACTED, FULL, VersionedTable
 from corkwise.warehouse.constraints import check_constraints
-from corkwise.warehouse.database import ReviewDatabase
+from corkwise.warehouse.database import ReviewDatabase, UnusableTargetError
 from corkwise.warehouse.dimensions import COUNTRIES
 from corkwise.warehouse.load import WarehouseStore, insert_ignore
 from corkwise.warehouse.model import read_warehouse
@@ -37,7 +38,7 @@ def test_replace_append_and_a_failed_write(spark, tmp_path):
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
     target = VersionedTable(spark, str(tmp_path))
-    with pytest.raises(RuntimeError, match="Another job"), target.new_version("slow", is_full=True):
+    with pytest.raises(RuntimeError, match="Another job"), target.new_version("slow", FULL):
         target.replace(spark.range(1))
     assert rows(target.read()) == [(0,)]
 
@@ -71,6 +72,33 @@ def test_a_database_that_holds_files_is_not_dropped(spark, tmp_path):
     assert Path(tmp_path, "notes.txt").exists()
 
 
+def test_managed_tables_are_replaced_but_keep_their_files(spark, tmp_path):
+    spark.sql("CREATE DATABASE earlier")
+    spark.range(3).write.saveAsTable("earlier.reviews")
+    database = ReviewDatabase(spark, "earlier")
+    for _ in range(2):
+        database.recreate(str(tmp_path))
+        assert database.warehouse().reviews.isEmpty()
+    [replaced] = spark.catalog.listTables("earlier", "replaced_*")
+    assert database.table(replaced.name).count() == 3
+
+    spark.range(1).write.saveAsTable("earlier.unrelated")
+    with pytest.raises(UnusableTargetError, match="unrelated"):
+        database.recreate(str(tmp_path))
+    database.recreate(str(tmp_path), keep_others=True)
+    assert database.table("unrelated").count() == 1
+
+
+def test_a_cluster_may_not_keep_its_warehouse_on_one_machine():
+    def cluster(folder):
+        context = SimpleNamespace(master="yarn")
+        return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": folder})
+
+    assert default_location(cluster("hdfs:///lake"), "wines") == "hdfs:///lake/wines.files"
+    with pytest.raises(UnusableTargetError, match="do not share"):
+        default_location(cluster("file:/home/me/spark-warehouse"), "wines")
+
+
 def test_merging_names_twice_adds_them_once(spark, tmp_path):
     countries = VersionedTable(spark, str(tmp_path), SCHEMAS["countries"])
     countries.replace(table(spark, "countries", [{"country_id": 7, "name": "PERÚ"}]))
