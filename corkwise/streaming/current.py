@@ -21,6 +21,9 @@ class CurrentVersions(MergedTable):
         valid = drop_corrupt_ids(feed)
         return valid.select("id", "delivery_id", "published_at", "title", *_measures())
 
+    def key(self) -> Column:
+        return F.col("id")
+
     def winners(self, contenders: DataFrame) -> DataFrame:
         version = F.struct("published_at", "delivery_id", "title", "points", "price")
         latest = contenders.groupBy("id").agg(F.max(version).alias("latest"))
@@ -35,6 +38,9 @@ class WineryLeaders(MergedTable):
         parsed = drop_corrupt_ids(feed).select("delivery_id", winery, "title", *_measures())
         return parsed.dropna(subset=["winery", "points", "price"])
 
+    def key(self) -> Column:
+        return name_key("winery")
+
     def winners(self, contenders: DataFrame) -> DataFrame:
         spellings = contenders.groupBy("winery").agg(
             F.max("points").alias("points"), F.count("*").alias("n")

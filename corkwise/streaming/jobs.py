@@ -8,10 +8,12 @@ No job sets a watermark, because no delivery is ever too late to count.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from corkwise.schemas import SCHEMAS
+from corkwise.sources.scratch import checkpoint
 from corkwise.sources.tables import empty_table
 from corkwise.sources.versioned import VersionedTable
 
@@ -84,13 +86,12 @@ class RunningSummary(BatchwiseJob):
 class MergedTable(BatchwiseJob):
     """A large table in which newer deliveries displace stored rows.
 
-    Rewriting it for every batch would cost far more than the batch. A batch's own winners are
-    appended instead and settled against the stored rows on reading. The table is rewritten once
-    these changes reach `rewrite_share` of it, or `max_pending_batches`.
+    The table is stored in buckets by a hash of the `key`. A batch rewrites only the buckets that it
+    touches, and they take effect together, so a plain read never shows a displaced row. Choose the
+    number of buckets for the size that the table will reach; it cannot change later.
     """
 
-    rewrite_share = 0.25
-    max_pending_batches = 100
+    buckets = 64
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -101,6 +102,10 @@ class MergedTable(BatchwiseJob):
     def contenders(self, feed: DataFrame) -> DataFrame:
         """The deliveries that may enter the table, in its columns."""
 
+    @abstractmethod
+    def key(self) -> Column:
+        """What contenders have in common if one can displace the other."""
+
     @abstractmethod
     def winners(self, contenders: DataFrame) -> DataFrame:
         """The contenders that none of the others displaces."""
@@ -109,21 +114,8 @@ class MergedTable(BatchwiseJob):
         return super().writer(self.contenders(stream))
 
     def save(self, batch: DataFrame, label: str) -> None:
-        if self.table.find(label):
-            return
-        if self._is_due_for_rewrite(batch):
-            self.table.replace(self.winners(batch.unionByName(self.table.read())), label)
-        else:
-            self.table.append(self.winners(batch), label)
+        bucket = F.pmod(F.xxhash64(self.key()), F.lit(self.buckets))
+        self.table.merge(checkpoint(batch), bucket, self.winners, label)
 
     def result(self) -> DataFrame:
-        versions = self.table.current()
-        stored = self.table.read(versions)
-        return self.winners(stored) if len(versions) > 1 else stored
-
-    def _is_due_for_rewrite(self, batch: DataFrame) -> bool:
-        versions = self.table.current()
-        if not 0 < len(versions) <= self.max_pending_batches:
-            return True
-        changes = self.table.read(versions[1:]).count() + batch.count()
-        return changes >= self.rewrite_share * self.table.read(versions[:1]).count()
+        return self.table.read()

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from corkwise.sources.exports import watch_exports
 from corkwise.sources.folders import Folder
 from corkwise.sources.tables import stream_table
+from corkwise.sources.versioned import VersionedTable
 from corkwise.streaming import duckdb_sql
 from corkwise.streaming.current import CurrentVersions, WineryLeaders
 from corkwise.streaming.ingest import ExportIngest, ReviewDeduplicator, WarehouseLoader
@@ -104,22 +105,27 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     assert rows(job.result().select("title")) == [("Same",)]
 
 
-def test_small_batches_are_appended_and_later_folded_in(spark, tmp_path, feed):
+def test_the_stored_table_is_settled_after_every_batch(spark, tmp_path, feed):
     def scored(delivery_id, winery, points):
         review = {"id": "1", "winery": winery, "points": points, "price": "9"}
         return {"delivery_id": delivery_id, **review}
 
+    def stored_after(*batches):
+        job.catch_up(feed.deliver(*batches))
+        return VersionedTable(spark, f"{job.folder}/table").read()
+
     job = WineryLeaders(spark, str(tmp_path / "job"))
-    first = [scored(i, f"w{i}", "90") for i in range(20)]
-    changes = [scored(20, "W0", "95"), scored(21, "w1", "90"), scored(22, "w2", "80")]
-    leaders = job.catch_up(feed.deliver(first)).select("delivery_id")
-    assert_same_rows(leaders, [(i,) for i in range(20)])
-    leaders = job.catch_up(feed.deliver(changes)).select("delivery_id")
-    assert_same_rows(leaders, [(i,) for i in range(1, 22)])
-    assert [version.is_full for version in job.table.current()] == [True, False]
+    stored_after([scored(i, f"w{i}", "90") for i in range(20)])
+    before = stored_after([scored(20, "W0", "95"), scored(21, "w1", "90"), scored(22, "w2", "80")])
+    assert_same_rows(before.select("delivery_id"), [(i,) for i in range(1, 22)])
 
-    job.catch_up(feed.deliver([scored(23, "w1", "91"), scored(24, "w3", "80")]))
-    assert_same_rows(job.table.read().select("delivery_id"), [(i,) for i in (*range(2, 21), 23)])
+    stored_after([scored(23, "w1", "91")])
+    forget_last_commit(job)
+    after = stored_after()
+    assert_same_rows(after.select("delivery_id"), [(i,) for i in (*range(2, 21), 23)])
+    assert after.columns == job.result().columns
+    assert len(set(after.inputFiles()) - set(before.inputFiles())) == 1
+    assert job.table.unused_paths() == []
 
 
 def test_warehouse_keys_survive_a_stop(spark, tmp_path, feed, deliveries, monkeypatch):
@@ -140,7 +146,7 @@ def test_warehouse_keys_survive_a_stop(spark, tmp_path, feed, deliveries, monkey
 def test_exports_are_loaded_or_quarantined_once(spark, tmp_path, monkeypatch):
     drop = tmp_path / "drop"
     drop.mkdir()
-    content = export_bytes("1" + ";" * 13, "x" + ";" * 13, "2;short", "3" + ";" * 14)
+    content = export_bytes("1" + ";" * 13, "x" + ";" * 13, "  ", "3" + ";" * 14)
     (drop / "reviews_1.csv").write_bytes(content)
     job = ExportIngest(spark, str(tmp_path / "job"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
