@@ -1,5 +1,6 @@
-"""Tasting notes as sets of words."""
+"""Tasting notes as sets of words. No model leaves out a word for being rare or long."""
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +8,9 @@ from corkwise.functions.names import trimmed_name
 from corkwise.models.holdout import with_folds
 from corkwise.sources.scratch import checkpoint
 
-# The number of different words that a model gives weights to.
-VOCABULARY_SIZE = 4000
-# Longer runs of letters are not words, and leaving them out bounds a vocabulary's size in bytes.
-LONGEST_WORD = 64
+# With this many slots for each word, at most one word in as many shares its slot.
+_SLOTS_PER_WORD = 8
+_MIN_SLOTS = 1 << 14
 
 
 def words_of(text: Column | str) -> Column:
@@ -35,8 +35,7 @@ def labelled_notes(reviews: DataFrame, target: str, folds: int) -> DataFrame:
     return with_folds(checkpoint(notes.withColumn("group", F.xxhash64("words"))), folds)
 
 
-def commonest_words(word_counts: DataFrame, size: int) -> list[str]:
-    """The `size` words with the highest total of `n`, from rows of `word` and `n`."""
-    totals = word_counts.where(F.length("word") <= LONGEST_WORD).groupBy("word")
-    top = totals.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [row.word for row in top.collect()]
+def word_hasher(n_words: int, max_slots: int) -> HashingTF:
+    """Turns `words` into sparse `features`. In a vast vocabulary words share slots; none is lost."""
+    slots = min(max(1 << (_SLOTS_PER_WORD * n_words).bit_length(), _MIN_SLOTS), max_slots)
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)

@@ -1,6 +1,8 @@
 """Predicting a wine's price from its score, place, grape and winery."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.models.holdout import HeldOutQuality, Predictions, with_folds
@@ -26,13 +28,23 @@ def predict_prices(warehouse: Warehouse, folds: int = 5) -> Predictions:
 
     The log price is a sum of one effect per feature. Each effect is the shrunken mean of what the
     earlier features leave unexplained, and an unknown value has none. Reviews of one title share a
-    fold. The models of all folds are fitted side by side, in one aggregation per feature.
+    fold. The models of all folds are fitted side by side, on sums of the labels per combination of
+    the broad features. Only the winery's effect needs the reviews again.
     """
-    fitted = with_folds(checkpoint(_examples(warehouse)), folds)
-    means = fitted.selectExpr(*[f"avg({_seen_by(k, 'label')})" for k in range(folds)]).first()
-    fitted = fitted.withColumns({f"fit_{k}": F.lit(m).cast("double") for k, m in enumerate(means)})
-    for feature in _SHRINKAGE:
-        fitted = _add_effect(fitted, feature, folds)
+    examples = with_folds(checkpoint(_examples(warehouse)), folds)
+    *broad, narrow = _SHRINKAGE
+    sums = examples.groupBy(*broad, "fold").agg(F.count("label").alias("n"), F.sum("label").alias("total"))
+    cells = Tally.from_counts(sums).with_columns({f"fit_{k}": F.lit(0.0) for k in range(folds)})
+    for features in ([], *([feature] for feature in broad)):
+        cells = _add_effect(cells, features, folds)
+    fits = checkpoint(cells.cells.drop("n", "total"))
+
+    fitted = lookup(examples, fits, [*broad, "fold"], nulls_match=True).drop(*broad)
+    fitted = fitted.withColumns({"n": F.isnotnull("label").cast("int"), "total": F.col("label")})
+    fitted = checkpoint(fitted)
+    unexplained = [total.alias(name) for name, total in _unexplained(folds).items()]
+    fitted = lookup(fitted, checkpoint(fitted.groupBy(narrow).agg(*unexplained)), [narrow])
+    fitted = fitted.withColumns(_improved_fits([narrow], folds))
 
     own_fit = F.array(*[f"fit_{k}" for k in range(folds)])[F.col("fold")]
     rows = checkpoint(fitted.select("review_id", "price", F.exp(own_fit).alias("predicted_price")))
@@ -57,21 +69,31 @@ def _examples(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _seen_by(fold: int, value: str) -> str:
-    """SQL for the value in the rows that a fold's model may learn from, and null in its own."""
-    return f"IF(fold != {fold}, {value}, NULL)"
+def _unexplained(folds: int) -> dict[str, Column]:
+    """Aggregates for each fold's model: the labels that it may see, and what it leaves of them."""
+    return {
+        f"{name}_{k}": F.expr(f"sum(IF(fold != {k}, {amount}, NULL))")
+        for k in range(folds)
+        for name, amount in (("seen", "n"), ("left", f"total - n * fit_{k}"))
+    }
+
+
+def _improved_fits(features: list[str], folds: int) -> dict[str, Column]:
+    """Each fold's fit with the effect of one feature added, or without any, with the mean."""
+
+    def effect(k: int) -> str:
+        if not features:
+            return f"try_divide(left_{k}, seen_{k})"
+        shrunken = f"coalesce(left_{k} / (seen_{k} + {_SHRINKAGE[features[0]]}), 0)"
+        return f"IF({features[0]} IS NULL, 0, {shrunken})"
+
+    return {f"fit_{k}": F.expr(f"fit_{k} + {effect(k)}") for k in range(folds)}
 
 
-def _add_effect(fitted: DataFrame, feature: str, folds: int) -> DataFrame:
-    """Learn one feature's effects and add them to each fold's `fit_` column."""
-    residuals = [_seen_by(k, f"label - fit_{k}") for k in range(folds)]
-    effects = [
-        F.expr(f"sum({residual}) / (count({residual}) + {_SHRINKAGE[feature]}) AS effect_{k}")
-        for k, residual in enumerate(residuals)
-    ]
-    table = checkpoint(fitted.dropna(subset=[feature, "label"]).groupBy(feature).agg(*effects))
-    added = {f"fit_{k}": F.expr(f"fit_{k} + coalesce(effect_{k}, 0)") for k in range(folds)}
-    return lookup(fitted, table, [feature]).withColumns(added).select(*fitted.columns)
+def _add_effect(cells: Tally, features: list[str], folds: int) -> Tally:
+    improved = cells.with_group_totals(features, **_unexplained(folds)).cells
+    improved = improved.withColumns(_improved_fits(features, folds)).select(*cells.cells.columns)
+    return replace(cells, cells=improved if cells.fits_one_task() else checkpoint(improved))
 
 
 def _quality(rows: DataFrame) -> HeldOutQuality:

@@ -1,32 +1,28 @@
 """Predicting a review's score from its tasting note."""
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.models.holdout import HeldOutQuality, Predictions
-from corkwise.models.notes import VOCABULARY_SIZE, commonest_words, labelled_notes
+from corkwise.models.notes import labelled_notes, word_hasher
 from corkwise.session import map_concurrently
 from corkwise.sources.scratch import checkpoint
 from corkwise.sources.tables import union_all
 
+_MAX_SLOTS = 1 << 21
 
-def predict_scores(
-    reviews: DataFrame, folds: int = 3, shrinkage: float = 20.0, words: int = VOCABULARY_SIZE
-) -> Predictions:
-    """Each review's `predicted_points`, from a ridge regression on the words of its note.
 
-    The normal equations need one pass per fold and no iterations. `shrinkage` is the weight of the
-    penalty in labels. A note without known words gets the intercept, and predictions are kept
-    within the range of the labels that the model saw.
+def predict_scores(reviews: DataFrame, folds: int = 3, shrinkage: float = 5.0) -> Predictions:
+    """Each review's `predicted_points`, from a ridge regression on all the words of its note.
+
+    The words are hashed into sparse vectors and the weights found by L-BFGS, so time and memory are
+    linear in the vocabulary. `shrinkage` is the weight of the penalty in labels. A note without
+    known words gets the intercept, and predictions stay within the range of the labels seen.
     """
     notes = labelled_notes(reviews, "points", folds)
-    used = notes.select(F.explode("words").alias("word"), F.lit(1).alias("n"))
-    vocabulary = commonest_words(used, words)
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        notes = checkpoint(vectorizer.transform(notes).drop("words"))
+    n_words = notes.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
+    notes = checkpoint(word_hasher(n_words, _MAX_SLOTS).transform(notes).drop("words"))
     labelled = notes.where(F.isnotnull("label"))
     ranges = labelled.groupBy("fold").agg(
         F.count("*").alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")
@@ -38,8 +34,10 @@ def predict_scores(
         lo = min((row.lo for row in seen), default=None)
         hi = max((row.hi for row in seen), default=None)
         held_out, guess = notes.where(F.col("fold") == fold), F.lit(lo)
-        if lo != hi and vocabulary:
-            ridge = LinearRegression(solver="normal", regParam=shrinkage / sum(r.n for r in seen))
+        if lo != hi and n_words:
+            penalty = shrinkage / sum(row.n for row in seen)
+            ridge = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False)
+            ridge.setTol(1e-3)
             held_out = ridge.fit(labelled.where(F.col("fold") != fold)).transform(held_out)
             guess = F.greatest(F.lit(lo), F.least("prediction", F.lit(hi)))
         guess = guess.cast("double").alias("predicted_points")

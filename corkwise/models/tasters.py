@@ -18,6 +18,7 @@ from corkwise.sources.scratch import checkpoint, scratch_table
 from corkwise.sources.tables import small_table
 
 _TOLERANCE = 1e-11
+_MAX_STEPS = 1000
 
 
 def taster_score_effects(
@@ -87,7 +88,9 @@ def _solve_iteratively(cells: DataFrame, tasters: DataFrame, penalty: float) ->
     state = state.selectExpr("taster_id", "n", "left residual", "0D effect", "0D direction")
     state = checkpoint(state)
     size = initial = previous = state.agg(F.sum(residual * scaled)).first()[0]
-    while size > _TOLERANCE**2 * initial:
+    for _ in range(_MAX_STEPS):
+        if size <= _TOLERANCE**2 * initial:
+            return state.select("taster_id", "effect")
         state = state.withColumn("direction", scaled + size / previous * direction)
         moved = Lookup(state.select("taster_id", "direction"), ["taster_id"]).join(cells)
         response = left_after_wineries(moved.withColumn("excess", F.col("n") * direction))
@@ -98,4 +101,4 @@ def _solve_iteratively(cells: DataFrame, tasters: DataFrame, penalty: float) ->
             {"effect": F.col("effect") + step * direction, "residual": residual - step * product}
         ).drop("left")
         previous, size = size, state.agg(F.sum(residual * scaled)).first()[0]
-    return state.select("taster_id", "effect")
+    raise RuntimeError(f"The taster effects did not converge in {_MAX_STEPS} steps")

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkwise.models.notes import commonest_words, words_of
+from corkwise.functions.hashing import FINGERPRINT, fingerprint
+from corkwise.models.notes import word_hasher, words_of
 from corkwise.operators.joins import lookup
 from corkwise.operators.tally import Tally
 from corkwise.sources.scratch import checkpoint
@@ -18,46 +20,36 @@ from corkwise.warehouse.model import Warehouse, geography
 # Where one price band ends and the next begins, in dollars.
 PRICE_BANDS = (15, 30, 60)
 
-# A flavour word varies between grapes at least this many times as much as chance would make it.
-_MIN_DISPERSION = 2.5
-# A grape with fewer different notes than this says too little about any word.
-_MIN_NOTES_PER_VARIETY = 20
+# A word whose use clearly depends on the grape weighs up to this many times as much. It gets half
+# of that where its chi-squared statistic is `_CLEAR_DEPENDENCE` standard deviations above chance.
+_GRAPE_BOOST = 10
+_CLEAR_DEPENDENCE = 5
 # Two words are one term if this share of the uses of each are side by side.
 _PHRASE_SHARE = 0.9
+_LEADING_WORDS = 8
+_MAX_SLOTS = 1 << 18
 
 
-def tasting_note_themes(
-    warehouse: Warehouse, themes: int = 12, terms: int = 1000, seed: int = 0
-) -> DataFrame:
+def tasting_note_themes(warehouse: Warehouse, themes: int = 12, seed: int = 0) -> DataFrame:
     """How many reviews have each theme, overall and per country, variety and price band.
 
-    No list of flavours is needed: a word counts as one if its use depends on the grape, which
-    stock phrases and praise do not. Notes are clustered by their flavour terms with spherical
-    k-means, and `terms` names a theme's leading ones. A null theme holds the notes without any.
+    Notes are clustered by all their words with spherical k-means, and `terms` names a theme's
+    leading ones. No list of flavours is needed: a word weighs most if it recurs without being
+    everywhere, and more still if its use depends on the grape, which stock phrases and praise do
+    not. A null theme holds the notes whose every word is in no other note, or in all.
 
     `facet` is `all`, `country`, `variety` or `price`. `share` is the theme's part of the reviews
     with that `value`, and `lift` is that share over the theme's share of all reviews.
     """
     spark = warehouse.reviews.sparkSession
     notes = warehouse.reviews.select(
-        "region_id", "variety_id", "price", words_of("description").alias("words")
+        "region_id",
+        "variety_id",
+        "price",
+        words_of("description").alias("words"),
+        fingerprint("variety_id", "description"),
     )
-    notes = checkpoint(notes).where(F.size("words") > 0)
-    shown = _join_phrases(notes, _flavour_words(notes, terms))
-    flavours = F.filter("words", lambda word: word.isin(list(shown)))
-    notes = notes.withColumn("flavours", F.array_sort(F.array_distinct(flavours))).drop("words")
-
-    themed, names = notes.withColumn("theme", F.lit(None).cast("int")), []
-    if shown:
-        notes = checkpoint(notes)
-        vectorizer = CountVectorizerModel.from_vocabulary(list(shown), "flavours", "features")
-        flavoured = notes.where(F.size("flavours") > 0)
-        kmeans = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="theme")
-        kinds = checkpoint(flavoured.groupBy("flavours").count())
-        model = kmeans.setWeightCol("count").fit(vectorizer.transform(kinds))
-        themed = model.transform(vectorizer.transform(flavoured)).drop("features")
-        themed = themed.unionByName(notes.where(F.size("flavours") == 0), allowMissingColumns=True)
-        names = [_leading_terms(centre, list(shown.values())) for centre in model.clusterCenters()]
+    themed, names = _cluster(notes.where(F.size("words") > 0), themes, seed)
 
     counts = Tally.of(_by_facet(themed, warehouse), "theme", "facet", "value")
     overall = dict(counts.cells.where("facet = 'all'").select("theme", "n").collect())
@@ -78,25 +70,44 @@ def tasting_note_themes(
     )
 
 
-def _flavour_words(notes: DataFrame, size: int) -> list[str]:
-    """The words whose frequency differs most between grapes, by a chi-squared test.
-
-    Copies of a note count once. Only the grapes that use a word are needed for its statistic.
-    """
-    different = notes.dropna(subset="variety_id").select("variety_id", "words").distinct()
-    different = checkpoint(different)
-    grapes = different.groupBy("variety_id").agg(F.count("*").alias("notes"))
-    grapes = checkpoint(grapes.where(F.col("notes") >= _MIN_NOTES_PER_VARIETY))
-    n_grapes, n_notes = grapes.agg(F.count("*"), F.sum("notes")).first()
-    if n_grapes < 2:
-        return []
+def _cluster(notes: DataFrame, themes: int, seed: int) -> tuple[DataFrame, list[str]]:
+    """The notes with their `theme`, and each theme's leading terms. Copies of a note count once."""
+    different = checkpoint(notes.dropDuplicates([FINGERPRINT]).select("variety_id", "words"))
+    weights = checkpoint(_word_weights(different))
+    hasher = word_hasher(weights.count(), _MAX_SLOTS)
+    slotted = hasher.transform(weights.withColumn("words", F.array("word")))
+    slots = slotted.groupBy(F.unwrap_udt("features").indices[0].alias("slot"))
+    slots = checkpoint(slots.agg(F.max(F.struct("weight", "word")).alias("top")).select("slot", "top.*"))
+    by_slot = dict(slots.where("weight > 0").select("slot", "weight").collect())
+    if not by_slot:
+        return notes.withColumn("theme", F.lit(None).cast("int")), []
+
+    scaling = Vectors.dense(Vectors.sparse(hasher.getNumFeatures(), by_slot).toArray())
+    scaler = ElementwiseProduct(scalingVec=scaling, inputCol="features", outputCol="weighted")
+    has_weight = F.array_max(F.unwrap_udt("weighted")["values"]) > 0
+    kmeans = KMeans(k=themes, seed=seed, distanceMeasure="cosine", featuresCol="weighted")
+    model = kmeans.fit(scaler.transform(hasher.transform(different)).where(has_weight))
+
+    weighted = scaler.transform(hasher.transform(notes))
+    themed = model.setPredictionCol("theme").transform(weighted.where(has_weight))
+    themed = themed.unionByName(weighted.where(~has_weight), allowMissingColumns=True)
+    return themed, _leading_terms(model.clusterCenters(), slots, different)
+
+
+def _word_weights(different: DataFrame) -> DataFrame:
+    """Every `word` with its `weight`. Only the grapes that use a word are needed to work it out."""
+    grapes = checkpoint(different.groupBy("variety_id").agg(F.count("*").alias("notes")))
+    n_grapes, n_notes = grapes.agg(F.count("*"), F.coalesce(F.sum("notes"), F.lit(1))).first()
     used = different.select("variety_id", F.explode(F.array_distinct("words")).alias("word"))
-    used = lookup(used.groupBy("variety_id", "word").count(), grapes, ["variety_id"], "inner")
-    rate = F.sum("count") / n_notes
+    used = lookup(used.groupBy("variety_id", "word").count(), grapes, ["variety_id"], "inner", True)
+
+    uses, freedom = F.sum("count"), max(n_grapes - 1, 1)
+    rate = uses / n_notes
     spread = F.sum(F.col("count") ** 2 / F.col("notes")) - n_notes * rate**2
-    dispersion = F.try_divide(spread, rate * (1 - rate) * (n_grapes - 1))
-    scored = used.groupBy("word").agg(dispersion.alias("n"))
-    return commonest_words(scored.where(F.col("n") >= _MIN_DISPERSION), size)
+    excess = (F.try_divide(spread, rate * (1 - rate)) - freedom) / (2 * freedom) ** 0.5
+    clarity = (F.greatest(excess, F.lit(0)) / _CLEAR_DEPENDENCE) ** 2
+    boost = 1 + (_GRAPE_BOOST - 1) * clarity / (1 + clarity)
+    return used.groupBy("word").agg((F.ln(uses) * -F.ln(rate) * boost).alias("weight"))
 
 
 def _join_phrases(notes: DataFrame, words: Sequence[str]) -> dict[str, str]:
@@ -125,9 +136,19 @@ def _join_phrases(notes: DataFrame, words: Sequence[str]) -> dict[str, str]:
     return shown
 
 
-def _leading_terms(centre: np.ndarray, terms: Sequence[str]) -> str:
-    leading = [i for i in np.argsort(-centre)[:5] if centre[i] >= centre.max() / 4]
-    return ", ".join(terms[i] for i in leading)
+def _leading_terms(centres: list[np.ndarray], slots: DataFrame, notes: DataFrame) -> list[str]:
+    leading = [
+        [int(i) for i in np.argsort(-centre)[:_LEADING_WORDS] if centre[i] >= centre.max() / 4]
+        for centre in centres
+    ]
+    wanted = slots.where(F.col("slot").isin([slot for each in leading for slot in each]))
+    words = dict(wanted.select("slot", "word").collect())
+    phrases = _join_phrases(notes, list(words.values())).values()
+    term = {word: phrase for phrase in phrases for word in phrase.split()}
+    return [
+        ", ".join(dict.fromkeys(term.get(words[slot], words[slot]) for slot in each))
+        for each in leading
+    ]
 
 
 def _by_facet(themed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -1,138 +1,144 @@
 """Predicting a review's grape variety from its tasting note."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.models.holdout import HeldOutQuality, Predictions
-from corkwise.models.notes import VOCABULARY_SIZE, commonest_words, labelled_notes
-from corkwise.session import max_broadcast_bytes
+from corkwise.models.notes import labelled_notes
+from corkwise.operators.joins import lookup
+from corkwise.session import max_broadcast_bytes, ship_package
 from corkwise.sources.scratch import checkpoint
-from corkwise.sources.tables import small_table
 
-_NOTES_PER_PRODUCT = 1024
-_MAX_BLOCK_VARIETIES = 4096
+# Every note is scored for every variety, so their list is broadcast, and must not be longer.
+_MAX_VARIETIES = 200_000
+_SCORES_AT_ONCE = 1 << 17
 
 
-class _Block(NamedTuple):
-    """The naive Bayes weights of some varieties; all arrays but `labels` start with a fold axis."""
+class _Model(NamedTuple):
+    """The sorted variety ids, their notes and words per fold's model, and the widespread words."""
 
     labels: np.ndarray
-    log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    notes: np.ndarray
+    words: np.ndarray
+    widespread: pa.Table
+    smoothing: float
 
 
-def predict_varieties(
-    reviews: DataFrame, folds: int = 5, smoothing: float = 1000.0, words: int = VOCABULARY_SIZE
-) -> Predictions:
+def predict_varieties(reviews: DataFrame, folds: int = 5, smoothing: float = 1000.0) -> Predictions:
     """Each review's `predicted_variety_id` and the model's `confidence` in it.
 
-    The model is multinomial naive Bayes. Every variety's word counts are topped up with
-    `smoothing` words of ordinary note language (Zhai and Lafferty, 2001), which keeps rare
-    varieties from winning by accident. One count serves all folds: a fold's model is the total
-    less its own share. Varieties compete in blocks small enough to broadcast, so there may be any
-    number of them.
+    The model is multinomial naive Bayes on all words. Every variety's word counts are topped up
+    with `smoothing` words of ordinary note language (Zhai and Lafferty, 2001), which keeps rare
+    varieties from winning by accident, and means that a word needs counts only for the varieties
+    that use it. The words that most varieties use are broadcast as far as the limit allows, the
+    others are joined to the notes, and all notes are scored in one pass.
     """
+    spark = reviews.sparkSession
+    ship_package(spark)
     notes = labelled_notes(reviews, "variety_id", folds)
     labelled = notes.where(F.isnotnull("label"))
-    count = F.count("*").alias("n")
-    note_counts = checkpoint(labelled.groupBy("label", "fold").agg(count))
+
+    def from_other_folds(amount: Column) -> Column:
+        return F.array(*[F.sum(amount * (F.col("fold") != k).cast("int")) for k in range(folds)])
+
+    totals = labelled.groupBy("label").agg(*map(from_other_folds, (F.lit(1), F.size("words"))))
+    totals = totals.orderBy("label").limit(_MAX_VARIETIES + 1).toArrow()
+    if len(totals) > _MAX_VARIETIES:
+        raise ValueError(f"Cannot choose among more than {_MAX_VARIETIES} varieties")
+
     used = labelled.select("label", "fold", F.explode("words").alias("word"))
-    word_counts = checkpoint(used.groupBy("label", "fold", "word").agg(count))
-    vocabulary = commonest_words(word_counts, words)
-
-    nothing = F.lit(-np.inf)
-    scored = notes.withColumns({"best": F.lit(0).cast("long"), "top": nothing, "all": nothing})
-    for number, block in enumerate(_blocks(note_counts, word_counts, vocabulary, folds, smoothing)):
-        # A checkpoint between blocks keeps an executor from needing more than one at a time.
-        scored = _compete(checkpoint(scored) if number else scored, vocabulary, block)
-
-    is_known = F.col("has_note") & (F.col("top") > nothing)
-    rows = scored.select(
-        "review_id",
-        "variety_id",
-        F.when(is_known, F.col("best")).alias("predicted_variety_id"),
-        F.when(is_known, F.exp(F.col("top") - F.col("all"))).alias("confidence"),
-        "label",
-    ).transform(checkpoint)
+    uses = used.groupBy("word", "label").agg(from_other_folds(F.lit(1)).alias("counts"))
+    uses = checkpoint(uses.groupBy("word").agg(F.collect_list(F.struct("label", "counts")).alias("uses")))
+    least = _fewest_varieties_to_broadcast(uses, folds)
+    widespread = uses.where(F.size("uses") >= least).toArrow()
+    model = _Model(totals[0].to_numpy(), *(_matrix(totals[i], folds) for i in (1, 2)), widespread, smoothing)
+
+    rows = _with_other_uses(notes, uses, least).mapInArrow(
+        partial(_predict, spark.sparkContext.broadcast(model)),
+        "review_id long, variety_id long, predicted_variety_id long, confidence double, label long",
+    )
+    rows = checkpoint(rows)
     return Predictions(rows.drop("label"), _quality(rows))
 
 
-def _blocks(
-    note_counts: DataFrame,
-    word_counts: DataFrame,
-    vocabulary: list[str],
-    folds: int,
-    smoothing: float,
-) -> Iterator[_Block]:
-    """The models of all folds, a bounded number of varieties at a time."""
-    spark = note_counts.sparkSession
-    positions = F.broadcast(small_table(spark, enumerate(vocabulary), "position int, word string"))
-    word_counts = word_counts.join(positions, "word").drop("word")
-
-    def from_other_folds(counts: pd.DataFrame, **axes: int) -> np.ndarray:
-        own = np.zeros((folds, *axes.values()))
-        own[tuple(counts[axis] for axis in ("fold", *axes))] = counts["n"]
-        return own.sum(axis=0) - own
-
-    overall = word_counts.groupBy("fold", "position").agg(F.sum("n").alias("n"))
-    ordinary = from_other_folds(overall.toArrow().to_pandas(), position=len(vocabulary)) + 1
-    ordinary = smoothing * ordinary / ordinary.sum(axis=1, keepdims=True)
-
-    bytes_per_variety = 8 * folds * (len(vocabulary) + 1)
-    size = min(max(max_broadcast_bytes(spark) // bytes_per_variety, 1), _MAX_BLOCK_VARIETIES)
-    every_label = remaining = note_counts.select("label").distinct()
-    while len(labels := remaining.orderBy("label").limit(size).toArrow()["label"].to_numpy()):
-        in_block = F.col("label").between(int(labels[0]), int(labels[-1]))
-        notes, used = (c.where(in_block).toArrow().to_pandas() for c in (note_counts, word_counts))
-        for counts in (notes, used):
-            counts["variety"] = np.searchsorted(labels, counts["label"])
-        seen = from_other_folds(used, position=len(vocabulary), variety=len(labels))
-        seen += ordinary[:, :, np.newaxis]
-        with np.errstate(divide="ignore"):
-            log_priors = np.log(from_other_folds(notes, variety=len(labels)))
-        yield _Block(labels, log_priors, np.log(seen / seen.sum(axis=1, keepdims=True)))
-        remaining = every_label.where(F.col("label") > int(labels[-1]))
-
-
-def _compete(notes: DataFrame, vocabulary: list[str], block: _Block) -> DataFrame:
-    """Update each note's `best` variety, its log score `top` and the log sum of `all` scores."""
-    model = notes.sparkSession.sparkContext.broadcast((vocabulary, *block))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, labels, log_priors, log_likelihoods = model.value
-        known_words = pa.array(known_words, pa.string())
-        for batch in batches:
-            for start in range(0, batch.num_rows, _NOTES_PER_PRODUCT):
-                part = batch.slice(start, _NOTES_PER_PRODUCT)
-                position = pc.index_in(pc.list_flatten(part["words"]), known_words)
-                note = pc.list_parent_indices(part["words"]).filter(position.is_valid())
-                present = np.zeros((part.num_rows, len(known_words)))
-                present[note.to_numpy(), position.drop_null().to_numpy()] = 1
-                fold = part["fold"].to_numpy()
-                scores = log_priors[fold]
-                for k, weights in enumerate(log_likelihoods):
-                    scores[fold == k] += present[fold == k] @ weights
-
-                top = scores.max(axis=1)
-                shift = np.where(np.isfinite(top), top, 0.0)
-                spread = np.exp(scores - shift[:, np.newaxis]).sum(axis=1)
-                wins = top > part["top"].to_numpy()
-                updated = {
-                    "best": np.where(wins, labels[scores.argmax(axis=1)], part["best"]),
-                    "top": np.maximum(top, part["top"]),
-                    "all": np.logaddexp(top + np.log(np.maximum(spread, 1.0)), part["all"]),
-                }
-                columns = [updated.get(name, part[name]) for name in part.schema.names]
-                yield pa.record_batch(columns, schema=part.schema)
-
-    return notes.mapInArrow(score, notes.schema)
+def _fewest_varieties_to_broadcast(uses: DataFrame, folds: int) -> int:
+    """Words used with at least this many varieties fit the broadcast limit together."""
+    size = F.sum(F.octet_length("word") + F.size("uses") * (12 + 8 * folds))
+    room = max_broadcast_bytes(uses.sparkSession)
+    for varieties, needed in sorted(uses.groupBy(F.size("uses")).agg(size).collect(), reverse=True):
+        room -= needed
+        if room < 0:
+            return varieties + 1
+    return 1
+
+
+def _with_other_uses(notes: DataFrame, uses: DataFrame, least: int) -> DataFrame:
+    """Add `others`: the uses of those of each note's words that are not broadcast."""
+    if least == 1:
+        return notes.withColumn("others", F.lit(None).cast(f"array<{dict(uses.dtypes)['uses']}>"))
+    each = notes.select("review_id", F.explode("words").alias("word"))
+    found = lookup(each, uses.where(F.size("uses") < least), ["word"], "inner")
+    others = found.groupBy("review_id").agg(F.collect_list("uses").alias("others"))
+    return notes.join(others, "review_id", "left")
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, folds: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists), float).reshape(-1, folds)
+
+
+def _predict(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model = shared.value
+    step = max(_SCORES_AT_ONCE // max(len(model.labels), 1), 1)
+    for batch in batches:
+        found = pc.index_in(batch["words"].values, model.widespread["word"])
+        batch = batch.append_column("found", pa.ListArray.from_arrays(batch["words"].offsets, found))
+        for fold in range(model.notes.shape[1]):
+            notes = batch.filter(pc.equal(batch["fold"], fold))
+            for start in range(0, len(notes), step):
+                part = notes.slice(start, step)
+                columns = [part["review_id"], part["variety_id"], *_best(model, fold, part), part["label"]]
+                names = ["review_id", "variety_id", "predicted_variety_id", "confidence", "label"]
+                yield pa.record_batch(columns, names)
+
+
+def _best(model: _Model, fold: int, notes: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    """The likeliest variety of each note, and its posterior probability."""
+    if not model.notes[:, fold].any():
+        return pa.nulls(len(notes), pa.int64()), pa.nulls(len(notes), pa.float64())
+    found = notes["found"].flatten()
+    rows, words = np.unique(found.drop_null(), return_inverse=True)
+    owners = np.asarray(notes["found"].value_parent_indices().filter(found.is_valid()))
+    present = np.zeros((len(notes), len(rows)))
+    present[owners, words] = 1
+    scores = present @ _evidence(model, fold, model.widespread["uses"].take(rows).combine_chunks())
+    others = notes["others"]
+    np.add.at(scores, np.asarray(others.value_parent_indices()), _evidence(model, fold, others.flatten()))
+    with np.errstate(divide="ignore"):
+        scores += np.log(model.notes[:, fold])
+
+    confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+    is_blank = ~np.asarray(notes["has_note"])
+    return pa.array(model.labels[scores.argmax(axis=1)], mask=is_blank), pa.array(confidence, mask=is_blank)
+
+
+def _evidence(model: _Model, fold: int, uses: pa.ListArray) -> np.ndarray:
+    """For some words and each variety, the log of how much likelier it is there than at large."""
+    entries, sizes = uses.flatten(), model.words[:, fold]
+    counts = np.zeros((len(uses), len(model.labels)))
+    cells = np.asarray(uses.value_parent_indices()), model.labels.searchsorted(entries.field("label"))
+    counts[cells] = _matrix(entries.field("counts"), model.words.shape[1])[:, fold]
+    overall = counts.sum(axis=1, keepdims=True)
+    relative = counts * sizes.sum() / np.maximum(overall, 1)
+    # A word that this fold's model has never seen says nothing.
+    return (overall > 0) * np.log((relative + model.smoothing) / (sizes + model.smoothing))
 
 
 def _quality(rows: DataFrame) -> HeldOutQuality:

@@ -62,7 +62,7 @@ def test_score_model_beats_the_mean(warehouse, reviews):
     assert fitted.quality[2:] == pytest.approx((labels.count(), error, labels.std(ddof=0)))
 
 
-def test_variety_model_beats_the_commonest_variety_in_any_number_of_blocks(warehouse, reviews):
+def test_variety_model_beats_the_commonest_variety_whatever_is_broadcast(warehouse, reviews):
     fitted = predict_varieties(warehouse.reviews)
     result, labels = by_review(fitted.rows), reviews.variety_id[has_note(reviews)].dropna()
     assert result.predicted_variety_id.isin(labels).equals(has_note(reviews))
@@ -71,10 +71,25 @@ def test_variety_model_beats_the_commonest_variety_in_any_number_of_blocks(wareh
     commonest = labels.value_counts(normalize=True).max()
     assert accuracy >= commonest + 0.35
     assert fitted.quality[2:] == pytest.approx((len(labels), accuracy, commonest))
-    with settings(warehouse.reviews.sparkSession, {MAX_BROADCAST_BYTES: "1000000"}):
+    with settings(warehouse.reviews.sparkSession, {MAX_BROADCAST_BYTES: "100000"}):
         assert_same_rows(predict_varieties(warehouse.reviews).rows, fitted.rows)
 
 
+def test_the_signal_may_lie_in_the_rarest_words_of_a_large_vocabulary(spark):
+    chance, records = random.Random(0), []
+    for review_id in range(6000):
+        grape, points = review_id % 200, 80 + chance.randrange(20)
+        fillers = [f"filler{chance.randrange(10_000)}" for _ in range(12)]
+        own = [f"{'long' * 20}{grape}x{i}" for i in chance.sample(range(12), 3)]
+        praise = [f"praise{points}x{i}" for i in chance.sample(range(100), 5)]
+        note = " ".join(fillers + own + praise)
+        records.append(dict(review_id=review_id, description=note, points=points, variety_id=grape))
+    stored = table(spark, "reviews", records)
+    variety, score = predict_varieties(stored).quality, predict_scores(stored).quality
+    assert variety.held_out >= variety.baseline + 0.5
+    assert score.held_out <= 0.65 * score.baseline
+
+
 @pytest.mark.parametrize(
     "predict, group, target",
     [
@@ -180,3 +195,18 @@ def test_themes_recover_planted_flavours(spark, tmp_path):
     assert list(by_variety.lift) == pytest.approx([301 / 150] * 2)
     assert sorted(found[found.facet == "all"].review_count) == [1, 150, 150]
     assert list(found[found.facet == "price"].value) == ["15 to under 30"] * 2
+
+
+@pytest.mark.parametrize("terms_per_theme", [4, 600])
+def test_themes_need_neither_several_grapes_nor_few_terms(spark, tmp_path, terms_per_theme):
+    chance, records = random.Random(0), []
+    for review_id in range(1200):
+        theme = ("berry", "stone")[review_id % 2]
+        picks = chance.sample(range(terms_per_theme), 3 + terms_per_theme // 30)
+        note = "A wine with " + ", ".join(f"{theme}{pick}" for pick in picks)
+        price = Decimal(10 + 10 * (review_id % 2))
+        records.append(dict(review_id=review_id, variety_id=1, description=note, price=price))
+    warehouse = read_warehouse(spark, write_tables(tmp_path, reviews=records))
+    found = tasting_note_themes(warehouse, themes=2).where("facet = 'price'")
+    expected = [("berry", "0 to under 15", 600), ("stone", "15 to under 30", 600)]
+    assert_same_rows(found.select(F.left("terms", F.lit(5)), "value", "review_count"), expected)
