@@ -1,12 +1,10 @@
 """A confidence band for a least-squares line, from refitting it on resampled rows.
 
 This is the Poisson bootstrap: a resample holds each row Poisson(1) times, hence a cell of n rows
-Poisson(n) times, so one pass over the cells serves all resamples. Each cell seeds its own draws,
-which makes the band independent of how the cells are partitioned.
+Poisson(n) times, so one pass over the cells serves all resamples. Cells are grouped, ordered and
+seeded by their hashes, which makes the band independent of how they are partitioned.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +14,8 @@ from corkwise.operators.regression import fit_trend
 from corkwise.operators.tally import Tally
 
 _SUMS = ("n", "sx", "sy", "sxx", "sxy")
+_CELLS_PER_GROUP = 20_000
+_CELLS_PER_DRAW = 2000
 
 
 def bootstrap_band(
@@ -48,21 +48,22 @@ def bootstrap_band(
 
 
 def _draw_resamples(centred: DataFrame, resamples: int) -> DataFrame:
-    """Per partition and `resample`: the sums over the drawn rows, and their extreme `dx`."""
+    """Per group of cells and `resample`: the sums over the drawn rows, and their extreme `dx`."""
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(cells: pa.Table) -> pa.Table:
         sums = np.zeros((len(_SUMS), resamples))
         lowest, highest = np.full(resamples, np.inf), np.full(resamples, -np.inf)
-        for batch in batches:
-            for dx, dy, n, cell_seed in zip(*batch.to_pydict().values()):
-                drawn = np.random.default_rng(cell_seed % 2**64).poisson(n, resamples)
-                sums += np.outer((1.0, dx, dy, dx * dx, dx * dy), drawn)
-                np.minimum(lowest, dx, out=lowest, where=drawn > 0)
-                np.maximum(highest, dx, out=highest, where=drawn > 0)
-        yield pa.record_batch([np.arange(resamples), *sums, lowest, highest], ["resample", *names])
+        for batch in cells.sort_by("cell_seed").combine_chunks().to_batches(_CELLS_PER_DRAW):
+            dx, dy, n, seeds = (batch[name].to_numpy() for name in ("dx", "dy", "n", "cell_seed"))
+            drawn = np.random.default_rng(seeds.view(np.uint64)).poisson(n, (resamples, len(n)))
+            sums += np.array([np.ones(len(n)), dx, dy, dx * dx, dx * dy]) @ drawn.T
+            lowest = np.minimum(lowest, np.where(drawn > 0, dx, np.inf).min(axis=1))
+            highest = np.maximum(highest, np.where(drawn > 0, dx, -np.inf).max(axis=1))
+        return pa.table([np.arange(resamples), *sums, lowest, highest], ["resample", *names])
 
     names = (*_SUMS, "lowest", "highest")
-    return centred.mapInArrow(draw, ", ".join(["resample long", *(f"{c} double" for c in names)]))
+    groups = centred.groupBy(F.pmod("cell_seed", F.lit(1 + centred.count() // _CELLS_PER_GROUP)))
+    return groups.applyInArrow(draw, ", ".join(["resample long", *(f"{c} double" for c in names)]))
 
 
 def _fit_each_resample(partial_sums: DataFrame) -> DataFrame:
