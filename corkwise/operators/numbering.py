@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkwise.operators.joins import lookup
+from corkwise.operators.joins import equi_join, lookup
 from corkwise.session import max_group_rows, shuffle_partitions
 from corkwise.sources.scratch import checkpoint
 
@@ -43,6 +43,23 @@ def with_row_number(
     return _with_range_offsets(ranged, sizes, by).select(*rows.columns, number.alias(name))
 
 
+def with_neighbour(
+    rows: DataFrame, value: str, step: int, order: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Add each row's `place` in its group, from 1, and as `neighbour` the value `step` places on.
+
+    `order` must tell a group's rows apart. A large group is numbered in ranges and joined to itself.
+    """
+    rows = checkpoint(rows)
+    if not has_large_group(rows, by):
+        group = Window.partitionBy(*by).orderBy(*order)
+        place = F.row_number().over(group).cast("long")
+        return rows.withColumns({"place": place, "neighbour": F.lead(value, step).over(group)})
+    placed = with_row_number(rows, "place", order, by)
+    moved = placed.select(*by, (F.col("place") - step).alias("place"), F.col(value).alias("neighbour"))
+    return equi_join(placed, checkpoint(moved), [*by, "place"], "left", nulls_match=True)
+
+
 def with_running_total(
     rows: DataFrame,
     weight: str,

@@ -1,14 +1,18 @@
 """Reports that cover every region, country or winery in one run. Members are told apart by key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkwise.functions.money import exact_mean
 from corkwise.operators.joins import lookup
+from corkwise.operators.quantiles import quantiles
 from corkwise.operators.ranking import top_k_per_group, with_rank
 from corkwise.operators.tally import Tally
 from corkwise.warehouse.model import Warehouse, geography
 
+# A year from 1900 to 2099 that stands as a word of its own.
+_VINTAGE = "(?<![^ ])(?:19|20)[0-9]{2}(?![^ ])"
+
 
 def top_varieties_every_region(warehouse: Warehouse, k: int = 5) -> DataFrame:
     """Each region's `k` most reviewed varieties, with their share of all its reviews."""
@@ -108,3 +112,29 @@ def _placed(warehouse: Warehouse, rows: DataFrame, *columns: str) -> DataFrame:
     """The rows whose region leads to a country, with the named columns of `geography`."""
     places = geography(warehouse).select(*dict.fromkeys(("region_id", *columns)))
     return lookup(rows, places, ["region_id"], "inner")
+
+
+def vintage_chart(warehouse: Warehouse) -> DataFrame:
+    """The scored reviews of every region by vintage, which is the first year in their title.
+
+    Each vintage has its mean score and median price, and a rank in its region that ties share.
+    """
+    vintage = F.regexp_extract("title", _VINTAGE, 0).try_cast("int").alias("vintage")
+    dated = warehouse.reviews.select("region_id", vintage, "points", "price")
+    by = ["region_id", "vintage"]
+    counts = dated.dropna(subset=[*by, "points"]).groupBy(*by, "price")
+    prices = Tally.from_counts(counts.agg(F.count("*").alias("n"), F.sum("points").alias("total")))
+    vintages = prices.cells.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    vintages = vintages.join(quantiles(prices, "price", {"median": 0.5}, by), by, "left")
+    # A region has at most 200 vintages. Means are ranked as decimals, which tell all of them apart.
+    region = Window.partitionBy("region_id")
+    best_first = region.orderBy((F.col("total").cast("decimal(38,22)") / F.col("n")).desc())
+    return vintages.join(warehouse.regions, "region_id").select(
+        *by,
+        F.col("name").alias("region"),
+        F.col("n").alias("review_count"),
+        (F.col("total") / F.col("n")).alias("avg_points"),
+        F.col("median").alias("median_price"),
+        (F.sum("total").over(region) / F.sum("n").over(region)).alias("region_avg_points"),
+        F.rank().over(best_first).alias("vintage_rank"),
+    )

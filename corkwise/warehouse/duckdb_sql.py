@@ -13,7 +13,7 @@ from corkwise.functions.duckdb_sql import (
     strict_points,
     strict_price,
 )
-from corkwise.schemas import WAREHOUSE_SCHEMAS
+from corkwise.schemas import CONTENT_COLUMNS, WAREHOUSE_SCHEMAS
 
 
 def _staged(table: str) -> str:
@@ -285,3 +285,59 @@ ORPHAN_KEYS = "\nUNION ALL ".join(
     f" WHERE {column} IS NOT NULL GROUP BY {column}"
     for table, column, parent in _LINKS
 )
+
+VINTAGE_CHART = """
+WITH dated AS (
+    SELECT region_id, name AS region, points, price, CAST(list_filter(
+        string_split(title, ' '), lambda word: regexp_full_match(word, '(19|20)[0-9][0-9]')
+    )[1] AS INT) AS vintage
+    FROM reviews JOIN regions USING (region_id) WHERE points IS NOT NULL)
+SELECT region_id, vintage, region, count(*) AS review_count, avg(points) AS avg_points,
+    median(CAST(price AS DOUBLE)) AS median_price,
+    sum(sum(points)) OVER own / sum(count(*)) OVER own AS region_avg_points,
+    CAST(rank() OVER (own ORDER BY avg(points) DESC) AS INT) AS vintage_rank
+FROM dated WHERE vintage IS NOT NULL GROUP BY region_id, vintage, region
+WINDOW own AS (PARTITION BY region_id)"""
+
+
+def _survivors(table: str, parent: str | None = None) -> str:
+    own, *_, link = WAREHOUSE_SCHEMAS[table].names
+    above = "above.survivor" if parent else "0"
+    joined = f"LEFT JOIN merged_{parent} AS above USING ({link})" if parent else ""
+    return f"""
+    merged_{table} AS (
+        SELECT {own}, CASE WHEN name IS NULL OR {above} IS NULL THEN {own}
+            ELSE min({own}) OVER (PARTITION BY {key('name')}, {above}) END AS survivor
+        FROM {table} {joined})"""
+
+
+REPAIR_WAREHOUSE = f"""
+WITH {_survivors('countries')}, {_survivors('provinces', 'countries')},
+    {_survivors('regions', 'provinces')}, {_survivors('varieties')}, {_survivors('tasters')},
+    {_survivors('wineries')}
+SELECT min(review_id) AS review_id, title, description, points, price, designation,
+    r.survivor AS region_id, v.survivor AS variety_id, t.survivor AS taster_id,
+    w.survivor AS winery_id, count(*) AS copies
+FROM reviews
+LEFT JOIN merged_regions AS r USING (region_id) LEFT JOIN merged_varieties AS v USING (variety_id)
+LEFT JOIN merged_tasters AS t USING (taster_id) LEFT JOIN merged_wineries AS w USING (winery_id)
+GROUP BY ALL"""
+
+_CHANGES = ", ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER earlier THEN '{c}' END" for c in CONTENT_COLUMNS
+)
+_BY_PUBLICATION = "earlier AS (PARTITION BY id ORDER BY published_at NULLS FIRST)"
+
+REVIEW_VERSION_HISTORY = f"""
+WITH counted AS (
+        SELECT * FROM review_feed WHERE {VALID_ID}
+        QUALIFY delivery_id = max(delivery_id) OVER (PARTITION BY id, published_at)),
+    compared AS (
+        SELECT *, CASE WHEN row_number() OVER earlier > 1 THEN concat_ws(',', {_CHANGES}) END
+            AS changed_columns
+        FROM counted WINDOW {_BY_PUBLICATION})
+SELECT id, CAST(row_number() OVER earlier AS INT) AS version_no, delivery_id,
+    published_at AS valid_from, lead(published_at) OVER earlier AS valid_to,
+    lead(delivery_id) OVER earlier IS NULL AS is_current, title,
+    {strict_points()} AS points, {strict_price()} AS price, changed_columns
+FROM compared WHERE changed_columns IS DISTINCT FROM '' WINDOW {_BY_PUBLICATION}"""

@@ -13,7 +13,7 @@ from corkwise.session import map_concurrently
 from corkwise.sources.scratch import scratch_folder
 from corkwise.sources.tables import read_table, with_origin
 from corkwise.sources.versioned import VersionedTable, write_parquet
-from corkwise.warehouse import breakdowns, constraints, dimensions, load, reports
+from corkwise.warehouse import breakdowns, constraints, dimensions, history, load, repair, reports
 from corkwise.warehouse.branches import Branch
 from corkwise.warehouse.database import ReviewDatabase
 from corkwise.warehouse.dimensions import Dimension
@@ -113,6 +113,18 @@ def append_feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("review_id", "delivery_id", "points", "price", *NAME_COLUMNS)
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the stored warehouse without repeats or dangling keys; return its reviews."""
+    store = load.WarehouseStore(spark, scratch_folder(spark, "warehouse"))
+    return repair.repair(read_warehouse(spark, data_dir), store)
+
+
+def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each review in the feed, with when it was valid and what changed."""
+    table = VersionedTable(spark, scratch_folder(spark, "review_versions"))
+    return table.replace(history.version_history(read_table(spark, data_dir, "review_feed")))
+
+
 def flatten_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored warehouse as one wide table and return it."""
     export = VersionedTable(spark, scratch_folder(spark, "wide_reviews"))
@@ -189,6 +201,11 @@ def namesake_wineries(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.namesake_wineries(read_warehouse(spark, data_dir))
 
 
+def vintage_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region's vintages with their mean score, median price and rank."""
+    return breakdowns.vintage_chart(read_warehouse(spark, data_dir))
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.drop_corrupt_ids(read_table(spark, data_dir, "raw_reviews"))
 
