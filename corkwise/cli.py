@@ -10,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from corkwise.analysis.charts import PRICE_CAP, Segment
-from corkwise.plans.chart_job import ChartWriteError, write_chart_tables
+from corkwise.plans.chart_job import ChartWriteError, clean_export, write_chart_tables
 from corkwise.plans.warehouse_job import (
     ReportSettings,
     load_and_report,
@@ -18,16 +18,17 @@ from corkwise.plans.warehouse_job import (
     run_reports,
 )
 from corkwise.session import build_session
-from corkwise.sources.exports import watch_exports
+from corkwise.sources.exports import ExportLayoutError, watch_exports
 from corkwise.sources.tables import read_table, stream_table, with_origin
 from corkwise.sources.versioned import VersionedTable
 from corkwise.streaming.current import CurrentVersions, WineryLeaders
 from corkwise.streaming.ingest import ExportIngest, ReviewDeduplicator, WarehouseLoader
 from corkwise.streaming.summaries import DailyLoadMonitor, ValueByCountry
 from corkwise.warehouse.constraints import BrokenConstraintError, check_constraints, enforce
-from corkwise.warehouse.database import ReviewDatabase
+from corkwise.warehouse.database import ReviewDatabase, UnusableTargetError
 from corkwise.warehouse.load import WarehouseStore
 from corkwise.warehouse.model import flatten
+from corkwise.warehouse.repair import repair
 
 log = logging.getLogger("corkwise")
 
@@ -42,6 +43,14 @@ _STREAMING_JOBS = {
     "monitor": DailyLoadMonitor,
 }
 
+_EXPECTED_ERRORS = (
+    FileNotFoundError,
+    BrokenConstraintError,
+    ChartWriteError,
+    ExportLayoutError,
+    UnusableTargetError,
+)
+
 # Adds a subcommand, given its name and the function that carries it out.
 _AddCommand = Callable[[str, Callable[[Namespace], None]], ArgumentParser]
 
@@ -53,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileNotFoundError, BrokenConstraintError, ChartWriteError) as error:
+    except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -73,7 +82,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _load(options: Namespace) -> None:
     """Rebuild the warehouse from a folder of CSV exports."""
     spark = _session(options)
-    load_warehouse(spark, options.exports, options.database, options.location)
+    load_warehouse(spark, options.exports, options.database, options.location, options.keep_others)
 
 
 def _load_and_report(options: Namespace) -> None:
@@ -117,10 +126,27 @@ def _flatten(options: Namespace) -> None:
     _deliver(flatten(_store(options).read()), options.output)
 
 
+def _repair(options: Namespace) -> None:
+    """Merge a loaded warehouse's repeated members and reviews, and clear its dangling keys."""
+    store = _store(options)
+    log.info("%d reviews remain", repair(store.read(), store).count())
+    _publish(store, options.database)
+
+
+def _clean(options: Namespace) -> None:
+    """Clean a folder of CSV exports of any layout and write the table `reviews`."""
+    dialect = options.separator, options.encoding
+    clean = clean_export(_session(options), options.exports, *dialect, options.output)
+    _deliver(clean, f"{options.output}/reviews")
+
+
 def _charts(options: Namespace) -> None:
     """Clean a folder of CSV exports and write the five chart tables."""
     spark, segment = _session(options), Segment(options.country, options.grape)
-    write_chart_tables(spark, options.exports, options.output, segment, options.cap).show(5, False)
+    dialect = {"separator": options.separator, "encoding": options.encoding}
+    write_chart_tables(
+        spark, options.exports, options.output, segment, options.cap, options.points, **dialect
+    ).show(truncate=False)
 
 
 def _watch(options: Namespace) -> None:
@@ -211,15 +237,17 @@ def _add_warehouse_commands(add: _AddCommand) -> None:
         command.add_argument("exports", help="folder of CSV exports")
         command.add_argument("database", help="catalog database to drop and recreate")
         command.add_argument("--location", help="folder for the warehouse's files")
+    load.add_argument("--keep-others", action="store_true", help="allow and keep unrelated tables")
 
     report, check, wide = add("report", _report), add("check", _check), add("flatten", _flatten)
     append, compact = add("append", _append), add("compact", _compact)
-    for command in (report, check, wide, append, compact):
+    mend = add("repair", _repair)
+    for command in (report, check, wide, append, compact, mend):
         command.add_argument("location", help="folder with the warehouse's files")
     wide.add_argument("output", help="folder for the wide table")
     append.add_argument("data_dir", help="folder with the table review_feed")
     append.add_argument("label", help="name of the delivery, such as 2024-03")
-    for command in (append, compact):
+    for command in (append, compact, mend):
         command.add_argument("--database", help="catalog database to bring up to date")
 
     for command in (both, report):
@@ -230,9 +258,13 @@ def _add_warehouse_commands(add: _AddCommand) -> None:
 
 
 def _add_other_commands(add: _AddCommand) -> None:
-    charts = add("charts", _charts)
-    charts.add_argument("exports", help="folder of CSV exports")
-    charts.add_argument("output", help="folder for the chart tables")
+    clean, charts = add("clean", _clean), add("charts", _charts)
+    for command in (clean, charts):
+        command.add_argument("exports", help="folder of CSV exports")
+        command.add_argument("output", help="folder for the tables")
+        command.add_argument("--separator", default=";", help="character between fields")
+        command.add_argument("--encoding", default="ISO-8859-1", help="such as UTF-8")
+    charts.add_argument("--points", action="store_true", help="also write the single points")
     charts.add_argument("--country", default=Segment.country, help="country of the segment")
     charts.add_argument("--grape", default=Segment.grape, help="pattern for its varieties")
     charts.add_argument("--cap", type=float, default=PRICE_CAP, help="highest price charted")

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from corkwise.analysis import charts
 from corkwise.analysis.charts import PRICE_CAP, Segment
-from corkwise.analysis.cleaning import CleanReviews
+from corkwise.analysis.cleaning import CleanReviews, clean_reviews, type_extra_columns
 from corkwise.analysis.imputation import cleaning_summary, summary_columns
+from corkwise.analysis.prices import point_layers
 from corkwise.operators.tally import Tally
 from corkwise.session import map_concurrently
 from corkwise.sources.exports import read_for_analysis
-from corkwise.sources.tables import small_table
+from corkwise.sources.scratch import scratch_folder
+from corkwise.sources.tables import small_table, union_all
 from corkwise.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+POINT_LAYERS = ("segment_strip", "segment_outlier", "taster_outlier")
+
 
 class ChartWriteError(RuntimeError):
     """Some chart tables could not be written; `failures` says why. The others were written."""
@@ -37,41 +41,82 @@ class _Chart(NamedTuple):
     headline: str
 
 
+def read_reviews(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    separator: str = ";",
+    encoding: str = "ISO-8859-1",
+) -> DataFrame:
+    """The exports' records by their headers. Overlong ones go to the table `overlong_records`."""
+    set_aside = VersionedTable(spark, f"{output_folder}/overlong_records")
+    raw = read_for_analysis(spark, input_folder, set_aside, separator, encoding)
+    log.info("Set %d records with too many fields aside", set_aside.read().count())
+    return type_extra_columns(raw.drop("source_file"))
+
+
+def clean_export(
+    spark: SparkSession,
+    input_folder: str,
+    separator: str = ";",
+    encoding: str = "ISO-8859-1",
+    output_folder: str | None = None,
+) -> DataFrame:
+    """Read exports of any layout and return their analysis table, further columns included."""
+    output_folder = output_folder or scratch_folder(spark, "export")
+    return clean_reviews(read_reviews(spark, input_folder, output_folder, separator, encoding))
+
+
 def write_chart_tables(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
     segment: Segment = Segment(),
     cap: float = PRICE_CAP,
+    with_points: bool = False,
+    **dialect: str,
 ) -> DataFrame:
     """Clean the exports and replace the five chart tables, each a `VersionedTable` of its name.
 
-    The exports are parsed once; every chart is computed from the same tally. Returns for each
+    The exports are parsed once, with any `separator` and `encoding` given, and every chart is
+    computed from the same tally. `with_points` also writes the `POINT_LAYERS`. Returns for each
     chart its rows, the clean reviews behind it and one headline figure.
     """
-    raw = read_for_analysis(spark, input_folder).drop("source_file")
+    raw = read_reviews(spark, input_folder, output_folder, **dialect)
     clean = CleanReviews.of(raw, "country", "taster_name", *summary_columns(segment))
     log.info("Cleaned the reviews: %s", cleaning_summary(clean, cap).first().asDict())
     tally, wanted = clean.tally, _charts(cap)
+    layers = point_layers(clean, segment, cap) if with_points else {}
     failures = {}
 
     def write(name: str) -> tuple | None:
-        chart = wanted[name]
+        chart = wanted.get(name)
         try:
             target = VersionedTable(spark, f"{output_folder}/{name}")
-            written = target.replace(chart.table(tally))
+            written = target.replace(chart.table(tally) if chart else layers[name])
         except Exception as error:
             log.exception("Could not write the chart table %s", name)
             failures[name] = error
             return None
+        if not chart:
+            return None
         rows, headline = written.selectExpr("count(*)", chart.headline).first()
         return name, rows, chart.reviews(tally).row_total(), headline
 
-    summaries = map_concurrently(spark, write, wanted)
+    summaries = map_concurrently(spark, write, [*wanted, *layers])
     if failures:
         raise ChartWriteError(failures)
     schema = "chart string, row_count long, review_count long, headline double"
-    return small_table(spark, summaries, schema)
+    return small_table(spark, filter(None, summaries), schema)
+
+
+def read_point_layers(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The written point layers as one table, with null in the columns that a layer lacks."""
+    layers = union_all(
+        VersionedTable(spark, f"{output_folder}/{name}").read().withColumn("layer", F.lit(name))
+        for name in POINT_LAYERS
+    )
+    return layers.select("layer", "taster", "title", "points", "price", "side", "x_offset")
 
 
 def _charts(cap: float) -> dict[str, _Chart]:

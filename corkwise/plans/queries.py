@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkwise.plans.chart_job import write_chart_tables
+from corkwise.plans.chart_job import read_point_layers, write_chart_tables
 from corkwise.plans.warehouse_job import load_and_report, load_warehouse, stack_reports
 from corkwise.schemas import RAW_COLUMNS
 from corkwise.sources.archive import restore_exports
@@ -50,5 +50,12 @@ def csv_to_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_chart_tables(spark, exports, scratch_folder(spark, "charts"))
 
 
+def csv_to_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the exports, write the charts with their single points, and return the points."""
+    output = scratch_folder(spark, "charts")
+    write_chart_tables(spark, restore_exports(spark, data_dir), output, with_points=True)
+    return read_point_layers(spark, output)
+
+
 def _new_target(spark: SparkSession) -> tuple[str, str]:
     return f"reviews_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse")

@@ -1,5 +1,6 @@
 """The CSV readers agree with Python's `csv` module, record for record."""
 
+import csv
 import math
 import random
 import re
@@ -7,11 +8,14 @@ from collections import Counter
 
 import pytest
 
+from corkwise.analysis.cleaning import UNKNOWN
 from corkwise.functions.parsing import MISSING_TOKENS
+from corkwise.plans.chart_job import clean_export
 from corkwise.plans.queries import read_csv_for_analysis, read_csv_staging
 from corkwise.quality.queries import csv_file_audit
+from corkwise.schemas import CONTENT_COLUMNS, RAW_COLUMNS
 from corkwise.sources.archive import read_as_archive, restore_exports
-from corkwise.sources.exports import read_for_analysis, read_staging_records
+from corkwise.sources.exports import ExportLayoutError, read_for_analysis, read_staging_records
 from corkwise.sources.versioned import VersionedTable
 from corkwise.streaming.queries import stream_csv_ingest
 from tests.plain_csv import contents, records, staged
@@ -104,14 +108,57 @@ def test_archive_round_trip(spark, data_dir):
     assert dict(rows(packed.select("file_id", "content"))) == contents(data_dir)
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
-    lines = [f'{i};US;"one\ntwo; ""three"""' + ";" * 11 for i in range(300)]
+@pytest.mark.parametrize("note", ['one\ntwo; "three"', 'one\r\n";"\r\n\r\n' + "two\r\n" * 70])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, note):
+    quoted = note.replace('"', '""')
+    lines = [f'{i};5" pot;"{quoted}";"{quoted}"' + ";" * 10 for i in range(200)]
     (tmp_path / "big.csv").write_bytes(export_bytes(*lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "257"}):
+    limits = {
+        "spark.sql.files.maxPartitionBytes": str(5 * len(lines[0]) - 9),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, limits):
         read = read_staging_records(spark, str(tmp_path))
-        assert read.selectExpr("spark_partition_id()").distinct().count() > 30
-        expected = [(str(i), 'one\ntwo; "three"', "loadable") for i in range(300)]
-        assert_same_rows(read.select("id", "description", "status"), expected)
+        assert read.select("source_offset").distinct().count() > 30
+        assert read.selectExpr("spark_partition_id()").distinct().count() >= 8
+        expected = [(str(i), '5" pot', note, note, "loadable") for i in range(200)]
+        assert_same_rows(read.select(*RAW_COLUMNS[:4], "status"), expected)
+
+
+@pytest.mark.parametrize("other_note", ["plain", '"quoted\r\nbreak"'])
+def test_only_crlf_ends_a_record_and_no_record_is_lost(spark, tmp_path, other_note):
+    bare_line_feeds = "1;;a\nb" + ";" * 11 + "Alto\nSur"
+    odd = [bare_line_feeds, "2" + ";" * 21_000, "   ", HEADER, f"3;;{other_note}" + ";" * 11]
+    (tmp_path / "a.csv").write_bytes(export_bytes(*odd[:3]))
+    (tmp_path / "b.csv").write_bytes(export_bytes(*odd))
+    expected = [
+        *2 * [("1", "a\nb", "Alto\nSur", "loadable")],
+        *2 * [("2", "", "", "too_many_fields"), ("   ", "", "", "too_few_fields")],
+        ("ID", "description", "winery", "corrupt_id"),
+        ("3", other_note.strip('"'), "", "loadable"),
+    ]
+    read = read_staging_records(spark, str(tmp_path))
+    assert_same_rows(read.select("id", "description", "winery", "status"), expected)
+    ids = [(row[0],) for row in expected if row[0] != "2"]
+    assert_same_rows(read_for_analysis(spark, str(tmp_path)).select("id"), ids)
+
+
+@pytest.mark.parametrize(
+    "separator, encoding, line_end", [(",", "UTF-8", "\n"), ("|", "UTF-16LE", "\r\n")]
+)
+def test_other_layouts_are_cleaned_alike(spark, tmp_path, separator, encoding, line_end):
+    note = f'Ñ{separator} "q"{line_end}€'
+    header = ["Lot no.", *reversed(CONTENT_COLUMNS), "area"]
+    review = {"description": note, "points": "90", "price": "20"}
+    extras = [("1", "north"), ("1.0", "north"), ("", "7"), ("2", "N/A")]
+    with open(tmp_path / "a.csv", "w", encoding=encoding, newline="") as file:
+        writer = csv.DictWriter(file, header, delimiter=separator, lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows({"Lot no.": lot, "area": area, **review} for lot, area in extras)
+    clean = clean_export(spark, str(tmp_path), separator, encoding)
+    expected = [(note, "north", 1.0), (note, "7", None), (note, UNKNOWN, 2.0)]
+    assert clean.columns == [*CONTENT_COLUMNS, "area", "lot no."]
+    assert_same_rows(clean.select("description", "area", "`lot no.`"), expected)
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -125,10 +172,10 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert rows(read.select("id", "price", "winery")) == [("1", 20.0, "w")] * 2
 
 
-def test_an_unknown_header_is_an_error(spark, tmp_path):
+def test_a_header_without_a_needed_column_is_an_error(spark, tmp_path):
     header = HEADER.replace("price", "x")
     (tmp_path / "a.csv").write_bytes(export_bytes("1" + ";" * 13, header=header))
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(ExportLayoutError, match="lacks price"):
         read_for_analysis(spark, str(tmp_path)).collect()
 
 

@@ -7,7 +7,7 @@ import pytest
 from corkwise.analysis.cleaning import UNKNOWN
 from corkwise.cli import main
 from corkwise.plans import queries
-from corkwise.plans.chart_job import ChartWriteError, write_chart_tables
+from corkwise.plans.chart_job import ChartWriteError, read_point_layers, write_chart_tables
 from corkwise.plans.warehouse_job import ReportSettings, load_warehouse, run_reports
 from corkwise.sources.versioned import VersionedTable
 from corkwise.warehouse import load
@@ -145,6 +145,24 @@ def test_chart_tables_survive_one_failed_write_and_are_replaced(spark, exports,
     assert_same_rows(curve, [("density", 0, 85.0, 0.133008)], tolerance=1e-6)
 
 
+def test_point_layers_and_overlong_records_are_written(spark, tmp_path):
+    def review(price):
+        return f"1;Argentina;;;90;{price};;;;Ana;;T{price};Malbec;"
+
+    exports, output = tmp_path / "exports", str(tmp_path / "charts")
+    exports.mkdir()
+    prices = [1, 20, 21, 22, 23, 70, 70, 500]
+    (exports / "a.csv").write_bytes(export_bytes(*map(review, prices), review(9) + ";"))
+    assert main(["charts", str(exports), output, "--points"]) == 0
+    points = read_point_layers(spark, output)
+    expected = [("segment_strip", None, float(price), None) for price in prices[:6]]
+    for layer, taster in (("segment_outlier", None), ("taster_outlier", "Ana")):
+        expected += [(layer, taster, 1.0, "low"), (layer, taster, 70.0, "high")]
+    assert_same_rows(points.select("layer", "taster", "price", "side"), expected)
+    assert points.where("abs(x_offset) <= 0.1").count() == 6
+    assert VersionedTable(spark, f"{output}/overlong_records").read().count() == 1
+
+
 def test_command_line(spark, exports, data_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "reviews_by_country" in capsys.readouterr().out
