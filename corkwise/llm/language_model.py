@@ -20,7 +20,7 @@ A model trained on no documents gives every text the score 0, and no documents g
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkwise.llm import arrays, ngram_routing, ngram_trie
+from corkwise.llm import arrays, ngram_routing, ngram_trie, shared_files
 from corkwise.llm.corpus import release_shuffles, texts_of
 from corkwise.llm.ngram_routing import BOUNDARY, Block, Layout, extend_context
 from corkwise.session import ship_package, shuffle_partitions
-from corkwise.sources.folders import Folder
-from corkwise.sources.scratch import scratch_folder, scratch_table
+from corkwise.sources.scratch import scratch_table
 
 _BLOCK_BYTES = 4 << 20
 _LOOKUP_BYTES = 1 << 20
@@ -46,8 +45,7 @@ _MAX_BUSY_CONTEXTS = 500_000
 # A context is busy if it would fill this share of a shard.
 _BUSY_SHARE = 1 / 8
 
-# A message is a parcel for a shard, or, with a negative shard, the block's own record of its texts.
-_MESSAGES = "block long, shard int, payload binary, doc_ids array<long>"
+_MESSAGES = "block long, shard long, payload binary"
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -70,6 +68,9 @@ class NgramModel:
     def shard_path(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard:08d}.arrow"
 
+    def probability_codes(self, counts: np.ndarray, of_context: np.ndarray) -> np.ndarray:
+        return ngram_trie.quantise((counts - self.discount) / (of_context + self.strength))
+
     def backoff_codes(self, counts: np.ndarray, successors: np.ndarray) -> np.ndarray:
         reserved = self.strength + self.discount * successors
         return ngram_trie.quantise(reserved / (counts + self.strength))
@@ -91,11 +92,10 @@ def train(
         raise ValueError("Expected an order of 1 or more, 0 < discount < 1 and strength >= 0")
     spark, texts = docs.sparkSession, texts_of(docs).select("text")
     ship_package(spark)
-    folder = Folder(spark, scratch_folder(spark, "ngrams"))
-    folder.create()
-    layout, n_busy_words = _plan_layout(texts, order, shard_tokens)
+    folder = shared_files.new_folder(spark, "ngrams")
+    layout, busy_children = _plan_layout(texts, order, shard_tokens)
     zeros = np.zeros(len(layout.busy), np.int64)
-    model = NgramModel(folder.qualified_path, layout, discount, strength, zeros, zeros)
+    model = NgramModel(folder, layout, discount, strength, zeros, zeros)
     if len(layout.busy):
         counting = partial(_count_busy, spark.sparkContext.broadcast(layout))
         counts = _add_up(texts.mapInArrow(counting, "figure long, value long"), len(zeros))
@@ -109,8 +109,9 @@ def train(
     built = _grouped(parcels, "shard").applyInArrow(
         lambda table: _build_shard(shared.value, table), "figure long, value long"
     )
-    sums = _add_up(built, len(zeros) + 2)
-    n_tokens, n_types = int(sums[-2]), int(sums[-1]) + n_busy_words
+    sums = _add_up(scratch_table(built), len(zeros) + 2)
+    sums[:-1] += busy_children
+    n_types, n_tokens = sums[-2:].tolist()
     release_shuffles(spark)
     return replace(model, busy_successors=sums[:-2], n_tokens=n_tokens, n_types=n_types)
 
@@ -123,14 +124,14 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared, blocks = spark.sparkContext.broadcast(model), shared_files.new_folder(spark, "blocks")
     # Sorting makes a repeated task cut the same blocks, so that answers of both attempts fit.
     texts = texts_of(docs).sortWithinPartitions("doc_id", "text")
-    questions = texts.mapInArrow(partial(_send_questions, shared), _MESSAGES)
+    questions = texts.mapInArrow(partial(_send_questions, shared, blocks), _MESSAGES)
     at_shards = questions.repartition(shuffle_partitions(spark), "shard")
     answers = at_shards.sortWithinPartitions("shard").mapInArrow(partial(_answer, shared), _MESSAGES)
     return _grouped(answers, "block").applyInArrow(
-        lambda table: _score_block(shared.value, table), _SCORES
+        lambda table: _score_block(shared.value, blocks, table), _SCORES
     )
 
 
@@ -155,8 +156,12 @@ def _blocks(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[Block
     return (Block.of(chunk["text"], layout) for chunk in arrays.sized_chunks(batches, _BLOCK_BYTES))
 
 
-def _plan_layout(texts: DataFrame, order: int, shard_tokens: int) -> tuple[Layout, int]:
-    """Choose shards, common words and busy contexts from sampled windows; count the busy words."""
+def _plan_layout(texts: DataFrame, order: int, shard_tokens: int) -> tuple[Layout, np.ndarray]:
+    """Choose the shards, the common words and the busy contexts from sampled windows.
+
+    Also count the busy successors of each busy context, and last of the empty one. Several shards
+    hold each of these, so none of them counts it.
+    """
     none = np.empty(0, np.int64)
     plain = Layout(order, 1, none, none, none.astype(np.uint64))
     places = [f"word_{place}" for place in range(max(order - 1, 1))]
@@ -181,14 +186,17 @@ def _plan_layout(texts: DataFrame, order: int, shard_tokens: int) -> tuple[Layou
     layout = Layout(order, shards, hashes[ranks], ranks + BOUNDARY + 1, plain.busy)
 
     if shards == 1 or order == 1:
-        return layout, 0
-    busy = []
+        return layout, np.zeros(1, np.int64)
+    busy, parents = [], []
     for length in range(1, order):
         keys = np.zeros(1, np.uint64)
         for words in commonest(length, n_sampled / min(shards / _BUSY_SHARE, _MAX_BUSY_CONTEXTS)):
-            keys = extend_context(keys, layout.word_ids(words))
+            shorter, keys = keys, extend_context(keys, layout.word_ids(words))
         busy.append(keys)
-    return replace(layout, busy=np.sort(np.concatenate(busy))), len(busy[0])
+        parents.append(np.broadcast_to(shorter, len(keys)))
+    busy = np.sort(np.concatenate(busy))
+    parents = arrays.find_sorted(busy, np.concatenate(parents)) % (len(busy) + 1)
+    return replace(layout, busy=busy), np.bincount(parents, minlength=len(busy) + 1)
 
 
 def _count_busy(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,34 +221,36 @@ def _send_counts(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _build_shard(model: NgramModel, parcels: pa.Table) -> pa.Table:
-    """Write one trie. Return its part of the busy contexts' successors, of N and of V."""
+    """Write one trie. Return its part of the busy contexts' successors, of V and of N."""
     layout, shard = model.layout, parcels["shard"][0].as_py()
     columns, _ = ngram_routing.unpack_parcels(arrays.as_bytes(parcels["payload"]), layout.order)
     levels = ngram_trie.count_levels(columns[:-1], columns[-1])
     del columns
 
+    n_tokens, keys, busy_at = levels[0].counts.sum(), np.zeros(1, np.uint64), []
+    for level in levels[:-1]:
+        keys = extend_context(keys[level.parents], level.words)
+        busy = arrays.find_sorted(layout.busy, keys)
+        level.counts[busy >= 0] = model.busy_counts[busy[busy >= 0]]
+        busy_at.append(busy)
+    busy_at.append(np.full(len(levels[-1].words), -1, np.int8))
+
     figures = np.zeros(len(layout.busy) + 2, np.int64)
-    figures[-2:] = levels[0].counts.sum(), len(levels[0].words)
+    figures[-2:] = np.count_nonzero(busy_at[0] < 0), n_tokens
     backoffs, probabilities = [], []
-    keys, busy = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-    for depth, (contexts, level) in enumerate(zip(levels, levels[1:])):
-        keys = extend_context(keys[contexts.parents], contexts.words)
-        busy = np.where(busy[contexts.parents] >= 0, arrays.find_sorted(layout.busy, keys), -1)
-        counts, successors = contexts.counts.copy(), np.bincount(level.parents)
-        counts[busy >= 0] = model.busy_counts[busy[busy >= 0]]
+    for contexts, level, busy, busy_below in zip(levels, levels[1:], busy_at, busy_at[1:]):
+        counts, successors = contexts.counts, np.bincount(level.parents, busy_below < 0)
         figures[busy[busy >= 0]] = successors[busy >= 0]
-        if depth == 0:
-            figures[-1] -= np.count_nonzero(busy >= 0)
-        backoffs.append(model.backoff_codes(counts, successors))
-        kept = (level.counts - model.discount) / (counts[level.parents] + model.strength)
-        probabilities.append(ngram_trie.quantise(kept))
+        backoffs.append(model.backoff_codes(counts, np.maximum(successors, 1)))
+        probabilities.append(model.probability_codes(level.counts, counts[level.parents]))
     ngram_trie.write_trie(model.shard_path(shard), levels, backoffs, probabilities)
     return pa.Table.from_batches([_as_figures(figures)])
 
 
 def _send_questions(
-    shared: Broadcast, batches: Iterable[pa.RecordBatch]
+    shared: Broadcast, blocks: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Send each block's distinct windows, and note in `blocks` which answer each token needs."""
     layout = shared.value.layout
     first_block = TaskContext.get().partitionId() << 32
     for number, chunk in enumerate(arrays.sized_chunks(batches, _BLOCK_BYTES), first_block):
@@ -250,49 +260,45 @@ def _send_questions(
         parcels = [ngram_routing.pack_parcel([words[part] for words in windows]) for part in rows]
         answer_number = np.empty(len(windows[0]), np.int64)
         answer_number[np.concatenate(rows)] = np.arange(len(answer_number))
-        yield pa.record_batch(
-            {
-                "block": [number] * (len(shards) + 1),
-                "shard": pa.array([-1 - number % 1_000_003, *shards], pa.int32()),
-                "payload": [arrays.pack(block.n_tokens, answer_number[which]), *parcels],
-                "doc_ids": pa.array(
-                    [chunk["doc_id"].to_pylist(), *[None] * len(shards)], pa.list_(pa.int64())
-                ),
-            }
-        )
+        notes = {
+            "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
+            "tokens": [arrays.pack(block.n_tokens, answer_number[which])],
+        }
+        shared_files.write_batch(f"{blocks}/{number}.arrow", pa.record_batch(notes))
+        yield pa.record_batch({"block": [number] * len(shards), "shard": shards, "payload": parcels})
 
 
 def _answer(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each parcel of windows by what its shard knows of them."""
-    model, trie, opened = shared.value, None, None
+    model, open_trie = shared.value, lru_cache(maxsize=1)(ngram_trie.Trie)
     for chunk in arrays.sized_chunks(batches, _LOOKUP_BYTES, "payload"):
         for run in arrays.runs(chunk["shard"].to_numpy()):
-            messages = chunk[run]
-            shard = messages["shard"][0].as_py()
-            if shard >= 0:
-                if shard != opened:
-                    trie, opened = ngram_trie.Trie(model.shard_path(shard)), shard
-                answers = _look_up(model, trie, arrays.as_bytes(messages["payload"]))
-                messages = messages.set_column(2, "payload", pa.array(answers))
-            yield messages
+            trie = open_trie(model.shard_path(chunk["shard"][run.start].as_py()))
+            answers = _look_up(model, trie, arrays.as_bytes(chunk["payload"][run]))
+            yield chunk[run].set_column(2, "payload", pa.array(answers))
 
 
 def _look_up(model: NgramModel, trie: ngram_trie.Trie, parcels: np.ndarray) -> list[bytes]:
     windows, offsets = ngram_routing.unpack_parcels(parcels, model.layout.order)
     found = trie.look_up(windows)
-    # A shard holds only a part of a busy context, so the count and weight come from the model.
-    for depth, busy in enumerate(model.layout.route(windows)[1]):
+    # A shard holds only a part of a busy context, or none, so its figures come from the model.
+    busy_at = model.layout.route(windows)[1]
+    for depth, busy in enumerate(busy_at):
         rows = np.flatnonzero(busy >= 0)
         counts = model.busy_counts[busy[rows]]
         found[1 + 2 * depth][rows] = model.backoff_codes(counts, model.busy_successors[busy[rows]])
         if depth == 0:
             found[0][rows] = counts
+        else:
+            of_context = model.busy_counts[busy_at[depth - 1][rows]]
+            found[2 * depth][rows] = model.probability_codes(counts, of_context)
     return [arrays.pack(*(column[a:b] for column in found)) for a, b in zip(offsets, offsets[1:])]
 
 
-def _score_block(model: NgramModel, messages: pa.Table) -> pa.Table:
-    messages = messages.sort_by("shard")
-    (n_tokens, which), *answers = map(arrays.unpack, arrays.as_bytes(messages["payload"]))
+def _score_block(model: NgramModel, blocks: str, messages: pa.Table) -> pa.Table:
+    notes = shared_files.map_batch(f"{blocks}/{messages['block'][0]}.arrow")
+    n_tokens, which = arrays.unpack(notes["tokens"][0].as_py())
+    answers = map(arrays.unpack, arrays.as_bytes(messages.sort_by("shard")["payload"]))
     counts, *codes = (np.concatenate(parts)[which] for parts in zip(*answers))
 
     # Token i is the second word of window i. The end token is the boundary of the first window.
@@ -305,7 +311,7 @@ def _score_block(model: NgramModel, messages: pa.Table) -> pa.Table:
         probability = np.where(place >= back, kept + backoff * probability, probability)
     return pa.table(
         {
-            "doc_id": messages["doc_ids"][0].values,
+            "doc_id": notes["doc_ids"].values,
             "n_tokens": n_tokens,
             "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
             "train_tokens": np.full(len(firsts), model.n_tokens),

@@ -9,15 +9,13 @@ A word is a positive integer. Those below `RARE` label the nodes as they are; th
 hashes, are first replaced by their rank in the shard.
 """
 
-import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
-from corkwise.llm import elias_fano
+from corkwise.llm import elias_fano, shared_files
 from corkwise.llm.arrays import offsets_of, starts_run
 
 RARE = 1 << 62
@@ -79,22 +77,14 @@ def write_trie(
     for depth, (backoff, probability) in enumerate(zip(backoffs, probabilities)):
         parts[f"backoffs_{depth}"] = backoff.tobytes()
         parts[f"probabilities_{depth + 1}"] = probability.tobytes()
-
-    batch = pa.record_batch({name: [part] for name, part in parts.items()})
-    files, inner = _locate(path)
-    # Attempts at one task write the same bytes, so it does not matter which of them lands last.
-    unfinished = f"{inner}.{uuid.uuid4().hex}"
-    with files.open_output_stream(unfinished) as sink, pa.ipc.new_file(sink, batch.schema) as out:
-        out.write_batch(batch)
-    files.move(unfinished, inner)
+    shared_files.write_batch(path, pa.record_batch({name: [part] for name, part in parts.items()}))
 
 
 class Trie:
-    """A stored shard: memory-mapped on a mounted file system, fetched from an object store."""
+    """A stored shard, searched where it is mapped."""
 
     def __init__(self, path: str):
-        files, inner = _locate(path)
-        batch = pa.ipc.open_file(files.open_input_file(inner)).get_batch(0)
+        batch = shared_files.map_batch(path)
         self._parts = {name: batch[name][0].as_buffer() for name in batch.schema.names}
         self._sequences: dict[str, elias_fano.EliasFano] = {}
 
@@ -134,10 +124,11 @@ class Trie:
         return children
 
     def _labels(self, words: np.ndarray) -> np.ndarray:
-        """The label of each word, or 0 for a rare word that the shard lacks."""
-        labels, is_rare = words.copy(), words >= RARE
+        """The label of each word, or 0 for a word beyond those that the shard has labels for."""
+        first_rare, is_rare = np.frombuffer(self._parts["first_rare"], np.int64), words >= RARE
         rank, is_known = self._sequence("rare").successor(words[is_rare] - RARE)
-        labels[is_rare] = is_known * (np.frombuffer(self._parts["first_rare"], np.int64) + rank)
+        labels = np.where(words < first_rare, words, 0)
+        labels[is_rare] = is_known * (first_rare + rank)
         return labels
 
     def _codes(self, name: str, nodes: np.ndarray, missing: int) -> np.ndarray:
@@ -149,10 +140,3 @@ class Trie:
         if name not in self._sequences:
             self._sequences[name] = elias_fano.EliasFano(self._parts[name])
         return self._sequences[name]
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Hadoop writes it, and the path within it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
