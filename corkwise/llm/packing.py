@@ -27,19 +27,23 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0 without gaps. Earlier columns of these
     two names are replaced. A length that is null or outside 1 to `capacity` raises `ValueError`.
     """
-    pieces = scratch_table(pieces.drop("sequence_id", "offset"))
+    stored = pieces.drop("sequence_id", "offset")
+    stored = stored.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
+    stored = scratch_table(stored)
+    # Only these columns are sorted. Wide ones, such as the token ids, are joined back at the end.
+    narrow = stored.select("key", "row.length", "row.doc_id", "row.piece")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    plan = plan_sequences(dict(pieces.groupBy(fitting).count().collect()), capacity)
+    plan = plan_sequences(dict(narrow.groupBy(fitting).count().collect()), capacity)
 
-    rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    ranked = with_row_number(rows, "rank", ["doc_id", "piece"], by=["length"], after=-1)
+    ranked = with_row_number(narrow, "rank", ["doc_id", "piece"], by=["length"], after=-1)
     nth = F.col("rank") - F.col("first_rank")
     placed = lookup(ranked, _places(pieces.sparkSession, plan), ["length"], "inner")
-    return placed.where((nth >= 0) & (nth < F.col("places"))).select(
-        "row.*",
+    placed = placed.where((nth >= 0) & (nth < F.col("places"))).select(
+        "key",
         F.expr("first_sequence + (rank - first_rank) DIV copies").alias("sequence_id"),
         (F.col("first_offset") + nth % F.col("copies") * F.col("length")).alias("offset"),
     )
+    return stored.join(placed, "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
