@@ -41,9 +41,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2,048 tokens, and a checksum."""
+    """Tokenize, and place each piece in a sequence of 2,048. `packing.assemble` joins their ids."""
     pieces = tokenize(docs, tokenizer_path())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
