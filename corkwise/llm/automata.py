@@ -30,7 +30,9 @@ class Automaton:
         for counted in states:
             total = sum(count for count, _ in counted.values()) + _SMOOTHING * _ALPHABET
             unseen.append(math.log2(_SMOOTHING / total))
-            moves.append({s: (math.log2((n + _SMOOTHING) / total), to) for s, (n, to) in counted.items()})
+            moves.append(
+                {s: (math.log2((n + _SMOOTHING) / total), to) for s, (n, to) in counted.items()}
+            )
         return cls(tuple(moves), tuple(unseen))
 
     def log2_likelihood(self, string: str) -> float:
@@ -55,10 +57,12 @@ def infer(strings: Iterable[str], significance: float = 0.001) -> Automaton:
     """The automaton of the strings. A larger `significance` keeps more states apart."""
     kept = {_prefix_tree(strings): 0}
     tolerance = math.sqrt(math.log(2 / significance) / 2)
-    while frontier := [(s, a) for s in kept for a, target in s.targets.items() if target not in kept]:
+    while frontier := [
+        (s, a) for s in kept for a, target in s.targets.items() if target not in kept
+    ]:
         parent, symbol = max(frontier, key=lambda move: move[0].targets[move[1]].total)
         state = parent.targets[symbol]
-        # With few strings most states are compatible, so the one that explains them best is tried first.
+        # With few strings most states are compatible, so the best fit is tried first.
         ranked = sorted(kept, key=lambda other: -_fit(other, state))
         home = next((other for other in ranked if _compatible(other, state, tolerance)), None)
         if home is None:

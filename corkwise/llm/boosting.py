@@ -39,10 +39,12 @@ class BoostedTrees:
     shift: float = 0.0
 
     @classmethod
-    def fit(cls, cells: Cells, rounds: int = 30, depth: int = 5, rate: float = 0.4) -> "BoostedTrees":
+    def fit(
+        cls, cells: Cells, n_trees: int = 30, depth: int = 5, rate: float = 0.4
+    ) -> "BoostedTrees":
         """Minimise the logistic loss."""
         trees, margins = [], np.zeros(len(cells.features))
-        for _ in range(rounds):
+        for _ in range(n_trees):
             trees.append(_grow(cells.features, *_derivatives(cells, margins), depth, rate))
             margins += _leaves(trees[-1], cells.features)
         return cls(tuple(trees))
@@ -92,7 +94,7 @@ def _grow(
     def worth(pull_sum, curvature_sum):
         return pull_sum**2 / (curvature_sum + _RIDGE)
 
-    apart = worth(pull @ features, curvature @ features) + worth(pull @ ~features, curvature @ ~features)
+    apart = sum(worth(pull @ side, curvature @ side) for side in (features, ~features))
     best = int(apart.argmax())
     if depth == 0 or apart[best] - worth(pull.sum(), curvature.sum()) < _MIN_GAIN:
         return float(rate * pull.sum() / (curvature.sum() + _RIDGE))
@@ -103,4 +105,6 @@ def _grow(
 def _leaves(node: Split | float, features: np.ndarray) -> np.ndarray:
     if not isinstance(node, Split):
         return np.full(len(features), node)
-    return np.where(features[:, node.feature], _leaves(node.yes, features), _leaves(node.no, features))
+    return np.where(
+        features[:, node.feature], _leaves(node.yes, features), _leaves(node.no, features)
+    )

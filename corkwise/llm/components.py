@@ -16,7 +16,8 @@ class Labels:
 
     def attach(self, rows: DataFrame, node: str, label: str) -> DataFrame:
         """Set the column `label` to the label of the column `node`."""
-        joined = self._lookup.join(rows.select(F.struct("*").alias("row"), F.col(node).alias("node")))
+        keyed = rows.select(F.struct("*").alias("row"), F.col(node).alias("node"))
+        joined = self._lookup.join(keyed)
         found = joined.select("row.*", F.coalesce("_label", "node").alias("_label"))
         return found.withColumn(label, F.col("_label")).drop("_label")
 
@@ -29,8 +30,8 @@ class Labels:
 def smallest_reachable(links: DataFrame) -> Labels:
     """Label the nodes of stored links `a`, `b` with the smallest node that each can reach.
 
-    Each round hooks every node to its smallest smaller neighbour, flattens the trees by pointer
-    jumping, and contracts them. Stars take one round, and no graph takes more than O(log n).
+    Each pass hooks every node to its smallest smaller neighbour, flattens the trees by pointer
+    jumping, and contracts them. Stars take one pass, and no graph takes more than O(log n).
     """
     labels = None
     while labels is None or not links.isEmpty():
@@ -47,6 +48,6 @@ def _flattened(parents: Labels) -> Labels:
         jumped = parents.attach(parents.table, "label", "further")
         if jumped.where("further != label").isEmpty():
             return parents
-        # Three steps a pass cost one more join, and save a third of the passes.
+        # Three steps at a time cost one more join, and save a third of the stored tables.
         jumped = parents.attach(jumped, "further", "label")
         parents = Labels(jumped.select("node", "label"))

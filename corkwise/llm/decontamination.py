@@ -62,9 +62,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         union(F.collect_set(covered)).alias("hit_words"),
         union(F.collect_set("item_ids")).alias("item_ids"),
     )
-    return lookup(texts, scratch_table(found), ROW_KEY, nulls_match=True).select(
+    counted = texts.withColumn("n_words", F.regexp_count("text", F.lit(_WORD)).cast("long"))
+    return lookup(counted, scratch_table(found), ROW_KEY, nulls_match=True).select(
         "doc_id",
-        F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"),
+        "n_words",
         F.coalesce("hit_words", F.array()).alias("hit_words"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.col("hit_words").isNotNull().alias("contaminated"),

@@ -46,7 +46,7 @@ class EliasFano:
         return (high << self._low_bits) | self._low_at(positions)
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first value at least as large as each one, and whether it is equal."""
+        """The position of the first value not below each one, and whether it is equal."""
         # Zero number h ends the values whose high part is h, and the last zero follows none.
         high = np.minimum(wanted >> self._low_bits, 8 * len(self._high) - self._count - 1)
         previous = np.maximum(high - 1, 0)

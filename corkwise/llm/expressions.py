@@ -1,4 +1,4 @@
-"""Column expressions over the words and spans of one text, in time close to linear in its length."""
+"""Column expressions over the words and spans of one text, in close to linear time."""
 
 import string
 from collections.abc import Callable

@@ -83,7 +83,9 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
     least = np.full((SAMPLES, len(sets)), np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(members), _SHINGLES_PER_PASS):
         part = members[start : start + _SHINGLES_PER_PASS]
-        owners = slice(offsets.searchsorted(start, "right") - 1, offsets.searchsorted(start + len(part)))
+        owners = slice(
+            offsets.searchsorted(start, "right") - 1, offsets.searchsorted(start + len(part))
+        )
         firsts = np.maximum(offsets[owners] - start, 0)
         found = [np.minimum.reduceat(part * factor, firsts) for factor in factors]
         least[:, owners] = np.minimum(least[:, owners], found)

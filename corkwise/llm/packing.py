@@ -47,12 +47,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """The sequences themselves: `sequence_id`, `ids`, and the `doc_ids` and `offsets` of the pieces."""
+    """The sequences: `sequence_id`, `ids`, and the `doc_ids` and `offsets` of their pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = placed.groupBy("sequence_id").agg(parts)
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return sequences.select(
         "sequence_id",
-        F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        joined.alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )

@@ -7,8 +7,8 @@ chosen on held-out examples.
 
 A null or empty text has no spans and stays as it is, and long texts are searched whole. Every input
 row is treated by itself, also if it is repeated or has a null id. A probability equal to the
-threshold is taken. A proposed span inside a certain one adds nothing and is left out, and spans that
-overlap are redacted as one. No documents give no rows.
+threshold is taken. A proposed span inside a certain one adds nothing and is left out, and spans
+that overlap are redacted as one. No documents give no rows.
 """
 
 from dataclasses import dataclass
@@ -43,7 +43,9 @@ def train(examples: DataFrame, precision: float = 0.98, max_candidates: int = 20
     found = F.col("found")
     texts = texts_of(examples, F.col("spans"))
     proposed = texts.withColumn("found", F.explode(candidates(F.col("text"), POSSIBLE)))
-    is_personal = F.exists("spans", lambda span: (span.start <= found.start) & (found.end <= span.end))
+    is_personal = F.exists(
+        "spans", lambda span: (span.start <= found.start) & (found.end <= span.end)
+    )
     sample = proposed.select(
         F.xxhash64("text", found.start, found.kind).alias("draw"),
         (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("held_out"),
@@ -72,7 +74,9 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
         return kept.withField("rank", candidate.rank + first_rank)
 
     def described(candidate: Column) -> Column:
-        return F.struct(span(candidate, len(CERTAIN)).alias("span"), features(candidate).alias("facts"))
+        return F.struct(
+            span(candidate, len(CERTAIN)).alias("span"), features(candidate).alias("facts")
+        )
 
     text = F.col("text")
     certain = F.transform(F.filter(candidates(text, CERTAIN), is_valid), lambda found: span(found))
@@ -87,7 +91,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """The input rows of `find_personal_data`, with each span replaced by its kind, like `[EMAIL]`."""
+    """The input rows of `find_personal_data`, each span replaced by its kind, like `[EMAIL]`."""
     spans = F.col("spans")
 
     def rewritten(parts: Column) -> Column:
@@ -123,10 +127,10 @@ def _beyond(certain: Column, taken: Column) -> Column:
 
     def reaching_further(ordered: Column) -> Column:
         def kept(reached: Column) -> Column:
-            return F.filter(
-                ordered,
-                lambda span, i: (span.rank < len(CERTAIN)) | (i == 0) | (span.end > F.get(reached, i - 1)),
-            )
+            def is_wanted(span: Column, i: Column) -> Column:
+                return (span.rank < len(CERTAIN)) | (i == 0) | (span.end > F.get(reached, i - 1))
+
+            return F.filter(ordered, is_wanted)
 
         return let(running(ordered.end, F.greatest), kept)
 

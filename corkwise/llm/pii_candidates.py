@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corkwise.llm.expressions import let, matches, running, total
 
 _LOCAL = "[A-Za-z0-9._%+-]"
-_NUMBER_START, _NUMBER_END = r"(?<![\w+])", r"(?!\w)"
+_START, _END = r"(?<![\w+])", r"(?!\w)"
 _AT = r"(?: ?[\[(<{](?i:at)[\])>}] ?| (?:@|at|AT) )"
 _DOT = r"(?: ?[\[(<{](?i:dot)[\])>}] ?| (?:dot|DOT) )"
 
@@ -28,12 +28,12 @@ CERTAIN = {
 POSSIBLE = {
     "spelt_email": rf"(?<!{_LOCAL}){_LOCAL}++{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++)++",
     "ipv6": r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])",
-    "card": rf"{_NUMBER_START}\d{{4}}([ .-]?)\d{{4,6}}\1\d{{4,5}}(?:\1\d{{4}})?{_NUMBER_END}",
-    "national_id": rf"{_NUMBER_START}\d{{3}}([ -]?)\d\d\1\d{{4}}{_NUMBER_END}",
-    "iban": rf"{_NUMBER_START}[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?\d{{1,3}})?{_NUMBER_END}",
-    "birth_date": rf"{_NUMBER_START}(?:\d\d?([./-])\d\d?\1\d{{4}}|\d{{4}}-\d\d-\d\d){_NUMBER_END}",
-    "phone": rf"{_NUMBER_START}(?:\(\d{{2,4}}\) ?|\d{{2,5}}[ ./-]?)\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}"
-    + _NUMBER_END,
+    "card": rf"{_START}\d{{4}}([ .-]?)\d{{4,6}}\1\d{{4,5}}(?:\1\d{{4}})?{_END}",
+    "national_id": rf"{_START}\d{{3}}([ -]?)\d\d\1\d{{4}}{_END}",
+    "iban": rf"{_START}[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?\d{{1,3}})?{_END}",
+    "birth_date": rf"{_START}(?:\d\d?([./-])\d\d?\1\d{{4}}|\d{{4}}-\d\d-\d\d){_END}",
+    "phone": rf"{_START}(?:\(\d{{2,4}}\) ?|\d{{2,5}}[ ./-]?)\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}"
+    + _END,
 }
 # Every match of a kind contains its trigger, which is far quicker to search for.
 _TRIGGERS = {"email": "@", "spelt_email": _AT, "ipv6": ":"}
@@ -62,7 +62,7 @@ _CONTEXT_FEATURES = {
     "birth_cue": r"\bborn|birth|\bdob\b|geboren|\bnée? le|nacimiento",
     "bank_cue": r"iban|account|konto|compte|cuenta",
     "mail_cue": r"mail|contact|write to|reach",
-    "reference_cue": r"order|invoice|isbn|serial|\bsku|version|ticket|tracking|total|\bpart\b",
+    "catalogue_cue": r"order|invoice|isbn|serial|\bsku|version|ticket|tracking|total|\bpart\b",
 }
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from corkwise.llm.pii_candidates import iban_remainder, luhn_sum
 
-_RANDOM = {"#": string.digits, "N": "23456789", "H": "0123456789abcdef", "~": string.ascii_lowercase}
+_RANDOM = {
+    "#": string.digits, "N": "23456789", "H": "0123456789abcdef", "~": string.ascii_lowercase
+}
 
 _PLAIN = ("", "and then", "see", "it was", "und so", "de la", "Notes:")
 _PHONE = ("call", "Phone:", "Tel.", "my mobile is", "fax", "Telefon", "téléphone :", "teléfono")
@@ -20,7 +22,7 @@ _IDENTITY = ("SSN", "social security number", "tax ID:", "national id")
 _BIRTH = ("born on", "date of birth:", "DOB", "geboren am", "né le", "fecha de nacimiento")
 _BANK = ("IBAN", "to account", "Konto", "compte", "cuenta")
 _MAIL = ("e-mail:", "contact", "write to", "reach me:")
-_REFERENCE = ("order", "invoice no.", "ISBN", "serial", "SKU", "version", "ticket #", "total $")
+_CATALOGUE = ("order", "invoice no.", "ISBN", "serial", "SKU", "version", "ticket #", "total $")
 _DATES = ("1#/0N/19##", "2#.0N.19##", "19##-0N-1#", "20##-0N-2#")
 
 # Each row: whether the value is personal, its formats, and the words that may come before it.
@@ -34,16 +36,32 @@ _RECIPES = (
     (True, ("N########", "N## ## ####"), _IDENTITY),
     (True, _DATES, _BIRTH),
     (True, ("DE??##################", "ES?? #### #### #### #### ####"), _PLAIN + _BANK),
-    (True, ("~~~~ [at] ~~~~~ [dot] com", "~~~(at)~~~~.org", "~~.~~~ at ~~~~ dot net"), _PLAIN + _MAIL),
+    (
+        True,
+        ("~~~~ [at] ~~~~~ [dot] com", "~~~(at)~~~~.org", "~~.~~~ at ~~~~ dot net"),
+        _PLAIN + _MAIL,
+    ),
     (True, ("~~~~ at ~~~~~~.com", "~~~~~ @ ~~~~.de"), _MAIL),
     (True, ("2HHH:HHH:HHHH:H:HHHH:HHH:HH:HHHH", "2HHH:HHH::HHHH:HH", "fe80::HHH"), _PLAIN),
-    (False, ["#" * n for n in (6, 8, 9, 10, 12, 13)], _PLAIN + _REFERENCE),
-    (False, ("19##-20##", "N## ### ###", "N#.###.###", "N##.####", "N####-####"), _PLAIN + _REFERENCE),
+    (False, ["#" * n for n in (6, 8, 9, 10, 12, 13)], _PLAIN + _CATALOGUE),
+    (
+        False,
+        ("19##-20##", "N## ### ###", "N#.###.###", "N##.####", "N####-####"),
+        _PLAIN + _CATALOGUE,
+    ),
     (False, ("1###############", "9### #### #### ####", "N# N# N# N#", "N## N## ####"), _PLAIN),
-    (False, ("N##-N##-####", "N##-N#-####", "978-#-###-#####-#", "1###-####-####-####"), _REFERENCE),
+    (
+        False,
+        ("N##-N##-####", "N##-N#-####", "978-#-###-#####-#", "1###-####-####-####"),
+        _CATALOGUE,
+    ),
     (False, _DATES, (*_PLAIN, "updated", "released on", "due")),
-    (False, ("XK##############", "AB## #### #### ####"), _PLAIN + _REFERENCE),
-    (False, ("look at ~~~~.~~~~~", "sold at ~~~~~~.com", "~~~~ at N.##", "~~~ at the dot ~~~~"), _PLAIN),
+    (False, ("XK##############", "AB## #### #### ####"), _PLAIN + _CATALOGUE),
+    (
+        False,
+        ("look at ~~~~.~~~~~", "sold at ~~~~~~.com", "~~~~ at N.##", "~~~ at the dot ~~~~"),
+        _PLAIN,
+    ),
     (False, ("1#:3#:4#", "N:1#:2#", "N#:N#:N#:N#"), (*_PLAIN, "at", "time")),
 )
 _ENDINGS = (".", "", " and so on", ", thanks", "\nNext", " today")
@@ -81,7 +99,9 @@ def annotated_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
         .alias("value"),
         draw(F.col("endings"), F.lit("ending")).alias("ending"),
     )
-    span = F.struct(F.length("lead").alias("start"), F.length(F.concat("lead", "value")).alias("end"))
+    span = F.struct(
+        F.length("lead").alias("start"), F.length(F.concat("lead", "value")).alias("end")
+    )
     return parts.select(
         "doc_id",
         F.concat("lead", _with_check_digits(F.col("value")), "ending").alias("text"),

@@ -42,7 +42,9 @@ _BYTE_CLASSES = (
     "#*$%&",
     "|<>{}[]=_~^\\",
 )
-_IN_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)], float)
+_IN_CLASS = np.array(
+    [[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)], float
+)
 N_FEATURES = 2 * (len(_BYTE_CLASSES) + 7)
 
 
@@ -57,12 +59,14 @@ def pairs_from_labels(labels: DataFrame) -> DataFrame:
 
     Each document of the larger class meets one of the smaller, which take turns in hashed order.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropna().distinct()
-    numbered = with_row_number(known, "turn", [F.xxhash64("doc_id"), "doc_id"], by=["quality"], after=-1)
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    numbered = with_row_number(_known(labels), "turn", order, by=["quality"], after=-1)
     sizes = {0: 0, 1: 0} | dict(numbered.groupBy("quality").count().collect())
     turn = (F.col("turn") % max(1, min(sizes.values()))).alias("turn")
     sides = {
-        quality: numbered.where(F.col("quality") == quality).select(turn, F.col("doc_id").alias(name))
+        quality: numbered.where(F.col("quality") == quality).select(
+            turn, F.col("doc_id").alias(name)
+        )
         for quality, name in enumerate(["loser", "winner"])
     }
     smaller, larger = sorted(sizes, key=sizes.get)
@@ -75,7 +79,9 @@ def fit(features: DataFrame, pairs: DataFrame, max_pairs: int = 100_000) -> list
     sample = scratch_table(sample)
     for side in ("winner", "loser"):
         known = lookup(features.toDF(side, f"of_{side}"), sample, [side], "inner")
-        sample = scratch_table(known.groupBy(sample.columns).agg(F.min(f"of_{side}").alias(f"of_{side}")))
+        sample = scratch_table(
+            known.groupBy(sample.columns).agg(F.min(f"of_{side}").alias(f"of_{side}"))
+        )
     table = sample.toArrow()
     winners, losers = (
         table[side].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
@@ -105,16 +111,19 @@ def classify(ranked: DataFrame, cutoff: float) -> DataFrame:
 
 
 def classify_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rank all documents, and cut at the quantile of the labelled ones that their bad share gives."""
+    """Rank all documents. The cutoff drops as many labelled ones as are labelled bad."""
     features = text_features(docs)
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    labelled = scratch_table(lookup(features, scratch_table(known), ["doc_id"], "inner"))
+    labelled = scratch_table(lookup(features, scratch_table(_known(labels)), ["doc_id"], "inner"))
     weights = fit(labelled.drop("quality"), pairs_from_labels(labelled))
     bad_share = labelled.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
     cutoff = quantile_cutoff(strengths(labelled, weights), bad_share)
     return classify(strengths(features, weights), cutoff)
 
 
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.where("quality IN (0, 1)").select("doc_id", "quality").dropna().distinct()
+
+
 def _minimise_loss(differences: np.ndarray) -> np.ndarray:
     """Newton's method on the mean logistic loss, with a ridge on the standardised weights."""
     weights = np.zeros(N_FEATURES)
@@ -124,7 +133,8 @@ def _minimise_loss(differences: np.ndarray) -> np.ndarray:
     design, step = differences / scale, np.ones(1)
     while np.abs(step).max() > 1e-8:
         upset = sigmoid(-design @ weights)
-        hessian = design.T * (upset * (1 - upset)) @ design / len(design) + _RIDGE * np.eye(N_FEATURES)
+        curvature = upset * (1 - upset) / len(design)
+        hessian = design.T * curvature @ design + _RIDGE * np.eye(N_FEATURES)
         step = np.linalg.solve(hessian, upset @ design / len(design) - _RIDGE * weights)
         # This damping lowers a logistic loss at every step (Bach, 2010), so the loop ends.
         reach = np.abs(design @ step).max() + 1e-12

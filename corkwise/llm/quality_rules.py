@@ -125,7 +125,9 @@ def apply_rules(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> D
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     broken = _broken_rules(_shares())
-    verdict = {"base_failed": failed, "broken_rules": broken, "kept": ~failed & (F.size(broken) == 0)}
+    verdict = {
+        "base_failed": failed, "broken_rules": broken, "kept": ~failed & (F.size(broken) == 0)
+    }
     return counted.withColumns(verdict).drop("cutoffs")
 
 
@@ -158,7 +160,9 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(found: Column) -> Column:
         return total(
-            F.transform(found, lambda at, i: F.least(at - F.get(found, i - 1), F.lit(REPEAT_WINDOW)))
+            F.transform(
+                found, lambda at, i: F.least(at - F.get(found, i - 1), F.lit(REPEAT_WINDOW))
+            )
         )
 
     # Most texts repeat no window, which their hashes show without sorting.

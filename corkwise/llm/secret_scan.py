@@ -173,7 +173,9 @@ def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, match in _candidates(batch["text"], _certain_spans(batch["text"])):
             pairs.update(zip((END, *match[0]), (*match[0], END)))
     if pairs:
-        yield pa.record_batch([*map(list, zip(*pairs)), [*pairs.values()]], ["previous", "symbol", "n"])
+        yield pa.record_batch(
+            [*map(list, zip(*pairs)), [*pairs.values()]], ["previous", "symbol", "n"]
+        )
 
 
 def _scan(model: SecretModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

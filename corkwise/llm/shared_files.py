@@ -1,4 +1,4 @@
-"""Files in the cluster's shared folder that one task writes and others read, bypassing a shuffle."""
+"""Files in the cluster's shared folder that one task writes and others read."""
 
 import uuid
 

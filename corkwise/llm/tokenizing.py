@@ -48,7 +48,7 @@ def tokenize(
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded only once."""
+    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
 
     def __init__(self, definition: str):
         self._definition = definition
