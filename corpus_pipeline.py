@@ -8,6 +8,8 @@ empty texts go at the first stage; a later stage that is given some passes them
 an id are kept or dropped together by the second stage. No documents give no rows at every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from corkwise.llm import decontamination, near_duplicates, packing, pii, quality
 from corkwise.llm.corpus import read_corpus_table, restore_documents
 from corkwise.llm.pii_examples import annotated_examples
 from corkwise.llm.tokenizing import tokenize, tokenizer_path
+from corkwise.session import build_session
 from corkwise.sources.scratch import scratch_table
+from corkwise.sources.versioned import VersionedTable
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,3 +65,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    """Prepare the documents of a data folder and write the finished sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the sequences")
+    options = parser.parse_args()
+    spark = build_session()
+    VersionedTable(spark, options.output).replace(packing.assemble(run(spark, options.data_dir)))
+
+
+if __name__ == "__main__":
+    main()
