@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from corkwise.functions.hashing import FINGERPRINT, fingerprint
 from corkwise.operators.joins import Lookup
 from corkwise.operators.numbering import with_running_total
-from corkwise.operators.tally import Tally
+from corkwise.session import max_group_rows
+from corkwise.sources.scratch import checkpoint
 
 # Among 20 billion members, fewer than 200,000 share a hash of this size with an earlier one. It
 # also keeps keys below 2 ** 53, which tools that read numbers as doubles can still tell apart.
@@ -57,14 +58,15 @@ class RecordNumbers:
         refusal = F.raise_error("Records cannot be numbered: their origins are missing or repeated")
         size = F.when(F.count("*") <= span, span).otherwise(refusal)
         splits = records.groupBy(*_SPLIT).agg(size.alias("n"), first.alias("first"))
-        splits = Tally.from_counts(splits)
-        ordered = with_running_total(splits.cells, "n", _SPLIT, small_groups=splits.fits_one_task())
+        splits = checkpoint(splits)
+        n_splits, self._record_count = splits.selectExpr("count(*)", "nvl(sum(n), 0)").first()
+        are_few = n_splits <= max_group_rows(records.sparkSession)
+        ordered = with_running_total(splits, "n", _SPLIT, small_groups=are_few)
         shift = F.col("running") - F.col("n") - F.col("first") + 1
-        self._record_count = splits.row_total()
         self._shifts = Lookup(
             ordered.select(fingerprint(*_SPLIT), shift.alias("_shift")),
             [FINGERPRINT],
-            size=_BYTES_PER_SPLIT * splits.cells.count() // _SPLIT_ALLOWANCE,
+            size=_BYTES_PER_SPLIT * n_splits // _SPLIT_ALLOWANCE,
         )
 
     def add_to(self, rows: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from corkwise.sources.folders import Folder
 from corkwise.sources.tables import empty_table, literal_path
 
 # The kinds of version. A bucketed one is full, but names earlier folders for the unchanged buckets.
-FULL, ADDED, BUCKETED = "full", "added", "bucketed"
+# A partial one replaces only some of a folder's tables.
+FULL, ADDED, BUCKETED, PARTIAL = "full", "added", "bucketed", "partial"
 _MANIFEST = "_buckets.json"
 
 # The label of a full version that only gathers the rows of those before it.
@@ -37,7 +38,7 @@ class Version(NamedTuple):
 
     @property
     def is_full(self) -> bool:
-        return self.kind != ADDED
+        return self.kind in (FULL, BUCKETED)
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -91,7 +92,7 @@ class VersionedFolder:
         current = self.current()
         latest = current[-1].number if current else 0
         names = Folder(self.spark, self.path).names()
-        ours = (re.fullmatch(r"(\d{9})\.(?:full|added|bucketed)\.[\w-]+\.\w+", name) for name in names)
+        ours = (re.fullmatch(r"(\d{9})\.[a-z]+\.[\w-]+\.\w+", name) for name in names)
         paths = {f"{self.path}/{match[0]}" for match in ours if match and int(match[1]) <= latest}
         return sorted(paths - self._paths_in_use())
 
@@ -161,7 +162,9 @@ class VersionedTable(VersionedFolder):
             return
         stored = {name: path for v in self.current() for name, path in self._folders(v).items()}
         touched = {f"_bucket={number}" for (number,) in rows.select(bucket).distinct().collect()}
-        kept = {n: path for n, path in stored.items() if n.startswith("_bucket=") and n not in touched}
+        kept = {
+            n: path for n, path in stored.items() if n.startswith("_bucket=") and n not in touched
+        }
         earlier = read_parquet(self.spark, [stored[n] for n in stored.keys() - kept], rows.schema)
         with self.new_version(label, BUCKETED) as path:
             settled = settle(rows.unionByName(earlier)).withColumn("_bucket", bucket)

@@ -82,9 +82,12 @@ class WarehouseLoader(BatchwiseJob):
     """Extends a warehouse as reviews arrive. Each delivery becomes exactly one fact row.
 
     A handle that a taster adopts later cannot multiply reviews that are already stored, so each
-    review is tied to its own pair of name and handle.
+    review is tied to its own pair of name and handle. Every batch reads the dimensions, so they are
+    gathered into one folder again whenever they have spread over `max_dimension_folders`.
     """
 
+    max_dimension_folders = 20
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = WarehouseStore(spark, f"{folder}/warehouse")
@@ -92,6 +95,7 @@ class WarehouseLoader(BatchwiseJob):
     def save(self, batch: DataFrame, label: str) -> None:
         if self.store.find(label):
             return
+        self.store.gather_dimensions(self.max_dimension_folders)
         # The load reads the batch once per dimension, and a batch cannot prune columns itself.
         batch.persist()
         try:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkwise.operators.joins import Lookup, size_in_bytes
+from corkwise.operators.joins import Lookup
 from corkwise.operators.keys import hashed_key
 from corkwise.schemas import WAREHOUSE_SCHEMAS
 from corkwise.session import map_concurrently
@@ -16,7 +16,7 @@ from corkwise.warehouse.dimensions import (
     is_named,
     merged_members,
     new_members,
-    spellings_of,
+    spellings_in_one_scan,
     with_identity,
 )
 
@@ -27,27 +27,38 @@ KeyResolver = Callable[[DataFrame], DataFrame]
 class Branch:
     """A dimension and its parents, as one pass over the staged rows finds them.
 
-    `order` is the column that says which spelling came first. `stored` holds the tables to be
-    extended; without it they are built from nothing.
+    `stored` holds the tables to be extended; without it they are built from nothing.
     """
 
     def __init__(
         self,
         dimension: Dimension,
-        staged: DataFrame,
-        order: str = "id",
+        spellings: DataFrame,
+        spelling_bytes: int,
         stored: Mapping[str, DataFrame] | None = None,
     ):
         self.dimension = dimension
         self._has_hashed_keys = stored is None
-        self._spellings = checkpoint(spellings_of(staged, dimension, order))
+        self._spellings = spellings
+        self._spelling_bytes = spelling_bytes
 
         def members(level: Dimension) -> tuple[Dimension, DataFrame]:
             if stored is None:
                 return level, checkpoint(new_members(self._spellings, level))
             return level, checkpoint(merged_members(self._spellings, level, stored))
 
-        self._members = dict(map_concurrently(staged.sparkSession, members, dimension.lineage))
+        self._members = dict(map_concurrently(spellings.sparkSession, members, dimension.lineage))
+
+    @classmethod
+    def of(
+        cls,
+        dimension: Dimension,
+        staged: DataFrame,
+        order: str = "id",
+        stored: Mapping[str, DataFrame] | None = None,
+    ) -> "Branch":
+        """Scan for one branch alone. `order` is the column that says which spelling came first."""
+        return cls(dimension, *spellings_in_one_scan(staged, [dimension], order)[0], stored)
 
     def new_rows(self) -> dict[str, DataFrame]:
         """The rows that each table lacks, parents first."""
@@ -73,7 +84,7 @@ class Branch:
             self._spellings.join(keys, dimension.identity).select(*sources, dimension.key),
             sources,
             nulls_match=dimension.handle_source is not None,
-            size=size_in_bytes(self._spellings.select(*sources, "n")),
+            size=self._spelling_bytes,
         )
         if self._has_hashed_keys and not by_spelling.is_small:
             return self._by_hashing()

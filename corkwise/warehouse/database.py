@@ -16,6 +16,7 @@ from corkwise.schemas import ORIGIN_COLUMNS, RAW_COLUMNS, SCHEMAS, WAREHOUSE_SCH
 from corkwise.sources.exports import CORRUPT_ID, LOADABLE
 from corkwise.sources.folders import Folder
 from corkwise.sources.versioned import Version, read_parquet
+from corkwise.warehouse.load import loads_holding
 from corkwise.warehouse.model import Warehouse
 
 _TABLES = ("staging", "malformed_records", *WAREHOUSE_SCHEMAS)
@@ -95,8 +96,8 @@ class ReviewDatabase:
 
     def publish(self, loads: Sequence[Version]) -> None:
         """Make the warehouse tables show exactly these finished loads of a `WarehouseStore`."""
-        wanted = {f"load_no={load.number}": load.path for load in loads}
         for table in WAREHOUSE_SCHEMAS:
+            wanted = {f"load_no={load.number}": load.path for load in loads_holding(table, loads)}
             listing = self.spark.sql(f"SHOW PARTITIONS {self.name}.{table}")
             shown = {partition for (partition,) in listing.collect()}
             for partition in shown - wanted.keys():
@@ -116,7 +117,9 @@ class ReviewDatabase:
     def _clear(self, keep_others: bool) -> None:
         catalog = self.spark.catalog
         tables = [table for table in catalog.listTables(self.name) if not table.isTemporary]
-        others = [t.name for t in tables if t.name not in _TABLES and not _REPLACED.fullmatch(t.name)]
+        others = [
+            t.name for t in tables if t.name not in _TABLES and not _REPLACED.fullmatch(t.name)
+        ]
         has_managed = any(table.tableType == "MANAGED" for table in tables)
         has_files = Folder(self.spark, catalog.getDatabase(self.name).locationUri).holds_files()
         if not keep_others and (others or has_files and not has_managed):

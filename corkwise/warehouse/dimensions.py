@@ -8,8 +8,9 @@ Staged rows are reduced to their distinct spellings first, so names are folded o
 and a name that fills a third of the rows weighs no more than any other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from corkwise.functions.names import name_key, trimmed_name
 from corkwise.functions.parsing import significant_digits
 from corkwise.operators.joins import lookup
 from corkwise.operators.keys import with_hashed_key, with_surrogate_key
+from corkwise.sources.scratch import checkpoint
 from corkwise.warehouse.model import highest_key, primary_key
 
 
@@ -90,22 +92,32 @@ def spellings_of(staged: DataFrame, dimension: Dimension, order: str = "id") ->
 
     `order` says which row came first: a number column, or a text column of any number of digits.
     """
-    columns, count = dimension.sources, F.count("*").alias("n")
-    if not isinstance(staged.schema[order].dataType, StringType):
-        spellings = staged.groupBy(*columns).agg(F.min(order).alias("first_seen"), count)
-        return with_identity(spellings, dimension)
-    # A minimum over text would sort all rows, so ids that fit a bigint are first reduced as such.
-    long = F.when(F.isnull("short"), significant_digits(order)).alias("long")
-    reduced = (
-        staged.withColumn("short", F.col(order).try_cast("long"))
-        .groupBy(*columns, long)
-        .agg(F.min("short").alias("short"), count)
-    )
-    spellings = reduced.groupBy(*columns).agg(
-        F.min(F.struct(F.length("long"), "long", "short")).alias("first_seen"),
-        F.sum("n").alias("n"),
-    )
-    return with_identity(spellings, dimension)
+    return with_identity(_first_seen(staged, dimension.sources, order), dimension)
+
+
+def spellings_in_one_scan(
+    staged: DataFrame, dimensions: Sequence[Dimension], order: str = "id"
+) -> list[tuple[DataFrame, int]]:
+    """For each dimension, its stored `spellings_of` and the bytes of a map from them to keys."""
+    slots = [f"name_{i}" for i in range(max(len(dimension.sources) for dimension in dimensions))]
+
+    def named(number: int, dimension: Dimension) -> Column:
+        values = zip_longest(map(F.col, dimension.sources), slots, fillvalue=F.lit(""))
+        return F.struct(
+            F.lit(number).alias("number"), *[value.alias(slot) for value, slot in values]
+        )
+
+    stacked = staged.select(order, F.inline(F.array(*starmap(named, enumerate(dimensions)))))
+    spellings = checkpoint(_first_seen(stacked, ["number", *slots], order))
+    size = F.sum(F.octet_length(F.concat_ws("", *slots)) + 8 * (len(slots) + 2))
+    sizes = dict(spellings.groupBy("number").agg(size).collect())
+
+    def own(number: int, dimension: Dimension) -> tuple[DataFrame, int]:
+        names = [F.col(slot).alias(source) for slot, source in zip(slots, dimension.sources)]
+        rows = spellings.where(F.col("number") == number).select(*names, "first_seen", "n")
+        return with_identity(rows, dimension), sizes.get(number, 0)
+
+    return list(starmap(own, enumerate(dimensions)))
 
 
 def new_members(spellings: DataFrame, dimension: Dimension) -> DataFrame:
@@ -134,6 +146,23 @@ def merged_members(
     ).drop("unused_key")
 
 
+def _first_seen(staged: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
+    count = F.count("*").alias("n")
+    if not isinstance(staged.schema[order].dataType, StringType):
+        return staged.groupBy(*columns).agg(F.min(order).alias("first_seen"), count)
+    # A minimum over text would sort all rows, so ids that fit a bigint are first reduced as such.
+    long = F.when(F.isnull("short"), significant_digits(order)).alias("long")
+    reduced = (
+        staged.withColumn("short", F.col(order).try_cast("long"))
+        .groupBy(*columns, long)
+        .agg(F.min("short").alias("short"), count)
+    )
+    return reduced.groupBy(*columns).agg(
+        F.min(F.struct(F.length("long"), "long", "short")).alias("first_seen"),
+        F.sum("n").alias("n"),
+    )
+
+
 def _handle_key(column: str) -> Column:
     """Never null, so that a missing handle joins and groups as a value other than an empty one."""
     return F.concat_ws(":", F.lit("handle"), name_key(column))

@@ -1,11 +1,11 @@
 """Loading staged reviews into a warehouse, from scratch or on top of what it holds.
 
-A load reads the name columns to settle the dimensions, and then the whole rows once to write the
+A load reads the name columns once to settle the dimensions, and then the whole rows to write the
 facts. Rows that have the `ORIGIN_COLUMNS` are keyed by their place in their files and reach the
 fact table without a shuffle. Other rows are numbered in sorted order, which takes one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,12 +21,14 @@ from corkwise.sources.versioned import (
     ADDED,
     COMPACTED,
     FULL,
+    PARTIAL,
+    Version,
     VersionedFolder,
     VersionedTable,
     read_parquet,
 )
 from corkwise.warehouse.branches import Branch, KeyResolver
-from corkwise.warehouse.dimensions import FACT_DIMENSIONS, Dimension
+from corkwise.warehouse.dimensions import FACT_DIMENSIONS, Dimension, spellings_in_one_scan
 from corkwise.warehouse.model import Warehouse, highest_key
 
 
@@ -46,40 +48,45 @@ def number_in_id_order(staged: DataFrame, after: int) -> DataFrame:
 def insert_ignore(table: VersionedTable, dimension: Dimension, deliveries: DataFrame) -> None:
     """Add to a dimension without a parent the delivered names that it lacks."""
     stored = {dimension.table: table.read()}
-    branch = Branch(dimension, drop_corrupt_ids(deliveries), "delivery_id", stored)
+    branch = Branch.of(dimension, drop_corrupt_ids(deliveries), "delivery_id", stored)
     table.append(branch.new_rows()[dimension.table])
 
 
+def loads_holding(table: str, loads: Sequence[Version]) -> list[Version]:
+    """Those of a warehouse's current loads that hold the rows of one table."""
+    if table == "reviews":
+        return [load for load in loads if load.kind != PARTIAL]
+    gathered = max((i for i, load in enumerate(loads) if load.kind == PARTIAL), default=0)
+    return list(loads[gathered:])
+
+
 class WarehouseStore(VersionedFolder):
     """A writable warehouse in a folder. Each load changes all seven tables at once or none."""
 
     def read(self) -> Warehouse:
         """The warehouse after its last finished load; later loads do not change the result."""
-        return self.read_loads([version.path for version in self.current()])
+        loads = self.current()
+        return self._read(lambda table: [load.path for load in loads_holding(table, loads)])
 
     def read_loads(self, paths: Sequence[str]) -> Warehouse:
         """The tables in the given load folders, taken together."""
-        return Warehouse(
-            **{
-                table: read_parquet(self.spark, [f"{path}/{table}" for path in paths], schema)
-                for table, schema in WAREHOUSE_SCHEMAS.items()
-            }
-        )
+        return self._read(lambda _: paths)
 
     def copy_from(self, warehouse: Warehouse, label: str = "copy") -> None:
         """Replace the contents with those of another warehouse, keys included."""
-        with self.new_version(label, FULL) as path:
-
-            def copy(table: str) -> None:
-                getattr(warehouse, table).write.parquet(f"{path}/{table}")
-
-            map_concurrently(self.spark, copy, WAREHOUSE_SCHEMAS)
+        self._copy(warehouse, list(WAREHOUSE_SCHEMAS), label, FULL)
 
     def compact(self) -> None:
         """Rewrite many small loads as one. Rows and keys stay, and so do the loads' labels."""
         if len(self.current()) > 1:
             self.copy_from(self.read(), COMPACTED)
 
+    def gather_dimensions(self, max_folders: int = 1) -> None:
+        """Rewrite the dimensions, but not the reviews, if they lie in more folders than this."""
+        if len(loads_holding("wineries", self.current())) > max_folders:
+            dimensions = [table for table in WAREHOUSE_SCHEMAS if table != "reviews"]
+            self._copy(self.read(), dimensions, COMPACTED, PARTIAL)
+
     def rebuild(self, staged: DataFrame) -> Warehouse:
         """Replace the contents with the warehouse that the staged rows describe."""
         with self.new_version("rebuild", FULL) as path:
@@ -114,9 +121,23 @@ class WarehouseStore(VersionedFolder):
                 facts.write.parquet(f"{path}/reviews")
         return self.spark.read.parquet(literal_path(f"{self.find(label).path}/reviews"))
 
+    def _read(self, paths_of: Callable[[str], Sequence[str]]) -> Warehouse:
+        return Warehouse._make(
+            read_parquet(self.spark, [f"{path}/{table}" for path in paths_of(table)], schema)
+            for table, schema in WAREHOUSE_SCHEMAS.items()
+        )
+
+    def _copy(self, warehouse: Warehouse, tables: Sequence[str], label: str, kind: str) -> None:
+        with self.new_version(label, kind) as path:
+
+            def copy(table: str) -> None:
+                getattr(warehouse, table).write.parquet(f"{path}/{table}")
+
+            map_concurrently(self.spark, copy, tables)
+
     def _last_review_id(self) -> int:
         """Keys rise from load to load, so only the last load that has reviews is read."""
-        for version in reversed(self.current()):
+        for version in reversed(loads_holding("reviews", self.current())):
             if highest := highest_key(self.read_loads([version.path]).reviews):
                 return max(highest, 0)
         return 0
@@ -131,10 +152,11 @@ def _write_dimensions(
     records: DataFrame | None = None,
 ) -> list[KeyResolver]:
     """Write the new members of all dimensions, parents first, and say how to key the facts."""
-    valid, tables = drop_corrupt_ids(staged), stored._asdict() if stored else None
+    tables = stored._asdict() if stored else None
+    spellings = spellings_in_one_scan(drop_corrupt_ids(staged), FACT_DIMENSIONS, order)
 
     def load(dimension: Dimension) -> KeyResolver:
-        branch = Branch(dimension, valid, order, tables)
+        branch = Branch(dimension, *spellings[FACT_DIMENSIONS.index(dimension)], tables)
         for table, rows in branch.new_rows().items():
             rows.write.parquet(f"{path}/{table}")
         if dimension.handle_source and not own_handle:

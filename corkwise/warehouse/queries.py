@@ -220,5 +220,5 @@ def _top_level(spark: SparkSession, data_dir: str, dimension: Dimension) -> Data
 def _stored_lineage(spark: SparkSession, data_dir: str, dimension: Dimension) -> list[DataFrame]:
     """Write the tables of a dimension and its parents, and return them from the top down."""
     folder = scratch_folder(spark, "dimensions")
-    tables = Branch(dimension, _staged(spark, data_dir)).new_rows()
+    tables = Branch.of(dimension, _staged(spark, data_dir)).new_rows()
     return [write_parquet(rows, f"{folder}/{table}") for table, rows in tables.items()]

@@ -32,7 +32,8 @@ def repair(damaged: Warehouse, target: WarehouseStore) -> DataFrame:
             survivors = None
             for level in dimension.lineage:
                 members = getattr(damaged, level.table)
-                merged = _with_survivor(_redirected(members, survivors) if survivors else members, level)
+                linked = _redirected(members, survivors) if survivors else members
+                merged = _with_survivor(linked, level)
                 kept = merged.where(F.col(level.key) == F.col("survivor")).select(*members.columns)
                 kept.write.parquet(f"{path}/{level.table}")
                 survivors = Lookup(merged.select(level.key, "survivor"), [level.key])
@@ -42,7 +43,9 @@ def repair(damaged: Warehouse, target: WarehouseStore) -> DataFrame:
         for survivors in map_concurrently(target.spark, write_branch, FACT_DIMENSIONS):
             reviews = _redirected(reviews, survivors)
         key, *content = reviews.columns
-        distinct = reviews.groupBy(*content).agg(F.min(key).alias(key), F.count("*").alias("copies"))
+        distinct = reviews.groupBy(*content).agg(
+            F.min(key).alias(key), F.count("*").alias("copies")
+        )
         distinct = scratch_table(distinct.select(key, *content, "copies"))
         distinct.drop("copies").write.parquet(f"{path}/reviews")
         enforce(check_constraints(target.read_loads([path])))

@@ -3,6 +3,9 @@
 from corkwise.quality import repairs
 from corkwise.schemas import RAW_COLUMNS
 from corkwise.warehouse.model import read_warehouse
+from corkwise.warehouse.load import WarehouseStore
+from corkwise.warehouse.repair import repair
+from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, rows, table, write_tables
 
 
@@ -40,3 +43,14 @@ def test_a_country_is_suggested_only_where_the_winery_is_clear(spark, tmp_path,
     )
     suggested = repairs.suggest_missing_countries(read_warehouse(spark, folder))
     assert_same_rows(suggested, [(review, 1, 1, "CHILE", 10, 0.9) for review in (10, 11)])
+
+
+def test_a_repaired_warehouse_is_valid_and_needs_no_second_repair(spark, tmp_path):
+    damaged = read_warehouse(spark, write_tables(tmp_path, **awkward_tables()))
+    store = WarehouseStore(spark, str(tmp_path / "store"))
+    copies = repair(damaged, store).groupBy().sum("copies").first()[0]
+    assert copies == damaged.reviews.count()
+    once = store.read()
+    assert repair(once, store).where("copies > 1").isEmpty()
+    for before, after in zip(once, store.read()):
+        assert_same_rows(after, before)

@@ -16,6 +16,7 @@ from corkwise.streaming.current import CurrentVersions, WineryLeaders
 from corkwise.streaming.ingest import ExportIngest, ReviewDeduplicator, WarehouseLoader
 from corkwise.streaming.summaries import DailyLoadMonitor, ValueByCountry
 from corkwise.warehouse.constraints import check_constraints
+from corkwise.warehouse.load import loads_holding
 from tests.awkward_data import awkward_tables
 from tests.support import (
     arrow_table,
@@ -143,6 +144,16 @@ def test_warehouse_keys_survive_a_stop(spark, tmp_path, feed, deliveries, monkey
     assert rows(broken) == []
 
 
+def test_the_stream_gathers_its_dimensions(spark, tmp_path, feed, deliveries):
+    job = WarehouseLoader(spark, str(tmp_path / "job"))
+    job.max_dimension_folders = 1
+    result = job.catch_up(feed.deliver(deliveries[:50], deliveries[50:100], deliveries[100:]))
+    whole = write_tables(tmp_path, review_feed=deliveries)
+    assert_same_rows(result, duckdb_result(whole, duckdb_sql.STREAM_WAREHOUSE_LOAD))
+    loads = job.store.current()
+    assert [len(loads_holding(table, loads)) for table in ("wineries", "reviews")] == [2, 3]
+
+
 def test_exports_are_loaded_or_quarantined_once(spark, tmp_path, monkeypatch):
     drop = tmp_path / "drop"
     drop.mkdir()
