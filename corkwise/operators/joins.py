@@ -63,9 +63,11 @@ class Lookup:
 
         busy = F.broadcast(_busy_keys(rows, self.on))
         salts = F.coalesce("_salts", F.lit(1))
-        # Unlike a random number, the partition id is the same when a lost task runs again.
+        # Unlike a random number, this is the same when a lost task runs again.
+        numbers = [f"`{name}`" for name, kind in rows.dtypes if kind in ("int", "bigint")]
+        draw = F.xxhash64(F.spark_partition_id(), *numbers)
         spread = equi_join(rows, busy, self.on, "left", nulls_match=True).withColumn(
-            "_salt", F.pmod(F.spark_partition_id(), salts)
+            "_salt", F.pmod(draw, salts)
         )
         copied = equi_join(self.table, busy, self.on, "left", nulls_match=True).withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
