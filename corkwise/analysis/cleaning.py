@@ -47,8 +47,10 @@ def content_columns(raw: DataFrame) -> list[str]:
 
 
 def type_extra_columns(raw: DataFrame) -> DataFrame:
-    """Turn the text columns beyond the usual ones into doubles where all their values are numbers."""
-    extras = {c: present_text(c) for c, kind in raw.dtypes if c not in _KNOWN_COLUMNS and kind == "string"}
+    """Turn each text column beyond the usual ones into doubles if all its values are numbers."""
+    extras = {
+        c: present_text(c) for c, kind in raw.dtypes if c not in _KNOWN_COLUMNS and kind == "string"
+    }
     if not extras:
         return raw
     is_number = [F.when(F.isnotnull(t), F.isnotnull(lenient_number(t))) for t in extras.values()]

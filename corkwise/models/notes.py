@@ -36,6 +36,6 @@ def labelled_notes(reviews: DataFrame, target: str, folds: int) -> DataFrame:
 
 
 def word_hasher(n_words: int, max_slots: int) -> HashingTF:
-    """Turns `words` into sparse `features`. In a vast vocabulary words share slots; none is lost."""
+    """Turns `words` into sparse `features`. Words may share a slot, but none is lost."""
     slots = min(max(1 << (_SLOTS_PER_WORD * n_words).bit_length(), _MIN_SLOTS), max_slots)
     return HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)

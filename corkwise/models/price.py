@@ -33,7 +33,9 @@ def predict_prices(warehouse: Warehouse, folds: int = 5) -> Predictions:
     """
     examples = with_folds(checkpoint(_examples(warehouse)), folds)
     *broad, narrow = _SHRINKAGE
-    sums = examples.groupBy(*broad, "fold").agg(F.count("label").alias("n"), F.sum("label").alias("total"))
+    sums = examples.groupBy(*broad, "fold").agg(
+        F.count("label").alias("n"), F.sum("label").alias("total")
+    )
     cells = Tally.from_counts(sums).with_columns({f"fit_{k}": F.lit(0.0) for k in range(folds)})
     for features in ([], *([feature] for feature in broad)):
         cells = _add_effect(cells, features, folds)

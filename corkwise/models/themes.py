@@ -77,7 +77,9 @@ def _cluster(notes: DataFrame, themes: int, seed: int) -> tuple[DataFrame, list[
     hasher = word_hasher(weights.count(), _MAX_SLOTS)
     slotted = hasher.transform(weights.withColumn("words", F.array("word")))
     slots = slotted.groupBy(F.unwrap_udt("features").indices[0].alias("slot"))
-    slots = checkpoint(slots.agg(F.max(F.struct("weight", "word")).alias("top")).select("slot", "top.*"))
+    slots = checkpoint(
+        slots.agg(F.max(F.struct("weight", "word")).alias("top")).select("slot", "top.*")
+    )
     by_slot = dict(slots.where("weight > 0").select("slot", "weight").collect())
     if not by_slot:
         return notes.withColumn("theme", F.lit(None).cast("int")), []

@@ -56,10 +56,14 @@ def predict_varieties(reviews: DataFrame, folds: int = 5, smoothing: float = 100
 
     used = labelled.select("label", "fold", F.explode("words").alias("word"))
     uses = used.groupBy("word", "label").agg(from_other_folds(F.lit(1)).alias("counts"))
-    uses = checkpoint(uses.groupBy("word").agg(F.collect_list(F.struct("label", "counts")).alias("uses")))
+    uses = checkpoint(
+        uses.groupBy("word").agg(F.collect_list(F.struct("label", "counts")).alias("uses"))
+    )
     least = _fewest_varieties_to_broadcast(uses, folds)
     widespread = uses.where(F.size("uses") >= least).toArrow()
-    model = _Model(totals[0].to_numpy(), *(_matrix(totals[i], folds) for i in (1, 2)), widespread, smoothing)
+    model = _Model(
+        totals[0].to_numpy(), *(_matrix(totals[i], folds) for i in (1, 2)), widespread, smoothing
+    )
 
     rows = _with_other_uses(notes, uses, least).mapInArrow(
         partial(_predict, spark.sparkContext.broadcast(model)),
@@ -99,12 +103,16 @@ def _predict(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     step = max(_SCORES_AT_ONCE // max(len(model.labels), 1), 1)
     for batch in batches:
         found = pc.index_in(batch["words"].values, model.widespread["word"])
-        batch = batch.append_column("found", pa.ListArray.from_arrays(batch["words"].offsets, found))
+        batch = batch.append_column(
+            "found", pa.ListArray.from_arrays(batch["words"].offsets, found)
+        )
         for fold in range(model.notes.shape[1]):
             notes = batch.filter(pc.equal(batch["fold"], fold))
             for start in range(0, len(notes), step):
                 part = notes.slice(start, step)
-                columns = [part["review_id"], part["variety_id"], *_best(model, fold, part), part["label"]]
+                columns = [
+                    part["review_id"], part["variety_id"], *_best(model, fold, part), part["label"]
+                ]
                 names = ["review_id", "variety_id", "predicted_variety_id", "confidence", "label"]
                 yield pa.record_batch(columns, names)
 
@@ -120,20 +128,24 @@ def _best(model: _Model, fold: int, notes: pa.RecordBatch) -> tuple[pa.Array, pa
     present[owners, words] = 1
     scores = present @ _evidence(model, fold, model.widespread["uses"].take(rows).combine_chunks())
     others = notes["others"]
-    np.add.at(scores, np.asarray(others.value_parent_indices()), _evidence(model, fold, others.flatten()))
+    np.add.at(
+        scores, np.asarray(others.value_parent_indices()), _evidence(model, fold, others.flatten())
+    )
     with np.errstate(divide="ignore"):
         scores += np.log(model.notes[:, fold])
 
     confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
     is_blank = ~np.asarray(notes["has_note"])
-    return pa.array(model.labels[scores.argmax(axis=1)], mask=is_blank), pa.array(confidence, mask=is_blank)
+    best = model.labels[scores.argmax(axis=1)]
+    return pa.array(best, mask=is_blank), pa.array(confidence, mask=is_blank)
 
 
 def _evidence(model: _Model, fold: int, uses: pa.ListArray) -> np.ndarray:
     """For some words and each variety, the log of how much likelier it is there than at large."""
     entries, sizes = uses.flatten(), model.words[:, fold]
     counts = np.zeros((len(uses), len(model.labels)))
-    cells = np.asarray(uses.value_parent_indices()), model.labels.searchsorted(entries.field("label"))
+    varieties = model.labels.searchsorted(entries.field("label"))
+    cells = np.asarray(uses.value_parent_indices()), varieties
     counts[cells] = _matrix(entries.field("counts"), model.words.shape[1])[:, fold]
     overall = counts.sum(axis=1, keepdims=True)
     relative = counts * sizes.sum() / np.maximum(overall, 1)

@@ -48,7 +48,7 @@ def with_neighbour(
 ) -> DataFrame:
     """Add each row's `place` in its group, from 1, and as `neighbour` the value `step` places on.
 
-    `order` must tell a group's rows apart. A large group is numbered in ranges and joined to itself.
+    `order` must tell a group's rows apart. A large group is numbered and joined to itself.
     """
     rows = checkpoint(rows)
     if not has_large_group(rows, by):
@@ -56,7 +56,9 @@ def with_neighbour(
         place = F.row_number().over(group).cast("long")
         return rows.withColumns({"place": place, "neighbour": F.lead(value, step).over(group)})
     placed = with_row_number(rows, "place", order, by)
-    moved = placed.select(*by, (F.col("place") - step).alias("place"), F.col(value).alias("neighbour"))
+    moved = placed.select(
+        *by, (F.col("place") - step).alias("place"), F.col(value).alias("neighbour")
+    )
     return equi_join(placed, checkpoint(moved), [*by, "place"], "left", nulls_match=True)
 
 

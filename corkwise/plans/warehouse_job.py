@@ -93,7 +93,7 @@ def load_warehouse(
 
 
 def default_location(spark: SparkSession, database: str) -> str:
-    """A folder in Spark's warehouse folder, unless a cluster has left that on one machine's disk."""
+    """A folder in Spark's warehouse folder, unless a cluster has left that on one machine."""
     parent = spark.conf.get("spark.sql.warehouse.dir")
     is_unset = parent.startswith("file:") and parent.rstrip("/").endswith("/spark-warehouse")
     if is_unset and not spark.sparkContext.master.startswith("local"):

@@ -60,9 +60,9 @@ class Dialect:
     def with_line_end_of(self, spark: SparkSession, folder: str) -> "Dialect":
         """This dialect, with a bare line feed as line end if a header in the folder ends so."""
         by_line_feed = replace(self, line_end="\n")
-        first = _first_lines(read_lines(spark.read, folder, by_line_feed)).take(2)
-        is_ended = len(first) == 2 and first[0].source_file == first[1].source_file
-        return by_line_feed if is_ended and not first[0].line.endswith(self.encode("\r")) else self
+        lines = read_lines(spark.read, folder, by_line_feed)
+        first = _first_lines(lines).where(F.length("line") < F.col("_metadata.file_size")).first()
+        return by_line_feed if first and not first.line.endswith(self.encode("\r")) else self
 
     def encode(self, text: str) -> bytes:
         return text.encode(self.codec)
@@ -71,20 +71,22 @@ class Dialect:
         text = F.decode(line, _CHARSETS[self.codec])
         if self.codec != "cp1252":
             return text
-        # In UTF-8 each of these controls begins with the byte C2, which is far cheaper to look for.
-        return F.transform(
-            F.array(text),
-            lambda once: F.when(
-                once.contains(F.expr("string(X'C2')")), F.translate(once, _C1_CONTROLS, _WINDOWS_1252)
-            ).otherwise(once),
-        )[0]
+
+        def mended(once: Column) -> Column:
+            # In UTF-8 each of these controls begins with the byte C2, which is cheap to look for.
+            has_controls = once.contains(F.expr("string(X'C2')"))
+            translated = F.translate(once, _C1_CONTROLS, _WINDOWS_1252)
+            return F.when(has_controls, translated).otherwise(once)
+
+        return F.transform(F.array(text), mended)[0]
 
     def fields(self, record: Column) -> Column:
         """The fields of a record, without their quotes."""
 
         def unquoted(field: Column) -> Column:
             bare = F.regexp_replace(field, f'^"({_IN_QUOTES})"', "$1")
-            return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+            single = F.replace(bare, F.lit('""'), F.lit('"'))
+            return F.when(field.startswith('"'), single).otherwise(field)
 
         separator = re.escape(self.separator)
         ended = F.concat(record, F.lit(self.separator))
@@ -99,7 +101,9 @@ class Dialect:
         return text.contains('"') & text.rlike(rf'\A(?:{field}{separator})*+"{_IN_QUOTES}\z')
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, dialect: Dialect) -> DataFrame:
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, dialect: Dialect
+) -> DataFrame:
     """The bytes of every `line` of a folder's files, with `source_file` and `source_offset`."""
     reader = reader.options(lineSep=dialect.line_end, encoding=_CHARSETS[dialect.codec])
     return reader.text(literal_path(folder)).selectExpr(
@@ -132,7 +136,8 @@ def split_records(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFr
     if exceptions is not None:
         records = records.unionByName(exceptions)
     # A generator keeps later filters from splitting a record once for every field that they test.
-    return records.select("*", F.explode(F.array(dialect.fields(F.col("record")))).alias("fields")), headers
+    fields = F.explode(F.array(dialect.fields(F.col("record"))))
+    return records.withColumn("fields", fields), headers
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
@@ -140,13 +145,13 @@ def _first_lines(lines: DataFrame) -> DataFrame:
 
 
 def _header(text: Column, dialect: Dialect) -> Column:
-    return dialect.fields(F.regexp_replace(text, "^﻿", "")).alias("header")
+    return dialect.fields(F.regexp_replace(text, r"^\uFEFF", "")).alias("header")
 
 
 def _irregular_files(lines: DataFrame, usual: Column, dialect: Dialect) -> DataFrame:
     """The files with a line end in quotes, or without the usual header as their first line only."""
     line, row = F.col("line"), F.col("source_row")
-    # Quotes and an ASCII separator can be found in the raw bytes of the one-byte encodings and UTF-8.
+    # In all encodings but UTF-16, quotes and an ASCII separator can be found in the raw bytes.
     is_plain = dialect.encode(dialect.separator) == dialect.separator.encode()
     text = line.cast("string") if is_plain else dialect.decode(line)
     files = lines.withColumn("source_row", F.monotonically_increasing_id()).groupBy("source_file")
@@ -156,7 +161,7 @@ def _irregular_files(lines: DataFrame, usual: Column, dialect: Dialect) -> DataF
 
 
 def _rejoined(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join the lines that quotes hold together. After a quote that never closes, none are joined."""
+    """Join the lines that quotes hold together. A quote that never closes joins none."""
     in_split = Window.partitionBy(*_SPLIT).orderBy("source_row").rowsBetween(*_SO_FAR)
     in_file = Window.partitionBy("source_file").orderBy("source_offset")
     text = F.col("text")
@@ -214,7 +219,9 @@ def _accumulated(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 def _behind_own_headers(records: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
     records = checkpoint(records)
-    headers = records.where("number = 0").groupBy("source_file").agg(F.min("record").alias("record"))
+    headers = records.where("number = 0").groupBy("source_file").agg(
+        F.min("record").alias("record")
+    )
     headers = checkpoint(headers.select("source_file", _header(F.col("record"), dialect)))
     bodies = lookup(records.where("number > 0 AND record != ''"), headers, ["source_file"])
     return bodies.select(*ORIGIN_COLUMNS, "record", "header"), headers.select("header")

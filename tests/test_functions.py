@@ -114,5 +114,7 @@ def test_notes_crafted_to_collide_stay_two_reviews(spark, tmp_path):
     records = [{"delivery_id": i, "id": "1", "description": note} for i, note in enumerate(notes)]
     folder = write_tables(tmp_path, raw_reviews=records, review_feed=records)
     assert cleaning_summary(spark, folder).first().rows_out == 2
-    assert column_profile(spark, folder).where("column_name = 'description'").first().n_distinct == 2
+    assert column_profile(spark, folder).where(
+        "column_name = 'description'"
+    ).first().n_distinct == 2
     assert stream_deduplicate_reviews(spark, folder).count() == 2
