@@ -19,6 +19,12 @@ def spark(tmp_path_factory):
             # Results must not depend on the session's time zone, so the tests avoid UTC.
             "spark.sql.session.timeZone": "America/Argentina/Mendoza",
             "spark.ui.showConsoleProgress": "false",
+            # The event log shows the tests every plan that a query runs, not only its last.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compression.codec": "zstd",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": "SparkListenerTaskStart,SparkListenerTaskEnd",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

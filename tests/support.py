@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import json
 import math
 import re
 from contextlib import contextmanager, redirect_stdout
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from corkwise.schemas import SCHEMAS
@@ -91,6 +93,18 @@ def plan_text(frame):
     return output.getvalue()
 
 
+def executed_plans(spark, since):
+    """The physical plan of every action that began after a time, from the session's event log."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    with zstandard.open(log, "rb") as stream:
+        for line in io.BufferedReader(stream):
+            if b"SQLExecutionStart" in line[:100] and line.endswith(b"\n"):
+                event = json.loads(line)
+                if event["time"] >= 1000 * since:
+                    yield event["physicalPlanDescription"]
+
+
 def shuffled_columns(frame):
     """The names of all columns that enter a shuffle in the frame's plan."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(frame))

@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
 import re
+import time
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -11,7 +12,7 @@ from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
     duckdb_result,
-    plan_text,
+    executed_plans,
     settings,
     write_tables,
 )
@@ -41,24 +42,29 @@ def folder(request, tables, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def started(request, spark, tables, folder):
-    """A future for each selected query. Running a few at a time keeps the suite short."""
+    """A future for each selected query. Running a few at a time keeps the suite short.
+
+    Afterwards, no plan that any of them ran may hold a cross join or row-by-row Python.
+    """
+    began = time.time()
     own_tests = (test for test in request.session.items if test.module is request.module)
     selected = dict.fromkeys(test.callspec.params["query"] for test in own_tests)
     limits = AS_IF_HUGE if tables == "awkward_as_if_huge" else {}
 
     def run(query):
-        result = query(spark, folder)
-        return result, result.toArrow()
+        return query(spark, folder).toArrow()
 
     with settings(spark, limits), ThreadPoolExecutor(max_workers=5) as pool:
         yield {query: pool.submit(run, query) for query in selected}
         pool.shutdown(cancel_futures=True)
+    plans = list(executed_plans(spark, began))
+    assert plans
+    assert not [p for p in plans if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", p)]
 
 
 @pytest.mark.parametrize("query, sql", list(_cases()))
 def test_same_rows_without_cross_joins_or_row_by_row_python(started, folder, query, sql):
-    (result, actual), expected = started[query].result(), duckdb_result(folder, sql)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_text(result))
+    actual, expected = started[query].result(), duckdb_result(folder, sql)
     keys = [column for column in actual.column_names if column not in expected.column_names]
     assert [c for c in actual.column_names if c not in keys] == expected.column_names
     assert_same_rows(actual.drop_columns(keys), expected)
