@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from corkwise.session import max_broadcast_bytes, max_group_rows
 from corkwise.sources.scratch import checkpoint
 
+SALT = "_salt"
+
 # Any key beyond this many of the busiest holds under 0.01% of the rows, and joins unsalted.
 _MAX_SALTED_KEYS = 10_000
 # How many sampled rows a key is expected to show when it is just busy enough to be salted.
@@ -60,21 +62,21 @@ class Lookup:
         """`rows` joined to the table: `left`, `inner`, `left_semi` or `left_anti`."""
         if self.is_small:
             return equi_join(rows, F.broadcast(self.table), self.on, how, self.nulls_match)
-
-        busy = F.broadcast(_busy_keys(rows, self.on))
-        salts = F.coalesce("_salts", F.lit(1))
-        # Unlike a random number, this is the same when a lost task runs again.
-        numbers = [f"`{name}`" for name, kind in rows.dtypes if kind in ("int", "bigint")]
-        draw = F.xxhash64(F.spark_partition_id(), *numbers)
-        spread = equi_join(rows, busy, self.on, "left", nulls_match=True).withColumn(
-            "_salt", F.pmod(draw, salts)
-        )
-        copied = equi_join(self.table, busy, self.on, "left", nulls_match=True).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        return equi_join(
-            spread.drop("_salts"), copied.drop("_salts"), [*self.on, "_salt"], how, self.nulls_match
-        ).drop("_salt")
+        spread, copied = salted(rows, self.table, self.on)
+        return equi_join(spread, copied, [*self.on, SALT], how, self.nulls_match).drop(SALT)
+
+
+def salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a `SALT` to join on: a busy key's rows get one of several, and its entries each."""
+    busy = F.broadcast(_busy_keys(rows, list(on)))
+    salts = F.coalesce("_salts", F.lit(1))
+    # Unlike a random number, this is the same when a lost task runs again.
+    numbers = [f"`{name}`" for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    draw = F.xxhash64(F.spark_partition_id(), *numbers)
+    rows, table = (equi_join(side, busy, on, "left", nulls_match=True) for side in (rows, table))
+    spread = rows.withColumn(SALT, F.pmod(draw, salts))
+    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts"), copied.drop("_salts")
 
 
 def lookup(
