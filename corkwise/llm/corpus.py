@@ -1,11 +1,13 @@
 """Opening corpus tables, and storing the results that pass between the phases of an operator."""
 
 import gc
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from corkwise.operators.joins import SALT, equi_join, salted
 from corkwise.sources.tables import literal_path
 
 # Together these tell rows apart even where an id is null or is used for several texts.
@@ -37,7 +39,7 @@ def whole_row() -> Column:
 
 
 def restore_documents(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
-    """Unpack `whole_row`. Where `new_text` is not null it replaces `text`, and `n_chars` follows."""
+    """Unpack `whole_row`. A `new_text` that is not null replaces `text`, and `n_chars` follows."""
     if new_text is None:
         return rows.select("document.*")
     changes = {"text": F.col("new_text"), "n_chars": F.length("new_text")}
@@ -52,6 +54,18 @@ def restore_documents(rows: DataFrame, new_text: Column | None = None) -> DataFr
     return changed.select(*map(restored, rows.schema["document"].dataType))
 
 
+def shuffle_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join to a table that grows with the corpus: never by broadcast, and with busy keys salted."""
+    spread, copied = salted(rows, table, on)
+    return equi_join(spread, copied.hint("merge"), [*on, SALT], how, nulls_match).drop(SALT)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves this remainder. False for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

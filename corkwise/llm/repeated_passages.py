@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from corkwise.llm import arrays
-from corkwise.llm.corpus import ROW_KEY, release_shuffles, texts_of, with_row_key
+from corkwise.llm.corpus import ROW_KEY, release_shuffles, shuffle_join, texts_of, with_row_key
 from corkwise.llm.suffix_array import permuted_lcp, suffix_array
 from corkwise.operators.joins import lookup
 from corkwise.session import max_group_rows, ship_package, shuffle_partitions
@@ -74,13 +74,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
     repeats = scratch_table(found.union(copied))
     release_shuffles(spark)
 
-    placed = lookup(pieces, repeats, ["core", "content"], "inner").withColumn("at", F.explode("starts"))
+    placed = shuffle_join(pieces, repeats, ["core", "content"], "inner").withColumn(
+        "at", F.explode("starts")
+    )
     edges = F.flatten(F.collect_list(F.expr("array(at + start, at + end)"))).alias("edges")
     cuts = scratch_table(placed.groupBy(*ROW_KEY).agg(edges))
-    marked = lookup(texts, cuts, ROW_KEY, nulls_match=True).drop("text_hash")
-    return marked.mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-    )
+    release_shuffles(spark)
+
+    marked = shuffle_join(texts, cuts, ROW_KEY, nulls_match=True).drop("text_hash")
+    spans = "array<struct<start: int, end: int>>"
+    return marked.mapInArrow(_cut_out, f"doc_id long, n_bytes long, spans {spans}, kept binary")
 
 
 def _anchors(data: bytes, min_bytes: int) -> np.ndarray:
@@ -140,19 +143,26 @@ def _with_shared_core(pieces: DataFrame) -> DataFrame:
     copies = F.sum(F.size("starts")).alias("copies")
     cores = scratch_table(pieces.groupBy("core").agg(copies).where("copies > 1").select("core"))
     example = F.min(F.struct(*ROW_KEY, F.col("starts")[0].alias("at"))).alias("example")
-    distinct = lookup(pieces, cores, ["core"], "left_semi").groupBy("core", "content", "lead", "size")
+    distinct = shuffle_join(pieces, cores, ["core"], "left_semi").groupBy(
+        "core", "content", "lead", "size"
+    )
     distinct = scratch_table(distinct.agg(copies, example).select("*", "example.*").drop("example"))
     variants = scratch_table(distinct.groupBy("core").agg(F.count("*").alias("variants")))
-    return lookup(distinct, variants, ["core"])
+    return shuffle_join(distinct, variants, ["core"])
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each piece's `data` from its example. Its `group` is its core, and its `offset` is 0."""
+    """Fetch each piece's `data` from its example. Its `group` is its core, its `offset` 0."""
     wanted = F.collect_list(F.struct("core", "content", "lead", "size", "at")).alias("wanted")
     wanted = scratch_table(pieces.groupBy(*ROW_KEY).agg(wanted))
-    found = lookup(texts, wanted, ROW_KEY, "inner", nulls_match=True)
+    found = shuffle_join(texts, wanted, ROW_KEY, "inner", nulls_match=True)
     return found.select(F.col("text").cast("binary").alias("data"), F.inline("wanted")).selectExpr(
-        "core", "content", "core AS group", "0 AS offset", "lead", "substr(data, at + 1, size) AS data"
+        "core",
+        "content",
+        "core AS group",
+        "0 AS offset",
+        "lead",
+        "substr(data, at + 1, size) AS data",
     )
 
 
@@ -161,13 +171,15 @@ def _split_large_cores(pieces: DataFrame, min_bytes: int, width: int) -> DataFra
     limit = max(2, int(_CORE_SHARE * max_group_rows(pieces.sparkSession)))
     pieces = scratch_table(pieces)
     large = scratch_table(pieces.groupBy("group").count().where(F.col("count") > limit))
-    pieces = lookup(pieces, large, ["group"]).withColumn("is_certain", F.col("count").isNotNull())
+    pieces = lookup(pieces, large, ["group"]).withColumn(
+        "is_certain", F.col("count").isNotNull()
+    )
     pieces = pieces.drop("count")
     # At width 1 a core is a whole window, so the windows of a large group are all the same.
     if width == 1 or large.isEmpty():
         return pieces
 
-    # Window w of a piece stands lead - w bytes before the core. A cell is a range of such distances.
+    # Window w starts lead - w bytes before the core. A cell is a range of such distances.
     narrower = max(width // _SPLIT, 1)
     last_window = f"length(data) - {min_bytes}"
     cells = f"sequence((lead - ({last_window})) DIV {narrower}, lead DIV {narrower})"
@@ -185,15 +197,21 @@ def _split_large_cores(pieces: DataFrame, min_bytes: int, width: int) -> DataFra
             f"substr(data, first + 1, least(core_at, {last_window}) - first + {min_bytes}) AS data",
         )
     )
-    return pieces.where("NOT is_certain").unionByName(_split_large_cores(split, min_bytes, narrower))
+    return pieces.where("NOT is_certain").unionByName(
+        _split_large_cores(split, min_bytes, narrower)
+    )
 
 
 def _search_shards(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """The repeated runs, `start` to `end`, within the pieces named by `core` and `content`."""
-    certain = pieces.where("is_certain").selectExpr("core", "content", "offset", "offset + length(data)")
+    certain = pieces.where("is_certain").selectExpr(
+        "core", "content", "offset", "offset + length(data)"
+    )
     pieces = pieces.where("NOT is_certain")
     shards = 1 + (pieces.agg(F.sum(F.length("data"))).first()[0] or 0) // shard_bytes
-    pieces = pieces.select(F.pmod("group", F.lit(shards)).alias("shard"), "core", "content", "offset", "data")
+    pieces = pieces.select(
+        F.pmod("group", F.lit(shards)).alias("shard"), "core", "content", "offset", "data"
+    )
     spread = pieces.repartition(shuffle_partitions(pieces.sparkSession), "shard")
     found = spread.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, min_bytes), "core long, content long, start int, end int"
