@@ -196,8 +196,24 @@ def _labelled_shares(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFr
 
 
 def _tuned_cutoffs(examples: DataFrame) -> DataFrame:
-    """Per `stratum`, the `tuned` cutoff of each rule: the middle of the gap that gains most."""
-    each = examples.select("stratum", "good", F.posexplode("shares").alias("rule", "share"))
+    """Per `stratum`, the `tuned` cutoff of each rule: the middle of the gap that gains most.
+
+    A bad text counts only for the rules on which it stands out most from the good ones, so that no
+    rule is tightened for junk that another catches more safely.
+    """
+    shares = [F.col("shares")[rule] for rule in range(len(RULES))]
+    usual = F.array(
+        *[F.struct(F.avg(s).alias("mean"), F.stddev_pop(s).alias("sd")) for s in shares]
+    )
+    usual = examples.where("good").groupBy("stratum").agg(usual.alias("usual"))
+    excess = F.zip_with("shares", "usual", lambda share, u: (share - u.mean) / (u.sd + 1 / _GRID))
+    each = lookup(examples, scratch_table(usual), ["stratum"], "inner", nulls_match=True).select(
+        "stratum",
+        "good",
+        excess.alias("excess"),
+        F.posexplode("shares").alias("rule", "share"),
+    )
+    each = each.where("good OR excess[rule] >= array_max(excess) / 2")
     gain = F.when(F.col("good"), -_FALSE_REJECTION_COST).otherwise(1)
     cells = each.groupBy("stratum", "rule", F.ceil(F.col("share") * _GRID).alias("cell"))
     downwards = Window.partitionBy("stratum", "rule").orderBy(F.desc("cell"))
