@@ -20,13 +20,13 @@ from corkwise.functions.hashing import FINGERPRINT, fingerprint
 from corkwise.functions.parsing import finite_number, lenient_number, present_text
 from corkwise.operators.quantiles import medians
 from corkwise.operators.tally import Tally
-from corkwise.schemas import CONTENT_COLUMNS, MEASURES, ORIGIN_COLUMNS, SCHEMAS
+from corkwise.schemas import CONTENT_COLUMNS, MEASURES, ORIGIN_COLUMNS, RAW_COLUMNS
 from corkwise.sources.scratch import scratch_table
 
 # The label that stands in for missing text.
 UNKNOWN = "N/A - Desconocido"
 
-_KNOWN_COLUMNS = {*SCHEMAS["review_feed"].names, *ORIGIN_COLUMNS}
+_KNOWN_COLUMNS = {*RAW_COLUMNS, *ORIGIN_COLUMNS}
 
 
 def parse_reviews(raw: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def parse_reviews(raw: DataFrame) -> DataFrame:
 
 
 def content_columns(raw: DataFrame) -> list[str]:
-    """The 13 columns that describe a review, and any others that say nothing of how it arrived."""
+    """The 13 columns that describe a review, and any others but its id and origin."""
     return [*CONTENT_COLUMNS, *(c for c in raw.columns if c not in _KNOWN_COLUMNS)]
 
 

@@ -11,6 +11,7 @@ rejoined within each split, and only the state of the quotes is passed from spli
 import codecs
 import re
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -101,6 +102,22 @@ class Dialect:
         return text.contains('"') & text.rlike(rf'\A(?:{field}{separator})*+"{_IN_QUOTES}\z')
 
 
+class Records(NamedTuple):
+    """The records of some files, the header of the first file, and those of the irregular ones.
+
+    A record has the `ORIGIN_COLUMNS`, its text as `record`, its `fields` and its file's `header`.
+    """
+
+    rows: DataFrame
+    usual_header: list[str]
+    own_headers: DataFrame | None
+
+    def layouts(self, most: int) -> set[tuple[str, ...]]:
+        """The different headers, or more than `most` of them."""
+        others = [] if self.own_headers is None else self.own_headers.distinct().take(most + 1)
+        return {tuple(self.usual_header), *(tuple(header) for (header,) in others)} - {()}
+
+
 def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, dialect: Dialect
 ) -> DataFrame:
@@ -113,31 +130,28 @@ def read_lines(
     )
 
 
-def split_records(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
-    """The records in `read_lines`, or in one batch of it, and the `header` rows that occur.
-
-    A record has the `ORIGIN_COLUMNS`, its text as `record`, its `fields`, and its file's first
-    record as the array `header`. Empty lines are skipped.
-    """
+def split_records(lines: DataFrame, dialect: Dialect) -> Records:
+    """The records in `read_lines`, or in one batch of it. Empty lines are skipped."""
     line, row = F.col("line"), F.monotonically_increasing_id().alias("source_row")
-    first = _first_lines(lines).first()
-    usual = F.lit(bytes(first.line) if first else b"")
-    usual_header = _header(dialect.decode(usual), dialect)
-    headers, exceptions = lines.sparkSession.range(int(bool(first))).select(usual_header), None
-
-    irregular = Lookup(checkpoint(_irregular_files(lines, usual, dialect)), ["source_file"])
-    if not irregular.table.isEmpty():
+    first = _first_lines(lines).select(line, _header(dialect.decode(line), dialect)).first()
+    usual_line, usual_header = (F.lit(bytes(first[0])), first[1]) if first else (F.lit(b""), [])
+
+    def line_by_line(regular: DataFrame) -> DataFrame:
+        header = F.lit(usual_header).cast("array<string>").alias("header")
+        bodies = regular.where((line != usual_line) & (F.length(line) > 0))
+        return bodies.select(*_SPLIT, row, dialect.decode(line).alias("record"), header)
+
+    files = checkpoint(_irregular_files(lines, usual_line, dialect))
+    if files.isEmpty():
+        records, own_headers = line_by_line(lines), None
+    else:
+        irregular = Lookup(files, ["source_file"])
         numbered = irregular.join(lines.select("*", row), "left_semi")
-        exceptions, own_headers = _behind_own_headers(_rejoined(numbered, dialect), dialect)
-        lines, headers = irregular.join(lines, "left_anti"), headers.union(own_headers)
-
-    records = lines.where((line != usual) & (F.length(line) > 0))
-    records = records.select(*_SPLIT, row, dialect.decode(line).alias("record"), usual_header)
-    if exceptions is not None:
-        records = records.unionByName(exceptions)
+        records, own_headers = _behind_own_headers(_rejoined(numbered, dialect), dialect)
+        records = records.unionByName(line_by_line(irregular.join(lines, "left_anti")))
     # A generator keeps later filters from splitting a record once for every field that they test.
     fields = F.explode(F.array(dialect.fields(F.col("record"))))
-    return records.withColumn("fields", fields), headers
+    return Records(records.withColumn("fields", fields), usual_header, own_headers)
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ NULL_MARKERS = ("\\N", "NULL")
 _STAGING_DIALECT = Dialect(encoding="Windows-1252")
 # A folder with more different headers than this does not hold exports of one table.
 _MAX_LAYOUTS = 1000
+_RESERVED = {*ORIGIN_COLUMNS, "malformed_record"}
 
 
 class ExportLayoutError(ValueError):
@@ -64,7 +65,7 @@ def staging_batch(lines: DataFrame) -> DataFrame:
         .when(is_valid_id(F.get("fields", 0)), LOADABLE)
         .otherwise(CORRUPT_ID)
     )
-    return split_records(lines, _STAGING_DIALECT)[0].select(
+    return split_records(lines, _STAGING_DIALECT).rows.select(
         *ORIGIN_COLUMNS,
         *[field(*column) for column in enumerate(RAW_COLUMNS)],
         F.when(surplus != 0, F.col("record")).alias("malformed_record"),
@@ -87,8 +88,8 @@ def read_for_analysis(
     """
     _require(spark, folder)
     dialect = Dialect(separator, encoding).with_line_end_of(spark, folder)
-    records, headers = split_records(read_lines(spark.read, folder, dialect), dialect)
-    layouts = [header for (header,) in headers.distinct().take(_MAX_LAYOUTS + 1)]
+    records = split_records(read_lines(spark.read, folder, dialect), dialect)
+    layouts = records.layouts(_MAX_LAYOUTS)
     if len(layouts) > _MAX_LAYOUTS:
         raise ExportLayoutError(f"The files in {folder} have over {_MAX_LAYOUTS} different headers")
     spellings = _spellings(layouts)
@@ -99,7 +100,7 @@ def read_for_analysis(
 
     is_long = F.size("fields") > F.size("header")
     overlong = F.when(is_long, F.col("record")).alias("malformed_record")
-    bound = records.select("source_file", overlong, *map(field, spellings))
+    bound = records.rows.select("source_file", overlong, *map(field, spellings))
     if set_aside:
         bound = scratch_table(bound)
         set_aside.replace(bound.select("source_file", "malformed_record").dropna())
@@ -120,7 +121,7 @@ def _require(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"The folder of review exports does not exist: {folder}")
 
 
-def _spellings(layouts: list[list[str]]) -> dict[str, set[str]]:
+def _spellings(layouts: set[tuple[str, ...]]) -> dict[str, set[str]]:
     """The columns, under lower-case names, with the ways in which the headers spell each.
 
     A column without a name is the row number that data frame libraries write first.
@@ -130,8 +131,8 @@ def _spellings(layouts: list[list[str]]) -> dict[str, set[str]]:
         names = [spelling.lower() or "id" for spelling in header]
         if missing := [name for name in CONTENT_COLUMNS if name not in names]:
             raise ExportLayoutError(f"A header lacks {', '.join(missing)}: {header[:20]}")
-        if len(set(names)) < len(names) or any("`" in name for name in names):
-            raise ExportLayoutError(f"A header repeats a name or has one with a backtick: {header}")
+        if len(set(names) - _RESERVED) < len(names) or any("`" in name for name in names):
+            raise ExportLayoutError(f"A header repeats a name or has an unusable one: {header}")
         for name, spelling in zip(names, header):
             found.setdefault(name, set()).add(spelling)
     return {name: found[name] for name in (*RAW_COLUMNS, *sorted(found.keys() - RAW_COLUMNS))}

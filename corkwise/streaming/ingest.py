@@ -73,7 +73,7 @@ class ReviewDeduplicator(StreamingJob):
         def repeats_nearby_row(fingerprints: pd.Series) -> pd.Series:
             return fingerprints.duplicated()
 
-        reviews = fingerprinted(feed, *CONTENT_COLUMNS)
+        reviews = fingerprinted(feed.select(*CONTENT_COLUMNS), *CONTENT_COLUMNS)
         thinned = reviews.where(~repeats_nearby_row.asNondeterministic()(FINGERPRINT))
         return thinned.dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
 
