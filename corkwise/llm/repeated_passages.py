@@ -77,7 +77,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
     placed = shuffle_join(pieces, repeats, ["core", "content"], "inner").withColumn(
         "at", F.explode("starts")
     )
-    edges = F.flatten(F.collect_list(F.expr("array(at + start, at + end)"))).alias("edges")
+    edges = F.flatten(F.collect_set(F.expr("array(at + start, at + end)"))).alias("edges")
     cuts = scratch_table(placed.groupBy(*ROW_KEY).agg(edges))
     release_shuffles(spark)
 
