@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkwise.llm.expressions import ascii_lower, expand
-from corkwise.operators.joins import lookup
+from corkwise.operators.joins import SALT, salted
 from corkwise.session import max_broadcast_bytes
 from corkwise.sources.scratch import scratch_table
 
@@ -122,8 +122,9 @@ def judge_urls(
     )
     bloom = BlockedBloomFilter(listed, "canonical_url", bits_per_url)
     probed = bloom.probe(pages.select("page_id", expand(parts)), "possible")
-    exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = lookup(probed.where("possible"), exact, ["canonical_url"])
+    marked = listed.withColumn("listed", F.lit(True))
+    hits, exact = salted(probed.where("possible"), marked, ["canonical_url"])
+    checked = hits.join(exact.hint("shuffle_hash"), ["canonical_url", SALT], "left")
     judged = checked.unionByName(probed.where("NOT possible"), allowMissingColumns=True)
 
     rule, is_listed = _longest_rule(rules), F.col("listed").isNotNull()
