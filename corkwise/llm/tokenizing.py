@@ -18,7 +18,7 @@ from corkwise.llm.corpus import texts_of
 from corkwise.session import ship_package
 
 _CHUNK_BYTES = 4 << 20
-_MAX_REMEMBERED_WORDS = 1_500_000
+_MAX_REMEMBERED_IDS = 6_000_000
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two's\tthree\n\nfour. 56\r\x0b\x0csept "
 
@@ -82,9 +82,9 @@ class _Encoder:
 
     def _entries(self, vocabulary: pa.Array) -> np.ndarray:
         """Where each word is remembered, after encoding those that were not."""
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
+        if len(self._ids) > _MAX_REMEMBERED_IDS:
             # Frequent words are met early, so the older half is the more useful.
-            kept = _MAX_REMEMBERED_WORDS // 2
+            kept = int(self._offsets.searchsorted(_MAX_REMEMBERED_IDS // 2, side="right")) - 1
             self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
             self._ids = self._ids[: self._offsets[-1]]
         wanted_at = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()

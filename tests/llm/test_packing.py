@@ -2,12 +2,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corkwise.llm import tokenizing
 from corkwise.llm.cutting_stock import plan_sequences
 from corkwise.llm.packing import assemble, pack
 from corkwise.llm.tokenizing import tokenize, tokenizer_path
@@ -62,6 +64,15 @@ def test_sequences_hold_exactly_the_tokens_of_every_document(spark, name):
     assert sorted(sequences) == list(range(len(sequences)))
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_IDS", 100)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    encoder = tokenizing._Encoder(tokenizer.to_str())
+    for text in [*map(prose, range(5)), "x" * 5000, prose(0)]:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
+
+
 def test_empty_table_and_overlong_pieces(spark):
     assert pack(tokenize(documents(spark, []), tokenizer_path())).isEmpty()
     with pytest.raises(ValueError, match="from 1 to 4"):
