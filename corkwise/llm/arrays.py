@@ -73,6 +73,18 @@ def runs(values: np.ndarray) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(edges, edges[1:])]
 
 
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative keys, and the position of each key among them."""
+    shift = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + shift > 63:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys with their rows packed into the low bits is several times faster than `argsort`.
+    packed = np.sort(keys.astype(np.int64) << shift | np.arange(len(keys)))
+    is_first, ranks = starts_run(packed >> shift), np.empty(len(keys), np.int64)
+    ranks[packed & ((1 << shift) - 1)] = np.cumsum(is_first) - 1
+    return packed[is_first] >> shift, ranks
+
+
 def find_sorted(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in a sorted table, or -1."""
     if not len(table):
@@ -84,7 +96,7 @@ def find_sorted(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def sized_chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a column holds at most `max_bytes` besides one row, which is never cut."""
+    """Cut batches so that a column holds at most `max_bytes` besides one whole row."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         yield from (batch[rows] for rows in runs(before // max_bytes))
@@ -98,8 +110,8 @@ def pack(*columns: np.ndarray) -> bytes:
     stream = zstandard.ZstdCompressor(level=1).compressobj(size)
     parts = [stream.compress(header)]
     for column, width in zip(columns, widths):
-        for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(stream.compress(plane.tobytes()))
+        for plane in range(width):
+            parts.append(stream.compress((column >> 8 * plane).astype(np.uint8)))
             # A block of its own gives each plane its own entropy code.
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])

@@ -20,7 +20,7 @@ A model trained on no documents gives every text the score 0, and no documents g
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,10 @@ from corkwise.session import ship_package, shuffle_partitions
 from corkwise.sources.scratch import scratch_table
 
 _BLOCK_BYTES = 4 << 20
-_LOOKUP_BYTES = 1 << 20
-# The layout is planned from one window in this many.
-_SURVEY_STEP = 16
+_LOOKUP_BYTES = 2 << 20
+# The layout is planned from one window in this many, and longer contexts from fewer still.
+_SAMPLE_STEP = 16
+_CONTEXT_STEP = 16
 # Its lists hold what makes up at least one in this many tokens, so they are never any longer.
 # Other words go by their hash.
 _MAX_COMMON_WORDS = 8_000_000
@@ -45,6 +46,7 @@ _MAX_BUSY_CONTEXTS = 500_000
 # A context is busy if it would fill this share of a shard.
 _BUSY_SHARE = 1 / 8
 
+_FIGURES = "figure long, value long"
 _MESSAGES = "block long, shard long, payload binary"
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -98,7 +100,7 @@ def train(
     model = NgramModel(folder, layout, discount, strength, zeros, zeros)
     if len(layout.busy):
         counting = partial(_count_busy, spark.sparkContext.broadcast(layout))
-        counts = _add_up(texts.mapInArrow(counting, "figure long, value long"), len(zeros))
+        counts = _add_up(texts.mapInArrow(counting, _FIGURES), len(zeros))
         model = replace(model, busy_counts=counts)
 
     shared = spark.sparkContext.broadcast(model)
@@ -106,9 +108,7 @@ def train(
     nothing = ngram_routing.pack_parcel([zeros[:0]] * order, zeros[:0])
     parcels = texts.mapInArrow(partial(_send_counts, shared), "shard long, payload binary")
     parcels = parcels.union(spark.range(layout.shards).select("id", F.lit(nothing)))
-    built = _grouped(parcels, "shard").applyInArrow(
-        lambda table: _build_shard(shared.value, table), "figure long, value long"
-    )
+    built = _at_shards(parcels, layout).mapInArrow(partial(_build_shard, shared), _FIGURES)
     sums = _add_up(scratch_table(built), len(zeros) + 2)
     sums[:-1] += busy_children
     n_types, n_tokens = sums[-2:].tolist()
@@ -128,16 +128,14 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     # Sorting makes a repeated task cut the same blocks, so that answers of both attempts fit.
     texts = texts_of(docs).sortWithinPartitions("doc_id", "text")
     questions = texts.mapInArrow(partial(_send_questions, shared, blocks), _MESSAGES)
-    at_shards = questions.repartition(shuffle_partitions(spark), "shard")
-    answers = at_shards.sortWithinPartitions("shard").mapInArrow(partial(_answer, shared), _MESSAGES)
-    return _grouped(answers, "block").applyInArrow(
-        lambda table: _score_block(shared.value, blocks, table), _SCORES
-    )
+    answers = _at_shards(questions, model.layout).mapInArrow(partial(_answer, shared), _MESSAGES)
+    by_block = answers.repartition(shuffle_partitions(spark), "block").groupBy("block")
+    return by_block.applyInArrow(lambda table: _score_block(shared.value, blocks, table), _SCORES)
 
 
-def _grouped(parcels: DataFrame, key: str):
-    """Group without letting Spark merge partitions: parcels are small for the work they hold."""
-    return parcels.repartition(shuffle_partitions(parcels.sparkSession), key).groupBy(key)
+def _at_shards(parcels: DataFrame, layout: Layout) -> DataFrame:
+    """Give each shard a task of its own, so that tasks stay the same size as the corpus grows."""
+    return parcels.repartitionById(layout.shards, F.col("shard").cast("int"))
 
 
 def _add_up(figures: DataFrame, count: int) -> np.ndarray:
@@ -169,20 +167,23 @@ def _plan_layout(texts: DataFrame, order: int, shard_tokens: int) -> tuple[Layou
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
         for block in _blocks(batches, plain):
-            starts = block.starts[random.integers(_SURVEY_STEP, size=len(block.starts)) == 0]
-            yield pa.record_batch(block.windows(starts, len(places)), places)
-
-    def commonest(length: int, least: float) -> list[np.ndarray]:
-        counted = sampled.groupBy(places[:length]).count().where(F.col("count") >= least)
-        found = counted.toArrow().sort_by([("count", "descending"), (places[0], "ascending")])
+            starts = block.starts[random.integers(_SAMPLE_STEP, size=len(block.starts)) == 0]
+            first, *further = block.windows(starts, len(places))
+            skipped = random.integers(_CONTEXT_STEP, size=len(starts)) > 0
+            yield pa.record_batch([first, *(pa.array(w, mask=skipped) for w in further)], places)
+
+    def commonest(length: int, one_in: float) -> list[np.ndarray]:
+        counted = sampled.select(places[:length]).dropna().groupBy(places[:length]).count()
+        found = scratch_table(counted.where(F.col("count") * one_in >= n_sampled[length - 1]))
+        found = found.toArrow().sort_by([("count", "descending"), (places[0], "ascending")])
         return [found[place].to_numpy() for place in places[:length]]
 
     sampled = scratch_table(texts.mapInArrow(sample, ", ".join(f"{p} long" for p in places)))
-    n_sampled = sampled.count()
-    hashes = commonest(1, n_sampled / _MAX_COMMON_WORDS)[0]
+    n_sampled = sampled.agg(*map(F.count, places)).first()
+    hashes = commonest(1, _MAX_COMMON_WORDS)[0]
     hashes = hashes[hashes != BOUNDARY]
     ranks = np.argsort(hashes)
-    shards = max(1, math.ceil(n_sampled * _SURVEY_STEP / shard_tokens))
+    shards = max(1, math.ceil(n_sampled[0] * _SAMPLE_STEP / shard_tokens))
     layout = Layout(order, shards, hashes[ranks], ranks + BOUNDARY + 1, plain.busy)
 
     if shards == 1 or order == 1:
@@ -190,7 +191,7 @@ def _plan_layout(texts: DataFrame, order: int, shard_tokens: int) -> tuple[Layou
     busy, parents = [], []
     for length in range(1, order):
         keys = np.zeros(1, np.uint64)
-        for words in commonest(length, n_sampled / min(shards / _BUSY_SHARE, _MAX_BUSY_CONTEXTS)):
+        for words in commonest(length, min(shards / _BUSY_SHARE, _MAX_BUSY_CONTEXTS)):
             shorter, keys = keys, extend_context(keys, layout.word_ids(words))
         busy.append(keys)
         parents.append(np.broadcast_to(shorter, len(keys)))
@@ -220,8 +221,9 @@ def _send_counts(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"shard": list(parcels), "payload": list(parcels.values())})
 
 
-def _build_shard(model: NgramModel, parcels: pa.Table) -> pa.Table:
-    """Write one trie. Return its part of the busy contexts' successors, of V and of N."""
+def _build_shard(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write one trie. Yield its part of the busy contexts' successors, of V and of N."""
+    model, parcels = shared.value, pa.Table.from_batches(batches)
     layout, shard = model.layout, parcels["shard"][0].as_py()
     columns, _ = ngram_routing.unpack_parcels(arrays.as_bytes(parcels["payload"]), layout.order)
     levels = ngram_trie.count_levels(columns[:-1], columns[-1])
@@ -244,7 +246,7 @@ def _build_shard(model: NgramModel, parcels: pa.Table) -> pa.Table:
         backoffs.append(model.backoff_codes(counts, np.maximum(successors, 1)))
         probabilities.append(model.probability_codes(level.counts, counts[level.parents]))
     ngram_trie.write_trie(model.shard_path(shard), levels, backoffs, probabilities)
-    return pa.Table.from_batches([_as_figures(figures)])
+    yield _as_figures(figures)
 
 
 def _send_questions(
@@ -265,17 +267,18 @@ def _send_questions(
             "tokens": [arrays.pack(block.n_tokens, answer_number[which])],
         }
         shared_files.write_batch(f"{blocks}/{number}.arrow", pa.record_batch(notes))
-        yield pa.record_batch({"block": [number] * len(shards), "shard": shards, "payload": parcels})
+        yield pa.record_batch(
+            {"block": [number] * len(shards), "shard": shards, "payload": parcels}
+        )
 
 
 def _answer(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each parcel of windows by what its shard knows of them."""
-    model, open_trie = shared.value, lru_cache(maxsize=1)(ngram_trie.Trie)
+    model, trie = shared.value, None
     for chunk in arrays.sized_chunks(batches, _LOOKUP_BYTES, "payload"):
-        for run in arrays.runs(chunk["shard"].to_numpy()):
-            trie = open_trie(model.shard_path(chunk["shard"][run.start].as_py()))
-            answers = _look_up(model, trie, arrays.as_bytes(chunk["payload"][run]))
-            yield chunk[run].set_column(2, "payload", pa.array(answers))
+        trie = trie or ngram_trie.Trie(model.shard_path(chunk["shard"][0].as_py()))
+        answers = _look_up(model, trie, arrays.as_bytes(chunk["payload"]))
+        yield chunk.set_column(2, "payload", pa.array(answers))
 
 
 def _look_up(model: NgramModel, trie: ngram_trie.Trie, parcels: np.ndarray) -> list[bytes]:

@@ -37,8 +37,9 @@ class Layout:
 
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         """Replace the hashes of common words by their numbers."""
-        ids, at = hashes.copy(), arrays.find_sorted(self.common_hashes, hashes)
-        ids[at >= 0] = self.common_ids[at[at >= 0]]
+        ids, order = hashes.copy(), np.argsort(hashes)
+        at = arrays.find_sorted(self.common_hashes, hashes[order])
+        ids[order[at >= 0]] = self.common_ids[at[at >= 0]]
         return ids
 
     def route(self, windows: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -78,13 +79,12 @@ class Block(NamedTuple):
 
     def distinct_windows(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         """The distinct windows, sorted, and which of them stands at each of the `starts`."""
-        keys = np.zeros(len(self.starts), np.int64)
-        for place in range(order):
-            if (int(keys.max()) + 1) * len(self.ids) >= 1 << 63:
-                keys = np.unique(keys, return_inverse=True)[1]
-            keys = keys * len(self.ids) + self.codes[self.starts + place]
-        distinct, which = np.unique(keys, return_inverse=True)
-        example = np.empty(len(distinct), np.int64)
+        which = self.codes[self.starts].astype(np.int64)
+        if order == 1:
+            which = arrays.ranked(which)[1]
+        for place in range(1, order):
+            which = arrays.ranked(which * len(self.ids) + self.codes[self.starts + place])[1]
+        example = np.zeros(which.max() + 1, np.int64)
         example[which] = self.starts
         return self.windows(example, order), which
 
@@ -101,7 +101,7 @@ def rows_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def pack_parcel(windows: Sequence[np.ndarray], *more: np.ndarray) -> bytes:
-    """Compress sorted windows. Under an unchanged prefix, a word is sent as the step from the last."""
+    """Compress sorted windows. Under an unchanged prefix, a word is a step from the last."""
     columns, same_prefix = [], np.arange(len(windows[0])) > 0
     for words in windows:
         is_repeat = same_prefix & ~arrays.starts_run(words)
@@ -113,7 +113,7 @@ def pack_parcel(windows: Sequence[np.ndarray], *more: np.ndarray) -> bytes:
 
 
 def unpack_parcels(parcels: Sequence[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The joined arrays that were given to `pack_parcel`, and the row at which each parcel starts."""
+    """The joined arrays that were given to `pack_parcel`, and where each parcel starts."""
     unpacked = [arrays.unpack(parcel) for parcel in parcels]
     offsets = arrays.offsets_of([len(columns[0]) for columns in unpacked])
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from corkwise.llm import elias_fano, shared_files
-from corkwise.llm.arrays import offsets_of, starts_run
+from corkwise.llm.arrays import offsets_of, ranked, starts_run
 
 RARE = 1 << 62
 # The code of probability 0. Code 0 is probability 1.
@@ -44,9 +44,12 @@ def count_levels(windows: Sequence[np.ndarray], counts: np.ndarray) -> list[Leve
     """Add up the counts of all prefixes of the windows, which come as one array per place."""
     levels, nodes = [], np.zeros(len(counts), np.int64)
     for words in windows:
-        alphabet, ranks = np.unique(words, return_inverse=True)
-        keys, nodes = np.unique(nodes * len(alphabet) + ranks, return_inverse=True)
-        parents, ranks = np.divmod(keys, max(len(alphabet), 1))
+        ranks, is_rare = words.copy(), words >= RARE
+        common = np.arange(words[~is_rare].max(initial=0) + 1)
+        rare, ranks[is_rare] = ranked(words[is_rare])
+        alphabet = np.concatenate([common, rare])
+        keys, nodes = ranked(nodes * len(alphabet) + ranks + len(common) * is_rare)
+        parents, ranks = np.divmod(keys, len(alphabet))
         levels.append(Level(parents, alphabet[ranks], np.bincount(nodes, counts).astype(np.int64)))
     return levels
 
@@ -92,7 +95,7 @@ class Trie:
         """For each window: its first word's count, then two codes for each further word.
 
         They are the back-off weight of the words before it, and its discounted probability after
-        them. Sorted windows are fastest, as neighbours share the search for their common prefix.
+        them.
         """
         nodes = list(self._descend(windows))
         counts, is_new = self._sequence("counts"), starts_run(nodes[0])
@@ -107,21 +110,22 @@ class Trie:
         """The node of each window's prefix on each level, or -1."""
         nodes = np.zeros(len(windows[0]), np.int64)
         for depth, words in enumerate(windows):
-            is_new = starts_run(nodes) | starts_run(words)
-            children = self._children(depth, nodes[is_new], self._labels(words[is_new]))
-            nodes = children[np.cumsum(is_new) - 1]
+            labels = self._labels(words)
+            span = labels.max(initial=0) + 1
+            # Each question is asked once, and in order, so that the levels are read front to back.
+            questions, which = ranked(np.maximum(nodes * span + labels, 0))
+            nodes = self._children(depth, *np.divmod(questions, span))[which]
             yield nodes
 
     def _children(self, depth: int, contexts: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Search the successor of each label, counted from the last value before its context."""
         pointers, words = self._sequence(f"pointers_{depth}"), self._sequence(f"words_{depth}")
-        known = np.flatnonzero((contexts >= 0) & (labels > 0))
-        first, end = pointers[contexts[known]], pointers[contexts[known] + 1]
+        is_new = starts_run(contexts)
+        first, end = pointers[contexts[is_new]], pointers[contexts[is_new] + 1]
+        own = np.cumsum(is_new) - 1
         # The sequence starts with a 0, so node i is at position i + 1.
-        position, is_equal = words.successor(words[first] + labels[known])
-        children = np.full(len(contexts), -1)
-        children[known] = np.where(is_equal & (position <= end), position - 1, -1)
-        return children
+        position, is_equal = words.successor(words[first][own] + labels)
+        return np.where(is_equal & (labels > 0) & (position <= end[own]), position - 1, -1)
 
     def _labels(self, words: np.ndarray) -> np.ndarray:
         """The label of each word, or 0 for a word beyond those that the shard has labels for."""
