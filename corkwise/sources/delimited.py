@@ -58,12 +58,23 @@ class Dialect:
     def codec(self) -> str:
         return codecs.lookup(self.encoding).name
 
-    def with_line_end_of(self, spark: SparkSession, folder: str) -> "Dialect":
-        """This dialect, with a bare line feed as line end if a header in the folder ends so."""
-        by_line_feed = replace(self, line_end="\n")
-        lines = read_lines(spark.read, folder, by_line_feed)
-        first = _first_lines(lines).where(F.length("line") < F.col("_metadata.file_size")).first()
-        return by_line_feed if first and not first.line.endswith(self.encode("\r")) else self
+    @classmethod
+    def of_folder(
+        cls, spark: SparkSession, folder: str, separator: str, encoding: str
+    ) -> "Dialect":
+        """The dialect with the byte order and the line end of a header in the folder."""
+
+        def first_ended_line(dialect: Dialect) -> bytes:
+            lines = _first_lines(read_lines(spark.read, folder, replace(dialect, line_end="\n")))
+            first = lines.where(F.length("line") < F.col("_metadata.file_size")).first()
+            return first.line if first else dialect.encode("\r")
+
+        codec = codecs.lookup(encoding).name.removesuffix("-sig")
+        if codec == "utf-16":
+            codec += "-le" if first_ended_line(cls()).startswith(codecs.BOM_UTF16_LE) else "-be"
+        dialect = cls(separator, codec)
+        has_crlf = first_ended_line(dialect).endswith(dialect.encode("\r"))
+        return dialect if has_crlf else replace(dialect, line_end="\n")
 
     def encode(self, text: str) -> bytes:
         return text.encode(self.codec)

@@ -87,7 +87,7 @@ def read_for_analysis(
     Short records are padded with nulls. Longer ones are left out, and written to `set_aside`.
     """
     _require(spark, folder)
-    dialect = Dialect(separator, encoding).with_line_end_of(spark, folder)
+    dialect = Dialect.of_folder(spark, folder, separator, encoding)
     records = split_records(read_lines(spark.read, folder, dialect), dialect)
     layouts = records.layouts(_MAX_LAYOUTS)
     if len(layouts) > _MAX_LAYOUTS:

@@ -144,7 +144,8 @@ def test_only_crlf_ends_a_record_and_no_record_is_lost(spark, tmp_path, other_no
 
 
 @pytest.mark.parametrize(
-    "separator, encoding, line_end", [(",", "UTF-8", "\n"), ("|", "UTF-16LE", "\r\n")]
+    "separator, encoding, line_end",
+    [(",", "UTF-8-sig", "\n"), ("|", "UTF-16", "\r\n"), ("\t", "Windows-1252", "\r\n")],
 )
 def test_other_layouts_are_cleaned_alike(spark, tmp_path, separator, encoding, line_end):
     note = f'Ñ{separator} "q"{line_end}€'
