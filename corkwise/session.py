@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -34,6 +35,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_shipping = Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -50,7 +53,8 @@ def build_session(
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, wherever it was started."""
-    _ship_once(spark.sparkContext)
+    with _shipping:
+        _ship_once(spark.sparkContext)
 
 
 @cache
@@ -59,7 +63,8 @@ def _ship_once(context: SparkContext) -> None:
     # A package imported from an archive came with --py-files, so the executors have it already.
     if package.is_dir():
         # Spark serves the archive to the executors, so they need not see the folder that it is in.
-        archive = Path(tempfile.mkdtemp(prefix="corkwise-"), "corkwise-tasks.zip")
+        folder = Path(tempfile.mkdtemp(prefix="corkwise-"))
+        archive = folder / f"{folder.name}.zip"
         with zipfile.ZipFile(archive, "w") as packed:
             for module in package.rglob("*.py"):
                 packed.writestr(str(module.relative_to(package.parent)), module.read_bytes())
