@@ -28,7 +28,13 @@ from pyspark.sql import functions as F
 
 from corkwise.llm import arrays, odd_sketches
 from corkwise.llm.components import Labels, smallest_reachable
-from corkwise.llm.corpus import release_shuffles, restore_documents, texts_of, whole_row
+from corkwise.llm.corpus import (
+    release_shuffles,
+    restore_documents,
+    shuffle_join,
+    texts_of,
+    whole_row,
+)
 from corkwise.llm.expressions import total
 from corkwise.llm.odd_sketches import Similarity
 from corkwise.operators.joins import Lookup, lookup
@@ -36,10 +42,11 @@ from corkwise.session import max_group_rows, ship_package, shuffle_partitions
 from corkwise.sources.scratch import scratch_table
 
 _CHUNK_BYTES = 2 << 20
-# A tile pairs two chunks, each of about this share of `max_group_rows` in documents. When texts
-# are compared, a document counts once more for every so many of its shingles.
+# A tile pairs two chunks, each of about this share of `max_group_rows` in sketches. A text weighs
+# as much as several sketches, and as one more for every so many of its shingles.
 _CHUNK_SHARE = 1 / 200
-_SHINGLES_PER_DOCUMENT = 500
+_SKETCHES_PER_TEXT = 6
+_SHINGLES_PER_SKETCH = 500
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -56,17 +63,21 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         )
     )
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    copies = _with_first_of_group(linkable, "digest", "left")
-    distinct = copies.where("first IS NULL OR first = doc_id").drop("first")
+    copies = _with_first_of_group(linkable.select("doc_id", "digest"), "digest")
+    distinct = lookup(linkable, copies.drop("first"), ["doc_id", "digest"], "left_anti")
     in_bands = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    members = _with_first_of_group(in_bands, "bucket", "inner").where("doc_id != first")
-    members = scratch_table(members)
+    members = _with_first_of_group(in_bands, "bucket")
+    release_shuffles(spark)
+
+    # The corpus is shuffled only here. All later joins see just the documents that share a bucket.
+    in_buckets = members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
+    sketches = distinct.select("doc_id", "n_shingles", "sketch").join(in_buckets, "doc_id")
+    sketches = Lookup(scratch_table(sketches.distinct()), ["doc_id"])
+    texts = scratch_table(shuffle_join(texts, sketches.table, ["doc_id"], "left_semi").distinct())
     release_shuffles(spark)
 
-    sketches = _of_documents(distinct, members.select(F.explode(F.array("doc_id", "first"))))
-    sketches = Lookup(scratch_table(sketches.select("doc_id", "n_shingles", "sketch")), ["doc_id"])
     links = _links_to_first(members, sketches, texts, similarity)
-    links = links.union(copies.where("first != doc_id").select("first", "doc_id"))
+    links = links.union(copies.select("first", "doc_id"))
     labels = smallest_reachable(scratch_table(links))
 
     further = _remaining_links(members, labels, sketches, texts, similarity)
@@ -100,10 +111,11 @@ def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator
         )
 
 
-def _with_first_of_group(rows: DataFrame, key: str, how: str) -> DataFrame:
-    """Join `first`, the smallest `doc_id` of each key that several documents have."""
+def _with_first_of_group(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their key with a smaller `doc_id`, with the smallest as `first`."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return lookup(rows, scratch_table(groups.where("first < last").drop("last")), [key], how)
+    joined = shuffle_join(rows, groups.where("first < last").drop("last"), [key], "inner")
+    return scratch_table(joined.where("doc_id != first").distinct())
 
 
 def _of_documents(rows: DataFrame, doc_ids: DataFrame) -> DataFrame:
@@ -121,7 +133,9 @@ def _links_to_first(
     plausible = scratch_table(plausible.selectExpr("doc_id AS a", "b").distinct())
 
     firsts = scratch_table(_of_documents(texts, plausible.select("a")).toDF("a", "first_text"))
-    paired = lookup(lookup(texts.toDF("b", "text"), plausible, ["b"], "inner"), firsts, ["a"], "inner")
+    paired = lookup(
+        lookup(texts.toDF("b", "text"), plausible, ["b"], "inner"), firsts, ["a"], "inner"
+    )
     return paired.mapInArrow(partial(_confirm_pairs, similarity), "a long, b long")
 
 
@@ -153,11 +167,13 @@ def _remaining_links(
     """Links between the labels of bucket members that are near copies but not yet connected."""
     labelled = labels.attach(members.selectExpr("bucket AS group", "doc_id"), "doc_id", "label")
     tiles = sketches.join(_tiles(labelled, F.lit(1)), "inner")
-    suspects = _per_tile(tiles, partial(_suspects, similarity), "group long, doc_id long, label long")
+    suspects = _per_tile(
+        tiles, partial(_suspects, similarity), "group long, doc_id long, label long"
+    )
     suspects = sketches.join(scratch_table(suspects.distinct()), "inner")
 
-    tiles = scratch_table(_tiles(suspects, 1 + F.col("n_shingles") / _SHINGLES_PER_DOCUMENT))
-    tiles = lookup(texts, tiles, ["doc_id"], "inner")
+    weight = _SKETCHES_PER_TEXT + F.col("n_shingles") / _SHINGLES_PER_SKETCH
+    tiles = lookup(texts, scratch_table(_tiles(suspects, weight)), ["doc_id"], "inner")
     return _per_tile(tiles, partial(_spanning_links, similarity), "a long, b long")
 
 
@@ -180,11 +196,15 @@ def _tiles(rows: DataFrame, weight: Column) -> DataFrame:
         F.ceil(F.col("main.weight") / limit).alias("main_chunks"),
         F.ceil((F.col("weight") - F.col("main.weight")) / limit).alias("mixed_chunks"),
     )
-    is_main, mixed, spread = F.col("label") == F.col("main"), F.col("mixed_chunks"), F.hash("doc_id")
+    is_main, mixed, spread = F.col("label") == F.col("main"), F.col("mixed_chunks"), F.hash(
+        "doc_id"
+    )
     chunk = F.when(is_main, mixed + F.pmod(spread, "main_chunks")).otherwise(F.pmod(spread, mixed))
     partners = F.when(is_main, mixed).otherwise(mixed + F.col("main_chunks"))
     paired = lookup(rows, scratch_table(groups), ["group"], "inner").select(
-        *rows.columns, chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("to")
+        *rows.columns, chunk.alias("chunk"), F.explode(
+            F.sequence(F.lit(0), partners - 1)
+        ).alias("to")
     )
     tile = {"low": F.least("chunk", "to"), "high": F.greatest("chunk", "to")}
     return paired.withColumns(tile).drop("to")
@@ -211,7 +231,9 @@ def _plausible_partners(
         close = np.flatnonzero(distances <= similarity.max_distance)
         if len(close):
             others = more[skipped + close[distances[close].argsort()]]
-            fits = similarity.holds(np.minimum(sizes[row], sizes[others]), sizes[row], sizes[others])
+            fits = similarity.holds(
+                np.minimum(sizes[row], sizes[others]), sizes[row], sizes[others]
+            )
             yield row, others[fits & (labels[others] != labels[row])]
 
 

@@ -66,5 +66,11 @@ def test_a_long_shuffled_chain_and_a_star_get_their_smallest_nodes(spark):
     assert dict(rows(labels.attach(spark.range(301), "id", "label"))) == expected
 
 
+def test_rows_repeated_under_one_id_do_not_multiply(spark):
+    texts = [(i, edited(prose("family", 150), 9 if i == 0 else 1, i)) for i in range(3)]
+    found = find_near_duplicates(documents(spark, 2000 * texts), Similarity(shingle_words=4))
+    assert_same_rows(found, 2000 * brute_force.near_duplicate_groups(texts, 4))
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
