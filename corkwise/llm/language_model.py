@@ -188,14 +188,17 @@ def _plan_layout(texts: DataFrame, order: int, shard_tokens: int) -> tuple[Layou
 
     if shards == 1 or order == 1:
         return layout, np.zeros(1, np.int64)
-    busy, parents = [], []
+    busy, parents = [np.zeros(1, np.uint64)], []
     for length in range(1, order):
         keys = np.zeros(1, np.uint64)
         for words in commonest(length, min(shards / _BUSY_SHARE, _MAX_BUSY_CONTEXTS)):
             shorter, keys = keys, extend_context(keys, layout.word_ids(words))
-        busy.append(keys)
-        parents.append(np.broadcast_to(shorter, len(keys)))
-    busy = np.sort(np.concatenate(busy))
+        # Sampling can make a context look busier than its prefix, which would never route to it.
+        shorter = np.broadcast_to(shorter, len(keys))
+        is_reached = np.isin(shorter, busy[-1])
+        busy.append(keys[is_reached])
+        parents.append(shorter[is_reached])
+    busy = np.sort(np.concatenate(busy[1:]))
     parents = arrays.find_sorted(busy, np.concatenate(parents)) % (len(busy) + 1)
     return replace(layout, busy=busy), np.bincount(parents, minlength=len(busy) + 1)
 

@@ -85,7 +85,9 @@ def test_quantised_probabilities_stay_close():
     assert np.abs(np.log10(PROBABILITY_OF[quantise(exact)] / exact)).max() < 0.06
 
 
-@pytest.mark.parametrize("order, shard_tokens", [(3, 10**6), (3, 3000), (5, 8000), (1, 8000)])
+@pytest.mark.parametrize(
+    "order, shard_tokens", [(3, 10**6), (3, 3000), (3, 1000), (5, 8000), (1, 8000)]
+)
 def test_scores_match_the_definition_however_the_model_is_sharded(spark, order, shard_tokens):
     # One phrase makes up a third of the ordinary texts, so that busy contexts are split.
     training = [(i, prose(i) + " of the same" * 20) for i in range(60)] + odd_rows(5000)
