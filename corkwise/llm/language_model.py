@@ -39,8 +39,8 @@ _LOOKUP_BYTES = 2 << 20
 # The layout is planned from one window in this many, and longer contexts from fewer still.
 _SAMPLE_STEP = 16
 _CONTEXT_STEP = 16
-# Its lists hold what makes up at least one in this many tokens, so they are never any longer.
-# Other words go by their hash.
+# Its lists hold what makes up at least one in this many tokens, so they are never any longer, and
+# the broadcast stays below 16 bytes for each. Other words go by their hash.
 _MAX_COMMON_WORDS = 8_000_000
 _MAX_BUSY_CONTEXTS = 500_000
 # A context is busy if it would fill this share of a shard.

@@ -74,9 +74,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
     repeats = scratch_table(found.union(copied))
     release_shuffles(spark)
 
-    placed = shuffle_join(pieces, repeats, ["core", "content"], "inner").withColumn(
-        "at", F.explode("starts")
-    )
+    placed = shuffle_join(pieces, repeats, ["core", "content"], "inner")
+    placed = placed.withColumn("at", F.explode("starts"))
     edges = F.flatten(F.collect_set(F.expr("array(at + start, at + end)"))).alias("edges")
     cuts = scratch_table(placed.groupBy(*ROW_KEY).agg(edges))
     release_shuffles(spark)
@@ -143,10 +142,9 @@ def _with_shared_core(pieces: DataFrame) -> DataFrame:
     copies = F.sum(F.size("starts")).alias("copies")
     cores = scratch_table(pieces.groupBy("core").agg(copies).where("copies > 1").select("core"))
     example = F.min(F.struct(*ROW_KEY, F.col("starts")[0].alias("at"))).alias("example")
-    distinct = shuffle_join(pieces, cores, ["core"], "left_semi").groupBy(
-        "core", "content", "lead", "size"
-    )
-    distinct = scratch_table(distinct.agg(copies, example).select("*", "example.*").drop("example"))
+    sharing = shuffle_join(pieces, cores, ["core"], "left_semi")
+    distinct = sharing.groupBy("core", "content", "lead", "size").agg(copies, example)
+    distinct = scratch_table(distinct.select("*", "example.*").drop("example"))
     variants = scratch_table(distinct.groupBy("core").agg(F.count("*").alias("variants")))
     return shuffle_join(distinct, variants, ["core"])
 
@@ -167,14 +165,12 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _split_large_cores(pieces: DataFrame, min_bytes: int, width: int) -> DataFrame:
-    """Narrow the pieces of large groups until no group is large. `is_certain` needs no search."""
+    """Narrow the pieces of large groups until one that `is_large` holds only equal windows."""
     limit = max(2, int(_CORE_SHARE * max_group_rows(pieces.sparkSession)))
     pieces = scratch_table(pieces)
     large = scratch_table(pieces.groupBy("group").count().where(F.col("count") > limit))
-    pieces = lookup(pieces, large, ["group"]).withColumn(
-        "is_certain", F.col("count").isNotNull()
-    )
-    pieces = pieces.drop("count")
+    pieces = lookup(pieces, large, ["group"])
+    pieces = pieces.withColumn("is_large", F.col("count").isNotNull()).drop("count")
     # At width 1 a core is a whole window, so the windows of a large group are all the same.
     if width == 1 or large.isEmpty():
         return pieces
@@ -184,7 +180,7 @@ def _split_large_cores(pieces: DataFrame, min_bytes: int, width: int) -> DataFra
     last_window = f"length(data) - {min_bytes}"
     cells = f"sequence((lead - ({last_window})) DIV {narrower}, lead DIV {narrower})"
     split = (
-        pieces.where("is_certain")
+        pieces.where("is_large")
         .withColumn("cell", F.explode(F.expr(cells)))
         .withColumn("core_at", F.expr(f"int(lead - cell * {narrower})"))
         .withColumn("first", F.expr(f"greatest(core_at - {narrower - 1}, 0)"))
@@ -197,17 +193,15 @@ def _split_large_cores(pieces: DataFrame, min_bytes: int, width: int) -> DataFra
             f"substr(data, first + 1, least(core_at, {last_window}) - first + {min_bytes}) AS data",
         )
     )
-    return pieces.where("NOT is_certain").unionByName(
-        _split_large_cores(split, min_bytes, narrower)
-    )
+    return pieces.where("NOT is_large").unionByName(_split_large_cores(split, min_bytes, narrower))
 
 
 def _search_shards(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """The repeated runs, `start` to `end`, within the pieces named by `core` and `content`."""
-    certain = pieces.where("is_certain").selectExpr(
+    certain = pieces.where("is_large").selectExpr(
         "core", "content", "offset", "offset + length(data)"
     )
-    pieces = pieces.where("NOT is_certain")
+    pieces = pieces.where("NOT is_large")
     shards = 1 + (pieces.agg(F.sum(F.length("data"))).first()[0] or 0) // shard_bytes
     pieces = pieces.select(
         F.pmod("group", F.lit(shards)).alias("shard"), "core", "content", "offset", "data"
