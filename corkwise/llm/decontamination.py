@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents and removing them, with Spark functions only.
 
-The benchmark's word n-grams form a hash table that is measured and broadcast; one too large for
-that is joined by a salted shuffle. Every window of every document probes it by hash, and a hit
-counts only if its words are equal too. Only the hits are shuffled.
+The benchmark's word n-grams form a hash table that is measured and broadcast. Every window of every
+document probes it by hash, and a hit counts only if its words are equal too. Only the hits are
+shuffled. If the table is too large, a Bloom filter of its hashes is broadcast in its place, and
+just the windows that pass are verified in a salted shuffle.
 
 Words are runs of ASCII letters, digits and any non-ASCII characters, with A to Z lower-cased.
 
@@ -15,15 +16,18 @@ An empty benchmark hits nothing, and no documents give no rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corkwise.llm.bloom import BlockedBloomFilter
 from corkwise.llm.corpus import ROW_KEY, restore_documents, texts_of, whole_row, with_row_key
 from corkwise.llm.expressions import ascii_lower, indexes, let, matches
-from corkwise.operators.joins import lookup
+from corkwise.operators.joins import Lookup, lookup
 from corkwise.sources.scratch import scratch_table
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 # Long texts are scanned in overlapping stretches, so that no row of windows carries all the words.
 _STRETCH_WORDS = 512
+# A corpus has far more windows than hits, so false positives are worth many bits.
+_FILTER_BITS_PER_WINDOW = 32
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -114,6 +118,10 @@ def _verified_hits(texts: DataFrame, windows: DataFrame) -> DataFrame:
         )
         .withColumn("hash", F.xxhash64("words"))
     )
+    table = Lookup(windows, ["hash"])
+    if not table.is_small:
+        bloom = BlockedBloomFilter(windows, "hash", _FILTER_BITS_PER_WINDOW)
+        probes = scratch_table(bloom.probe(probes, "possible").where("possible").drop("possible"))
     # As a plain equality the check would join the key, and every probe would compare strings.
     same_words = F.col("words").between(F.col("test_words"), F.col("test_words"))
-    return lookup(probes, windows, ["hash"], "inner").where(same_words)
+    return table.join(probes, "inner").where(same_words)

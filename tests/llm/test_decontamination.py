@@ -1,9 +1,12 @@
 import re
 
+from corkwise.llm import decontamination
 from corkwise.llm.decontamination import find_contamination, remove_documents, remove_spans
+from corkwise.operators.joins import Lookup
+from corkwise.session import MAX_BROADCAST_BYTES
 from corkwise.sources.tables import small_table
 from tests.llm.corpora import documents, lower, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 PASSAGE = " ".join(f"Item{i}" for i in range(14))
 ITEMS = [
@@ -49,6 +52,24 @@ def test_hits_match_brute_force(spark, at_any_size):
     assert_same_rows(found.drop("document"), [brute_force(*text) for text in texts])
 
 
+def test_a_benchmark_too_large_to_broadcast_shuffles_only_likely_hits(spark, monkeypatch):
+    shuffled = []
+
+    class CountingLookup(Lookup):
+        def join(self, rows, how="left"):
+            shuffled.append(0 if self.is_small else rows.count())
+            return super().join(rows, how)
+
+    monkeypatch.setattr(decontamination, "Lookup", CountingLookup)
+    unused = [(100 + i, " ".join(f"q{i}w{j}" for j in range(29))) for i in range(100)]
+    texts = [(1, prose(1, 5000)), (2, f"{prose(2, 5000)} {PASSAGE}")]
+    with settings(spark, {MAX_BROADCAST_BYTES: "20000"}):
+        found = find_contamination(documents(spark, texts), benchmark(spark, ITEMS + unused))
+        assert_same_rows(found.drop("document"), [brute_force(*text) for text in texts])
+    # The texts have 30,000 windows of the three widths, and the passage has five.
+    assert 5 <= sum(shuffled) < 50
+
+
 def test_spans_or_documents_are_removed(spark):
     clean = [(1, "Nothing here."), (2, None)]
     docs = documents(spark, [*clean, (3, f"(Ünï) {PASSAGE}! Between two words, After.")])

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corkwise.llm.url_filter import BlockedBloomFilter, SiteRule, canonical_url, judge_urls
+from corkwise.llm.bloom import BlockedBloomFilter
+from corkwise.llm.url_filter import SiteRule, canonical_url, judge_urls
 from corkwise.sources.tables import small_table
 from tests.support import assert_same_rows, rows
 
