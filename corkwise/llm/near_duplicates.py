@@ -87,10 +87,22 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The input rows without all but the first document of each group of near copies."""
-    dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    rows = texts_of(docs, whole_row()).drop("text")
-    return restore_documents(lookup(rows, scratch_table(dropped), ["doc_id"], "left_anti"))
+    """The input rows without all but the first document of each group of near copies.
+
+    Rows with the same id, null included, and the same text are one document, so one of them stays.
+    If their other columns differ, a hash of those picks it.
+    """
+    verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
+    exceptions = scratch_table(verdicts.where("NOT kept OR count > 1"))
+    rows = texts_of(docs, whole_row())
+    single = lookup(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti", nulls_match=True)
+    repeated_ids = exceptions.where("kept").select("doc_id")
+    if repeated_ids.isEmpty():
+        return restore_documents(single)
+    repeated = lookup(rows, repeated_ids, ["doc_id"], "left_semi", nulls_match=True)
+    picked = F.min_by("document", F.xxhash64(F.col("document").cast("string"))).alias("document")
+    once = repeated.groupBy("doc_id", F.sha2("text", 256)).agg(picked)
+    return restore_documents(single.select("document").union(once.select("document")))
 
 
 def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,15 +208,13 @@ def _tiles(rows: DataFrame, weight: Column) -> DataFrame:
         F.ceil(F.col("main.weight") / limit).alias("main_chunks"),
         F.ceil((F.col("weight") - F.col("main.weight")) / limit).alias("mixed_chunks"),
     )
-    is_main, mixed, spread = F.col("label") == F.col("main"), F.col("mixed_chunks"), F.hash(
-        "doc_id"
-    )
+    is_main = F.col("label") == F.col("main")
+    mixed, spread = F.col("mixed_chunks"), F.hash("doc_id")
     chunk = F.when(is_main, mixed + F.pmod(spread, "main_chunks")).otherwise(F.pmod(spread, mixed))
     partners = F.when(is_main, mixed).otherwise(mixed + F.col("main_chunks"))
+    each_partner = F.explode(F.sequence(F.lit(0), partners - 1))
     paired = lookup(rows, scratch_table(groups), ["group"], "inner").select(
-        *rows.columns, chunk.alias("chunk"), F.explode(
-            F.sequence(F.lit(0), partners - 1)
-        ).alias("to")
+        *rows.columns, chunk.alias("chunk"), each_partner.alias("to")
     )
     tile = {"low": F.least("chunk", "to"), "high": F.greatest("chunk", "to")}
     return paired.withColumns(tile).drop("to")

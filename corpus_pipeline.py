@@ -5,7 +5,8 @@ stores every result as Parquet in shared storage, so a lost executor repeats onl
 
 All stages but the last return the columns that they were given, whatever their names. Null and
 empty texts go at the first stage; a later stage that is given some passes them on. Rows that repeat
-an id are kept or dropped together by the second stage. No documents give no rows at every stage.
+an id are kept or dropped together by the second stage, which leaves one row for each of their
+texts. No documents give no rows at every stage.
 """
 
 from argparse import ArgumentParser

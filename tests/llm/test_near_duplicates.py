@@ -5,7 +5,7 @@ import pytest
 
 from corkwise.llm import odd_sketches
 from corkwise.llm.components import smallest_reachable
-from corkwise.llm.near_duplicates import find_near_duplicates
+from corkwise.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from corkwise.llm.odd_sketches import Similarity
 from corkwise.sources.tables import small_table
 from tests.llm import brute_force
@@ -48,9 +48,8 @@ def test_sketches_estimate_high_similarities_precisely(similarity, spread):
         for n in (200, round(200 * similarity))
     ]
     samples = odd_sketches.min_hashes(odd_sketches.shingle_sets(pa.array(texts), 1))
-    sketches, bands = odd_sketches.fold(samples), odd_sketches.band_keys(
-        samples, Similarity().band_rows
-    )
+    sketches = odd_sketches.fold(samples)
+    bands = odd_sketches.band_keys(samples, Similarity().band_rows)
     distances = odd_sketches.distances(sketches[::2], sketches[1::2])
     errors = odd_sketches.estimated_similarity(distances) - similarity
     assert abs(errors.mean()) < 0.01 and errors.std() < spread
@@ -72,5 +71,12 @@ def test_rows_repeated_under_one_id_do_not_multiply(spark):
     assert_same_rows(found, 2000 * brute_force.near_duplicate_groups(texts, 4))
 
 
+def test_one_row_of_a_repeated_document_stays(spark, at_any_size):
+    staying = [(1, prose(1)), (2, prose(2)), (2, prose(3)), (None, prose(4)), (5, None), (6, "six")]
+    texts = [*staying, *3 * staying[:-1], (7, prose(1)), (7, prose(1))]
+    docs = documents(spark, texts, source=pa.array(range(len(texts))))
+    assert_same_rows(drop_near_duplicates(docs).drop("source"), documents(spark, staying))
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()

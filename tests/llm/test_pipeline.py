@@ -4,7 +4,7 @@ import corpus_pipeline
 from corkwise.sources.scratch import scratch_table
 from corkwise.sources.tables import small_table
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 QUESTION = prose("question", 30)
 # The junk and the address are made up for the test.
@@ -38,9 +38,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     kept, dropped = {doc_id for doc_id, _ in TEXTS}, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == original.dtypes
-        texts, docs = dict(rows(docs.select("doc_id", "text"))), scratch_table(
-            stage(spark, docs, folder)
-        )
+        texts = dict(rows(docs.select("doc_id", "text")))
+        docs = scratch_table(stage(spark, docs, folder))
         dropped[name] = kept - {doc_id for (doc_id,) in rows(docs.select("doc_id"))}
         kept -= dropped[name]
     assert dropped == {
@@ -57,8 +56,10 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
 def test_later_stages_pass_odd_rows_on(spark, folder, name, stage):
-    result = stage(spark, documents(spark, odd_rows(500)), folder)
-    assert result.count() == len(odd_rows(0)), name
+    texts = odd_rows(500)
+    result = stage(spark, documents(spark, texts), folder)
+    expected = set(texts) if name == "near_duplicates" else texts
+    assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id, _ in expected])
 
 
 def test_no_documents_give_no_sequences(spark, folder):
