@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from corkwise.session import max_broadcast_bytes, max_group_rows
-from corkwise.sources.scratch import checkpoint
+from corkwise.sources.scratch import checkpoint, scratch_table
 
 SALT = "_salt"
 
@@ -55,8 +55,8 @@ class Lookup:
         self.table = table
         self.on = list(on)
         self.nulls_match = nulls_match
-        size = size_in_bytes(table) if size is None else size
-        self.is_small = size <= max_broadcast_bytes(table.sparkSession)
+        self.size = size_in_bytes(table) if size is None else size
+        self.is_small = self.size <= max_broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` joined to the table: `left`, `inner`, `left_semi` or `left_anti`."""
@@ -65,6 +65,23 @@ class Lookup:
         spread, copied = salted(rows, self.table, self.on)
         return equi_join(spread, copied, [*self.on, SALT], how, self.nulls_match).drop(SALT)
 
+    def join_wide(self, rows: DataFrame) -> DataFrame:
+        """A left `join` for stored rows that cost more to shuffle than to read twice.
+
+        If the table is too large to broadcast, the entries of the commonest keys still are. Only
+        the rows with other keys are shuffled.
+        """
+        if self.is_small:
+            return self.join(rows)
+        # This many entries of average size fill half the limit. They are measured all the same.
+        most = max_broadcast_bytes(rows.sparkSession) * self.table.count() // (2 * self.size)
+        if most == 0:
+            return self.join(rows)
+        common = Lookup(_common_keys(rows, self.on, most), self.on, nulls_match=True)
+        entries = scratch_table(common.join(self.table, "left_semi"))
+        in_place = Lookup(entries, self.on, self.nulls_match).join(common.join(rows, "left_semi"))
+        return in_place.unionByName(self.join(common.join(rows, "left_anti")))
+
 
 def salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add a `SALT` to join on: a busy key's rows get one of several, and its entries each."""
@@ -112,6 +129,13 @@ def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     return checkpoint(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
 
 
+def _common_keys(rows: DataFrame, on: list[str], most: int) -> DataFrame:
+    """The keys that hold at least one in `most` rows, of which there cannot be more than `most`."""
+    counted = scratch_table(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
+    total = counted.agg(F.sum("_rows")).first()[0] or 0
+    return scratch_table(counted.where(F.col("_rows") >= total / most).select(*on))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """The bytes of one value: a slot of eight, and whatever the slot points to."""
     slot = F.lit(8).cast("long")

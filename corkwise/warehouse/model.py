@@ -64,9 +64,12 @@ def flatten(warehouse: Warehouse) -> DataFrame:
         "taster_id": warehouse.tasters.withColumnRenamed("name", "taster"),
         "winery_id": warehouse.wineries.withColumnRenamed("name", "winery"),
     }
-    rows = warehouse.reviews
-    for table in map_concurrently(rows.sparkSession, lambda key: Lookup(names[key], [key]), names):
+    rows, spark = warehouse.reviews, warehouse.reviews.sparkSession
+    *fixed, wineries = map_concurrently(spark, lambda key: Lookup(names[key], [key]), names)
+    for table in fixed:
         rows = table.join(rows)
+    # Only the wineries grow with the reviews, so only they are likely to outgrow a broadcast.
+    rows = wineries.join_wide(rows)
     return rows.select(*[c for c in warehouse.reviews.columns if c not in names], *NAME_COLUMNS)
 
 

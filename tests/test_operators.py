@@ -7,6 +7,7 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from corkwise.operators import joins
 from corkwise.operators.joins import Lookup, equi_join, having_key_in, lookup
 from corkwise.operators.keys import with_surrogate_key
 from corkwise.operators.linking import connected_components, one_edit_links, with_wildcards
@@ -60,6 +61,24 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.12
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_wide_rows_with_common_keys_stay_out_of_the_shuffle(spark, monkeypatch, nulls_match):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN id END AS key"
+    many = spark.range(4000).selectExpr("id", key)
+    table = spark.range(3000).selectExpr("nullif(id DIV 2, 0) AS key", "id AS value")
+    shuffled, salted = [], joins.salted
+
+    def counting(spread, *others):
+        shuffled.append(spread.count())
+        return salted(spread, *others)
+
+    monkeypatch.setattr(joins, "salted", counting)
+    with settings(spark, {MAX_BROADCAST_BYTES: "2000"}):
+        joined = Lookup(table, ["key"], nulls_match).join_wide(many)
+    assert_same_rows(joined, equi_join(many, table, ["key"], "left", nulls_match))
+    assert shuffled == [1000]
+
+
 def test_row_numbers_spread_equal_rows(skewed):
     numbered = with_row_number(skewed.select("key"), "number", ["key"], after=10)
     keys = [key for key, _ in sorted(rows(numbered), key=lambda row: row[1])]

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from corkwise.analysis import queries as analysis
+from corkwise.operators.joins import size_in_bytes
 from corkwise.quality import queries as quality
+from corkwise.session import MAX_BROADCAST_BYTES
 from corkwise.warehouse import queries as warehouse
-from tests.support import plan_text, shuffled_columns
+from corkwise.warehouse.model import flatten, read_warehouse
+from tests.support import assert_same_rows, plan_text, settings, shuffled_columns
 
 
 @pytest.mark.parametrize(
@@ -28,6 +31,14 @@ def test_scans_of_reviews_read_only_what_they_need(spark, data_dir, query, colum
     assert re.findall(r"(\w+):", schema) == columns.split()
 
 
+def test_flattening_gives_the_same_rows_if_the_wineries_outgrow_a_broadcast(spark, data_dir):
+    stored = read_warehouse(spark, data_dir)
+    with settings(spark, {MAX_BROADCAST_BYTES: str(size_in_bytes(stored.wineries) - 1)}):
+        split = flatten(stored)
+    assert "Union" in plan_text(split)
+    assert_same_rows(split, flatten(stored))
+
+
 def test_a_country_and_a_grape_become_filters_on_the_scan(spark, data_dir):
     plan = plan_text(warehouse.wineries_by_variety_range(spark, data_dir))
     assert re.search(r"PushedFilters: .*In\(region_id.*In\(variety_id", plan)
