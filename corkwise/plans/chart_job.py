@@ -14,7 +14,7 @@ from corkwise.analysis.cleaning import CleanReviews, clean_reviews, type_extra_c
 from corkwise.analysis.imputation import cleaning_summary, summary_columns
 from corkwise.analysis.prices import point_layers
 from corkwise.operators.tally import Tally
-from corkwise.session import map_concurrently
+from corkwise.session import run_concurrently
 from corkwise.sources.exports import read_for_analysis
 from corkwise.sources.scratch import scratch_folder
 from corkwise.sources.tables import small_table, union_all
@@ -51,7 +51,6 @@ def read_reviews(
     """The exports' records by their headers. Overlong ones go to the table `overlong_records`."""
     set_aside = VersionedTable(spark, f"{output_folder}/overlong_records")
     raw = read_for_analysis(spark, input_folder, set_aside, separator, encoding)
-    log.info("Set %d records with too many fields aside", set_aside.read().count())
     return type_extra_columns(raw.drop("source_file"))
 
 
@@ -84,11 +83,13 @@ def write_chart_tables(
     """
     raw = read_reviews(spark, input_folder, output_folder, **dialect)
     clean = CleanReviews.of(raw, "country", "taster_name", *summary_columns(segment))
-    log.info("Cleaned the reviews: %s", cleaning_summary(clean, cap).first().asDict())
     tally, wanted = clean.tally, _charts(cap)
     layers = point_layers(clean, segment, cap) if with_points else {}
     failures = {}
 
+    def report() -> None:
+        log.info("Cleaned the reviews: %s", cleaning_summary(clean, cap).first().asDict())
+
     def write(name: str) -> tuple | None:
         chart = wanted.get(name)
         try:
@@ -103,7 +104,8 @@ def write_chart_tables(
         rows, headline = written.selectExpr("count(*)", chart.headline).first()
         return name, rows, chart.reviews(tally).row_total(), headline
 
-    summaries = map_concurrently(spark, write, [*wanted, *layers])
+    writes = [partial(write, name) for name in (*wanted, *layers)]
+    summaries = run_concurrently(spark, *writes, report)
     if failures:
         raise ChartWriteError(failures)
     schema = "chart string, row_count long, review_count long, headline double"

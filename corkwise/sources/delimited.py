@@ -244,9 +244,8 @@ def _accumulated(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 def _behind_own_headers(records: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
     records = checkpoint(records)
-    headers = records.where("number = 0").groupBy("source_file").agg(
-        F.min("record").alias("record")
-    )
+    firsts = records.where("number = 0").groupBy("source_file")
+    headers = firsts.agg(F.min("record").alias("record"))
     headers = checkpoint(headers.select("source_file", _header(F.col("record"), dialect)))
     bodies = lookup(records.where("number > 0 AND record != ''"), headers, ["source_file"])
     return bodies.select(*ORIGIN_COLUMNS, "record", "header"), headers.select("header")

@@ -5,6 +5,8 @@ around fields that hold separators, line breaks or doubled quotes, and a header.
 cut it by the same rules (`delimited`), and one huge export does not occupy one task.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from corkwise.sources.folders import Folder
 from corkwise.sources.scratch import scratch_table
 from corkwise.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # What the `status` column says about a staged record.
 LOADABLE = "loadable"
 CORRUPT_ID = "corrupt_id"
@@ -103,7 +107,8 @@ def read_for_analysis(
     bound = records.rows.select("source_file", overlong, *map(field, spellings))
     if set_aside:
         bound = scratch_table(bound)
-        set_aside.replace(bound.select("source_file", "malformed_record").dropna())
+        stored = set_aside.replace(bound.select("source_file", "malformed_record").dropna())
+        log.info("Set %d records with too many fields aside", stored.count())
     typed = [
         (lenient_number(F.col(name)) if name in MEASURES else present_text(name)).alias(name)
         for name in spellings

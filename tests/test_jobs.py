@@ -145,7 +145,7 @@ def test_chart_tables_survive_one_failed_write_and_are_replaced(spark, exports,
     assert_same_rows(curve, [("density", 0, 85.0, 0.133008)], tolerance=1e-6)
 
 
-def test_point_layers_and_overlong_records_are_written(spark, tmp_path):
+def test_point_layers_and_overlong_records_are_written(spark, tmp_path, caplog):
     def review(price):
         return f"1;Argentina;;;90;{price};;;;Ana;;T{price};Malbec;"
 
@@ -153,7 +153,9 @@ def test_point_layers_and_overlong_records_are_written(spark, tmp_path):
     exports.mkdir()
     prices = [1, 20, 21, 22, 23, 70, 70, 500]
     (exports / "a.csv").write_bytes(export_bytes(*map(review, prices), review(9) + ";"))
-    assert main(["charts", str(exports), output, "--points"]) == 0
+    with caplog.at_level(logging.INFO, "corkwise"):
+        assert main(["charts", str(exports), output, "--points"]) == 0
+    assert "Set 1 records with too many fields aside" in caplog.text
     points = read_point_layers(spark, output)
     expected = [("segment_strip", None, float(price), None) for price in prices[:6]]
     for layer, taster in (("segment_outlier", None), ("taster_outlier", "Ana")):
