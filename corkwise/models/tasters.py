@@ -10,10 +10,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkwise.operators.joins import Lookup, lookup
+from corkwise.operators.joins import SALT, Lookup, salted
+from corkwise.operators.numbering import has_large_group
 from corkwise.sources.scratch import checkpoint, scratch_table
 from corkwise.sources.tables import small_table
 
@@ -75,12 +76,12 @@ def _solve_directly(cells: DataFrame, tasters: DataFrame, penalty: float) -> Dat
 
 
 def _solve_iteratively(cells: DataFrame, tasters: DataFrame, penalty: float) -> DataFrame:
+    is_skewed = has_large_group(cells, ["winery_id"])
+
     def left_after_wineries(amounts: DataFrame) -> DataFrame:
         """Per taster, the cells' `excess` that is `left` once each winery has taken its effect."""
-        effect = (F.sum("excess") / (F.sum("n") + penalty)).alias("winery_effect")
-        wineries = checkpoint(amounts.groupBy("winery_id").agg(effect))
         left = F.sum(F.col("excess") - F.col("n") * F.col("winery_effect")).alias("left")
-        return lookup(amounts, wineries, ["winery_id"]).groupBy("taster_id").agg(left)
+        return _with_winery_effect(amounts, penalty, is_skewed).groupBy("taster_id").agg(left)
 
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / (F.col("n") + penalty)
@@ -102,3 +103,19 @@ def _solve_iteratively(cells: DataFrame, tasters: DataFrame, penalty: float) ->
         ).drop("left")
         previous, size = size, state.agg(F.sum(residual * scaled)).first()[0]
     raise RuntimeError(f"The taster effects did not converge in {_MAX_STEPS} steps")
+
+
+def _with_winery_effect(cells: DataFrame, penalty: float, is_skewed: bool) -> DataFrame:
+    """Add the `winery_effect` that best explains the `excess` of each winery's cells.
+
+    The effects change with every step, so a broadcast would collect all wineries again each time.
+    Set `is_skewed` if some winery has more tasters than one task should take.
+    """
+    excess, count = F.sum("excess"), F.sum("n")
+    if not is_skewed:
+        winery = Window.partitionBy("winery_id")
+        effect = excess.over(winery) / (count.over(winery) + penalty)
+        return cells.withColumn("winery_effect", effect)
+    wineries = cells.groupBy("winery_id").agg((excess / (count + penalty)).alias("winery_effect"))
+    spread, copied = salted(cells, wineries, ["winery_id"])
+    return spread.join(copied.hint("merge"), ["winery_id", SALT])

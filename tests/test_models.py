@@ -1,6 +1,8 @@
 """Held-out quality, freedom from leaks, and exact optima of the models."""
 
 import random
+import re
+import time
 from decimal import Decimal
 
 import numpy as np
@@ -14,10 +16,10 @@ from corkwise.models.score import predict_scores
 from corkwise.models.tasters import taster_score_effects
 from corkwise.models.themes import tasting_note_themes
 from corkwise.models.variety import predict_varieties
-from corkwise.session import MAX_BROADCAST_BYTES
+from corkwise.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from corkwise.warehouse.model import read_warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, rows, settings, table, write_tables
+from tests.support import assert_same_rows, executed_plans, rows, settings, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +158,22 @@ def test_taster_effects_solve_the_ridge_regression(spark, max_direct_tasters):
     assert_same_rows(taster_score_effects(stored, max_direct_tasters=max_direct_tasters), expected)
 
 
+@pytest.mark.parametrize("limits", [{}, {MAX_GROUP_ROWS: "2"}], ids=["even", "busy_winery"])
+def test_taster_effects_are_iterated_without_broadcasting_the_wineries(spark, limits):
+    visits = [(0, 0), (1, 0), (2, 0), *[(i % 3, 1 + i // 2) for i in range(40)]]
+    records = [
+        {"review_id": i, "taster_id": taster, "winery_id": winery, "points": 80 + i * i % 19}
+        for i, (taster, winery) in enumerate(visits)
+    ]
+    stored, began = table(spark, "reviews", records), time.time()
+    with settings(spark, {**limits, "spark.sql.ui.explainMode": "formatted"}):
+        iterated = rows(taster_score_effects(stored, max_direct_tasters=0))
+    plans = "\n".join(executed_plans(spark, began))
+    assert re.search(r"\nInput .*winery_effect", plans)
+    assert not re.findall(r"BroadcastExchange\nInput .*winery_effect", plans)
+    assert_same_rows(iterated, taster_score_effects(stored))
+
+
 def test_winery_segments_are_tight(spark, data_dir, reviews):
     result = queries.winery_segments(spark, data_dir).toArrow().to_pandas().sort_values("winery_id")
     taken = reviews.dropna(subset=["winery_id", "points", "price"]).query("price > 0")
