@@ -5,21 +5,27 @@ line feed, and skips lines of spaces. Files are therefore read as text, cut at t
 
 A first scan, which decodes nothing, looks for files with a header of their own or a line end inside
 quotes. In all other files every line but the header is a record. The lines of the exceptions are
-rejoined within each split, and only the state of the quotes is passed from split to split.
+followed where they are read, in runs of one Arrow batch at most. Only the state of the quotes is
+passed from run to run, and only the lines of records that span several are shuffled.
 """
 
 import codecs
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from corkwise.operators.joins import Lookup, lookup
 from corkwise.schemas import ORIGIN_COLUMNS
-from corkwise.sources.scratch import checkpoint
+from corkwise.sources.scratch import checkpoint, scratch_table
 from corkwise.sources.tables import literal_path
 
 # Python's names of the supported encodings, and Spark's names of those that decode them.
@@ -37,6 +43,7 @@ _WINDOWS_1252 = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _SPLIT = ("source_file", "source_offset")
+_CASES = ("if_outside", "if_inside")
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -158,6 +165,9 @@ def split_records(lines: DataFrame, dialect: Dialect) -> Records:
     else:
         irregular = Lookup(files, ["source_file"])
         numbered = irregular.join(lines.select("*", row), "left_semi")
+        if not irregular.is_small:
+            # The join has shuffled the lines, and only lines in their order form long runs.
+            numbered = numbered.repartition(*_SPLIT).sortWithinPartitions(*ORIGIN_COLUMNS)
         records, own_headers = _behind_own_headers(_rejoined(numbered, dialect), dialect)
         records = records.unionByName(line_by_line(irregular.join(lines, "left_anti")))
     # A generator keeps later filters from splitting a record once for every field that they test.
@@ -186,44 +196,81 @@ def _irregular_files(lines: DataFrame, usual: Column, dialect: Dialect) -> DataF
 
 
 def _rejoined(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join the lines that quotes hold together. A quote that never closes joins none."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("source_row").rowsBetween(*_SO_FAR)
-    in_file = Window.partitionBy("source_file").orderBy("source_offset")
-    text = F.col("text")
-    effects = {
-        "if_outside": dialect.ends_in_quotes(text),
-        "if_inside": dialect.ends_in_quotes(F.concat(F.lit('"'), text)),
-    }
-    lines = lines.withColumn("text", dialect.decode(F.col("line"))).drop("line")
-    lines = checkpoint(_accumulated(lines.withColumns(effects), in_split))
+    """Join the lines that quotes hold together. A quote that never closes joins none.
 
-    splits = lines.groupBy(*_SPLIT).agg(
-        *[F.max_by(case, "source_row").alias(case) for case in effects],
-        *[F.count_if(~F.col(case)).alias(f"ends_{case}") for case in effects],
+    Only those lines are shuffled. A line that is a record by itself stays where it was read.
+    """
+    in_file = Window.partitionBy("source_file").orderBy("source_offset", "run")
+    # Whole lines gain nothing from Parquet's dictionaries, so they get the stronger codec.
+    lines = scratch_table(_in_runs(lines, dialect), compression="zstd")
+    runs = lines.groupBy(*_SPLIT, "run").agg(
+        *[F.max_by(case, "source_row").alias(case) for case in _CASES],
+        *[F.count_if(~F.col(case)).alias(f"ends_{case}") for case in _CASES],
     )
-    splits = (
-        _accumulated(splits, in_file.rowsBetween(*_SO_FAR))
+    runs = (
+        _accumulated(runs, in_file.rowsBetween(*_SO_FAR))
         .withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
         .withColumn("ends", F.expr("IF(starts_inside, ends_if_inside, ends_if_outside)"))
         .select(
-            *_SPLIT,
+            "run",
             "starts_inside",
             (F.sum("ends").over(in_file) - F.col("ends")).alias("before"),
             F.sum("ends").over(Window.partitionBy("source_file")).alias("complete"),
         )
     )
-    ends = F.expr("int(NOT IF(starts_inside, if_inside, if_outside))")
-    number = F.col("before") + F.sum(ends).over(in_split) - ends
-    place = F.struct("source_offset", "source_row")
-    unclosed = F.when(F.col("number") == F.col("complete"), place)
+    number = F.expr("before + IF(starts_inside, earlier_if_inside, earlier_if_outside)")
+    lines = lookup(lines, checkpoint(runs), ["run"]).withColumn("number", number)
+    is_alone = F.expr("IF(starts_inside, whole_if_inside, whole_if_outside) OR number = complete")
     parts = F.sort_array(F.collect_list(F.struct("source_offset", "source_row", "text")))
-    return (
-        lookup(lines, checkpoint(splits), _SPLIT)
-        .withColumn("number", number)
-        .groupBy("source_file", "number", unclosed)
+    joined = (
+        lines.where(~is_alone)
+        .groupBy("source_file", "number")
         .agg(parts[0].alias("first"), F.array_join(parts.text, dialect.line_end).alias("record"))
         .select("source_file", "first.source_offset", "first.source_row", "number", "record")
     )
+    alone = lines.where(is_alone).selectExpr(*ORIGIN_COLUMNS, "number", "text AS record")
+    return alone.unionByName(scratch_table(joined))
+
+
+def _in_runs(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Decode each line as `text`, and follow the quotes through each `run` of consecutive lines.
+
+    A run is named by its first `source_row`. For a run that starts outside quotes, `if_outside`
+    says whether a line ends inside them, `whole_if_outside` whether it is a whole record, and
+    `earlier_if_outside` how many records end in the run before it. Likewise for `if_inside`.
+    """
+
+    def followed(run: pa.RecordBatch) -> pa.RecordBatch:
+        """What `_accumulated` does, without the shuffle and the sort that a window needs."""
+        if_outside, if_inside = (run[case].to_numpy(zero_copy_only=False) for case in _CASES)
+        flipped = np.logical_xor.accumulate(if_outside & ~if_inside)
+        settled = np.maximum.accumulate(np.where(if_outside == if_inside, np.arange(len(run)), -1))
+        columns = {name: run[name] for name in (*ORIGIN_COLUMNS, "text")}
+        columns["run"] = np.full(len(run), run["source_row"][0].as_py(), np.int64)
+        for case, at_start in zip(_CASES, (False, True)):
+            inside = np.where(settled < 0, at_start, (if_inside != flipped)[settled]) != flipped
+            columns[case] = inside
+            columns[f"whole_{case}"] = ~inside & ~np.append(at_start, inside[:-1])
+            columns[f"earlier_{case}"] = np.cumsum(~inside, dtype=np.int32) - ~inside
+        return pa.record_batch(columns)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            follows = np.diff(batch["source_row"].to_numpy()) == 1
+            for column in map(batch.column, _SPLIT):
+                follows &= pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+            for start, end in pairwise([0, *(np.flatnonzero(~follows) + 1), len(batch)]):
+                yield followed(batch[start:end])
+
+    text = F.col("text")
+    effects = {
+        "if_outside": dialect.ends_in_quotes(text),
+        "if_inside": dialect.ends_in_quotes(F.concat(F.lit('"'), text)),
+    }
+    lines = lines.select(*ORIGIN_COLUMNS, dialect.decode(F.col("line")).alias("text"))
+    states = [f"{case} boolean, whole_{case} boolean, earlier_{case} int" for case in _CASES]
+    schema = ", ".join([*map(" ".join, lines.dtypes), "run long", *states])
+    return lines.withColumns(effects).mapInArrow(runs, schema)
 
 
 def _accumulated(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
@@ -243,7 +290,6 @@ def _accumulated(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 
 def _behind_own_headers(records: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
-    records = checkpoint(records)
     firsts = records.where("number = 0").groupBy("source_file")
     headers = firsts.agg(F.min("record").alias("record"))
     headers = checkpoint(headers.select("source_file", _header(F.col("record"), dialect)))

@@ -13,7 +13,7 @@ from corkwise.functions.parsing import MISSING_TOKENS
 from corkwise.plans.chart_job import clean_export
 from corkwise.plans.queries import read_csv_for_analysis, read_csv_staging
 from corkwise.quality.queries import csv_file_audit
-from corkwise.schemas import CONTENT_COLUMNS, RAW_COLUMNS
+from corkwise.schemas import CONTENT_COLUMNS, ORIGIN_COLUMNS, RAW_COLUMNS
 from corkwise.sources.archive import read_as_archive, restore_exports
 from corkwise.sources.exports import ExportLayoutError, read_for_analysis, read_staging_records
 from corkwise.sources.versioned import VersionedTable
@@ -125,6 +125,40 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, note):
         assert_same_rows(read.select(*RAW_COLUMNS[:4], "status"), expected)
 
 
+def test_only_records_of_several_lines_are_shuffled(spark, tmp_path):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    chance = random.Random(0)
+    notes = ["one\r\ntwo", *[chance.randbytes(250).hex() for _ in range(2000)]]
+    content = export_bytes(*[f'{i};;"{note}"' + ";" * 11 for i, note in enumerate(notes)])
+    (tmp_path / "a.csv").write_bytes(content)
+    before = shuffled_bytes()
+    read = rows(read_for_analysis(spark, str(tmp_path)).select("description"))
+    assert 0 < shuffled_bytes() - before < len(content) / 10
+    assert_same_rows(read, [(note,) for note in notes])
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "7"])
+def test_quotes_are_followed_across_batches_and_splits(spark, tmp_path, at_any_size, batch_rows):
+    # Deliberately garbled notes and a quote that never closes, made up for the test.
+    chance = random.Random(0)
+    notes = ["".join(chance.choices(["a", ";", '"', "\r\n"], k=5)) for _ in range(150)]
+    lines = ['{};5" pot;"{}"'.format(i, note.replace('"', '""')) for i, note in enumerate(notes)]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_bytes(export_bytes(*lines, '150;;"open', "151;;last"))
+    limits = {
+        "spark.sql.files.maxPartitionBytes": "900",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    with settings(spark, limits):
+        read = read_staging_records(spark, str(tmp_path)).orderBy(*ORIGIN_COLUMNS)
+        expected = [(str(i), note) for i, note in enumerate([*notes, '"open', "last"])]
+        assert rows(read.select("id", "description")) == 2 * expected
+
+
 @pytest.mark.parametrize("other_note", ["plain", '"quoted\r\nbreak"'])
 def test_only_crlf_ends_a_record_and_no_record_is_lost(spark, tmp_path, other_note):
     bare_line_feeds = "1;;a\nb" + ";" * 11 + "Alto\nSur"
