Find words by table lookup in benchmark_contamination

Symptom: benchmark_contamination spent most of its CPU cutting texts into words, in both of its scans.
Evidence: On 0.10 GB the scan that only counts words took 19 JVM CPU seconds and the probing scan 34. The word pattern was made of four character ranges, which Java tests in turn for every character.
Fix: List the same separators one by one, so that Java looks each character up in a table.
Effect: at 0.6 GB of input CPU 1128 -> 309 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10630 -> 1821 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 121 -> 33 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 416 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,7 +22,9 @@ from corkwise.llm.expressions import ascii_lower, indexes, let, matches
 from corkwise.operators.joins import Lookup, lookup
 from corkwise.sources.scratch import scratch_table
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tests ranges in turn, which
+# makes finding the words several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 # Long texts are scanned in overlapping stretches, so that no row of windows carries all the words.
 _STRETCH_WORDS = 512

@@ -1,4 +1,5 @@
 import re
+import time
 
 from corkwise.llm import decontamination
 from corkwise.llm.decontamination import find_contamination, remove_documents, remove_spans
@@ -6,7 +7,7 @@ from corkwise.operators.joins import Lookup
 from corkwise.session import MAX_BROADCAST_BYTES
 from corkwise.sources.tables import small_table
 from tests.llm.corpora import documents, lower, odd_rows, prose
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, executed_plans, settings
 
 PASSAGE = " ".join(f"Item{i}" for i in range(14))
 ITEMS = [
@@ -52,6 +53,22 @@ def test_hits_match_brute_force(spark, at_any_size):
     assert_same_rows(found.drop("document"), [brute_force(*text) for text in texts])
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    marks = [*map(chr, range(0x101)), "\u2003", "語", "🍷"]
+    texts = [(i, f"{mark}Two{mark}words{mark}") for i, mark in enumerate(marks)]
+    texts += [(0, None), (0, ""), *[(None, "two words")] * 2]
+    found = find_contamination(documents(spark, texts), benchmark(spark, ITEMS))
+    assert_same_rows(found.drop("document"), [brute_force(*text) for text in texts])
+
+
+def test_words_are_found_without_character_ranges(spark):
+    docs, start = documents(spark, [(1, PASSAGE)]).repartition(2), time.time()
+    find_contamination(docs, benchmark(spark, ITEMS)).collect()
+    plans = "\n".join(executed_plans(spark, start))
+    classes = re.findall(r"\[\^(\S+?)\]\+", plans)
+    assert classes and not any("-" in members for members in classes)
+
+
 def test_a_benchmark_too_large_to_broadcast_shuffles_only_likely_hits(spark, monkeypatch):
     shuffled = []
 
