@@ -51,7 +51,7 @@ def read_reviews(
     """The exports' records by their headers. Overlong ones go to the table `overlong_records`."""
     set_aside = VersionedTable(spark, f"{output_folder}/overlong_records")
     raw = read_for_analysis(spark, input_folder, set_aside, separator, encoding)
-    return type_extra_columns(raw.drop("source_file"))
+    return raw.drop("source_file")
 
 
 def clean_export(
@@ -81,7 +81,7 @@ def write_chart_tables(
     computed from the same tally. `with_points` also writes the `POINT_LAYERS`. Returns for each
     chart its rows, the clean reviews behind it and one headline figure.
     """
-    raw = read_reviews(spark, input_folder, output_folder, **dialect)
+    raw = type_extra_columns(read_reviews(spark, input_folder, output_folder, **dialect))
     clean = CleanReviews.of(raw, "country", "taster_name", *summary_columns(segment))
     tally, wanted = clean.tally, _charts(cap)
     layers = point_layers(clean, segment, cap) if with_points else {}

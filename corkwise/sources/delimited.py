@@ -6,7 +6,7 @@ line feed, and skips lines of spaces. Files are therefore read as text, cut at t
 A first scan, which decodes nothing, looks for files with a header of their own or a line end inside
 quotes. In all other files every line but the header is a record. The lines of the exceptions are
 followed where they are read, in runs of one Arrow batch at most. Only the state of the quotes is
-passed from run to run, and only the lines of records that span several are shuffled.
+passed from run to run, and only headers and the lines of records that span several are shuffled.
 """
 
 import codecs
@@ -160,16 +160,18 @@ def split_records(lines: DataFrame, dialect: Dialect) -> Records:
         return bodies.select(*_SPLIT, row, dialect.decode(line).alias("record"), header)
 
     files = checkpoint(_irregular_files(lines, usual_line, dialect))
-    if files.isEmpty():
+    any_irregular, all_irregular = files.agg(F.some("irregular"), F.every("irregular")).first()
+    if not any_irregular:
         records, own_headers = line_by_line(lines), None
     else:
-        irregular = Lookup(files, ["source_file"])
+        irregular = Lookup(files.where("irregular").select("source_file"), ["source_file"])
         numbered = irregular.join(lines.select("*", row), "left_semi")
         if not irregular.is_small:
             # The join has shuffled the lines, and only lines in their order form long runs.
             numbered = numbered.repartition(*_SPLIT).sortWithinPartitions(*ORIGIN_COLUMNS)
-        records, own_headers = _behind_own_headers(_rejoined(numbered, dialect), dialect)
-        records = records.unionByName(line_by_line(irregular.join(lines, "left_anti")))
+        records, own_headers = _behind_own_headers(*_rejoined(numbered, dialect), dialect)
+        if not all_irregular:
+            records = records.unionByName(line_by_line(irregular.join(lines, "left_anti")))
     # A generator keeps later filters from splitting a record once for every field that they test.
     fields = F.explode(F.array(dialect.fields(F.col("record"))))
     return Records(records.withColumn("fields", fields), usual_header, own_headers)
@@ -184,7 +186,10 @@ def _header(text: Column, dialect: Dialect) -> Column:
 
 
 def _irregular_files(lines: DataFrame, usual: Column, dialect: Dialect) -> DataFrame:
-    """The files with a line end in quotes, or without the usual header as their first line only."""
+    """Every file, and whether it is `irregular`.
+
+    Such a file has a line end in quotes, or does not have the usual header as its first line only.
+    """
     line, row = F.col("line"), F.col("source_row")
     # In all encodings but UTF-16, quotes and an ASCII separator can be found in the raw bytes.
     is_plain = dialect.encode(dialect.separator) == dialect.separator.encode()
@@ -192,13 +197,14 @@ def _irregular_files(lines: DataFrame, usual: Column, dialect: Dialect) -> DataF
     files = lines.withColumn("source_row", F.monotonically_increasing_id()).groupBy("source_file")
     leads = F.min(F.when(line == usual, row)) == F.min(F.when(F.col("source_offset") == 0, row))
     is_regular = leads & (F.count_if(line == usual) == 1) & ~F.bool_or(dialect.ends_in_quotes(text))
-    return files.agg(is_regular.alias("is_regular")).where("NOT is_regular").select("source_file")
+    return files.agg(is_regular.eqNullSafe(False).alias("irregular"))
 
 
-def _rejoined(lines: DataFrame, dialect: Dialect) -> DataFrame:
+def _rejoined(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
     """Join the lines that quotes hold together. A quote that never closes joins none.
 
-    Only those lines are shuffled. A line that is a record by itself stays where it was read.
+    Returns the files' first records and their later ones. The first are stored with the joined
+    ones, so that they need no pass of their own. Every other line stays where it was read.
     """
     in_file = Window.partitionBy("source_file").orderBy("source_offset", "run")
     # Whole lines gain nothing from Parquet's dictionaries, so they get the stronger codec.
@@ -221,15 +227,16 @@ def _rejoined(lines: DataFrame, dialect: Dialect) -> DataFrame:
     number = F.expr("before + IF(starts_inside, earlier_if_inside, earlier_if_outside)")
     lines = lookup(lines, checkpoint(runs), ["run"]).withColumn("number", number)
     is_alone = F.expr("IF(starts_inside, whole_if_inside, whole_if_outside) OR number = complete")
+    stays = is_alone & (F.col("number") > 0)
     parts = F.sort_array(F.collect_list(F.struct("source_offset", "source_row", "text")))
-    joined = (
-        lines.where(~is_alone)
-        .groupBy("source_file", "number")
+    joined = scratch_table(
+        lines.where(~stays)
+        .groupBy("source_file", "number", F.when(is_alone, F.col("source_row")))
         .agg(parts[0].alias("first"), F.array_join(parts.text, dialect.line_end).alias("record"))
         .select("source_file", "first.source_offset", "first.source_row", "number", "record")
     )
-    alone = lines.where(is_alone).selectExpr(*ORIGIN_COLUMNS, "number", "text AS record")
-    return alone.unionByName(scratch_table(joined))
+    alone = lines.where(stays).selectExpr(*ORIGIN_COLUMNS, "number", "text AS record")
+    return joined.where("number = 0"), alone.unionByName(joined.where("number > 0"))
 
 
 def _in_runs(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -289,9 +296,10 @@ def _accumulated(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
     return rows.withColumns(result).drop("flipped", "settled")
 
 
-def _behind_own_headers(records: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
-    firsts = records.where("number = 0").groupBy("source_file")
-    headers = firsts.agg(F.min("record").alias("record"))
+def _behind_own_headers(
+    firsts: DataFrame, later: DataFrame, dialect: Dialect
+) -> tuple[DataFrame, DataFrame]:
+    headers = firsts.groupBy("source_file").agg(F.min("record").alias("record"))
     headers = checkpoint(headers.select("source_file", _header(F.col("record"), dialect)))
-    bodies = lookup(records.where("number > 0 AND record != ''"), headers, ["source_file"])
+    bodies = lookup(later.where("record != ''"), headers, ["source_file"])
     return bodies.select(*ORIGIN_COLUMNS, "record", "header"), headers.select("header")

@@ -107,7 +107,9 @@ def read_for_analysis(
     bound = records.rows.select("source_file", overlong, *map(field, spellings))
     if set_aside:
         bound = scratch_table(bound)
-        stored = set_aside.replace(bound.select("source_file", "malformed_record").dropna())
+        # Unlike `dropna`, this filter reaches the scan and lets it skip row groups.
+        malformed = bound.where(F.isnotnull("malformed_record"))
+        stored = set_aside.replace(malformed.select("source_file", "malformed_record"))
         log.info("Set %d records with too many fields aside", stored.count())
     typed = [
         (lenient_number(F.col(name)) if name in MEASURES else present_text(name)).alias(name)

@@ -4,6 +4,7 @@ import csv
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -19,7 +20,15 @@ from corkwise.sources.exports import ExportLayoutError, read_for_analysis, read_
 from corkwise.sources.versioned import VersionedTable
 from corkwise.streaming.queries import stream_csv_ingest
 from tests.plain_csv import contents, records, staged
-from tests.support import HEADER, assert_same_rows, export_bytes, rows, settings, write_tables
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    executed_plans,
+    export_bytes,
+    rows,
+    settings,
+    write_tables,
+)
 
 
 def awkward_exports():
@@ -196,6 +205,46 @@ def test_other_layouts_are_cleaned_alike(spark, tmp_path, separator, encoding, l
     assert_same_rows(clean.select("description", "area", "`lot no.`"), expected)
 
 
+def test_cleaning_repeats_no_pass_over_the_export(spark, tmp_path):
+    lines = ['1;US;"one\r\ntwo"' + ";" * 12 + "5", "2;US;plain" + ";" * 12 + "6b"]
+    (tmp_path / "a.csv").write_bytes(export_bytes(*lines, header=f"{HEADER};lot"))
+    began = time.time()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        clean = clean_export(spark, str(tmp_path)).select("description", "lot")
+        assert_same_rows(clean, [("one\r\ntwo", "5"), ("plain", "6b")])
+    plans = [plan for plan in executed_plans(spark, began) if "CollectLimit" not in plan]
+    scans = re.findall("FileScan .*", "\n".join(plans))
+    passes = {
+        "files": sum(scan.startswith("FileScan text") for scan in scans),
+        "stored lines": sum("run#" in scan for scan in scans),
+        "extra columns": sum("lot#" in scan and "description#" not in scan for scan in scans),
+    }
+    assert passes == {"files": 2, "stored lines": 3, "extra columns": 1}
+    assert any("PushedFilters: [IsNotNull(malformed_record)]" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("with_regular_file", [False, True])
+def test_odd_headers_and_repeated_records(spark, tmp_path, at_any_size, with_regular_file):
+    # Deliberately broken files, made up for the test.
+    files = [
+        export_bytes(*2 * ['1;;"a\r\nb"', "1;;", ""], "NULL;;" + "x" * 200),
+        export_bytes("2;;behind two lines", header='"I\r\nD";country'),
+        export_bytes("3;;behind an empty line", header=""),
+        export_bytes("4;;in a header that never ends", header='"ID;country'),
+        export_bytes(header="nothing else"),
+        b"",
+    ]
+    expected = [*2 * [("1", "a\r\nb"), ("1", "")], (None, "x" * 200)]
+    expected += [("2", "behind two lines"), ("3", "behind an empty line")]
+    if with_regular_file:
+        files.append(export_bytes("5;;plain"))
+        expected.append(("5", "plain"))
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    read = read_staging_records(spark, str(tmp_path))
+    assert_same_rows(read.select("id", "description"), expected)
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     fields = "1;US;d;;90;20;p;r;;t;h;title;v;w".split(";")
     backwards = ";".join(reversed(HEADER.split(";")))
