@@ -55,8 +55,11 @@ def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     return read_lines(reader, folder, _STAGING_DIALECT)
 
 
-def staging_batch(lines: DataFrame) -> DataFrame:
-    """Turn one batch of `watch_exports` into the rows that `read_staging_records` gives."""
+def staging_batch(lines: DataFrame, *more: Column) -> DataFrame:
+    """Turn one batch of `watch_exports` into the rows that `read_staging_records` gives.
+
+    Any further expressions over the `Records`, such as `is_suspect`, become further columns.
+    """
 
     def field(position: int, name: str) -> Column:
         text = F.coalesce(F.get("fields", position), F.lit(""))
@@ -74,9 +77,17 @@ def staging_batch(lines: DataFrame) -> DataFrame:
         *[field(*column) for column in enumerate(RAW_COLUMNS)],
         F.when(surplus != 0, F.col("record")).alias("malformed_record"),
         status.alias("status"),
+        *more,
     )
 
 
+def is_suspect() -> Column:
+    """Whether a record may not be loadable, judged without decoding or splitting it."""
+    field = _STAGING_DIALECT.separator + _STAGING_DIALECT.field_pattern
+    loadable = rf"\A[0-9]++(?:{field}){{{len(RAW_COLUMNS) - 1}}}\z"
+    return (~F.col("skimmed").rlike(loadable)).alias("is_suspect")
+
+
 def read_for_analysis(
     spark: SparkSession,
     folder: str,

@@ -12,7 +12,7 @@ from corkwise.analysis.cleaning import fingerprinted
 from corkwise.functions.hashing import FINGERPRINT
 from corkwise.schemas import CONTENT_COLUMNS, SCHEMAS
 from corkwise.session import run_concurrently
-from corkwise.sources.exports import LOADABLE, file_id, staging_batch
+from corkwise.sources.exports import LOADABLE, file_id, is_suspect, staging_batch
 from corkwise.sources.folders import Folder
 from corkwise.sources.tables import empty_table, small_table
 from corkwise.sources.versioned import VersionedTable, read_parquet
@@ -34,11 +34,14 @@ class ExportIngest(BatchwiseJob):
     def save(self, batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
-            records = staging_batch(batch).select("*", file_id(), F.col("status").alias("reason"))
+            records = staging_batch(batch, file_id(), is_suspect())
+            records = records.withColumn("reason", F.col("status"))
             is_loadable = F.col("status") == LOADABLE
+            # The first test runs on the raw lines, so the quarantine parses only the suspect ones.
+            is_refused = F.col("is_suspect") & ~is_loadable
             writes = [
                 partial(table.append, records.where(taken).select(*table.schema.names), label)
-                for table, taken in ((self.staging, is_loadable), (self.quarantine, ~is_loadable))
+                for table, taken in ((self.staging, is_loadable), (self.quarantine, is_refused))
             ]
             run_concurrently(batch.sparkSession, *writes)
         finally:

@@ -1,13 +1,14 @@
 """Streams give the same result however they are cut into batches, and across a stop and restart."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from corkwise.sources.exports import watch_exports
+from corkwise.sources.exports import read_staging_records, watch_exports
 from corkwise.sources.folders import Folder
 from corkwise.sources.tables import stream_table
 from corkwise.sources.versioned import VersionedTable
@@ -22,6 +23,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     duckdb_result,
+    executed_plans,
     export_bytes,
     rows,
     write_tables,
@@ -170,3 +172,36 @@ def test_exports_are_loaded_or_quarantined_once(spark, tmp_path, monkeypatch):
     reasons = ("corrupt_id", "too_few_fields", "too_many_fields")
     refused = job.quarantine.read().select("file_id", "reason")
     assert_same_rows(refused, [(number, reason) for number in (1, 2) for reason in reasons])
+
+
+def test_the_quarantine_screens_lines_before_parsing_them(spark, tmp_path):
+    drop, began = tmp_path / "drop", time.time()
+    drop.mkdir()
+    (drop / "reviews_1.csv").write_bytes(export_bytes("1" + ";" * 13, "x" + ";" * 13))
+    job = ExportIngest(spark, str(tmp_path / "job"))
+    job.catch_up(watch_exports(spark, str(drop), files_per_batch=1))
+    [plan] = [plan for plan in executed_plans(spark, began) if job.quarantine.path in plan]
+    assert "NOT RLIKE(cast(line" in plan.partition("Generate")[2]
+
+
+@pytest.mark.parametrize("note", ["plain", '"quoted\r\nbreak"'])
+def test_screening_lets_no_bad_record_slip(spark, tmp_path, note):
+    # Deliberately garbled records, made up for the test.
+    chance = random.Random(0)
+    ids = ["7", "7", "007", '"7"', '""7', "", " 7", "7\n", "NULL", "\\N", "7é", "\xb2"]
+    fields = ["", "NULL", "é", "\xf0\x92", "a\nb", '"a;b"', '"é""', '5" pot', '"', '""', '"a"b']
+    lines = [
+        ";".join([chance.choice(ids), *chance.choices(fields, k=chance.choice([12, 13, 13, 14]))])
+        + '"x"x'
+        for _ in range(500)
+    ]
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "reviews_1.csv").write_bytes(export_bytes(*lines, "", f"8;;{note}" + ";" * 11, *lines))
+    job = ExportIngest(spark, str(tmp_path / "job"))
+    staged = job.catch_up(watch_exports(spark, str(drop), files_per_batch=1))
+    columns = ("id", "description", "winery")
+    saved = rows(staged.selectExpr(*columns, "'loadable'"))
+    saved += rows(job.quarantine.read().select(*columns, "reason"))
+    assert len(saved) == 1001 and len({row[-1] for row in saved}) == 4
+    assert_same_rows(saved, read_staging_records(spark, str(drop)).select(*columns, "status"))
